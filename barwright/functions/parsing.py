@@ -7,6 +7,7 @@ from barwright.functions.numbers import finite
 
 # What the feeds may write. Spark's casts alone would also take "inf", "1f", "0x1p3" or "2025-3".
 _NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_PLAIN_COUNT = r"\A[0-9]{1,18}\z"
 _NO_NUMBER = r"\A(?i:nan)?\z"
 _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _DAY_WITH_ANY_TIME = _DAY + r"(\z|[ T])"
@@ -31,13 +32,14 @@ def parse_whole_number(text: Column) -> Column:
     The digits are cut as text, because a double loses the last digits of a large count.
     """
     magnitude = F.abs(text.try_cast("double"))
-    mantissa = F.substring_index(F.lower(text), "e", 1)
-    exponent = F.regexp_extract(text, "[eE](.+)", 1).try_cast("int")
-    point = F.length(F.substring_index(mantissa, ".", 1)) + F.coalesce(exponent, F.lit(0))
+    parts = F.split(F.lower(text), "e")
+    mantissa, exponent = F.get(parts, 0), F.coalesce(F.get(parts, 1).try_cast("int"), F.lit(0))
+    point = F.length(F.substring_index(mantissa, ".", 1)) + exponent
     digits = F.concat(F.rpad(F.translate(mantissa, ".", ""), point, F.lit("0")), F.lit(".0"))
     whole = digits.try_cast("decimal(20, 0)").try_cast("bigint")
-    return F.when(
-        text.rlike(_NUMBER), F.when(magnitude < 1, 0).when(magnitude <= _BIGINT_LIMIT, whole)
+    truncated = F.when(magnitude < 1, 0).when(magnitude <= _BIGINT_LIMIT, whole)
+    return F.when(text.rlike(_PLAIN_COUNT), text.try_cast("bigint")).when(
+        text.rlike(_NUMBER), truncated
     )
 
 

@@ -38,6 +38,24 @@ def _with_style(points: DataFrame, centres: Sequence[Sequence[float]]) -> DataFr
     )
 
 
+def _centres(points: DataFrame, styles: int, seed: int) -> list[Sequence[float]]:
+    """One centre for each style, each of them the nearest for at least one ticker."""
+    distinct = sorted(row.point for row in points.select("point").distinct().take(styles + 1))
+    if len(distinct) <= styles:
+        return distinct or [[0.0] * len(FEATURES)]
+
+    vectors = points.select(array_to_vector("point").alias("features"))
+    centres = KMeans(k=styles, maxIter=200, tol=5e-3, seed=seed).fit(vectors).clusterCenters()
+    for _ in range(2 * styles):
+        worst = F.expr("max(struct(distance, point))")
+        used = dict(_with_style(points, centres).groupBy("style").agg(worst).collect())
+        if len(used) == styles:
+            break
+        # K-means can leave a style unused; the ticker farthest from its centre then founds it.
+        centres = [*(centres[style] for style in sorted(used)), max(used.values()).point]
+    return centres
+
+
 def ticker_style_clusters(figures: DataFrame, styles: int = 5, seed: int = 0) -> DataFrame:
     """Each ticker's features and ``style``. No style is empty unless distinct points run out."""
     known = figures.withColumn("range_position", range_position()).where("close > 0")
@@ -49,20 +67,5 @@ def ticker_style_clusters(figures: DataFrame, styles: int = 5, seed: int = 0) ->
             "range_position",
         )
     )
-    if tickers.isEmpty():
-        return tickers.withColumn("style", F.lit(0))
-
     points = _with_point(tickers)
-    vectors = points.select(array_to_vector("point").alias("features"))
-    centres = KMeans(k=styles, maxIter=200, tol=5e-3, seed=seed).fit(vectors).clusterCenters()
-    while True:
-        styled = _with_style(points, centres)
-        outliers = styled.groupBy("style").agg(F.expr("max(struct(distance, point))")).collect()
-        distance, farthest = max(outlier for _, outlier in outliers)
-        if len(outliers) < len(centres):
-            centres = [centres[style] for style, _ in sorted(outliers)]
-        elif len(centres) < styles and distance > 1e-24:
-            # K-means can leave a style unused; the worst-served ticker then founds it.
-            centres.append(farthest)
-        else:
-            return styled.select("ticker", *FEATURES, "style")
+    return _with_style(points, _centres(points, styles, seed)).select("ticker", *FEATURES, "style")

@@ -1,5 +1,7 @@
 """Turns raw feed records into typed bars, with a ``reject_reason`` on those that are unreadable."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,33 +16,46 @@ from barwright.functions.parsing import (
 )
 from barwright.schemas import BAR_VALUES, PRICE_COLUMNS
 
+_PARSERS = {
+    "date": parse_day,
+    **dict.fromkeys(PRICE_COLUMNS, parse_number),
+    "volume": parse_whole_number,
+}
+
 
 def accepted(conformed: DataFrame) -> DataFrame:
     """The readable rows, without their raw text."""
     return conformed.where("reject_reason IS NULL").drop("raw", "reject_reason")
 
 
+def _with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns so that later filters use their values instead of parsing the text again.
+
+    The optimizer copies a projection's expressions into every filter above it. It cannot do that
+    with the output of a generator, and this one yields exactly one row.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
 def conform_daily_bars(feed: DataFrame) -> DataFrame:
     """Type the text of landed daily rows. Other columns pass through; ``raw`` holds the original.
 
     A missing number is fine and becomes null. ``reject_reason`` names the first unreadable column,
     and a rejected row has no typed values.
     """
-    text = {name: F.trim(f"raw.{name}") for name in ("ticker", "date", *BAR_VALUES)}
-    typed = feed.withColumn("raw", F.struct("*")).withColumns(
-        {
-            "date": parse_day(text["date"]),
-            **{name: parse_number(text[name]) for name in PRICE_COLUMNS},
-            "volume": parse_whole_number(text["volume"]),
-        }
-    )
-    reason = F.when(text["ticker"].isNull() | (text["ticker"] == ""), "ticker")
-    reason = reason.when(F.isnull("date"), "date")
+    text = {name: F.trim(name) for name in _PARSERS}
+    typed = {f"typed_{name}": parse(text[name]) for name, parse in _PARSERS.items()}
+    reason = F.when(F.expr("ticker IS NULL OR trim(ticker) = ''"), "ticker")
+    reason = reason.when(F.isnull("typed_date"), "date")
     for name in BAR_VALUES:
-        reason = reason.when(F.isnull(name) & ~is_missing_number(text[name]), name)
-    return typed.withColumn("reject_reason", reason).withColumns(
-        {name: F.expr(f"if(reject_reason IS NULL, {name}, NULL)") for name in ("date", *BAR_VALUES)}
-    )
+        reason = reason.when(F.isnull(f"typed_{name}") & ~is_missing_number(text[name]), name)
+    judged = _with_computed_once(_with_computed_once(feed, typed), {"reject_reason": reason})
+    columns = [
+        f"if(reject_reason IS NULL, typed_{name}, NULL) AS {name}" if name in _PARSERS else name
+        for name in feed.columns
+    ]
+    return judged.selectExpr(*columns, f"struct({', '.join(feed.columns)}) AS raw", "reject_reason")
 
 
 def rejected_daily_rows(conformed: DataFrame) -> DataFrame:
@@ -48,38 +63,37 @@ def rejected_daily_rows(conformed: DataFrame) -> DataFrame:
     return conformed.where("reject_reason IS NOT NULL").select("raw.*", "reject_reason")
 
 
-def _cell(name: str) -> Column:
-    return F.expr(f"get(bar.cells, {name}_index)")
-
-
 def flatten_responses(responses: DataFrame) -> DataFrame:
     """One typed row for each bar of each answer, with its ``position`` in the answer from 1.
 
     Cells are named by the first level of the answer's headers, in whatever order those come. A
     failed call gives a single rejected row at position 0.
     """
-    located = responses.withColumns(
-        {
-            f"{name}_index": F.expr(f"int(array_position(headers.field, '{name.title()}')) - 1")
-            for name in BAR_VALUES
-        }
+    places = [
+        f"int(array_position(headers.field, '{name.title()}')) - 1 AS {name}_place"
+        for name in BAR_VALUES
+    ]
+    elements = (
+        responses.selectExpr("* EXCEPT (headers)", *places)
+        .selectExpr(
+            "* EXCEPT (bars)", "posexplode_outer(if(error_text IS NULL, bars, NULL)) AS (n, bar)"
+        )
+        .where("n IS NOT NULL OR error_text IS NOT NULL")
+        .selectExpr("* EXCEPT (bar)", "bar.datetime AS time_text", "bar.cells")
     )
-    exploded = located.selectExpr(
-        "* EXCEPT (headers, bars)",
-        "posexplode_outer(if(error_text IS NULL, bars, NULL)) AS (place, bar)",
-    ).where("place IS NOT NULL OR error_text IS NOT NULL")
-    typed = exploded.select(
+    cell = {name: F.expr(f"get(cells, {name}_place)") for name in BAR_VALUES}
+    reason = "CASE WHEN n IS NULL THEN 'failed_call' WHEN datetime IS NULL THEN 'datetime' END"
+    return _with_computed_once(elements, {"datetime": parse_instant(F.col("time_text"))}).select(
         "response_id",
-        F.expr("coalesce(place + 1, 0) AS position"),
+        F.expr("coalesce(n + 1, 0) AS position"),
         "ticker",
-        parse_instant(F.col("bar.datetime")).alias("datetime"),
-        *(finite(_cell(name)).alias(name) for name in PRICE_COLUMNS),
-        truncate_to_whole(_cell("volume")).alias("volume"),
+        "datetime",
+        *(finite(cell[name]).alias(name) for name in PRICE_COLUMNS),
+        truncate_to_whole(cell["volume"]).alias("volume"),
         "fetched_at",
-        F.expr("struct(error_text, bar.datetime, bar.cells) AS raw"),
+        F.expr("struct(error_text, time_text, cells) AS raw"),
+        F.expr(reason).alias("reject_reason"),
     )
-    reason = "CASE WHEN position = 0 THEN 'failed_call' WHEN datetime IS NULL THEN 'datetime' END"
-    return typed.withColumn("reject_reason", F.expr(reason))
 
 
 def rejected_responses(flattened: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Helpers that compare query results with each other and with DuckDB."""
 
-import math
-
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.sql import DataFrame
 
 from barwright import schemas
@@ -18,27 +18,32 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def _close(left, right) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
-    if isinstance(left, list | tuple) and isinstance(right, list | tuple):
-        return len(left) == len(right) and all(map(_close, left, right))
-    return left == right
-
-
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    """Rows ordered by their exact columns first, so that noise in doubles cannot reorder them."""
+def _in_order(table: pa.Table) -> pa.Table:
+    """Ordered by the exact columns first, so that noise in doubles cannot reorder rows."""
     flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
     order = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
-    table = table.sort_by([(field.name, "ascending") for field in order])
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return table.sort_by([(field.name, "ascending") for field in order])
+
+
+def _assert_same_column(name: str, actual: pa.ChunkedArray, expected: pa.ChunkedArray) -> None:
+    assert_array_equal(actual.is_null(), expected.is_null(), err_msg=f"nulls in {name}")
+    if pa.types.is_list(actual.type):
+        _assert_same_column(name, pc.list_value_length(actual), pc.list_value_length(expected))
+        _assert_same_column(name, pc.list_flatten(actual), pc.list_flatten(expected))
+    elif pa.types.is_floating(actual.type):
+        assert_allclose(actual, expected, rtol=1e-9, atol=1e-9, err_msg=name)
+    else:
+        assert_array_equal(actual.drop_null(), expected.drop_null(), err_msg=name)
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same column names, types and rows, in any row order; doubles may differ by 1e-9."""
-    actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
+    actual, expected = (
+        _in_order(table.toArrow() if isinstance(table, DataFrame) else table)
+        for table in (actual, expected)
+    )
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types, f"{actual.schema}\n{expected.schema}"
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert got == wanted or _close(got, wanted), f"got {got}, expected {wanted}"
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
+    for name in actual.column_names:
+        _assert_same_column(name, actual[name], expected[name])
