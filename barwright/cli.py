@@ -58,7 +58,8 @@ def _refresh(store: Store, options: argparse.Namespace) -> DataFrame | None:
         pages = read_input(store.spark, options.inputs, "constituent_pages")
     if "prices" in steps:
         feed = _daily_feed(store, options)
-    refresh(store, options.run_time, pages, feed, steps, options.resume)
+    columns = (*schemas.COMPANY_COLUMNS, *options.column)
+    refresh(store, options.run_time, pages, feed, steps, options.resume, columns)
     return None if options.step else refresh_report(store)
 
 
@@ -116,8 +117,15 @@ def _chart(store: Store, options: argparse.Namespace) -> DataFrame:
     return serving.stock_chart(store, options.ticker, options.run_time.date(), options.months)
 
 
-def _sectors(store: Store, _: argparse.Namespace) -> DataFrame:
+def _headline(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Show one ticker's row of the screener."""
+    return serving.headline(store, options.ticker)
+
+
+def _sectors(store: Store, options: argparse.Namespace) -> DataFrame:
     """Show the mean returns of each sector."""
+    if options.period:
+        return serving.sector_chart(store, options.period)
     return serving.sector_returns(store)
 
 
@@ -126,6 +134,11 @@ def _table(store: Store, options: argparse.Namespace) -> DataFrame:
     return store.scan(options.layer, options.name)
 
 
+def _consolidate(store: Store, options: argparse.Namespace) -> None:
+    """Rewrite a table that has gathered many small writes as one."""
+    store.consolidate(catalog.find_table(options.layer, options.name))
+
+
 def _stream(store: Store, options: argparse.Namespace) -> None:
     """Run a streaming job over the files that land in a folder."""
     rows = read_deliveries(store.spark, options.landing, _STREAM_SCHEMAS[options.job])
@@ -189,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     nightly = command(_refresh, feed)
     nightly.add_argument("--step", action="append", choices=STEPS, help="run only this step")
     nightly.add_argument("--resume", action="store_true", help="skip tables that are up to date")
+    nightly.add_argument("--column", action="append", default=[], help="extra page column to keep")
     command(_extend)
     intraday = command(_load_intraday, inputs)
     intraday.add_argument("--period", default=defaults.INTRADAY_PERIOD, help="such as 1d or 1mo")
@@ -204,10 +218,11 @@ def _parser() -> argparse.ArgumentParser:
     chart = command(_chart)
     chart.add_argument("ticker")
     chart.add_argument("--months", type=int, default=defaults.CHART_MONTHS)
-    command(_sectors)
-    table = command(_table)
-    table.add_argument("layer")
-    table.add_argument("name")
+    command(_headline).add_argument("ticker")
+    command(_sectors).add_argument("--period", choices=views.PERIOD_COLUMNS)
+    for on_table in (command(_table), command(_consolidate)):
+        on_table.add_argument("layer")
+        on_table.add_argument("name")
     stream = command(_stream, landing)
     stream.add_argument("job", choices=_STREAM_SCHEMAS)
     stream.add_argument("--every", help='keep running, with a batch every "1 minute", say')

@@ -84,9 +84,8 @@ def bad_bar_scores(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     """
     scaled = _on_own_scale(_bar_features(bars), tickers)
     tails = (F.percentile_approx(name, 0.99, QUANTILE_ACCURACY) for name in ("jump", "width"))
-    jump_limit, width_limit = (
-        _SUSPECT * max(tail or 0, 1) for tail in scaled.where("NOT impossible").select(*tails).first()
-    )
+    learned = scaled.where("NOT impossible").select(*tails).first()
+    jump_limit, width_limit = (_SUSPECT * max(tail or 0, 1) for tail in learned)
     ratios = " ".join(
         f"WHEN abs(abs(gap) - ln({ratio})) < {_SPLIT_SLACK} THEN pow({ratio}, -sign(gap))"
         for ratio in SPLIT_RATIOS

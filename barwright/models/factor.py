@@ -50,8 +50,9 @@ def _sum_over_slabs(
         total = np.ravel(sum((term(slab) for _, slab in _standardized(batches, calendar)), 0.0))
         yield pa.record_batch({"entry": np.arange(total.size), "value": total})
 
-    totals = series.mapInArrow(task_total, "entry bigint, value double").groupBy("entry").sum("value")
-    return np.asarray(totals.toArrow().sort_by("entry")[1]).reshape(len(calendar), -1)
+    parts = series.mapInArrow(task_total, "entry bigint, value double")
+    totals = parts.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
+    return np.asarray(totals.sort_by("entry")["value"]).reshape(len(calendar), -1)
 
 
 def _new_directions(block: np.ndarray, basis: np.ndarray) -> np.ndarray:

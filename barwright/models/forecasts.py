@@ -132,7 +132,12 @@ def true_range_forecast(bars: DataFrame, cutoff: date) -> Scored:
     The regression is on logarithms, so it aims at the typical range rather than the mean one,
     which a few wild bars pull up.
     """
-    windows = {"day": last_bars(1), "week": last_bars(5), "month": last_bars(21), "ever": bars_so_far()}
+    windows = {
+        "log_day": last_bars(1),
+        "log_week": last_bars(5),
+        "log_month": last_bars(21),
+        "log_ever": bars_so_far(),
+    }
     logs = with_bands(bars).withColumns(
         {"log_range": _log_share_of_close("true_range"), "log_atr": _log_share_of_close("atr")}
     )

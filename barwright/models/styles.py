@@ -34,7 +34,9 @@ def _with_style(points: DataFrame, centres: Sequence[Sequence[float]]) -> DataFr
         for centre in centres
     )
     return points.withColumn("distances", F.expr(f"array({distances})")).selectExpr(
-        "*", "array_min(distances) AS distance", "int(array_position(distances, distance)) - 1 AS style"
+        "*",
+        "array_min(distances) AS distance",
+        "int(array_position(distances, distance)) - 1 AS style",
     )
 
 

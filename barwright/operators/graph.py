@@ -36,8 +36,8 @@ def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         roots = least_connected(zip(batch["node"].to_pylist(), batch["parent"].to_pylist()))
         children = [node for node, root in roots.items() if node != root]
-        columns = children, [roots[node] for node in children]
-        yield pa.record_batch([pa.array(names, pa.string()) for names in columns], batch.column_names)
+        if children:
+            yield pa.record_batch({"node": children, "parent": [roots[node] for node in children]})
 
 
 def _merged(links: DataFrame) -> DataFrame:

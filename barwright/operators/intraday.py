@@ -46,13 +46,11 @@ def running_vwap(bars: DataFrame, busy: Sequence[str] = ()) -> DataFrame:
     )
     key = [*DAILY_KEY, "slice"]
     so_far = "PARTITION BY ticker, date, slice ORDER BY datetime ROWS UNBOUNDED PRECEDING"
-    running = sliced.selectExpr(
-        *key,
-        "datetime",
-        *(f"{total}({value}) OVER ({so_far}) AS {name}" for name, (total, value) in _RUNNING.items()),
-    )
+    totals = [f"{total}({of}) OVER ({so_far}) AS {name}" for name, (total, of) in _RUNNING.items()]
+    running = sliced.selectExpr(*key, "datetime", *totals)
     if busy:
-        running = running.join(_totals_before_slice(sliced.where(is_busy)), key, "left").withColumns(
+        earlier = _totals_before_slice(sliced.where(is_busy))
+        running = running.join(earlier, key, "left").withColumns(
             {
                 name: F.expr(_MERGE[total].format(name, f"earlier_{name}"))
                 for name, (total, _) in _RUNNING.items()

@@ -13,6 +13,9 @@ from barwright.defaults import BACKFILL_YEARS
 from barwright.functions.times import instant, months_before, period_start
 from barwright.operators.bars import oldest
 from barwright.operators.companies import universe
+from barwright.operators.skew import busy_keys, join_salted, with_group_total
+from barwright.schemas import DAILY_KEY
+from barwright.sources.scratch import checkpoint
 
 
 def high_water_marks(stored: DataFrame, time: str) -> DataFrame:
@@ -21,12 +24,12 @@ def high_water_marks(stored: DataFrame, time: str) -> DataFrame:
 
 
 def fetch_plan(
-    tickers: DataFrame, prices: DataFrame, as_of: date, years: int = BACKFILL_YEARS
+    tickers: DataFrame, marks: DataFrame, as_of: date, years: int = BACKFILL_YEARS
 ) -> DataFrame:
     """Where each listed ticker resumes: after its last stored day, or ``years`` back if new."""
     backfill_from = F.lit(months_before(as_of, 12 * years))
-    marks = universe(tickers).join(high_water_marks(prices, "date"), "ticker", "left")
-    return marks.withColumns(
+    listed = universe(tickers).join(marks, "ticker", "left")
+    return listed.withColumns(
         {
             "start_date": F.coalesce(F.date_add("max_date", 1), backfill_from),
             "is_backfill": F.isnull("max_date"),
@@ -40,10 +43,41 @@ def planned_daily_bars(bars: DataFrame, plan: DataFrame) -> DataFrame:
     return bars.join(starts, "ticker").where("date >= start_date").drop("start_date")
 
 
-def unseen_intraday_bars(bars: DataFrame, tickers: DataFrame, stored: DataFrame) -> DataFrame:
+def delivery_report(conformed: DataFrame, plan: DataFrame) -> DataFrame:
+    """Accounts for every landed daily row by its delivery and by what a load would do with it.
+
+    The ``outcome`` is ``loaded``, or the first reason against: ``bad_`` and an unreadable column,
+    ``unlisted``, ``too_old`` to backfill, ``not_new``, or ``superseded`` by a later row.
+    """
+    copies = checkpoint(
+        conformed.groupBy("received_at", "reject_reason", *DAILY_KEY).agg(
+            F.expr("count(*) AS row_count"), F.expr("max(row_id) AS row_id")
+        )
+    )
+    readable = with_group_total(
+        copies.where("reject_reason IS NULL"), DAILY_KEY, "winner", F.max, "row_id", "row_id"
+    )
+    planned = join_salted(readable, plan, ["ticker"], "left", busy_keys(copies), spread_by="row_id")
+    judged = planned.selectExpr(
+        "received_at",
+        "row_count",
+        "if(date >= start_date AND row_id = winner, 1L, 0L) AS loaded",
+        """CASE WHEN start_date IS NULL THEN 'unlisted'
+                WHEN date >= start_date THEN 'superseded'
+                WHEN is_backfill THEN 'too_old' ELSE 'not_new' END AS reason""",
+    )
+    rejected = copies.where("reject_reason IS NOT NULL")
+    outcomes = judged.selectExpr(
+        "received_at", "stack(2, 'loaded', loaded, reason, row_count - loaded) AS (outcome, rows)"
+    ).union(rejected.selectExpr("received_at", "'bad_' || reject_reason", "row_count"))
+    totals = outcomes.groupBy("received_at", "outcome").agg(F.expr("sum(rows) AS row_count"))
+    return totals.where("row_count > 0")
+
+
+def unseen_intraday_bars(bars: DataFrame, tickers: DataFrame, marks: DataFrame) -> DataFrame:
     """The listed tickers' bars after their last stored instant; a new ticker passes whole."""
-    marks = universe(tickers).join(high_water_marks(stored, "datetime"), "ticker", "left")
-    beyond = bars.join(marks, "ticker").where("max_datetime IS NULL OR datetime > max_datetime")
+    listed = universe(tickers).join(marks, "ticker", "left")
+    beyond = bars.join(listed, "ticker").where("max_datetime IS NULL OR datetime > max_datetime")
     return beyond.drop("max_datetime")
 
 
@@ -59,7 +93,8 @@ def first_arrivals(rows: DataFrame, time: str, delivery: str, version: str) -> D
 
     A bar can only load from the first delivery that holds it, where its greatest ``version``
     wins, and it does so unless an earlier delivery has already brought a later bar.
-    ``delivery`` is a SQL expression that orders the deliveries.
+    ``delivery`` is a SQL expression that orders the deliveries. Resent bars collapse first, so the
+    window holds one row per day or bucket of the batch, however often a ticker was delivered.
     """
     ordered = rows.withColumn("_delivery", F.expr(delivery))
     firsts = oldest(ordered, ["ticker", time], f"struct(_delivery, ~{version})")

@@ -81,9 +81,11 @@ def _trail(state: tuple, close: float, upper: float, lower: float) -> tuple:
     trend, stop, _ = state
     if trend is None:
         return "up", lower, False
-    if trend == "up":
-        return ("down", upper, True) if stop - close > TOLERANCE else ("up", max(stop, lower), False)
-    return ("up", lower, True) if close - stop > TOLERANCE else ("down", min(stop, upper), False)
+    if trend == "up" and stop - close > TOLERANCE:
+        return "down", upper, True
+    if trend == "down" and close - stop > TOLERANCE:
+        return "up", lower, True
+    return trend, max(stop, lower) if trend == "up" else min(stop, upper), False
 
 
 def atr_trailing_stop(bars: DataFrame) -> DataFrame:

@@ -35,8 +35,8 @@ def return_series(returns: DataFrame, min_returns: int) -> DataFrame:
     Tickers with too few returns, or with all of them equal, are left out. The calendar bounds the
     length of the arrays.
     """
-    dated = F.expr("sort_array(collect_list(struct(unix_date(date) AS day, daily_return))) AS dated")
-    series = known_returns(returns).groupBy("ticker").agg(dated)
+    dated = F.expr("sort_array(collect_list(struct(unix_date(date) AS day, daily_return)))")
+    series = known_returns(returns).groupBy("ticker").agg(dated.alias("dated"))
     return series.selectExpr("ticker", "dated.day AS days", "dated.daily_return AS returns").where(
         f"size(returns) >= {min_returns} AND array_min(returns) < array_max(returns)"
     )

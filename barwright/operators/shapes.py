@@ -45,7 +45,10 @@ def _batches(points: np.ndarray, size: int) -> list[np.ndarray]:
 def _cell_centres(shapes: DataFrame, length: int) -> np.ndarray:
     total = shapes.count()
     cells = max(1, min(math.isqrt(total), total // _MIN_CELL_SIZE, MAX_CELLS))
-    sample = shapes.orderBy(F.xxhash64("ticker"), "ticker").take(cells)
+    # The lowest draws become centres. The filter only keeps tasks from sending hopeless ones.
+    draw = F.xxhash64("ticker") / 2.0**64 + 0.5
+    likely = shapes.where(draw * total < 2 * cells + _MIN_CELL_SIZE)
+    sample = likely.orderBy(draw, "ticker").take(cells)
     centres = _on_sphere(np.array([row.closes for row in sample]).reshape(-1, length))
     return centres[np.unique(centres.round(6), axis=0, return_index=True)[1]]
 

@@ -39,9 +39,8 @@ def channel_breakouts(bars: DataFrame) -> DataFrame:
         {level: previous(level) for level, _ in _BREAKOUTS.values()}
     )
     signals = ", ".join(f"'{name}', {level}, {sign}" for name, (level, sign) in _BREAKOUTS.items())
-    candidates = levels.selectExpr(
-        "ticker", "date", "close", f"stack({len(_BREAKOUTS)}, {signals}) AS (signal, threshold, sign)"
-    )
+    each_signal = f"stack({len(_BREAKOUTS)}, {signals}) AS (signal, threshold, sign)"
+    candidates = levels.selectExpr("ticker", "date", "close", each_signal)
     crossed = candidates.where(f"sign * (close - threshold) > {TOLERANCE}")
     return crossed.select("ticker", "date", "signal", "close", "threshold")
 

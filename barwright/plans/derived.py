@@ -54,19 +54,15 @@ RECIPES = {
 }
 
 
-def _source_versions(store: Store, table: Table) -> dict[str, int]:
-    return {str(source): store.version(source).number for source in RECIPES[table].sources}
-
-
 def is_current(store: Store, table: Table) -> bool:
     """Whether none of a derived table's sources has been written since it was."""
-    return store.version(table).built_from == _source_versions(store, table)
+    return store.version(table).built_from == store.version_numbers(*RECIPES[table].sources)
 
 
 def rebuild(store: Store, table: Table, run_time: datetime) -> Written:
     """Replace a derived table from the stored tables that it depends on."""
     sources, build = RECIPES[table]
-    versions = _source_versions(store, table)
+    versions = store.version_numbers(*sources)
     return store.replace(table, build(run_time, *map(store.read, sources)), built_from=versions)
 
 
@@ -74,11 +70,10 @@ def _extend(
     store: Store, table: Table, run_time: datetime, derive: Callable[[DataFrame], DataFrame]
 ) -> Written:
     (source,) = RECIPES[table].sources
-    seen = store.version(table).built_from.get(str(source))
-    if seen is None or store.version(source).last_replaced > seen:
+    changes = store.changes(source, since_build_of=table)
+    if changes.is_whole_table:
         return rebuild(store, table, run_time)
-    versions = _source_versions(store, table)
-    return store.append(table, derive(store.read(source, after=seen)), built_from=versions)
+    return store.append(table, derive(changes.rows), built_from=changes.built_from)
 
 
 def extend_returns(store: Store, run_time: datetime) -> Written:

@@ -16,9 +16,16 @@ from barwright.operators import conform, constituents, marks
 from barwright.operators.bars import feed_bars, newest, roll_up, stamp_updated
 from barwright.schemas import BAR_VALUES, COMPANY_COLUMNS, DAILY_KEY, INTRADAY_KEY
 from barwright.sources import catalog
+from barwright.sources.catalog import Table
 from barwright.sources.scratch import checkpoint
 from barwright.sources.store import Store, Written
 
+# Each fact table's marks and the column that they are taken of.
+_MARKS = {
+    catalog.PRICES: (catalog.PRICE_MARKS, "date"),
+    catalog.INTRADAY: (catalog.INTRADAY_MARKS, "datetime"),
+}
+
 
 def load_tickers(
     store: Store, pages: DataFrame, run_time: datetime, columns: Sequence[str] = COMPANY_COLUMNS
@@ -34,6 +41,22 @@ def load_tickers(
     return store.replace(catalog.TICKERS, stamp_updated(companies, run_time), allow_empty=False)
 
 
+def stored_marks(store: Store, table: Table) -> DataFrame:
+    """How far each ticker is stored in the prices or the intraday table.
+
+    The marks are a small table of their own, brought up to date from the writes that it has not
+    seen. So a load reads the previous load rather than all history, and a crash between a load and
+    the next update of the marks loses nothing.
+    """
+    marks_table, time = _MARKS[table]
+    changes = store.changes(table, since_build_of=marks_table)
+    bars = changes.rows.select("ticker", time)
+    if not changes.is_whole_table:
+        bars = bars.union(store.read(marks_table))
+    latest = marks.high_water_marks(bars, time)
+    return store.replace(marks_table, latest, built_from=changes.built_from).rows
+
+
 def screen_daily_rows(store: Store, feed: DataFrame) -> DataFrame:
     """Type the landed daily rows and quarantine the unreadable ones; all rows are returned."""
     conformed = conform.conform_daily_bars(feed)
@@ -42,7 +65,7 @@ def screen_daily_rows(store: Store, feed: DataFrame) -> DataFrame:
 
 
 def screen_responses(store: Store, responses: DataFrame) -> DataFrame:
-    """Flatten the feed's answers and quarantine failed calls and unreadable bars; the rest return."""
+    """The readable bars of the feed's answers; failed calls and the rest are quarantined."""
     flattened = conform.flatten_responses(responses)
     store.append_unseen(catalog.REJECTED_RESPONSES, conform.rejected_responses(flattened))
     return conform.accepted(flattened)
@@ -55,16 +78,23 @@ def incoming_daily_bars(store: Store, feed: DataFrame) -> DataFrame:
 
 
 def load_daily_prices(
-    store: Store, feed: DataFrame, tickers: DataFrame, run_time: datetime, years: int = BACKFILL_YEARS
+    store: Store,
+    feed: DataFrame,
+    tickers: DataFrame,
+    run_time: datetime,
+    years: int = BACKFILL_YEARS,
 ) -> Written:
     """Append each listed ticker's new daily bars, going ``years`` back for a new ticker."""
-    plan = marks.fetch_plan(tickers, store.read(catalog.PRICES), in_utc(run_time).date(), years)
+    as_of = in_utc(run_time).date()
+    plan = marks.fetch_plan(tickers, stored_marks(store, catalog.PRICES), as_of, years)
     bars = marks.planned_daily_bars(incoming_daily_bars(store, feed), plan)
     return store.append(catalog.PRICES, stamp_updated(bars, run_time))
 
 
-def _append_intraday(store: Store, bars: DataFrame, tickers: DataFrame, run_time: datetime) -> Written:
-    unseen = marks.unseen_intraday_bars(bars, tickers, store.read(catalog.INTRADAY))
+def _append_intraday(
+    store: Store, bars: DataFrame, tickers: DataFrame, run_time: datetime
+) -> Written:
+    unseen = marks.unseen_intraday_bars(bars, tickers, stored_marks(store, catalog.INTRADAY))
     rows = stamp_updated(unseen.select(*INTRADAY_KEY, *BAR_VALUES), run_time)
     return store.append(catalog.INTRADAY, rows)
 
@@ -99,4 +129,5 @@ def load_intraday_rollup(
     fine = feed_bars(marks.within_period(feed, run_time, period))
     buckets = roll_up(fine, interval).withColumnRenamed("bucket_start", "datetime")
     finished = buckets.where(F.col("datetime") <= instant(in_utc(run_time) - duration(interval)))
-    return _append_intraday(store, marks.within_period(finished, run_time, period), tickers, run_time)
+    whole = marks.within_period(finished, run_time, period)
+    return _append_intraday(store, whole, tickers, run_time)

@@ -57,5 +57,6 @@ def merge_constituent_history(store: Store, pages: DataFrame) -> Written:
     history = store.read(catalog.CONSTITUENT_HISTORY)
     if store.exists(catalog.CONSTITUENT_HISTORY):
         pages = constituents.pages_after(pages, history)
-    usable = checkpoint(constituents.usable_pages(constituents.member_lists(pages, ["gics_sector"])))
-    return store.replace(catalog.CONSTITUENT_HISTORY, constituents.membership_spells(usable, history))
+    lists = constituents.member_lists(pages, ["gics_sector"])
+    spells = constituents.membership_spells(checkpoint(constituents.usable_pages(lists)), history)
+    return store.replace(catalog.CONSTITUENT_HISTORY, spells)

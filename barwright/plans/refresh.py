@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from barwright.plans import derived, loads
+from barwright.schemas import COMPANY_COLUMNS
 from barwright.sources import catalog
 from barwright.sources.landed import union_batches
 from barwright.sources.store import Store
@@ -20,7 +21,8 @@ _CONTROLS = {
     catalog.DAILY_RETURNS: "daily_return",
     catalog.INDICATORS: "atr",
     catalog.TODAY_SNAPSHOT: "c52w_range",
-    catalog.PRICE_ARRAYS: "aggregate(array_compact(one_month_prices), 0D, (s, x) -> s + abs(x))",
+    catalog.PRICE_ARRAYS: """aggregate(array_compact(one_month_prices), double(NULL),
+                                       (total, close) -> coalesce(total, 0) + abs(close))""",
     catalog.PERIOD_RETURNS: "one_month_return",
 }
 
@@ -34,6 +36,7 @@ def refresh(
     feed: DataFrame | None = None,
     steps: Sequence[str] = STEPS,
     resume: bool = False,
+    company_columns: Sequence[str] = COMPANY_COLUMNS,
 ) -> None:
     """Run the named steps in dependency order; the first failure raises and stops the run.
 
@@ -48,7 +51,7 @@ def refresh(
         raise ValueError("the tickers step needs pages, and the prices step needs the daily feed")
 
     if "tickers" in steps:
-        loads.load_tickers(store, pages, run_time)
+        loads.load_tickers(store, pages, run_time, company_columns)
     if "prices" in steps:
         loads.load_daily_prices(store, feed, store.read(catalog.TICKERS), run_time)
     for table in derived.RECIPES:

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barwright.defaults import CHART_MONTHS
 from barwright.operators import views
@@ -10,13 +11,20 @@ from barwright.sources import catalog
 from barwright.sources.store import Store
 
 
-def screener(store: Store, sector: str = views.ALL_SECTORS, sort_by: str | None = None) -> DataFrame:
+def screener(
+    store: Store, sector: str = views.ALL_SECTORS, sort_by: str | None = None
+) -> DataFrame:
     """The screener for one sector or all, best first by ``sort_by`` or else in ticker order."""
     rows = views.screener(store.read(catalog.TODAY_SNAPSHOT), store.read(catalog.PERIOD_RETURNS))
     rows = views.filter_sector(rows, sector)
     return views.sort_screener(rows, sort_by) if sort_by else rows.orderBy("ticker")
 
 
+def headline(store: Store, ticker: str) -> DataFrame:
+    """The screener row that heads one ticker's chart; none for an unknown ticker."""
+    return views.one_ticker(screener(store), ticker)
+
+
 def stock_chart(store: Store, ticker: str, as_of: date, months: int = CHART_MONTHS) -> DataFrame:
     """One ticker's recent bars with their bands, oldest first."""
     bars = views.one_ticker(store.read(catalog.DAILY_RETURNS), ticker)
@@ -28,3 +36,11 @@ def sector_returns(store: Store) -> DataFrame:
     """Mean returns per sector, best month first."""
     rows = views.sector_returns(store.read(catalog.PERIOD_RETURNS), store.read(catalog.TICKERS))
     return rows.orderBy("position")
+
+
+def sector_chart(store: Store, period: str = "one_week_pct") -> DataFrame:
+    """The sectors' returns in one period, worst first."""
+    if period not in views.PERIOD_COLUMNS:
+        raise ValueError(f"unknown period {period!r}; choose one of {views.PERIOD_COLUMNS}")
+    rows = views.sectors_by_period(sector_returns(store))
+    return rows.where(F.col("period") == period).orderBy("position")

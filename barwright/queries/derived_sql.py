@@ -14,7 +14,12 @@ from barwright.queries.loads_sql import DAILY_FEED, appended_daily_bars
 
 LEVELS = "high_52w, low_52w, atr, kc_upper, kc_lower"
 
-_REFRESHED = PAGES, DAILY_FEED, appended_daily_bars("companies"), daily_tables("loaded", "companies")
+_REFRESHED = (
+    PAGES,
+    DAILY_FEED,
+    appended_daily_bars("companies"),
+    daily_tables("loaded", "companies"),
+)
 
 DAILY_RETURNS = statement(
     DAILY, f"SELECT ticker, date, {VALUES}, updated, daily_return FROM returns"

@@ -81,8 +81,14 @@ def flatten_intraday_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_plan(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The date from which each listed ticker's daily bars must be fetched."""
-    tickers = read_input(spark, data_dir, "tickers")
-    return marks.fetch_plan(tickers, read_input(spark, data_dir, "prices"), as_of)
+    stored = marks.high_water_marks(read_input(spark, data_dir, "prices"), "date")
+    return marks.fetch_plan(read_input(spark, data_dir, "tickers"), stored, as_of)
+
+
+def delivery_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """A dry run of the daily load: how many rows of each delivery load, and why others do not."""
+    rows = conform.conform_daily_bars(read_input(spark, data_dir, "daily_feed"))
+    return marks.delivery_report(rows, fetch_plan(spark, data_dir, as_of))
 
 
 def limited_universe(spark: SparkSession, data_dir: str, limit: int = POLL_LIMIT) -> DataFrame:

@@ -126,6 +126,21 @@ SELECT ticker, max(date) AS max_date, coalesce(max(date) + 1, {BACKFILL_START})
        max(date) IS NULL AS is_backfill
 FROM tickers LEFT JOIN prices USING (ticker) WHERE ticker IS NOT NULL GROUP BY ticker"""
 
+DELIVERY_REPORT = statement(
+    DAILY_FEED,
+    f"plan AS ({FETCH_PLAN})",
+    "winners AS (SELECT max(row_id) AS winner FROM accepted GROUP BY ticker, date)",
+    """SELECT received_at,
+              CASE WHEN reject_reason IS NOT NULL THEN 'bad_' || reject_reason
+                   WHEN start_date IS NULL THEN 'unlisted'
+                   WHEN typed_date <= max_date THEN 'not_new'
+                   WHEN typed_date < start_date THEN 'too_old'
+                   WHEN winner IS NULL THEN 'superseded' ELSE 'loaded' END AS outcome,
+              count(*) AS row_count
+       FROM judged LEFT JOIN plan USING (ticker) LEFT JOIN winners ON winner = row_id
+       GROUP BY 1, 2""",
+)
+
 LIMITED_UNIVERSE = statement(
     _POLLED,
     """SELECT ticker, row_number() OVER (ORDER BY ticker) AS position, max(datetime) AS max_datetime

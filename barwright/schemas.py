@@ -50,6 +50,12 @@ BAND_ALERTS = (
     "ticker string, date date, side string, first_at timestamp, close double, band double, "
     "row_id bigint"
 )
+LIVE_BARS = f"ticker string, bucket_start timestamp, {_TYPED_VALUES}, bar_count bigint"
+SECTOR_TURNOVER = (
+    "sector string, window_start timestamp, bar_count bigint, volume bigint, turnover double"
+)
+FEED_SESSIONS = "ticker string, first_at timestamp, last_at timestamp, bar_count bigint"
+LATE_FEED_ROWS = f"{INTRADAY_FEED}, reject_reason string"
 
 INPUTS = {
     "constituent_pages": CONSTITUENT_PAGES,
@@ -64,4 +70,4 @@ INPUTS = {
 
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty table. The limit lets the optimizer see that it is empty and plan it away."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet().limit(0)

@@ -11,6 +11,11 @@ SETTINGS = {
     # Unlike the default encoding, this one carries statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # An hour of feed rows is too much streaming state for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A refresh compiles several hundred classes; streams reuse theirs in every batch.
     "spark.sql.codegen.cache.maxEntries": "1000",

@@ -25,33 +25,45 @@ class Table:
         return f"{self.layer}.{self.name}"
 
 
+_DECLARED: dict[tuple[str, str], Table] = {}
+
+
+def _declare(layer: str, name: str, schema: str | None = None, **layout) -> Table:
+    return _DECLARED.setdefault((layer, name), Table(layer, name, schema, **layout))
+
+
+def find_table(layer: str, name: str) -> Table:
+    """The declared table of that layer and name, or else a plain one."""
+    return _DECLARED.get((layer, name), Table(layer, name))
+
+
 _BY_YEAR = ("bar_year", "year(date)")
 _BY_UTC_DAY = ("bar_date", "date_from_unix_date(int(floor(unix_seconds(datetime) / 86400)))")
 
-TICKERS = Table("raw", "tickers")
-PRICES = Table("raw", "prices", schemas.PRICES, partition=_BY_YEAR)
-INTRADAY = Table("raw", "intraday", schemas.INTRADAY, partition=_BY_UTC_DAY)
-DAILY_RETURNS = Table("raw", "daily_returns")
-INDICATORS = Table("raw", "indicators")
-CONSTITUENT_HISTORY = Table("raw", "constituent_history", schemas.CONSTITUENT_HISTORY)
-
-TODAY_SNAPSHOT = Table("analytics", "today_snapshot")
-PRICE_ARRAYS = Table("analytics", "price_arrays")
-PERIOD_RETURNS = Table("analytics", "period_returns")
-MODEL_QUALITY = Table("analytics", "model_quality")
-
-LIVE_QUOTES = Table("live", "quotes", schemas.LIVE_QUOTES, key=("ticker",))
-LIVE_INDICATORS = Table("live", "indicators", schemas.LIVE_INDICATORS, key=("ticker", "date"))
-BAND_ALERTS = Table("live", "band_alerts", schemas.BAND_ALERTS, key=("ticker", "date", "side"))
-LIVE_BARS = Table("live", "interval_bars", streamed=True)
-SECTOR_TURNOVER = Table("live", "sector_turnover", streamed=True)
-FEED_SESSIONS = Table("live", "feed_sessions", streamed=True)
-
-UNUSABLE_PAGES = Table("quarantine", "pages", key=("page_id",))
-REJECTED_DAILY_ROWS = Table("quarantine", "daily_rows", key=("row_id",))
-REJECTED_RESPONSES = Table("quarantine", "responses", key=("response_id", "position"))
-KEYLESS_FEED_ROWS = Table("quarantine", "keyless_feed_rows", key=("row_id",))
-LATE_FEED_ROWS = Table("quarantine", "late_feed_rows", streamed=True)
-FAULTY_BARS = Table("quarantine", "faulty_bars")
-
-TABLES = {str(table): table for table in list(globals().values()) if isinstance(table, Table)}
+TICKERS = _declare("raw", "tickers")
+PRICES = _declare("raw", "prices", schemas.PRICES, partition=_BY_YEAR)
+PRICE_MARKS = _declare("raw", "price_marks")
+INTRADAY = _declare("raw", "intraday", schemas.INTRADAY, partition=_BY_UTC_DAY)
+INTRADAY_MARKS = _declare("raw", "intraday_marks")
+DAILY_RETURNS = _declare("raw", "daily_returns")
+INDICATORS = _declare("raw", "indicators")
+CONSTITUENT_HISTORY = _declare("raw", "constituent_history", schemas.CONSTITUENT_HISTORY)
+
+TODAY_SNAPSHOT = _declare("analytics", "today_snapshot")
+PRICE_ARRAYS = _declare("analytics", "price_arrays")
+PERIOD_RETURNS = _declare("analytics", "period_returns")
+MODEL_QUALITY = _declare("analytics", "model_quality")
+
+LIVE_QUOTES = _declare("live", "quotes", schemas.LIVE_QUOTES, key=("ticker",))
+LIVE_INDICATORS = _declare("live", "indicators", schemas.LIVE_INDICATORS, key=("ticker", "date"))
+BAND_ALERTS = _declare("live", "band_alerts", schemas.BAND_ALERTS, key=("ticker", "date", "side"))
+LIVE_BARS = _declare("live", "interval_bars", schemas.LIVE_BARS, streamed=True)
+SECTOR_TURNOVER = _declare("live", "sector_turnover", schemas.SECTOR_TURNOVER, streamed=True)
+FEED_SESSIONS = _declare("live", "feed_sessions", schemas.FEED_SESSIONS, streamed=True)
+
+UNUSABLE_PAGES = _declare("quarantine", "pages", key=("page_id",))
+REJECTED_DAILY_ROWS = _declare("quarantine", "daily_rows", key=("row_id",))
+REJECTED_RESPONSES = _declare("quarantine", "responses", key=("response_id", "position"))
+KEYLESS_FEED_ROWS = _declare("quarantine", "keyless_feed_rows", key=("row_id",))
+LATE_FEED_ROWS = _declare("quarantine", "late_feed_rows", schemas.LATE_FEED_ROWS, streamed=True)
+FAULTY_BARS = _declare("quarantine", "faulty_bars")

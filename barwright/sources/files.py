@@ -11,6 +11,7 @@ class Files:
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: set[str] = set()
 
     def names(self, folder: str) -> list[str]:
         """The names in a folder; none if the folder does not exist."""
@@ -38,6 +39,15 @@ class Files:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{file} was published by another writer")
 
-    def remove(self, folder: str) -> None:
-        """Remove a folder that the caller has just written and not published."""
-        self._system.delete(self._path(folder), True)
+    def make_folder(self, folder: str) -> None:
+        """Make a folder that must not exist yet."""
+        path = self._path(folder)
+        if self._system.exists(path) or not self._system.mkdirs(path):
+            raise FileExistsError(f"cannot make {folder} as a new folder")
+        self._own_folders.add(folder)
+
+    def release_folder(self, folder: str, keep: bool) -> None:
+        """Keep or discard a folder from :meth:`make_folder`. Any other path is an error."""
+        self._own_folders.remove(folder)
+        if not keep:
+            self._system.delete(self._path(folder), True)

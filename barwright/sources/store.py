@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwright.schemas import no_rows
-from barwright.sources.catalog import TABLES, Table
+from barwright.sources.catalog import Table, find_table
 from barwright.sources.files import Files
 
 log = logging.getLogger(__name__)
@@ -62,6 +62,18 @@ class Written:
     rows: DataFrame
 
 
+@dataclass(frozen=True)
+class Changes:
+    """Rows that are new to a derived table, and the ``built_from`` to record once they are in it.
+
+    They are the whole source if the derived table is new or the source has been replaced.
+    """
+
+    rows: DataFrame
+    is_whole_table: bool
+    built_from: dict[str, int]
+
+
 class Store:
     """The tables of one price store, on any file system that Spark can reach."""
 
@@ -86,23 +98,29 @@ class Store:
         """Whether a version of the table has been published."""
         return self.version(table).number > 0
 
+    def version_numbers(self, *tables: Table) -> dict[str, int]:
+        """The tables' current versions, in the form that ``built_from`` takes."""
+        return {str(table): self.version(table).number for table in tables}
+
     def scan(self, layer: str, name: str) -> DataFrame:
         """Read a table by layer and name."""
-        return self.read(TABLES.get(f"{layer}.{name}", Table(layer, name)))
+        return self.read(find_table(layer, name))
 
     def read(self, table: Table, after: int = 0) -> DataFrame:
         """The table's rows, or only those written after a given version."""
-        if table.streamed:
-            return self.spark.read.parquet(self.path(table))
-        version = self.version(table)
-        if table.schema:
-            columns = StructType.fromDDL(table.schema)
-        elif version.schema:
-            columns = StructType.fromJson(version.schema)
-        else:
-            raise MissingTableError(f"{table} has not been written in {self.root}")
-        folders = [name for name in version.folders if int(name.split("-")[0]) > after]
-        return self._read_folders(table, folders, columns, version.has_upserts)
+        if table.streamed and self._files.names(self.path(table)):
+            return self.spark.read.schema(table.schema).parquet(self.path(table))
+        return self._read_version(table, self.version(table), after)
+
+    def changes(self, source: Table, since_build_of: Table) -> Changes:
+        """The rows of ``source`` that another table has not been built from yet."""
+        version = self.version(source)
+        seen = self.version(since_build_of).built_from.get(str(source), 0)
+        return Changes(
+            rows=self._read_version(source, version, after=seen),
+            is_whole_table=seen == 0 or version.last_replaced > seen,
+            built_from={str(source): version.number},
+        )
 
     def replace(
         self,
@@ -130,9 +148,13 @@ class Store:
     def upsert(self, table: Table, rows: DataFrame) -> Written:
         """Store one row per key in place of any earlier one, without rewriting the others."""
         if len(self.version(table).folders) >= MAX_UPSERT_FOLDERS:
-            self.replace(table, self.read(table))
+            self.consolidate(table)
         return self._write(table, rows, "upsert")
 
+    def consolidate(self, table: Table) -> Written:
+        """Rewrite a table that has gathered many small writes as one, with the same rows."""
+        return self.replace(table, self.read(table), built_from=self.version(table).built_from)
+
     def superseded(self, table: Table) -> list[str]:
         """Folders that the table no longer uses, for a retention policy to act on."""
         live = {f"write={name}" for name in self.version(table).folders}
@@ -147,6 +169,8 @@ class Store:
         allow_empty: bool = True,
         built_from: Mapping[str, int] | None = None,
     ) -> Written:
+        if table.streamed:
+            raise ValueError(f"{table} is written by its stream alone")
         old = self.version(table)
         folder = f"{old.number + 1:08d}-{uuid.uuid4().hex[:8]}"
         row_count = self._write_folder(table, folder, rows)
@@ -170,20 +194,29 @@ class Store:
         return Written(row_count, self._read_folders(table, added, rows.schema))
 
     def _write_folder(self, table: Table, folder: str, rows: DataFrame) -> int:
-        target = f"{self.path(table)}/write={folder}"
         counter = Observation()
         rows = rows.observe(counter, F.expr("count(*) AS row_count"))
+        writer = rows.write
         if table.partition:
             column, expression = table.partition
-            rows.withColumn(column, F.expr(expression)).write.partitionBy(column).parquet(target)
-        else:
-            rows.write.parquet(target)
+            writer = rows.withColumn(column, F.expr(expression)).write.partitionBy(column)
+        target = f"{self.path(table)}/write={folder}"
+        self._files.make_folder(target)
+        writer.mode("append").parquet(target)
         row_count = counter.get["row_count"]
-        if row_count == 0:
-            # This call made the folder, under a fresh name, and nothing refers to it.
-            self._files.remove(target)
+        self._files.release_folder(target, keep=row_count > 0)
         return row_count
 
+    def _read_version(self, table: Table, version: Version, after: int) -> DataFrame:
+        if table.schema:
+            columns = StructType.fromDDL(table.schema)
+        elif version.schema:
+            columns = StructType.fromJson(version.schema)
+        else:
+            raise MissingTableError(f"{table} has not been written in {self.root}")
+        folders = [name for name in version.folders if int(name.split("-")[0]) > after]
+        return self._read_folders(table, folders, columns, version.has_upserts)
+
     def _read_folders(
         self, table: Table, folders: list[str], columns: StructType, has_upserts: bool = False
     ) -> DataFrame:

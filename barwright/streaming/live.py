@@ -14,6 +14,7 @@ from barwright.defaults import TOLERANCE, YEAR_BARS
 from barwright.functions.numbers import finite, relative_change
 from barwright.functions.times import utc_date
 from barwright.operators.bars import keyed_rows, newest, oldest
+from barwright.operators.companies import listed_only
 from barwright.operators.indicators import with_indicators
 from barwright.operators.intraday import with_prior_day
 from barwright.operators.returns import daily_returns
@@ -76,8 +77,8 @@ def stream_live_snapshot(
         )
         store.upsert(catalog.LIVE_QUOTES, quotes)
 
-    latest = _priced(feed).groupBy("ticker").agg(F.expr("max(struct(datetime, row_id, close)) AS q"))
-    quotes = latest.select("ticker", "q.datetime", "q.close")
+    last_row = F.expr("max(struct(datetime, row_id, close)) AS quote")
+    quotes = _priced(feed).groupBy("ticker").agg(last_row).select("ticker", "quote.*")
     return [for_each_batch(quotes, store, catalog.LIVE_QUOTES, publish, every)]
 
 
@@ -121,13 +122,20 @@ def stream_indicators(
 
     def repair(batch: DataFrame) -> None:
         table = store.read(catalog.LIVE_INDICATORS)
-        stored = table.select(*inputs).join(batch.select("ticker").distinct(), "ticker", "left_semi")
-        rows = batch.selectExpr("*", "true AS is_new").union(stored.selectExpr("*", "false"))
-        # On equal load times the stored row stands, so a repeat changes nothing.
-        bars = newest(rows, DAILY_KEY, "2 * unix_micros(updated) - int(is_new)")
-        numbered = with_indicators(daily_returns(bars)).withColumn("bar", F.row_number().over(history()))
-        last_change = F.max(F.expr("if(is_new, bar, NULL)")).over(bars_so_far())
-        touched = numbered.withColumn("changed", last_change).where(f"bar - changed < {YEAR_BARS}")
-        store.upsert(catalog.LIVE_INDICATORS, touched.select(*table.columns))
+        stored = listed_only(table.select(*inputs), batch)
+        store.upsert(catalog.LIVE_INDICATORS, _repaired_rows(stored, batch).select(*table.columns))
 
     return [for_each_batch(prices.select(*inputs), store, catalog.LIVE_INDICATORS, repair, every)]
+
+
+def _repaired_rows(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The bars whose windows hold a new or revised one, with fresh returns and indicators."""
+    rows = arrived.selectExpr("*", "true AS is_new").union(stored.selectExpr("*", "false"))
+    # On equal load times the stored row stands, so a repeat changes nothing.
+    bars = newest(rows, DAILY_KEY, "2 * unix_micros(updated) - int(is_new)")
+    return (
+        with_indicators(daily_returns(bars))
+        .withColumn("bar", F.row_number().over(history()))
+        .withColumn("last_new_bar", F.max(F.expr("if(is_new, bar, NULL)")).over(bars_so_far()))
+        .where(f"bar - last_new_bar < {YEAR_BARS}")
+    )

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barwright.defaults import INTRADAY_INTERVAL
 from barwright.functions.times import duration
 from barwright.operators import conform, marks
-from barwright.plans.loads import screen_daily_rows, screen_responses
+from barwright.plans.loads import screen_daily_rows, screen_responses, stored_marks
 from barwright.schemas import BAR_VALUES, DAILY_KEY, INTRADAY_KEY
 from barwright.sources import catalog
 from barwright.sources.store import Store
@@ -29,9 +29,11 @@ def stream_daily_prices(
     def load(batch: DataFrame) -> None:
         rows = conform.accepted(screen_daily_rows(store, batch))
         bars = marks.first_arrivals(rows, "date", delivery="received_at", version="row_id")
-        plan = marks.fetch_plan(tickers, store.read(catalog.PRICES), as_of)
+        plan = marks.fetch_plan(tickers, stored_marks(store, catalog.PRICES), as_of)
         new = marks.planned_daily_bars(bars, plan)
-        store.append(catalog.PRICES, new.selectExpr(*DAILY_KEY, *BAR_VALUES, "received_at AS updated"))
+        store.append(
+            catalog.PRICES, new.selectExpr(*DAILY_KEY, *BAR_VALUES, "received_at AS updated")
+        )
 
     return [for_each_batch(feed, store, catalog.PRICES, load, every)]
 
@@ -54,7 +56,7 @@ def stream_intraday_prices(
         bars = marks.first_arrivals(
             finished, "datetime", delivery="struct(fetched_at, response_id)", version="position"
         )
-        new = marks.unseen_intraday_bars(bars, tickers, store.read(catalog.INTRADAY))
+        new = marks.unseen_intraday_bars(bars, tickers, stored_marks(store, catalog.INTRADAY))
         store.append(
             catalog.INTRADAY, new.selectExpr(*INTRADAY_KEY, *BAR_VALUES, "fetched_at AS updated")
         )

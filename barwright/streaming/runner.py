@@ -20,7 +20,9 @@ def read_deliveries(spark: SparkSession, folder: str, schema: str | StructType)
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
 
 
-def _start(writer: DataStreamWriter, store: Store, table: Table, every: str | None) -> StreamingQuery:
+def _start(
+    writer: DataStreamWriter, store: Store, table: Table, every: str | None
+) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoints = f"{store.root}/_streams/{table}"
     return writer.option("checkpointLocation", checkpoints).trigger(**trigger).start()
@@ -79,13 +81,15 @@ def replay(
     With ``close``, a last heartbeat tells it that nothing more will come.
     """
     spark = recorded.sparkSession
-    arrived = F.unix_micros(arrival)
     shares = [leg / legs for leg in range(1, legs + 1)]
-    ends = recorded.select(F.percentile_approx(arrived, shares, 100)).first()[0] or []
-    cuts = sorted(set(ends[:-1]))
-    leg_number = sum(((arrived > cut).cast("int") for cut in cuts), F.lit(0))
-    for leg in range(len(cuts) + 1):
-        recorded.where(leg_number == leg).write.mode("append").parquet(folder)
-        if close and leg == len(cuts):
-            land_heartbeat(spark, folder, END_OF_TIME)
+    ends = recorded.select(F.percentile_approx(F.unix_micros(arrival), shares, 100)).first()[0]
+    waiting = recorded
+    for end in sorted(set((ends or [])[:-1])):
+        arrived = F.col(arrival) <= F.timestamp_micros(F.lit(end))
+        waiting.where(arrived).write.mode("append").parquet(folder)
+        waiting = recorded.where(~arrived)
         wait_for(start(read_deliveries(spark, folder, recorded.schema)))
+    waiting.write.mode("append").parquet(folder)
+    if close:
+        land_heartbeat(spark, folder, END_OF_TIME)
+    wait_for(start(read_deliveries(spark, folder, recorded.schema)))

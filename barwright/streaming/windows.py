@@ -78,7 +78,7 @@ def stream_interval_bars(
     max_delay: str = MAX_DELAY,
     every: str | None = None,
 ) -> list[StreamingQuery]:
-    """Write final bars with on-time corrections applied; late and keyless rows go to a side table."""
+    """Write final bars with on-time corrections applied; set late and keyless rows aside."""
     rows = with_finite_prices(_corrected(on_time_rows(feed, max_delay), interval, *BAR_VALUES))
     bars = (
         rows.groupBy("ticker", "window")

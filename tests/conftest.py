@@ -14,7 +14,7 @@ def spark():
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC and off the hour, so that any dependence on the session's zone shows.

@@ -78,8 +78,9 @@ def _tickers() -> list[tuple]:
 
 
 def _daily_feed(chance: random.Random) -> list[tuple]:
-    numbers = [None, "", " ", "nan", "NAN", " 7.5 ", "+.5", "5.", "-300", "3.1e6", "1E-2", "4200.75"]
-    numbers += ["inf", "-nan", "n/a", "12,5", "$9.1", "1f", "1e999", "9" * 24, "٣", "7\n", '"a",\nb']
+    numbers = [None, "", " ", "nan", "NAN", " 7.5 ", "+.5", "5.", "-300", "3.1e6", "1E-2"]
+    numbers += ["4200.75", "inf", "-nan", "n/a", "12,5", "$9.1", "1f", "1e999", "9" * 24]
+    numbers += ["٣", "7\n", '"a",\nb']
     days = [None, "", "2025-02-30", "10/03/2025", "2025-3-9", "2025-03-10x", " 2025-03-10 "]
     days += ["2025-03-10T00:00:00+09:00", "2025-03-11 \nlater", "2020-03-11", "2020-03-12"]
     cases = [("NEW", text, {}) for text in days]

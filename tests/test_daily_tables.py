@@ -127,7 +127,8 @@ def test_a_history_starts_six_calendar_months_back_and_takes_any_ticker_text():
     ticker = "A' OR '1'='1"
     table = prices(**{ticker: [1.0] * 62, "B": [1.0] * 62})
     history = views.price_history(table, ticker, date(2024, 8, 31))
-    assert rows(history, "date", "position") == [(date(2024, 2, 29) + timedelta(n), n + 1) for n in range(3)]
+    expected = [(date(2024, 2, 29), 1), (date(2024, 3, 1), 2), (date(2024, 3, 2), 3)]
+    assert rows(history, "date", "position") == expected
     assert views.price_history(table, "unknown", date(2024, 8, 31)).isEmpty()
 
 

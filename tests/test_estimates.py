@@ -24,7 +24,8 @@ def assert_quantiles(estimates, shares, values):
     slack = 0.001 * len(values) + 1
     assert list(estimates) == sorted(estimates)
     for estimate, share in zip(estimates, shares, strict=True):
-        first, last = bisect_left(values, estimate - 1e-9) + 1, bisect_right(values, estimate + 1e-9)
+        first = bisect_left(values, estimate - 1e-9) + 1
+        last = bisect_right(values, estimate + 1e-9)
         assert first <= last
         assert first - slack <= share * len(values) <= last + slack
 

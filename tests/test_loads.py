@@ -29,7 +29,7 @@ def test_the_company_table_comes_from_each_lists_newest_usable_page(store):
         schemas.CONSTITUENT_PAGES,
         [
             (1, "Main", at("09:00"), 200, page(("GONE", "Old"))),
-            (2, "Main", at("10:00"), 200, page(("A", "Older page"), ("B", "First"), ("B", "Again"))),
+            (2, "Main", at("10:00"), 200, page(("A", "Older"), ("B", "First"), ("B", "Again"))),
             (3, "Main", at("12:00"), 503, page("ERROR")),
             (4, "Side", at("11:00"), 200, page(("A", "Newer page"), ("", "No symbol"))),
             (5, "Side", at("12:00"), 200, page()),
@@ -82,6 +82,19 @@ def test_the_daily_load_only_moves_forward(store):
     assert rejected == [(4, "n/a", "close"), (5, "10", "date")]
 
 
+def test_marks_follow_the_prices_without_reading_them_all_again(store):
+    assert rows(loads.stored_marks(store, catalog.PRICES)) == []
+    store.append(catalog.PRICES, prices(A=[1.0, 2.0]))
+    assert rows(loads.stored_marks(store, catalog.PRICES)) == [("A", day(1))]
+
+    store.append(catalog.PRICES, prices(B=[1.0]))
+    assert rows(store.changes(catalog.PRICES, catalog.PRICE_MARKS).rows, "ticker") == [("B",)]
+    assert rows(loads.stored_marks(store, catalog.PRICES)) == [("A", day(1)), ("B", day(0))]
+
+    store.replace(catalog.PRICES, prices(A=[1.0]))
+    assert rows(loads.stored_marks(store, catalog.PRICES)) == [("A", day(0))]
+
+
 def test_intraday_bars_are_compared_as_instants_not_as_text(store):
     store.replace(
         catalog.INTRADAY, frame(schemas.INTRADAY, [("A", at("14:30"), *[None] * 5, LOADED)])

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 from barwright import schemas
+from barwright.operators.quality import faulty_bars
 from barwright.plans import maintenance
 from barwright.sources import catalog
 from tests.builders import (
@@ -56,6 +57,8 @@ def test_the_audit_stores_faulty_rows_with_the_rules_they_break(store):
         (day(2), ["superseded"]),
         (day(3), ["null", "non_positive", "inverted", "outside"]),
     ]
+    as_if_crowded = faulty_bars(frame(schemas.PRICES, stored), busy_rows=1)
+    assert rows(as_if_crowded) == rows(store.read(catalog.FAULTY_BARS))
 
 
 def test_later_pages_close_and_open_spells(store):

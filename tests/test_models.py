@@ -21,7 +21,7 @@ from barwright.queries import models
 from barwright.queries.common import read_bars, read_returns
 from barwright.queries.common_sql import DAILY, HISTORY, statement
 from barwright.sources import catalog
-from tests.builders import LOADED, RUN, companies, day, frame, only, prices, returns_frame, rows
+from tests.builders import LOADED, RUN, companies, day, frame, prices, returns_frame, rows
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -108,7 +108,8 @@ def test_outperformance_on_held_out_dates(spark, store, sample_dir):
 
     both = found.to_pandas().merge(examples.to_pandas())
     error = ((both.probability - both.outperformed) ** 2).mean()
-    model, baseline = (area_under_roc(both.outperformed, s) for s in (both.probability, -both.daily_return))
+    model = area_under_roc(both.outperformed, both.probability)
+    baseline = area_under_roc(both.outperformed, -both.daily_return)
     assert error < 0.25 and model > 0.52 and model >= baseline - 0.005
     assert rows(store.read(catalog.MODEL_QUALITY), "measure", "model", "baseline") == [
         ("area_under_roc", approx(model, abs=1e-4), approx(baseline, abs=1e-4)),
@@ -141,14 +142,14 @@ def test_forecasts_do_not_see_later_bars(spark, odd_dir, model):
     shaken = F.when(F.col("date") > last, F.abs(F.hash("ticker", "date") % 3) + 1).otherwise(1)
     changed = bars.withColumns({name: F.col(name) * shaken for name in ("high", "low", "close")})
     before, after = (model(daily_returns(b), models.TEST_FROM).predictions for b in (bars, changed))
-    assert_same_rows(
-        *(p.where(F.col("date") <= last).select("ticker", "date", p.columns[-1]) for p in (before, after))
-    )
+    early, guess = F.col("date") <= last, ("ticker", "date", before.columns[-1])
+    assert_same_rows(before.where(early).select(*guess), after.where(early).select(*guess))
 
 
 def test_forecasts_fall_back_when_there_is_little_or_nothing_to_learn_from():
     returns = daily_returns(prices(A=[10.0, 11.0, 9.0, 12.0, 13.0, 12.0]))
-    assert rows(forecasts.outperformance_model(returns, day(0)).predictions, "probability") == [(0.5,)] * 4
+    untrained = forecasts.outperformance_model(returns, day(0)).predictions
+    assert rows(untrained, "probability") == [(0.5,)] * 4
     untrained = forecasts.true_range_forecast(returns, day(0)).predictions
     assert rows(untrained, "date", "forecast") == rows(with_bands(returns), "date", "atr")[1:-1]
     for model in (forecasts.outperformance_model, forecasts.true_range_forecast):
@@ -167,7 +168,8 @@ def test_styles_are_a_settled_clustering(spark, sample_dir):
     )
     assert_same_rows(found.drop_columns("style"), run_sql(features, sample_dir))
 
-    points, style = np.column_stack([found[name] for name in styles.FEATURES]), np.array(found["style"])
+    style = np.array(found["style"])
+    points = np.column_stack([found[name] for name in styles.FEATURES])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(style) == set(range(5))
     means = np.array([points[style == number].mean(axis=0) for number in range(5)])
@@ -201,8 +203,9 @@ def test_a_tickers_own_sector_does_not_sway_its_prediction():
     returns = returns_frame(series | {"FEW": [0.1] * 60})
     for label in ("X", "Unique", None):
         scored = sectors.sector_classifier(returns, companies(**labels | {"Y0": label}))
-        assert dict(rows(scored.predictions, "ticker", "predicted_sector")) == labels | {"APART": "X"}
-    assert only(scored.quality) == {"measure": "accuracy", "model": 1, "baseline": 7 / 16, "row_count": 16}
+        predicted = dict(rows(scored.predictions, "ticker", "predicted_sector"))
+        assert predicted == labels | {"APART": "X"}
+    assert rows(scored.quality) == [("accuracy", 1, 7 / 16, 16)]
 
 
 def test_planted_errors_and_splits_are_told_from_real_moves():
@@ -212,7 +215,8 @@ def test_planted_errors_and_splits_are_told_from_real_moves():
     moves[:, 50] -= 0.35
     closes = 100 * np.exp(moves.cumsum(axis=1))
     opens = closes * np.exp(chance.normal(0, 0.005, closes.shape))
-    ohlc = np.stack([opens, np.maximum(opens, closes) * 1.005, np.minimum(opens, closes) / 1.005, closes], 2)
+    highs, lows = np.maximum(opens, closes) * 1.005, np.minimum(opens, closes) / 1.005
+    ohlc = np.stack([opens, highs, lows, closes], axis=2)
     ohlc[0, 100:] /= 2
     ohlc[1, 120:] *= 4
     ohlc[2, 80] *= 10

@@ -61,7 +61,8 @@ def test_steps_are_checked_before_anything_runs(store):
 
 
 def extend(store):
-    return [step(store, RUN).row_count for step in (derived.extend_returns, derived.extend_indicators)]
+    steps = derived.extend_returns, derived.extend_indicators
+    return [step(store, RUN).row_count for step in steps]
 
 
 def test_extending_equals_rebuilding(store):

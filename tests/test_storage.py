@@ -69,6 +69,15 @@ def test_a_second_writer_of_the_same_version_is_refused(spark, tmp_path):
     assert files.read_text(f"{tmp_path}/1.json") == "first"
 
 
+def test_a_folder_that_was_there_before_is_never_removed(spark, tmp_path):
+    files = Files(spark, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        files.make_folder(str(tmp_path))
+    with pytest.raises(KeyError):
+        files.release_folder(str(tmp_path), keep=False)
+    assert tmp_path.exists()
+
+
 def test_an_empty_replacement_can_be_refused(store):
     store.replace(COUNTS, counts(a=1))
     with pytest.raises(EmptyReplacementError):
@@ -104,7 +113,8 @@ def test_the_last_upsert_of_a_key_wins_and_folders_are_folded(store, monkeypatch
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_landed_text_comes_back_exactly(spark, tmp_path, file_format):
     # Made-up text that tends to break CSV.
-    texts = [" a ", '"', 'x,"y"\nz', "a\r\nb", "\r", "\\", '\\"', "#", "NaN", "null", "商", " ", None]
+    texts = [" a ", '"', 'x,"y"\nz', "a\r\nb", "\r", "\\", '\\"']
+    texts += ["#", "NaN", "null", "商", " ", None]
     received = [at("2025-03-09 07:00:00.000001"), at("2025-04-05 14:30")]
     records = [daily_row(n, text, text, text, received[n % 2]) for n, text in enumerate(texts)]
     feed = frame(schemas.DAILY_FEED, [*records, records[0], daily_row(99, "", None, "")])

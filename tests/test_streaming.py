@@ -45,7 +45,9 @@ class Feed:
         self.run()
 
 
-@pytest.mark.parametrize("name", ["daily_prices", "intraday_prices", "band_alerts", "live_snapshot"])
+@pytest.mark.parametrize(
+    "name", ["daily_prices", "intraday_prices", "band_alerts", "live_snapshot"]
+)
 @pytest.mark.parametrize("legs", [1, 4])
 def test_batching_does_not_change_the_result(spark, odd_dir, name, legs):
     expected = run_sql(getattr(streams_sql, f"STREAM_{name.upper()}"), odd_dir)
@@ -61,7 +63,8 @@ def test_a_batch_that_fails_after_its_append_is_not_appended_again(store, monkey
             raise ConnectionError
         return written
 
-    feed = Feed(store, schemas.DAILY_FEED, loads.stream_daily_prices, companies("A", "NEW"), RUN.date())
+    tickers = companies("A", "NEW")
+    feed = Feed(store, schemas.DAILY_FEED, loads.stream_daily_prices, tickers, RUN.date())
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Store, "append", append_then_fail)
         feed.deliver(daily_row(1, "A", day(400)), daily_row(2, "A", "n/a"))
