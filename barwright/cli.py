@@ -201,7 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_import, inputs).add_argument("tables", nargs="+", choices=_IMPORTABLE)
     nightly = command(_refresh, feed)
     nightly.add_argument("--step", action="append", choices=STEPS, help="run only this step")
-    nightly.add_argument("--resume", action="store_true", help="skip tables that are up to date")
+    nightly.add_argument("--resume", action="store_true", help="skip the steps already done")
     nightly.add_argument("--column", action="append", default=[], help="extra page column to keep")
     command(_extend)
     intraday = command(_load_intraday, inputs)

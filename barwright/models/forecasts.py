@@ -88,7 +88,7 @@ def outperformance_model(returns: DataFrame, cutoff: date) -> Scored:
     examples = checkpoint(
         bars.where("next_return IS NOT NULL")
         .join(F.broadcast(market), "date")
-        .join(F.broadcast(market.toDF("next_date", "next_median")), "next_date")
+        .join(F.broadcast(market.toDF("next_date", "next_size", "next_median")), "next_date")
         .selectExpr(
             "ticker",
             "date",
@@ -97,13 +97,16 @@ def outperformance_model(returns: DataFrame, cutoff: date) -> Scored:
             "double(outperformed) AS label",
             f"tanh(daily_return / {_RETURN_SCALE}) AS own_move",
             f"tanh((daily_return - median) / {_RETURN_SCALE}) AS move_against_market",
+            # In a thin market well under half of the tickers can be above the median.
+            "(group_size DIV 2) / group_size AS room_above",
         )
     )
     training = examples.where(F.col("next_date") < cutoff)
     log_odds = F.lit(0.0)
     if not training.isEmpty():
         estimator = LogisticRegression(regParam=1e-3, family="binomial")
-        log_odds = _linear_score(estimator, training, ["own_move", "move_against_market"])
+        features = ("own_move", "move_against_market", "room_above")
+        log_odds = _linear_score(estimator, training, features)
     held_out = examples.where(F.col("date") >= cutoff).withColumn(
         "probability", 1 / (1 + F.exp(-log_odds))
     )

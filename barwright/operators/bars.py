@@ -34,7 +34,7 @@ def oldest(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
 
 
 def daily_bars(prices: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
-    """The latest-updated row of each ticker and date, partitioned by ticker and in date order.
+    """The latest-updated row of each ticker and date.
 
     Repeats are normally rare, so they are dropped in the same shuffle and sort that the windows
     downstream need anyway. Only repeats can make a ticker large; if a count finds such a ticker,

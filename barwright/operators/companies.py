@@ -21,8 +21,8 @@ def limited_universe(tickers: DataFrame, limit: int = POLL_LIMIT) -> DataFrame:
     return first.selectExpr("ticker", "bigint(row_number() OVER (ORDER BY ticker)) AS position")
 
 
-def listed_only(rows: DataFrame, tickers: DataFrame) -> DataFrame:
-    """The rows whose ticker is listed."""
+def of_tickers_in(rows: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The rows whose ticker occurs in another table, however often."""
     return rows.join(universe(tickers), "ticker", "left_semi")
 
 

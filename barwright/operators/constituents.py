@@ -11,7 +11,13 @@ from barwright.operators.bars import newest
 from barwright.operators.graph import with_component
 from barwright.operators.ranking import with_position
 from barwright.operators.returns import known_returns
-from barwright.operators.skew import across_all_cores, busy_keys, join_salted, with_group_total
+from barwright.operators.skew import (
+    BUSY_WIDE_ROWS,
+    across_all_cores,
+    busy_keys,
+    join_salted,
+    with_group_total,
+)
 from barwright.schemas import COMPANY_COLUMNS, CONSTITUENT_HISTORY, no_rows
 from barwright.sources.html_tables import first_table
 from barwright.sources.scratch import checkpoint
@@ -19,9 +25,6 @@ from barwright.sources.scratch import checkpoint
 _DOWNLOAD_ORDER = "struct(fetched_at, page_id)"
 _SPELL = ("list_name", "ticker", "gics_sector")
 
-# A page, or a spell that meets a whole price history, weighs far more than a bar.
-_BUSY_WIDE_ROWS = 5_000
-
 
 def page_tables(pages: DataFrame) -> DataFrame:
     """Each page with the ``headers`` and data ``rows`` of its first table in place of its HTML."""
@@ -98,7 +101,7 @@ def pages_after(pages: DataFrame, history: DataFrame) -> DataFrame:
         "coalesce(to_page_id, from_page_id) AS page_id",
     )
     marks = changes.groupBy("list_name").agg(F.expr(f"max({_DOWNLOAD_ORDER}) AS last_change"))
-    busy = busy_keys(pages, "list_name", _BUSY_WIDE_ROWS)
+    busy = busy_keys(pages, "list_name", BUSY_WIDE_ROWS)
     marked = join_salted(pages, marks, ["list_name"], "left", busy, spread_by="page_id")
     later = marked.where(f"last_change IS NULL OR {_DOWNLOAD_ORDER} > last_change")
     return later.drop("last_change")
@@ -152,7 +155,7 @@ def point_in_time_list_returns(spells: DataFrame, returns: DataFrame) -> DataFra
             utc_date("valid_to").alias("left"),
         )
     )
-    busy = busy_keys(members, "ticker", _BUSY_WIDE_ROWS)
+    busy = busy_keys(members, "ticker", BUSY_WIDE_ROWS)
     held = join_salted(members, known_returns(returns), ["ticker"], "inner", busy, "list_name")
     return (
         held.where("date > joined AND (left IS NULL OR date <= left)")

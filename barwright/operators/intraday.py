@@ -12,51 +12,26 @@ from pyspark.sql import functions as F
 from barwright.defaults import INTRADAY_INTERVAL
 from barwright.functions.prices import channel_position, range_position
 from barwright.functions.times import SECONDS_PER_DAY, bucket_start, seconds_in, utc_date
-from barwright.operators.skew import join_salted
+from barwright.operators.skew import Running, join_salted, with_running
 from barwright.schemas import DAILY_KEY
 
 EXCHANGE_ZONE = "America/New_York"
 
-# A busy ticker's day is cut into slices of this length: at most 8,640 of them.
-_SLICE = "10s"
-
-# The running figures of a day: the aggregate and what it is taken of.
-_WEIGHT = "if(close IS NOT NULL AND volume > 0, volume, 0)"
-_RUNNING = {
-    "day_volume": ("sum", _WEIGHT),
-    "day_value": ("sum", f"coalesce(close, 0) * {_WEIGHT}"),
-    "day_high": ("max", "high"),
-    "day_low": ("min", "low"),
-}
-_MERGE = {"sum": "{0} + coalesce({1}, 0)", "max": "greatest({0}, {1})", "min": "least({0}, {1})"}
-
 
 def running_vwap(bars: DataFrame, busy: Sequence[str] = ()) -> DataFrame:
     """Each bar's running volume, volume-weighted price, high and low within its UTC day.
 
-    A busy ticker's day is run slice by slice in parallel, and each slice then takes over the
-    totals of the slices before it.
+    Only bars with a close and a positive volume are weighed.
     """
-    is_busy = F.col("ticker").isin(*busy)
-    sliced = bars.withColumns(
-        {
-            "date": utc_date("datetime"),
-            "slice": F.when(is_busy, F.unix_seconds(bucket_start("datetime", _SLICE))).otherwise(0),
-        }
-    )
-    key = [*DAILY_KEY, "slice"]
-    so_far = "PARTITION BY ticker, date, slice ORDER BY datetime ROWS UNBOUNDED PRECEDING"
-    totals = [f"{total}({of}) OVER ({so_far}) AS {name}" for name, (total, of) in _RUNNING.items()]
-    running = sliced.selectExpr(*key, "datetime", *totals)
-    if busy:
-        earlier = _totals_before_slice(sliced.where(is_busy))
-        running = running.join(earlier, key, "left").withColumns(
-            {
-                name: F.expr(_MERGE[total].format(name, f"earlier_{name}"))
-                for name, (total, _) in _RUNNING.items()
-            }
-        )
-    return running.selectExpr(
+    weight = "if(close IS NOT NULL AND volume > 0, volume, 0)"
+    totals = {
+        "day_volume": Running("sum", weight),
+        "day_value": Running("sum", f"close * {weight}"),
+        "day_high": Running("max", "high"),
+        "day_low": Running("min", "low"),
+    }
+    dated = bars.withColumn("date", utc_date("datetime"))
+    return with_running(dated, DAILY_KEY, "datetime", totals, busy).selectExpr(
         "ticker",
         "datetime",
         "day_volume",
@@ -66,23 +41,6 @@ def running_vwap(bars: DataFrame, busy: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _totals_before_slice(sliced: DataFrame) -> DataFrame:
-    slices = sliced.groupBy(*DAILY_KEY, "slice").agg(
-        *(F.expr(f"{total}({value}) AS {name}") for name, (total, value) in _RUNNING.items())
-    )
-    before = (
-        "PARTITION BY ticker, date ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    )
-    return slices.selectExpr(
-        *DAILY_KEY,
-        "slice",
-        *(
-            f"{total}({name}) OVER ({before}) AS earlier_{name}"
-            for name, (total, _) in _RUNNING.items()
-        ),
-    )
-
-
 def known_before(days: DataFrame, daily: DataFrame) -> DataFrame:
     """An as-of lookup: for each ticker and date in ``days``, the last ``daily`` row before it.
 

@@ -4,6 +4,7 @@ Loads only move forward. Incoming rows are reduced to one per bar before they me
 a ticker that floods the feed brings no more rows to the join than it has days or buckets.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from barwright.defaults import BACKFILL_YEARS
 from barwright.functions.times import instant, months_before, period_start
 from barwright.operators.bars import oldest
 from barwright.operators.companies import universe
-from barwright.operators.skew import busy_keys, join_salted, with_group_total
+from barwright.operators.skew import Running, busy_keys, join_salted, with_group_total, with_running
 from barwright.schemas import DAILY_KEY
 from barwright.sources.scratch import checkpoint
 
@@ -74,11 +75,13 @@ def delivery_report(conformed: DataFrame, plan: DataFrame) -> DataFrame:
     return totals.where("row_count > 0")
 
 
-def unseen_intraday_bars(bars: DataFrame, tickers: DataFrame, marks: DataFrame) -> DataFrame:
+def unseen_intraday_bars(
+    bars: DataFrame, tickers: DataFrame, marks: DataFrame, busy: Sequence[str] = ()
+) -> DataFrame:
     """The listed tickers' bars after their last stored instant; a new ticker passes whole."""
     listed = universe(tickers).join(marks, "ticker", "left")
-    beyond = bars.join(listed, "ticker").where("max_datetime IS NULL OR datetime > max_datetime")
-    return beyond.drop("max_datetime")
+    marked = join_salted(bars, listed, ["ticker"], "inner", busy, spread_by="datetime")
+    return marked.where("max_datetime IS NULL OR datetime > max_datetime").drop("max_datetime")
 
 
 def within_period(rows: DataFrame, run_time: datetime, period: str) -> DataFrame:
@@ -88,16 +91,16 @@ def within_period(rows: DataFrame, run_time: datetime, period: str) -> DataFrame
     return rows.where((time >= instant(start)) & (time < instant(run_time)))
 
 
-def first_arrivals(rows: DataFrame, time: str, delivery: str, version: str) -> DataFrame:
+def first_arrivals(
+    rows: DataFrame, time: str, delivery: str, version: str, busy: Sequence[str] = ()
+) -> DataFrame:
     """What loading several deliveries one after the other would append, worked out at once.
 
     A bar can only load from the first delivery that holds it, where its greatest ``version``
     wins, and it does so unless an earlier delivery has already brought a later bar.
-    ``delivery`` is a SQL expression that orders the deliveries. Resent bars collapse first, so the
-    window holds one row per day or bucket of the batch, however often a ticker was delivered.
+    ``delivery`` is a SQL expression that orders the deliveries.
     """
-    ordered = rows.withColumn("_delivery", F.expr(delivery))
-    firsts = oldest(ordered, ["ticker", time], f"struct(_delivery, ~{version})")
-    overtaken_in = F.expr(f"min(_delivery) OVER (PARTITION BY ticker ORDER BY {time} DESC)")
-    in_time = firsts.withColumn("_earliest", overtaken_in).where("_delivery = _earliest")
-    return in_time.drop("_delivery", "_earliest")
+    firsts = oldest(rows, ["ticker", time], f"struct({delivery}, ~{version})")
+    first_from_here = {"earliest": Running("min", delivery)}
+    compared = with_running(firsts, ["ticker"], time, first_from_here, busy, backwards=True)
+    return compared.where(f"{delivery} = earliest").drop("earliest")

@@ -43,10 +43,10 @@ def with_position(
 
 
 def medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """The exact ``median`` of each group's non-null values; no group is held in memory."""
+    """The exact ``median`` and number of each group's non-null values; none is held in memory."""
     ranked = with_position(rows.select(*group, value).dropna(subset=[value]), group, [value])
     middle = ranked.where("2 * position BETWEEN group_size AND group_size + 2")
-    return middle.groupBy(*group).agg(F.avg(value).alias("median"))
+    return middle.groupBy(*group, "group_size").agg(F.avg(value).alias("median"))
 
 
 def top_per_group(

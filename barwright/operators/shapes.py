@@ -8,6 +8,8 @@ enough to hide a better one. There is no limit on the cells visited or on their
 """
 
 import math
+from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,22 +28,24 @@ from barwright.sources.scratch import checkpoint
 MAX_CELLS = 32_768
 _MIN_CELL_SIZE = 32
 
-# A cell with more shapes than this is split into tiles, and visitors come in batches this large.
+# A cell with more shapes than this is split into tiles.
 TILE_SHAPES = 2_048
 
 # Similarities closer than this are equal.
 _NOISE = 1e-9
 
+# A shape with enough matches this good in its own tile has nothing to gain elsewhere.
+_IDENTICAL = 1 - 5e-7
+
+# Shapes that a task multiplies with all centres, or with a whole tile, at a time.
+_SLAB = 512
+
 
 def _on_sphere(closes: np.ndarray) -> np.ndarray:
     centred = closes - closes.mean(axis=1, keepdims=True)
     return centred / np.linalg.norm(centred, axis=1, keepdims=True)
 
 
-def _batches(points: np.ndarray, size: int) -> list[np.ndarray]:
-    return np.array_split(points, math.ceil(len(points) / size))
-
-
 def _cell_centres(shapes: DataFrame, length: int) -> np.ndarray:
     total = shapes.count()
     cells = max(1, min(math.isqrt(total), total // _MIN_CELL_SIZE, MAX_CELLS))
@@ -84,8 +88,8 @@ def _place_in_tiles(
 
     @F.arrow_udf("bigint")
     def nearest_centre(closes: pa.Array) -> pa.Array:
-        batches = _batches(_on_sphere(stacked(closes)), 256)
-        return pa.array(np.concatenate([(b @ centres.value.T).argmax(axis=1) for b in batches]))
+        slabs = np.array_split(_on_sphere(stacked(closes)), math.ceil(len(closes) / _SLAB))
+        return pa.array(np.concatenate([(slab @ centres.value.T).argmax(axis=1) for slab in slabs]))
 
     placed = checkpoint(shapes.withColumn("cell", nearest_centre("closes")))
     tiles = np.zeros(len(centres.value), dtype=np.int64)
@@ -116,7 +120,7 @@ def _plan_visits(
         tiles_per_cell = np.diff(first_tile)
         routes = []
         for point, similarity in zip(points, assured):
-            if similarity >= 1 - _NOISE:
+            if similarity >= _IDENTICAL:
                 routes.append([tile["tile"][0].as_py()])
             else:
                 radius = reach * math.sqrt(2 - 2 * similarity) if crowded else math.inf
@@ -131,26 +135,48 @@ def _plan_visits(
     return planned.selectExpr("* EXCEPT (route)", "explode(route) AS tile")
 
 
-def _compare(visits: DataFrame, members: DataFrame, count: int) -> DataFrame:
+def _best_matches(
+    visitors: pa.RecordBatch, names: pa.Array, points: np.ndarray, count: int
+) -> pa.RecordBatch:
     """Each visitor's best matches in a tile, if they are as good as what it has at home."""
+    similarity = np.clip(_on_sphere(stacked(visitors["closes"])) @ points.T, -1, 1)
+    similarity[similarity < np.asarray(visitors["assured"])[:, None] - _NOISE] = np.nan
+    itself = np.asarray(pc.index_in(visitors["ticker"], names).fill_null(-1))
+    similarity[itself >= 0, itself[itself >= 0]] = np.nan
+    rows, columns = best_columns(similarity, count)
+    return pa.record_batch(
+        {
+            "ticker": visitors["ticker"].take(rows),
+            "neighbour": names.take(columns),
+            "similarity": similarity[rows, columns],
+        }
+    )
 
-    def compare(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        residents = residents.sort_by("ticker")
-        points = _on_sphere(stacked(residents["closes"]))
-        parts = []
-        for batch in visitors.combine_chunks().to_batches(TILE_SHAPES):
-            similarity = np.clip(_on_sphere(stacked(batch["closes"])) @ points.T, -1, 1)
-            similarity[similarity < np.asarray(batch["assured"])[:, None] - _NOISE] = np.nan
-            itself = np.asarray(pc.index_in(batch["ticker"], residents["ticker"]).fill_null(-1))
-            similarity[itself >= 0, itself[itself >= 0]] = np.nan
-            rows, columns = best_columns(similarity, count)
-            part = {
-                "ticker": batch["ticker"].take(rows),
-                "neighbour": residents["ticker"].take(columns),
-                "similarity": similarity[rows, columns],
-            }
-            parts.append(pa.table(part))
-        return pa.concat_tables(parts)
-
-    tiles = visits.groupBy("tile").cogroup(members.drop("cell").groupBy("tile"))
-    return tiles.applyInArrow(compare, "ticker string, neighbour string, similarity double")
+
+def _slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into short runs, each from one tile and all members or all visitors."""
+    for batch in batches:
+        changes = np.flatnonzero(np.diff(batch["tile"]) | np.diff(batch["visiting"])) + 1
+        for start, end in pairwise(sorted({*range(0, len(batch), _SLAB), *changes, len(batch)})):
+            yield batch[start:end]
+
+
+def _compare(visits: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """Search every tile. A task holds the tile's members while its visitors stream past."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Every member visits its own tile, so members and visitors strictly alternate.
+        for visiting, slabs in groupby(_slabs(batches), lambda slab: slab["visiting"][0].as_py()):
+            if not visiting:
+                tile = pa.Table.from_batches(slabs)
+                names, points = tile["ticker"].combine_chunks(), _on_sphere(stacked(tile["closes"]))
+            else:
+                yield from (_best_matches(slab, names, points, count) for slab in slabs)
+
+    everyone = visits.unionByName(members.drop("cell"), allowMissingColumns=True)
+    return (
+        everyone.withColumn("visiting", F.isnotnull("assured"))
+        .repartition("tile")
+        .sortWithinPartitions("tile", "visiting", "ticker")
+        .mapInArrow(search, "ticker string, neighbour string, similarity double")
+    )

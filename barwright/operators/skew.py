@@ -1,6 +1,7 @@
 """Keeps one crowded key from turning into one long task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from barwright.sources.scratch import checkpoint
 # A key with more rows than this is spread over several tasks.
 BUSY_ROWS = 100_000
 
+# The same for rows that each stand for many others, such as a page or a feed's whole answer.
+BUSY_WIDE_ROWS = 2_000
+
 # How many keys are singled out. Any other holds less than a thousandth of the rows.
 MAX_BUSY_KEYS = 1_000
 
@@ -20,6 +24,16 @@ SALTS = 1_024
 # The most narrow rows that are sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
+# Length of the slices in which a crowded key's running totals are taken: 8,640 to the day.
+SLICE_SECONDS = 10
+
+# How a total within a slice takes over that of the earlier slices, named with an underscore.
+_MERGE = {
+    "sum": "coalesce({0} + _{0}, {0}, _{0})",
+    "max": "greatest({0}, _{0})",
+    "min": "least({0}, _{0})",
+}
+
 
 def busy_keys(rows: DataFrame, column: str = "ticker", busy_rows: int = BUSY_ROWS) -> list[str]:
     """The values of a column that have too many rows for one task, from a scan of it alone.
@@ -77,6 +91,56 @@ def join_salted(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+class Running(NamedTuple):
+    """An aggregate of a SQL expression over the rows up to and including this one."""
+
+    function: Literal["sum", "max", "min"]
+    value: str
+
+
+def with_running(
+    rows: DataFrame,
+    group: Sequence[str],
+    time: str,
+    totals: Mapping[str, Running],
+    busy: Sequence[str] = (),
+    backwards: bool = False,
+) -> DataFrame:
+    """Add running aggregates within each group, in order of ``time`` or against it.
+
+    The groups of ``busy`` keys, which are values of the first group column, are cut into slices
+    of time. The slices run in parallel, and each then takes over the totals of those before it.
+    """
+    if not busy:
+        return rows.withColumns(_over(totals, group, time, backwards, up_to="CURRENT ROW"))
+
+    is_busy, key = F.col(group[0]).isin(*busy), [*group, "_slice"]
+    slice_number = F.expr(f"unix_seconds({time}) DIV {SLICE_SECONDS}")
+    sliced = rows.withColumn("_slice", F.when(is_busy, slice_number).otherwise(0))
+    within = sliced.withColumns(_over(totals, key, time, backwards, up_to="CURRENT ROW"))
+
+    whole = [F.expr(f"{function}({of}) AS _{name}") for name, (function, of) in totals.items()]
+    carried = {f"_{name}": Running(total.function, f"_{name}") for name, total in totals.items()}
+    slices = sliced.where(is_busy).groupBy(*key).agg(*whole)
+    earlier = slices.withColumns(_over(carried, group, "_slice", backwards, up_to="1 PRECEDING"))
+
+    merged = {name: F.expr(_MERGE[total.function].format(name)) for name, total in totals.items()}
+    return within.join(earlier, key, "left").withColumns(merged).select(*rows.columns, *totals)
+
+
+def _over(
+    totals: Mapping[str, Running], group: Sequence[str], order: str, backwards: bool, up_to: str
+) -> dict[str, Column]:
+    window = (
+        f"PARTITION BY {', '.join(group)} ORDER BY {order} {'DESC' if backwards else 'ASC'} "
+        f"ROWS BETWEEN UNBOUNDED PRECEDING AND {up_to}"
+    )
+    return {
+        name: F.expr(f"{function}({value}) OVER ({window})")
+        for name, (function, value) in totals.items()
+    }
+
+
 def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute and count a table of narrow rows, and mark it for broadcast only if it is small."""
     stored = checkpoint(lookup)

@@ -14,6 +14,7 @@ from barwright.defaults import BACKFILL_YEARS, INTRADAY_INTERVAL, INTRADAY_PERIO
 from barwright.functions.times import duration, in_utc, instant
 from barwright.operators import conform, constituents, marks
 from barwright.operators.bars import feed_bars, newest, roll_up, stamp_updated
+from barwright.operators.skew import BUSY_WIDE_ROWS, busy_keys
 from barwright.schemas import BAR_VALUES, COMPANY_COLUMNS, DAILY_KEY, INTRADAY_KEY
 from barwright.sources import catalog
 from barwright.sources.catalog import Table
@@ -92,9 +93,9 @@ def load_daily_prices(
 
 
 def _append_intraday(
-    store: Store, bars: DataFrame, tickers: DataFrame, run_time: datetime
+    store: Store, bars: DataFrame, tickers: DataFrame, run_time: datetime, busy: Sequence[str] = ()
 ) -> Written:
-    unseen = marks.unseen_intraday_bars(bars, tickers, stored_marks(store, catalog.INTRADAY))
+    unseen = marks.unseen_intraday_bars(bars, tickers, stored_marks(store, catalog.INTRADAY), busy)
     rows = stamp_updated(unseen.select(*INTRADAY_KEY, *BAR_VALUES), run_time)
     return store.append(catalog.INTRADAY, rows)
 
@@ -109,7 +110,8 @@ def load_intraday_prices(
     """Append the listed tickers' new bars of the trailing period; the latest answer wins."""
     rows = marks.within_period(screen_responses(store, responses), run_time, period)
     bars = newest(rows, INTRADAY_KEY, "struct(response_id, position)")
-    return _append_intraday(store, bars, tickers, run_time)
+    busy = busy_keys(responses, "ticker", BUSY_WIDE_ROWS)
+    return _append_intraday(store, bars, tickers, run_time, busy)
 
 
 def load_intraday_rollup(

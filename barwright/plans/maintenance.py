@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barwright.operators import constituents, quality, revisions
 from barwright.operators.bars import newest
-from barwright.operators.companies import listed_only
+from barwright.operators.companies import of_tickers_in
 from barwright.plans.loads import incoming_daily_bars
 from barwright.schemas import DAILY_KEY
 from barwright.sources import catalog
@@ -26,7 +26,7 @@ def upsert_revised_bars(
     The rows as written carry their ``merge_action``, which other readers of the table do not see.
     """
     stored = newest(store.read(catalog.PRICES), DAILY_KEY, "updated")
-    incoming = listed_only(incoming_daily_bars(store, feed), tickers)
+    incoming = of_tickers_in(incoming_daily_bars(store, feed), tickers)
     written = store.replace(catalog.PRICES, revisions.merge_bars(stored, incoming, run_time))
     actions = dict(written.rows.groupBy("merge_action").count().collect())
     log.info("%s: merged %s", catalog.PRICES, actions)

@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from barwright.functions.times import instant
 from barwright.plans import derived, loads
 from barwright.schemas import COMPANY_COLUMNS
 from barwright.sources import catalog
+from barwright.sources.catalog import Table
 from barwright.sources.landed import union_batches
 from barwright.sources.store import Store
 
@@ -41,8 +44,9 @@ def refresh(
     """Run the named steps in dependency order; the first failure raises and stops the run.
 
     Each step writes one table, all or nothing, and reads what it needs from the store. So a run
-    that stopped anywhere is repaired by running it again. With ``resume``, derived tables that
-    are already up to date with their sources are not rebuilt. ``pages`` is needed by the
+    that stopped anywhere is repaired by running it again. With ``resume`` it starts at the first
+    step that the store does not show as done: a load is done if its last write bears this run's
+    time, and a derived table if its sources have not changed. ``pages`` is needed by the
     ``tickers`` step and ``feed`` by the ``prices`` step.
     """
     if unknown := set(steps) - set(STEPS):
@@ -50,19 +54,29 @@ def refresh(
     if ("tickers" in steps and pages is None) or ("prices" in steps and feed is None):
         raise ValueError("the tickers step needs pages, and the prices step needs the daily feed")
 
-    if "tickers" in steps:
-        loads.load_tickers(store, pages, run_time, company_columns)
-    if "prices" in steps:
-        loads.load_daily_prices(store, feed, store.read(catalog.TICKERS), run_time)
-    for table in derived.RECIPES:
-        if table.name not in steps:
+    for table in (table for table in _CONTROLS if table.name in steps):
+        if resume and _is_done(store, table, run_time):
+            log.info("%s: already done", table)
             continue
-        if resume and derived.is_current(store, table):
-            log.info("%s: already up to date", table)
+        # What follows a step that had to run must run too.
+        resume = False
+        if table == catalog.TICKERS:
+            loads.load_tickers(store, pages, run_time, company_columns)
+        elif table == catalog.PRICES:
+            loads.load_daily_prices(store, feed, store.read(catalog.TICKERS), run_time)
         else:
             derived.rebuild(store, table, run_time)
 
 
+def _is_done(store: Store, table: Table, run_time: datetime) -> bool:
+    if table in derived.RECIPES:
+        return derived.is_current(store, table)
+    if not store.exists(table):
+        return False
+    last_write = store.read(table, after=store.version(table).number - 1)
+    return not last_write.where(F.col("updated") == instant(run_time)).isEmpty()
+
+
 def refresh_report(store: Store) -> DataFrame:
     """Row count, ticker count, last date and a control total of each table, as read back."""
     summaries = []

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.operators import bars, intraday, traffic
-from barwright.operators.companies import listed_only
+from barwright.operators.companies import of_tickers_in
 from barwright.operators.indicators import with_indicators
 from barwright.operators.skew import busy_keys
 from barwright.queries.common import read_bars
@@ -24,7 +24,7 @@ def running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
 def intraday_channel_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fine bar's place in the channel and 52-week range known before its day began."""
     feed = read_input(spark, data_dir, "intraday_feed")
-    indicators = with_indicators(listed_only(read_bars(spark, data_dir), feed))
+    indicators = with_indicators(of_tickers_in(read_bars(spark, data_dir), feed))
     return intraday.intraday_channel_position(bars.feed_bars(feed), indicators, busy_keys(feed))
 
 

@@ -43,12 +43,13 @@ def poll_intraday_prices(
     data_dir: str,
     run_time: datetime = RUN_TIME,
     period: str = "1d",
-    limit: int = POLL_LIMIT,
+    limit: int | None = None,
 ) -> DataFrame:
-    """The intraday load as a rate-limited poll runs it: the last day, for the first tickers."""
+    """The intraday load as a daily poll runs it; ``limit`` is for a feed that rations its calls."""
     store = new_store(spark, data_dir, INTRADAY)
     responses = read_input(spark, data_dir, "intraday_responses")
-    polled = companies.limited_universe(read_input(spark, data_dir, "tickers"), limit)
+    tickers = read_input(spark, data_dir, "tickers")
+    polled = companies.limited_universe(tickers, limit) if limit else tickers
     return loads.load_intraday_prices(store, responses, polled, run_time, period).rows
 
 
@@ -94,5 +95,5 @@ def delivery_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 def limited_universe(spark: SparkSession, data_dir: str, limit: int = POLL_LIMIT) -> DataFrame:
     """The tickers that a rate-limited intraday poll covers, and the instant each resumes after."""
     polled = companies.limited_universe(read_input(spark, data_dir, "tickers"), limit)
-    stored = companies.listed_only(read_input(spark, data_dir, "intraday"), polled)
+    stored = companies.of_tickers_in(read_input(spark, data_dir, "intraday"), polled)
     return polled.join(marks.high_water_marks(stored, "datetime"), "ticker", "left")

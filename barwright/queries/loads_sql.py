@@ -63,8 +63,9 @@ flat AS (
               '\d{{4}}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-][01]\d:[0-5]\d)'))
     WHERE datetime IS NOT NULL)"""
 
-_POLLED = """polled AS (
-    SELECT DISTINCT ticker FROM tickers WHERE ticker IS NOT NULL ORDER BY ticker LIMIT 50)"""
+# A condition on rows named b: listed, and later than everything stored for the ticker.
+BEYOND_INTRADAY_STORE = """b.ticker IN (SELECT ticker FROM tickers) AND NOT EXISTS (
+    SELECT 1 FROM intraday i WHERE i.ticker = b.ticker AND i.datetime >= b.datetime)"""
 
 
 def appended_daily_bars(tickers: str = "tickers") -> str:
@@ -79,19 +80,13 @@ appended AS (
 loaded AS (SELECT * FROM (SELECT * FROM prices UNION ALL SELECT * FROM appended))"""
 
 
-def beyond_intraday_store(tickers: str = "tickers") -> str:
-    """A condition on rows ``b``: listed, and later than everything stored for the ticker."""
-    return f"""b.ticker IN (SELECT ticker FROM {tickers}) AND NOT EXISTS (
-        SELECT 1 FROM intraday i WHERE i.ticker = b.ticker AND i.datetime >= b.datetime)"""
-
-
 def _trailing(hours: int) -> str:
     return f"datetime >= {RUN_TIME} - INTERVAL {hours} HOUR AND datetime < {RUN_TIME}"
 
 
-def _newest_answers(hours: int, tickers: str) -> str:
+def _newest_answers(hours: int) -> str:
     return f"""SELECT ticker, datetime, {VALUES}, {RUN_TIME} AS updated FROM flat b
-        WHERE {_trailing(hours)} AND {beyond_intraday_store(tickers)}
+        WHERE {_trailing(hours)} AND {BEYOND_INTRADAY_STORE}
         QUALIFY row_number() OVER (PARTITION BY ticker, datetime
                                    ORDER BY response_id DESC, position DESC) = 1"""
 
@@ -100,16 +95,16 @@ LOAD_TICKERS = statement(PAGES, f"SELECT *, {RUN_TIME} AS updated FROM companies
 
 LOAD_DAILY_PRICES = statement(DAILY_FEED, appended_daily_bars(), "SELECT * FROM appended")
 
-LOAD_INTRADAY_PRICES = statement(RESPONSES, _newest_answers(7 * 24, "tickers"))
+LOAD_INTRADAY_PRICES = statement(RESPONSES, _newest_answers(7 * 24))
 
-POLL_INTRADAY_PRICES = statement(RESPONSES, _POLLED, _newest_answers(24, "polled"))
+POLL_INTRADAY_PRICES = statement(RESPONSES, _newest_answers(24))
 
 LOAD_INTRADAY_ROLLUP = statement(
     FEED,
     f"""buckets AS (
         SELECT ticker, {bucket("datetime", 300)} AS datetime, {ohlcv("datetime")}
         FROM feed_bars WHERE {_trailing(7 * 24)} GROUP BY 1, 2)""",
-    f"SELECT *, {RUN_TIME} AS updated FROM buckets b WHERE {beyond_intraday_store()}",
+    f"SELECT *, {RUN_TIME} AS updated FROM buckets b WHERE {BEYOND_INTRADAY_STORE}",
 )
 
 CONFORM_DAILY_BARS = statement(
@@ -142,7 +137,8 @@ DELIVERY_REPORT = statement(
 )
 
 LIMITED_UNIVERSE = statement(
-    _POLLED,
+    """polled AS (
+        SELECT DISTINCT ticker FROM tickers WHERE ticker IS NOT NULL ORDER BY ticker LIMIT 50)""",
     """SELECT ticker, row_number() OVER (ORDER BY ticker) AS position, max(datetime) AS max_datetime
        FROM polled LEFT JOIN intraday USING (ticker) GROUP BY ticker""",
 )

@@ -12,7 +12,7 @@ from barwright.queries.common_sql import (
     utc_date,
 )
 from barwright.queries.derived_sql import LEVELS
-from barwright.queries.loads_sql import DAILY_FEED, RESPONSES, beyond_intraday_store
+from barwright.queries.loads_sql import BEYOND_INTRADAY_STORE, DAILY_FEED, RESPONSES
 
 _ON_TIME = f"""on_time AS (
     SELECT ticker, datetime, {FINITE_PRICES}, volume FROM keyed
@@ -35,7 +35,7 @@ STREAM_INTRADAY_PRICES = statement(
     RESPONSES,
     f"""wanted AS (
         SELECT *, dense_rank() OVER (ORDER BY fetched_at, response_id) AS turn FROM flat b
-        WHERE datetime + INTERVAL 5 MINUTE <= fetched_at AND {beyond_intraday_store()})""",
+        WHERE datetime + INTERVAL 5 MINUTE <= fetched_at AND {BEYOND_INTRADAY_STORE})""",
     f"""SELECT ticker, datetime, {VALUES}, fetched_at AS updated FROM wanted w
         WHERE NOT EXISTS (SELECT 1 FROM wanted e WHERE e.ticker = w.ticker
                              AND e.turn < w.turn AND e.datetime >= w.datetime)

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. No result depends on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,3 +31,19 @@ def build_session(
     """Start or join a session. Master, memory and shuffle width are left to the cluster."""
     merged = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+
+
+@contextmanager
+def setting_unless_chosen(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting that the session leaves unset a value for a while.
+
+    A stream that is started meanwhile keeps the value, as it works on a copy of the settings.
+    """
+    unset = spark.conf.get(name, None) is None
+    if unset:
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(name)

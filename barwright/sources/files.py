@@ -13,12 +13,14 @@ class Files:
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._own_folders: set[str] = set()
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at a path."""
+        return self._system.exists(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The names in a folder; none if the folder does not exist."""
-        path = self._path(folder)
-        if not self._system.exists(path):
-            return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(path)]
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        return [entry.getPath().getName() for entry in entries]
 
     def read_text(self, file: str) -> str:
         """The content of a small file."""

@@ -47,13 +47,16 @@ def read_landed(spark: SparkSession, root: str, schema: str = schemas.DAILY_FEED
     Nothing is validated. Empty text becomes null, since CSV cannot tell the two apart.
     """
     landed = Files(spark, root).names(root)
+    if FORMATS.keys().isdisjoint(landed):
+        raise FileNotFoundError(f"{root} holds none of the folders {list(FORMATS)}")
     batches = [
         spark.read.format(file_format)
         .schema(schema)
         .options(recursiveFileLookup="true", **options)
-        .load(f"{root}/{file_format}" if file_format in landed else [])
+        .load(f"{root}/{file_format}")
         .withColumn("file_format", F.lit(file_format))
         for file_format, options in FORMATS.items()
+        if file_format in landed
     ]
     rows = union_batches(batches)
     empty = F.lit("")

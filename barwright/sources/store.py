@@ -14,8 +14,10 @@ A table has one writer at a time. Published folders are never removed, so runnin
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
+from typing import Literal
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -74,6 +76,11 @@ class Changes:
     built_from: dict[str, int]
 
 
+def _number(folder: str) -> int:
+    """The version for which a folder was written."""
+    return int(folder.removeprefix("write=").partition("-")[0])
+
+
 class Store:
     """The tables of one price store, on any file system that Spark can reach."""
 
@@ -87,16 +94,26 @@ class Store:
         return f"{self.root}/{table.layer}/{table.name}"
 
     def version(self, table: Table) -> Version:
-        """The table's newest published version."""
-        folder = f"{self.path(table)}/_versions"
-        names = [name for name in self._files.names(folder) if name.endswith(".json")]
-        if not names:
+        """The table's newest published version.
+
+        Versions are numbered without gaps, so it is found by bisection; a stream publishes too
+        many to list them for every batch.
+        """
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._version_file(table, number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        if newest == 0:
             return Version()
-        return Version(**json.loads(self._files.read_text(f"{folder}/{max(names)}")))
+        return Version(**json.loads(self._files.read_text(self._version_file(table, newest))))
 
     def exists(self, table: Table) -> bool:
         """Whether a version of the table has been published."""
-        return self.version(table).number > 0
+        return self._files.exists(self._version_file(table, 1))
 
     def version_numbers(self, *tables: Table) -> dict[str, int]:
         """The tables' current versions, in the form that ``built_from`` takes."""
@@ -108,7 +125,7 @@ class Store:
 
     def read(self, table: Table, after: int = 0) -> DataFrame:
         """The table's rows, or only those written after a given version."""
-        if table.streamed and self._files.names(self.path(table)):
+        if table.streamed and self._files.exists(self.path(table)):
             return self.spark.read.schema(table.schema).parquet(self.path(table))
         return self._read_version(table, self.version(table), after)
 
@@ -156,23 +173,30 @@ class Store:
         return self.replace(table, self.read(table), built_from=self.version(table).built_from)
 
     def superseded(self, table: Table) -> list[str]:
-        """Folders that the table no longer uses, for a retention policy to act on."""
-        live = {f"write={name}" for name in self.version(table).folders}
-        written = {name for name in self._files.names(self.path(table)) if "=" in name}
-        return [f"{self.path(table)}/{name}" for name in sorted(written - live)]
+        """Folders that the table no longer uses, for a retention policy to act on.
+
+        A write that may still be under way is not among them.
+        """
+        version = self.version(table)
+        names = [name for name in self._files.names(self.path(table)) if name.startswith("write=")]
+        unused = sorted(set(names) - set(version.folders))
+        return [f"{self.path(table)}/{name}" for name in unused if _number(name) <= version.number]
+
+    def _version_file(self, table: Table, number: int) -> str:
+        return f"{self.path(table)}/_versions/{number:08d}.json"
 
     def _write(
         self,
         table: Table,
         rows: DataFrame,
-        mode: str,
+        mode: Literal["replace", "append", "upsert"],
         allow_empty: bool = True,
         built_from: Mapping[str, int] | None = None,
     ) -> Written:
         if table.streamed:
             raise ValueError(f"{table} is written by its stream alone")
         old = self.version(table)
-        folder = f"{old.number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        folder = f"write={old.number + 1:08d}-{uuid.uuid4().hex[:8]}"
         row_count = self._write_folder(table, folder, rows)
         if row_count == 0 and not allow_empty:
             raise EmptyReplacementError(f"refusing to replace {table} with no rows")
@@ -188,8 +212,7 @@ class Store:
             built_from=dict(built_from or {}),
         )
         if added or mode == "replace" or old.number == 0 or new.built_from != old.built_from:
-            target = f"{self.path(table)}/_versions/{new.number:08d}.json"
-            self._files.publish_text(target, json.dumps(asdict(new)))
+            self._files.publish_text(self._version_file(table, new.number), json.dumps(asdict(new)))
         log.info("%s: %s of %d rows", table, mode, row_count)
         return Written(row_count, self._read_folders(table, added, rows.schema))
 
@@ -200,7 +223,7 @@ class Store:
         if table.partition:
             column, expression = table.partition
             writer = rows.withColumn(column, F.expr(expression)).write.partitionBy(column)
-        target = f"{self.path(table)}/write={folder}"
+        target = f"{self.path(table)}/{folder}"
         self._files.make_folder(target)
         writer.mode("append").parquet(target)
         row_count = counter.get["row_count"]
@@ -214,7 +237,7 @@ class Store:
             columns = StructType.fromJson(version.schema)
         else:
             raise MissingTableError(f"{table} has not been written in {self.root}")
-        folders = [name for name in version.folders if int(name.split("-")[0]) > after]
+        folders = [name for name in version.folders if _number(name) > after]
         return self._read_folders(table, folders, columns, version.has_upserts)
 
     def _read_folders(
@@ -224,7 +247,7 @@ class Store:
             return no_rows(self.spark, columns)
         base = self.path(table)
         reader = self.spark.read.schema(columns).option("basePath", base)
-        rows = reader.parquet(*(f"{base}/write={name}" for name in folders))
+        rows = reader.parquet(*(f"{base}/{name}" for name in folders))
         if has_upserts:
             newest_first = Window.partitionBy(*table.key).orderBy(F.desc("write"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")

@@ -14,7 +14,7 @@ from barwright.defaults import TOLERANCE, YEAR_BARS
 from barwright.functions.numbers import finite, relative_change
 from barwright.functions.times import utc_date
 from barwright.operators.bars import keyed_rows, newest, oldest
-from barwright.operators.companies import listed_only
+from barwright.operators.companies import of_tickers_in
 from barwright.operators.indicators import with_indicators
 from barwright.operators.intraday import with_prior_day
 from barwright.operators.returns import daily_returns
@@ -122,7 +122,7 @@ def stream_indicators(
 
     def repair(batch: DataFrame) -> None:
         table = store.read(catalog.LIVE_INDICATORS)
-        stored = listed_only(table.select(*inputs), batch)
+        stored = of_tickers_in(table.select(*inputs), batch)
         store.upsert(catalog.LIVE_INDICATORS, _repaired_rows(stored, batch).select(*table.columns))
 
     return [for_each_batch(prices.select(*inputs), store, catalog.LIVE_INDICATORS, repair, every)]

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from barwright.functions.times import instant
+from barwright.session import setting_unless_chosen
 from barwright.sources.catalog import Table
 from barwright.sources.store import Store
 
@@ -16,7 +17,10 @@ END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
 
 
 def read_deliveries(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream. A delivery must land all at once."""
+    """The Parquet files that land in a folder, as a stream.
+
+    Deliveries must land in order, each all at once: as one file, or as a folder moved into place.
+    """
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
 
 
@@ -81,15 +85,30 @@ def replay(
     With ``close``, a last heartbeat tells it that nothing more will come.
     """
     spark = recorded.sparkSession
-    shares = [leg / legs for leg in range(1, legs + 1)]
+
+    def run_job() -> None:
+        # Adaptive execution cannot resize streaming state, so its width is fitted to the cores.
+        cores = str(spark.sparkContext.defaultParallelism)
+        with setting_unless_chosen(spark, "spark.sql.shuffle.partitions", cores):
+            queries = start(read_deliveries(spark, folder, recorded.schema))
+        wait_for(queries)
+
+    *earlier, last = _split_by_arrival(recorded, arrival, legs)
+    for leg in earlier:
+        leg.write.mode("append").parquet(folder)
+        run_job()
+    last.write.mode("append").parquet(folder)
+    if close:
+        land_heartbeat(spark, folder, END_OF_TIME)
+    run_job()
+
+
+def _split_by_arrival(recorded: DataFrame, arrival: str, count: int) -> list[DataFrame]:
+    shares = [number / count for number in range(1, count + 1)]
     ends = recorded.select(F.percentile_approx(F.unix_micros(arrival), shares, 100)).first()[0]
-    waiting = recorded
+    parts, rest = [], recorded
     for end in sorted(set((ends or [])[:-1])):
         arrived = F.col(arrival) <= F.timestamp_micros(F.lit(end))
-        waiting.where(arrived).write.mode("append").parquet(folder)
-        waiting = recorded.where(~arrived)
-        wait_for(start(read_deliveries(spark, folder, recorded.schema)))
-    waiting.write.mode("append").parquet(folder)
-    if close:
-        land_heartbeat(spark, folder, END_OF_TIME)
-    wait_for(start(read_deliveries(spark, folder, recorded.schema)))
+        parts.append(rest.where(arrived))
+        rest = recorded.where(~arrived)
+    return [*parts, rest]

@@ -8,10 +8,7 @@ State is keyed by ticker and instant first, and aggregated in steps from there,
 that dominates the feed is spread over all tasks.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +18,7 @@ from barwright.functions.times import seconds_in
 from barwright.operators.bars import newest, ohlcv, with_finite_prices
 from barwright.operators.companies import sectors
 from barwright.schemas import BAR_VALUES
+from barwright.session import setting_unless_chosen
 from barwright.sources import catalog
 from barwright.sources.store import Store
 from barwright.streaming.runner import append_stream
@@ -130,17 +128,6 @@ def stream_sector_turnover(
     return [append_stream(windows, store, catalog.SECTOR_TURNOVER, every)]
 
 
-@contextmanager
-def _enabled(spark: SparkSession, setting: str) -> Iterator[None]:
-    """Turn a setting on for the streams started inside, which keep their own copy of it."""
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def stream_feed_sessions(
     store: Store,
     feed: DataFrame,
@@ -161,5 +148,5 @@ def stream_feed_sessions(
         )
         .drop("session_window")
     )
-    with _enabled(feed.sparkSession, _MERGE_SESSIONS_EARLY):
+    with setting_unless_chosen(feed.sparkSession, _MERGE_SESSIONS_EARLY, "true"):
         return [append_stream(sessions, store, catalog.FEED_SESSIONS, every)]

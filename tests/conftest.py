@@ -12,7 +12,8 @@ def spark():
     session = build_session(
         "barwright-tests",
         {
-            "spark.master": "local[4]",
+            # Four cores, and a second attempt for a task that fails.
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.buffer.pageSize": "2m",

@@ -117,6 +117,14 @@ def test_outperformance_on_held_out_dates(spark, store, sample_dir):
     ]
 
 
+def test_years_with_a_single_ticker_do_not_depress_later_chances():
+    matrix = np.random.default_rng(4).normal(0, 0.02, size=(10, 1_200))
+    matrix[1:, :1_000] = np.nan
+    returns = returns_frame({f"T{n}": row for n, row in enumerate(matrix)})
+    chances = rows(forecasts.outperformance_model(returns, day(1_100)).predictions, "probability")
+    assert np.mean(chances) == approx(0.5, abs=0.02)
+
+
 def test_the_true_range_forecast_beats_the_plain_average(spark, sample_dir):
     examples = statement(
         DAILY,

@@ -58,7 +58,8 @@ def random_walks(count: int) -> dict:
 
 
 @pytest.mark.parametrize(("options", "least"), [({}, 0.95), ({"reach": 1, "tile_size": 40}, 1)])
-def test_similar_shapes_with_a_third_of_the_market_alike(options, least):
+def test_similar_shapes_with_a_third_of_the_market_alike(configure, options, least):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     closes = random_walks(400)
     closes |= {f"COPY{n}": [close * (n + 1) for close in closes["T000"]] for n in range(200)}
     closes |= {"FLAT": [5.0] * 63, "SHORT": [1.0, 2.0], "HOLE": [None, *closes["T001"][1:]]}

@@ -2,18 +2,20 @@
 
 import random
 import statistics
+from datetime import timedelta
+from itertools import groupby
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from barwright.operators import graph, intraday, ranking, recurrences, skew
+from barwright.operators import graph, intraday, marks, ranking, recurrences, skew
 from barwright.operators.bars import daily_bars, feed_bars, intraday_bars
 from barwright.operators.indicators import with_indicators
 from barwright.operators.windows import Trailing, last_bars, with_trailing
 from barwright.queries import intraday_sql, signals_sql
 from barwright.sources.inputs import read_input
-from tests.builders import frame, prices, rows
+from tests.builders import at, frame, prices, rows
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -53,7 +55,7 @@ def test_medians_are_exact(scattered, lopsided):
         groups.setdefault(name, []).append(value)
     assert {len(values) % 2 for values in groups.values()} == {0, 1}
     expected = {name: statistics.median(values) for name, values in groups.items()}
-    assert dict(rows(ranking.medians(lopsided, ["name"], "id"))) == expected
+    assert dict(rows(ranking.medians(lopsided, ["name"], "id"), "name", "median")) == expected
 
 
 def test_group_totals_match_a_window(scattered, lopsided):
@@ -113,6 +115,23 @@ def test_busy_tickers_get_the_same_intraday_results(spark, scattered, odd_dir):
         assert_same_rows(result, run_sql(sql, odd_dir))
 
 
+@pytest.mark.parametrize("busy", [[], ["A"]])
+def test_deliveries_taken_at_once_equal_deliveries_taken_in_turn(scattered, busy):
+    chance = random.Random(3)
+    times = [at("10:00") + timedelta(seconds=chance.randrange(n + 30)) for n in range(400)]
+    records = [(chance.choice("AAB"), time, n // 20, n) for n, time in enumerate(times)]
+    stored = {}
+    for _, delivery in groupby(records, key=lambda record: record[2]):
+        before = list(stored)
+        for ticker, time, *rest in delivery:
+            if all(time > earlier for other, earlier in before if other == ticker):
+                stored[ticker, time] = (ticker, time, *rest)
+
+    table = frame("ticker string, datetime timestamp, delivery int, row_id int", records)
+    found = marks.first_arrivals(table, "datetime", "struct(delivery)", "row_id", busy)
+    assert rows(found) == sorted(stored.values())
+
+
 def test_a_long_chain_and_a_hub_settle_in_few_passes(scattered, monkeypatch):
     chain = [f"c{n:03d}" for n in range(300)]
     random.Random(2).shuffle(chain)

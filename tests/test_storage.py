@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from barwright import schemas
@@ -49,6 +50,25 @@ def test_a_write_that_fails_halfway_changes_nothing(spark, store, write):
     assert rows(store.read(COUNTS)) == [("a", 1)]
 
 
+def test_rows_of_tasks_that_were_lost_and_retried_are_stored_and_counted_once(spark, store):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    numbers = spark.range(0, 100_000, numPartitions=4).mapInArrow(lose_first_attempt, "id bigint")
+    assert store.append(COUNTS, numbers).row_count == 100_000
+    assert store.read(COUNTS).count() == store.read(COUNTS).distinct().count() == 100_000
+
+
+def test_the_newest_version_is_found_at_every_count(store):
+    for number in range(10):
+        assert store.version(COUNTS).number == number
+        store.append(COUNTS, counts(a=number))
+    assert store.consolidate(COUNTS).row_count == 10
+    assert len(store.version(COUNTS).folders) == 1
+
+
 def test_files_that_were_written_but_not_published_stay_invisible(store, monkeypatch):
     def crash(*_):
         raise ConnectionError
@@ -57,7 +77,9 @@ def test_files_that_were_written_but_not_published_stay_invisible(store, monkeyp
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Files, "publish_text", crash)
         store.append(COUNTS, counts(b=2))
+    assert store.superseded(COUNTS) == []
     store.append(COUNTS, counts(b=2))
+    assert len(store.superseded(COUNTS)) == 1
     assert rows(store.read(COUNTS)) == [("a", 1), ("b", 2)]
 
 
@@ -123,6 +145,11 @@ def test_landed_text_comes_back_exactly(spark, tmp_path, file_format):
     assert rows(read_landed(spark, str(tmp_path))) == [(*row, file_format) for row in expected]
 
 
+def test_a_wrong_landing_folder_is_an_error_rather_than_an_empty_feed(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_landed(spark, f"{tmp_path}/mistyped")
+
+
 def session_without_checkpoints(master: str) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     context.setCheckpointDir = lambda folder: setattr(context, "folder", folder)

@@ -20,6 +20,7 @@ from tests.builders import (
     fine_row,
     frame,
     price_records,
+    prices,
     rows,
 )
 from tests.compare import assert_same_rows, run_sql
@@ -128,3 +129,18 @@ def test_a_revised_bar_rewrites_only_the_rows_that_its_windows_reach(store):
     rewritten = store.read(catalog.LIVE_INDICATORS, after=before)
     assert rows(rewritten, "date", "high_52w") == [(day(n), 99.0) for n in range(10, 261)]
     assert store.read(catalog.LIVE_INDICATORS).count() == 302
+
+
+def test_a_running_stream_picks_up_deliveries_and_a_late_row_displaces_no_quote(spark, store):
+    folder = f"{store.root}/landing"
+    land_heartbeat(spark, folder, at("09:00"))
+    closes = live.previous_closes(prices(A=[8.0, None]), RUN.date())
+    feed = read_deliveries(spark, folder, schemas.INTRADAY_FEED)
+    (query,) = live.stream_live_snapshot(store, feed, closes, every="100 milliseconds")
+    try:
+        for record in (fine_row(1, "A", "10:00"), fine_row(2, "A", "09:30", 1.0, "12:00")):
+            frame(schemas.INTRADAY_FEED, [record]).write.mode("append").parquet(folder)
+            query.processAllAvailable()
+            assert rows(store.read(catalog.LIVE_QUOTES)) == [("A", at("10:00"), 10.0, 8.0, 0.25)]
+    finally:
+        query.stop()
