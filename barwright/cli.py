@@ -13,6 +13,7 @@ from barwright.operators import views
 from barwright.operators.companies import limited_universe
 from barwright.plans import derived, loads, maintenance, serving
 from barwright.plans.refresh import STEPS, refresh, refresh_report
+from barwright.queries import all_queries
 from barwright.session import build_session
 from barwright.sources import catalog
 from barwright.sources.inputs import read_input
@@ -171,8 +172,16 @@ def _heartbeat(store: Store, options: argparse.Namespace) -> None:
     land_heartbeat(store.spark, options.landing, options.run_time)
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a ready-made query, with its default parameters, over a folder of inputs."""
+    return all_queries()[options.name](spark, options.inputs)
+
+
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--output", help="new folder for the whole result, as Parquet")
+    result.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+    common = argparse.ArgumentParser(add_help=False, parents=[result])
     common.add_argument("--store", required=True, help="folder of the store")
     common.add_argument(
         "--run-time",
@@ -180,8 +189,6 @@ def _parser() -> argparse.ArgumentParser:
         default=datetime.now(UTC),
         help="ISO date and time that the run stands for (default: now)",
     )
-    common.add_argument("--output", help="new folder for the whole result, as Parquet")
-    common.add_argument("--rows", type=int, default=20, help="rows to print without --output")
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--inputs", default=".", help="folder with the NAME.parquet input tables")
     feed = argparse.ArgumentParser(add_help=False, parents=[inputs])
@@ -227,6 +234,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=_STREAM_SCHEMAS)
     stream.add_argument("--every", help='keep running, with a batch every "1 minute", say')
     command(_heartbeat, landing)
+    query = commands.add_parser("query", help=_query.__doc__, parents=[result, inputs])
+    query.add_argument("name", choices=all_queries(), metavar="NAME")
+    query.set_defaults(run=_query, store=None)
     return parser
 
 
@@ -235,7 +245,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("barwright").setLevel(logging.INFO)
-    result = options.run(Store(spark or build_session(), options.store), options)
+    spark = spark or build_session()
+    result = options.run(Store(spark, options.store) if options.store else spark, options)
     if result is None:
         return
     if options.output:

@@ -51,6 +51,8 @@ def stored_marks(store: Store, table: Table) -> DataFrame:
     """
     marks_table, time = _MARKS[table]
     changes = store.changes(table, since_build_of=marks_table)
+    if changes.built_from == store.version(marks_table).built_from:
+        return store.read(marks_table)
     bars = changes.rows.select("ticker", time)
     if not changes.is_whole_table:
         bars = bars.union(store.read(marks_table))

@@ -4,3 +4,35 @@
 its own in the shared scratch folder. Beside each module, a ``_sql`` module states the same results
 in DuckDB SQL, which the tests compare against.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+MODULES = (
+    "loads",
+    "derived",
+    "views",
+    "lists",
+    "upkeep",
+    "signals",
+    "market",
+    "intraday",
+    "streams",
+    "models",
+)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by name: the public functions of the modules above."""
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in MODULES]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+    }

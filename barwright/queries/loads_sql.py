@@ -64,8 +64,8 @@ flat AS (
     WHERE datetime IS NOT NULL)"""
 
 # A condition on rows named b: listed, and later than everything stored for the ticker.
-BEYOND_INTRADAY_STORE = """b.ticker IN (SELECT ticker FROM tickers) AND NOT EXISTS (
-    SELECT 1 FROM intraday i WHERE i.ticker = b.ticker AND i.datetime >= b.datetime)"""
+BEYOND_INTRADAY_STORE = """b.ticker IN (SELECT ticker FROM tickers) AND coalesce(
+    b.datetime > (SELECT max(datetime) FROM intraday i WHERE i.ticker = b.ticker), true)"""
 
 
 def appended_daily_bars(tickers: str = "tickers") -> str:

@@ -1,7 +1,6 @@
 """DuckDB SQL for what each streaming job has stored once it has seen a whole table."""
 
 from barwright.queries.common_sql import (
-    BACKFILL_START,
     DAILY,
     FEED,
     FINITE_PRICES,
@@ -12,34 +11,39 @@ from barwright.queries.common_sql import (
     utc_date,
 )
 from barwright.queries.derived_sql import LEVELS
-from barwright.queries.loads_sql import BEYOND_INTRADAY_STORE, DAILY_FEED, RESPONSES
+from barwright.queries.loads_sql import BEYOND_INTRADAY_STORE, DAILY_FEED, FETCH_PLAN, RESPONSES
 
 _ON_TIME = f"""on_time AS (
     SELECT ticker, datetime, {FINITE_PRICES}, volume FROM keyed
     WHERE received_at <= datetime + INTERVAL 1 HOUR
     QUALIFY row_number() OVER (PARTITION BY ticker, datetime ORDER BY row_id DESC) = 1)"""
 
+
+def _appended_in_turn(time: str, delivery: str, version: str, arrival: str) -> str:
+    """The ``wanted`` rows that lie beyond everything that earlier deliveries brought."""
+    return f"""
+        SELECT ticker, {time}, {VALUES}, {arrival} AS updated FROM wanted
+        JOIN (SELECT ticker, {delivery},
+                     max(max({time})) OVER (PARTITION BY ticker ORDER BY {delivery}
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+              FROM wanted GROUP BY ticker, {delivery}) USING (ticker, {delivery})
+        WHERE mark IS NULL OR {time} > mark
+        QUALIFY row_number() OVER (PARTITION BY ticker, {time} ORDER BY {version} DESC) = 1"""
+
+
 STREAM_DAILY_PRICES = statement(
     DAILY_FEED,
     f"""wanted AS (
-        SELECT * FROM accepted a WHERE ticker IN (SELECT ticker FROM tickers)
-           AND date >= coalesce((SELECT max(date) + 1 FROM prices p WHERE p.ticker = a.ticker),
-                                {BACKFILL_START}))""",
-    f"""SELECT ticker, date, {VALUES}, received_at AS updated FROM wanted w
-        WHERE NOT EXISTS (SELECT 1 FROM wanted e WHERE e.ticker = w.ticker
-                             AND e.received_at < w.received_at AND e.date >= w.date)
-        QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY row_id DESC) = 1""",
+        SELECT * FROM accepted JOIN ({FETCH_PLAN}) USING (ticker) WHERE date >= start_date)""",
+    _appended_in_turn("date", "received_at", "row_id", "received_at"),
 )
 
 STREAM_INTRADAY_PRICES = statement(
     RESPONSES,
     f"""wanted AS (
-        SELECT *, dense_rank() OVER (ORDER BY fetched_at, response_id) AS turn FROM flat b
+        SELECT * FROM flat b
         WHERE datetime + INTERVAL 5 MINUTE <= fetched_at AND {BEYOND_INTRADAY_STORE})""",
-    f"""SELECT ticker, datetime, {VALUES}, fetched_at AS updated FROM wanted w
-        WHERE NOT EXISTS (SELECT 1 FROM wanted e WHERE e.ticker = w.ticker
-                             AND e.turn < w.turn AND e.datetime >= w.datetime)
-        QUALIFY row_number() OVER (PARTITION BY ticker, datetime ORDER BY position DESC) = 1""",
+    _appended_in_turn("datetime", "fetched_at, response_id", "position", "fetched_at"),
 )
 
 STREAM_INTERVAL_BARS = statement(

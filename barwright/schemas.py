@@ -1,6 +1,7 @@
 """Declared schemas of the raw inputs and of the tables that grow from nothing."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 PRICE_COLUMNS = ("open", "high", "low", "close")
@@ -70,4 +71,5 @@ INPUTS = {
 
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty table. The limit lets the optimizer see that it is empty and plan it away."""
-    return spark.read.schema(schema).parquet().limit(0)
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.lit(None).cast(columns).alias("row")).select("row.*").limit(0)

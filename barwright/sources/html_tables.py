@@ -76,4 +76,4 @@ def first_table(html: ColumnOrName) -> Column:
         return pa.array(tables, pa.list_(pa.list_(pa.string())))
 
     # Marked so that the optimizer does not copy it into filters and parse each page twice.
-    return read_tables.asNondeterministic()(html)
+    return read_tables.asNondeterministic()(F.make_valid_utf8(html))

@@ -16,7 +16,7 @@ import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -129,6 +129,10 @@ class Store:
             return self.spark.read.schema(table.schema).parquet(self.path(table))
         return self._read_version(table, self.version(table), after)
 
+    def read_every_upsert(self, table: Table) -> DataFrame:
+        """The rows including those that later upserts replaced, which spares a shuffle."""
+        return self._read_version(table, replace(self.version(table), has_upserts=False), after=0)
+
     def changes(self, source: Table, since_build_of: Table) -> Changes:
         """The rows of ``source`` that another table has not been built from yet."""
         version = self.version(source)

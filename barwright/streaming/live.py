@@ -14,7 +14,6 @@ from barwright.defaults import TOLERANCE, YEAR_BARS
 from barwright.functions.numbers import finite, relative_change
 from barwright.functions.times import utc_date
 from barwright.operators.bars import keyed_rows, newest, oldest
-from barwright.operators.companies import of_tickers_in
 from barwright.operators.indicators import with_indicators
 from barwright.operators.intraday import with_prior_day
 from barwright.operators.returns import daily_returns
@@ -115,24 +114,36 @@ def stream_indicators(
 ) -> list[StreamingQuery]:
     """Keep returns and indicators current, repairing the rows that a late or revised bar touches.
 
-    The table holds each bar's own inputs beside its indicators, so one upsert moves both. Only
-    the tickers of a batch are recomputed, and only rows whose windows changed are written.
+    The table holds each bar's own inputs beside its indicators, so one upsert moves both. Only the
+    part of a history that a batch can affect is recomputed, and only changed rows are written.
     """
     inputs = (*DAILY_KEY, "high", "low", "close", "updated")
 
     def repair(batch: DataFrame) -> None:
-        table = store.read(catalog.LIVE_INDICATORS)
-        stored = of_tickers_in(table.select(*inputs), batch)
-        store.upsert(catalog.LIVE_INDICATORS, _repaired_rows(stored, batch).select(*table.columns))
+        stored = store.read_every_upsert(catalog.LIVE_INDICATORS)
+        bars = _bars_within_reach(stored.select(*inputs), batch)
+        store.upsert(catalog.LIVE_INDICATORS, _repaired_rows(bars).select(*stored.columns))
 
     return [for_each_batch(prices.select(*inputs), store, catalog.LIVE_INDICATORS, repair, every)]
 
 
-def _repaired_rows(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The bars whose windows hold a new or revised one, with fresh returns and indicators."""
-    rows = arrived.selectExpr("*", "true AS is_new").union(stored.selectExpr("*", "false"))
+def _bars_within_reach(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each arriving ticker's bars from one window before its earliest arrival, marked ``is_new``.
+
+    Older history is trimmed ahead of the one shuffle by ticker.
+    """
+    starts = arrived.groupBy("ticker").agg(F.expr("min(date) AS first_new"))
+    new = newest(arrived, DAILY_KEY, "updated").selectExpr("*", "true AS is_new")
+    rows = new.unionByName(stored.selectExpr("*", "false AS is_new")).join(starts, "ticker")
+    # All bars from the earliest arrival on share the first rank.
+    age = F.expr("dense_rank() OVER (PARTITION BY ticker ORDER BY least(date, first_new) DESC)")
+    near = rows.withColumn("age", age).where(f"age <= {YEAR_BARS}").select(*new.columns)
     # On equal load times the stored row stands, so a repeat changes nothing.
-    bars = newest(rows, DAILY_KEY, "2 * unix_micros(updated) - int(is_new)")
+    return newest(near, DAILY_KEY, "2 * unix_micros(updated) - int(is_new)")
+
+
+def _repaired_rows(bars: DataFrame) -> DataFrame:
+    """The bars whose windows hold a new or revised one, with fresh returns and indicators."""
     return (
         with_indicators(daily_returns(bars))
         .withColumn("bar", F.row_number().over(history()))

@@ -176,9 +176,9 @@ def _constituent_pages() -> list[tuple]:
     return [(n, name, at(when), *rest) for n, (name, when, *rest) in enumerate(downloads)]
 
 
-def write_all(folder: Path) -> None:
+def write_all(folder: Path, seed: int = 7) -> None:
     """Write every input table to ``folder``, with its rows in no particular order."""
-    chance = random.Random(7)
+    chance = random.Random(seed)
     tables = {
         "prices": _prices(chance),
         "tickers": _tickers(),

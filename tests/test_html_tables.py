@@ -59,3 +59,10 @@ def test_cells_line_up_with_the_headers():
         (1, 2, 1, "Symbol", "Ticker", "1"),
         (1, 2, 2, "A b-c", "A_b_c", "2"),
     ]
+
+
+def test_a_page_in_the_wrong_encoding_does_not_fail_the_job():
+    download = "<table><tr><th>Name<tr><td>Café</table>".encode("latin-1")
+    pages = frame("page_id bigint, body binary", [(1, download)])
+    cells = html_table_cells(pages.selectExpr("page_id", "string(body) AS html"))
+    assert rows(cells, "cell_text") == [("Caf\N{REPLACEMENT CHARACTER}",)]

@@ -1,6 +1,7 @@
 """The loading jobs: what they append, what they quarantine, and that they can be repeated."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -77,6 +78,9 @@ def test_the_daily_load_only_moves_forward(store):
         ("NEW", date(2020, 3, 12), 10.0, RUN),
     ]
     assert loads.load_daily_prices(store, feed, tickers, RUN).row_count == 0
+    files = set(Path(store.root).rglob("*"))
+    loads.load_daily_prices(store, feed, tickers, RUN)
+    assert set(Path(store.root).rglob("*")) == files
     assert store.read(catalog.PRICES).count() == 4
     rejected = rows(store.read(catalog.REJECTED_DAILY_ROWS), "row_id", "close", "reject_reason")
     assert rejected == [(4, "n/a", "close"), (5, "10", "date")]

@@ -4,18 +4,23 @@ import importlib
 
 import pytest
 
+from barwright.queries import all_queries
 from tests.compare import assert_same_rows, run_sql
 
-AREAS = ("loads", "derived", "views", "lists", "upkeep", "market", "signals", "intraday", "streams")
+# These and the fitted models are estimates, with tests of their own.
+APPROXIMATE = {
+    "active_ticker_counts",
+    "feed_delay_quantiles",
+    "return_quantiles",
+    "similar_price_shapes",
+}
 
 
 def queries_with_sql():
-    for area in AREAS:
-        queries = importlib.import_module(f"barwright.queries.{area}")
-        statements = importlib.import_module(f"barwright.queries.{area}_sql")
-        for name, query in vars(queries).items():
-            if callable(query) and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for name, query in all_queries().items():
+        if name not in APPROXIMATE and not query.__module__.endswith(".models"):
+            statements = importlib.import_module(f"{query.__module__}_sql")
+            yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])

@@ -130,6 +130,11 @@ def test_a_revised_bar_rewrites_only_the_rows_that_its_windows_reach(store):
     assert rows(rewritten, "date", "high_52w") == [(day(n), 99.0) for n in range(10, 261)]
     assert store.read(catalog.LIVE_INDICATORS).count() == 302
 
+    # The revised bar is the very first in this one's window, and is stored twice by now.
+    feed.deliver(("A", day(260), 5.0, 5.0, 5.0, 5.0, 1, RUN + timedelta(days=1)))
+    ranges = rows(store.read(catalog.LIVE_INDICATORS), "date", "high_52w", "low_52w")
+    assert ranges[-41:-38] == [(day(259), 99, 10), (day(260), 99, 5), (day(261), 10, 5)]
+
 
 def test_a_running_stream_picks_up_deliveries_and_a_late_row_displaces_no_quote(spark, store):
     folder = f"{store.root}/landing"
