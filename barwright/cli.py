@@ -11,7 +11,7 @@ from barwright import defaults, schemas
 from barwright.functions.times import in_utc, months_before
 from barwright.operators import views
 from barwright.operators.companies import limited_universe
-from barwright.plans import derived, loads, maintenance, serving
+from barwright.plans import loads, maintenance, serving
 from barwright.plans.refresh import STEPS, refresh, refresh_report
 from barwright.queries import all_queries
 from barwright.session import build_session
@@ -59,17 +59,19 @@ def _refresh(store: Store, options: argparse.Namespace) -> DataFrame | None:
         pages = read_input(store.spark, options.inputs, "constituent_pages")
     if "prices" in steps:
         feed = _daily_feed(store, options)
-    columns = (*schemas.COMPANY_COLUMNS, *options.column)
-    refresh(store, options.run_time, pages, feed, steps, options.resume, columns)
+    refresh(
+        store,
+        options.run_time,
+        pages,
+        feed,
+        steps,
+        resume=options.resume,
+        incremental=options.incremental,
+        company_columns=(*schemas.COMPANY_COLUMNS, *options.column),
+    )
     return None if options.step else refresh_report(store)
 
 
-def _extend(store: Store, options: argparse.Namespace) -> None:
-    """Extend the returns and indicators by newly loaded bars instead of rebuilding them."""
-    derived.extend_returns(store, options.run_time)
-    derived.extend_indicators(store, options.run_time)
-
-
 def _load_intraday(store: Store, options: argparse.Namespace) -> None:
     """Append new intraday bars, from the feed's answers or rolled up from fine bars."""
     tickers = store.read(catalog.TICKERS)
@@ -210,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("--step", action="append", choices=STEPS, help="run only this step")
     nightly.add_argument("--resume", action="store_true", help="skip the steps already done")
     nightly.add_argument("--column", action="append", default=[], help="extra page column to keep")
-    command(_extend)
+    nightly.add_argument("--incremental", action="store_true", help="extend the per-bar tables")
     intraday = command(_load_intraday, inputs)
     intraday.add_argument("--period", default=defaults.INTRADAY_PERIOD, help="such as 1d or 1mo")
     intraday.add_argument("--roll-up", metavar="INTERVAL", help="build bars this wide, such as 5m")

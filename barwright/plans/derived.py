@@ -98,3 +98,7 @@ def extend_indicators(store: Store, run_time: datetime) -> Written:
         return indicator_table(with_indicators(bars).where("is_new"), run_time)
 
     return _extend(store, INDICATORS, run_time, derive)
+
+
+# The tables with one row per bar, which can grow without being rebuilt.
+EXTENSIONS = {DAILY_RETURNS: extend_returns, INDICATORS: extend_indicators}

@@ -39,6 +39,7 @@ def refresh(
     feed: DataFrame | None = None,
     steps: Sequence[str] = STEPS,
     resume: bool = False,
+    incremental: bool = False,
     company_columns: Sequence[str] = COMPANY_COLUMNS,
 ) -> None:
     """Run the named steps in dependency order; the first failure raises and stops the run.
@@ -46,8 +47,10 @@ def refresh(
     Each step writes one table, all or nothing, and reads what it needs from the store. So a run
     that stopped anywhere is repaired by running it again. With ``resume`` it starts at the first
     step that the store does not show as done: a load is done if its last write bears this run's
-    time, and a derived table if its sources have not changed. ``pages`` is needed by the
-    ``tickers`` step and ``feed`` by the ``prices`` step.
+    time, and a derived table if its sources have not changed.
+
+    With ``incremental``, returns and indicators are extended by the new bars instead of rebuilt.
+    ``pages`` is needed by the ``tickers`` step and ``feed`` by the ``prices`` step.
     """
     if unknown := set(steps) - set(STEPS):
         raise ValueError(f"unknown steps {sorted(unknown)}; the steps are {STEPS}")
@@ -64,6 +67,8 @@ def refresh(
             loads.load_tickers(store, pages, run_time, company_columns)
         elif table == catalog.PRICES:
             loads.load_daily_prices(store, feed, store.read(catalog.TICKERS), run_time)
+        elif incremental and table in derived.EXTENSIONS:
+            derived.EXTENSIONS[table](store, run_time)
         else:
             derived.rebuild(store, table, run_time)
 

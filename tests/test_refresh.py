@@ -1,5 +1,7 @@
 """The nightly refresh, its recovery, and extending tables instead of rebuilding them."""
 
+from datetime import timedelta
+
 import pytest
 
 from barwright import schemas
@@ -52,6 +54,15 @@ def test_a_second_refresh_gives_the_same_report(store):
     assert_same_rows(refresh_report(store), first)
 
 
+def test_an_incremental_refresh_writes_only_the_new_bars_rows(store):
+    pages, feed = inputs()
+    refresh(store, RUN - timedelta(days=1), pages, feed.where("row_id = 0"), incremental=True)
+    refresh(store, RUN, pages, feed, resume=True, incremental=True)
+    added = store.read(catalog.INDICATORS, after=1)
+    assert rows(added, "ticker", "date", "low_52w") == [("A", day(1), 10), ("B", day(2), 5)]
+    assert rows(serving.screener(store), "ticker", "day_return_pct") == [("A", 10), ("B", None)]
+
+
 def test_steps_are_checked_before_anything_runs(store):
     with pytest.raises(ValueError, match="unknown"):
         refresh(store, RUN, *inputs(), steps=["tickers", "indicator"])
