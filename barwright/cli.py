@@ -16,7 +16,7 @@ from barwright.plans.refresh import STEPS, refresh, refresh_report
 from barwright.queries import all_queries
 from barwright.session import build_session
 from barwright.sources import catalog
-from barwright.sources.inputs import read_input
+from barwright.sources.inputs import read_input, read_pages
 from barwright.sources.landed import read_landed
 from barwright.sources.store import Store
 from barwright.streaming import live, windows
@@ -56,7 +56,7 @@ def _refresh(store: Store, options: argparse.Namespace) -> DataFrame | None:
     steps = options.step or STEPS
     pages = feed = None
     if "tickers" in steps:
-        pages = read_input(store.spark, options.inputs, "constituent_pages")
+        pages = read_pages(store.spark, options.inputs)
     if "prices" in steps:
         feed = _daily_feed(store, options)
     refresh(
@@ -106,7 +106,7 @@ def _audit(store: Store, options: argparse.Namespace) -> DataFrame:
 
 def _history(store: Store, options: argparse.Namespace) -> None:
     """Merge newly downloaded pages into the membership history."""
-    pages = read_input(store.spark, options.inputs, "constituent_pages")
+    pages = read_pages(store.spark, options.inputs)
     maintenance.merge_constituent_history(store, pages)
 
 

@@ -11,13 +11,7 @@ from barwright.operators.bars import newest
 from barwright.operators.graph import with_component
 from barwright.operators.ranking import with_position
 from barwright.operators.returns import known_returns
-from barwright.operators.skew import (
-    BUSY_WIDE_ROWS,
-    across_all_cores,
-    busy_keys,
-    join_salted,
-    with_group_total,
-)
+from barwright.operators.skew import BUSY_WIDE_ROWS, busy_keys, join_salted, with_group_total
 from barwright.schemas import COMPANY_COLUMNS, CONSTITUENT_HISTORY, no_rows
 from barwright.sources.html_tables import first_table
 from barwright.sources.scratch import checkpoint
@@ -28,8 +22,7 @@ _SPELL = ("list_name", "ticker", "gics_sector")
 
 def page_tables(pages: DataFrame) -> DataFrame:
     """Each page with the ``headers`` and data ``rows`` of its first table in place of its HTML."""
-    tables = across_all_cores(pages).withColumn("cells", first_table("html"))
-    return tables.selectExpr(
+    return pages.withColumn("cells", first_table("html")).selectExpr(
         "* EXCEPT (html, cells)", "get(cells, 0) AS headers", "slice(cells, 2, size(cells)) AS rows"
     )
 

@@ -1,7 +1,8 @@
 """High-water marks: how far each ticker is stored, and which incoming bars lie beyond that.
 
 Loads only move forward. Incoming rows are reduced to one per bar before they meet the marks, so
-a ticker that floods the feed brings no more rows to the join than it has days or buckets.
+a ticker brings no more rows to the join than it has days or buckets. Where bars may fall on any
+instant, the ``busy`` tickers are spread over many tasks as well.
 """
 
 from collections.abc import Sequence

@@ -27,25 +27,26 @@ def merge_bars(stored: DataFrame, incoming: DataFrame, run_time: datetime) -> Da
     return merged.select(*DAILY_KEY, "bar.*", updated.alias("updated"), "merge_action")
 
 
-def compaction_report(before: DataFrame, after: DataFrame) -> DataFrame:
-    """For each year, what compaction removed and how many keys had rows that disagreed."""
-    disagree = " OR ".join(
-        f"min({name}) < max({name}) OR count({name}) NOT IN (0, count(*))" for name in BAR_VALUES
+def compacted(prices: DataFrame) -> DataFrame:
+    """The latest-updated row of each key, with how many rows it had and whether they differ."""
+    values = f"struct({', '.join(BAR_VALUES)})"
+    keys = prices.groupBy(*DAILY_KEY).agg(
+        F.expr(f"max_by({values}, updated) AS bar"),
+        F.expr("max(updated) AS updated"),
+        F.expr("count(*) AS row_count"),
+        F.expr(f"min({values}) != max({values}) AS conflicting"),
     )
-    year = F.year("date").alias("bar_year")
-    keys = before.groupBy(*DAILY_KEY).agg(
-        F.expr("count(*) AS row_count"), F.expr(disagree).alias("conflicting")
-    )
-    old = keys.groupBy(year).agg(
+    return keys.select(*DAILY_KEY, "bar.*", "updated", "row_count", "conflicting")
+
+
+def compaction_report(bars: DataFrame) -> DataFrame:
+    """For each year of :func:`compacted` bars, what was removed and how many keys disagreed."""
+    return bars.groupBy(F.year("date").alias("bar_year")).agg(
         F.expr("sum(row_count) AS rows_before"),
+        F.expr("count(*) AS rows_after"),
         F.expr("count(DISTINCT ticker) AS ticker_count"),
         F.expr("count_if(conflicting) AS conflicting_keys"),
-    )
-    new = after.groupBy(year).agg(
-        F.expr("count(*) AS rows_after"), F.expr("sum(close) AS close_total")
-    )
-    return old.join(new, "bar_year", "left").select(
-        "bar_year", "rows_before", "rows_after", "ticker_count", "conflicting_keys", "close_total"
+        F.expr("sum(close) AS close_total"),
     )
 
 

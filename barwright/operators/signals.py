@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.defaults import TOLERANCE
@@ -71,15 +71,35 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
 def rolling_volatility(returns: DataFrame, windows: Sequence[int] = (21, 63)) -> DataFrame:
     """Each bar's annualized standard deviation of returns over trailing windows.
 
-    Every window is measured afresh, so an outlier leaves no trace once it has dropped out.
+    Spark re-reads a sliding frame for every row, so only the windows' common divisor is slid and
+    longer windows pool its lagged moments. Nothing is ever subtracted from a running total, so an
+    outlier leaves no trace once it has dropped out.
     """
-    annualized = [
-        (F.stddev_samp("daily_return").over(last_bars(size)) * math.sqrt(SESSIONS_PER_YEAR)).alias(
-            f"volatility_{size}"
-        )
-        for size in windows
-    ]
-    return returns.select("ticker", "date", *annualized)
+    tile = math.gcd(*windows)
+    moments = F.struct(
+        F.count("daily_return").over(last_bars(tile)).alias("n"),
+        F.avg("daily_return").over(last_bars(tile)).alias("mean"),
+        F.var_pop("daily_return").over(last_bars(tile)).alias("variance"),
+    )
+    tiles = {f"tile_{n}": F.lag("moments", n).over(history()) for n in range(0, max(windows), tile)}
+    volatilities = []
+    for size in windows:
+        variance = _pooled_variance(list(tiles)[: size // tile])
+        volatilities.append(F.sqrt(variance * SESSIONS_PER_YEAR).alias(f"volatility_{size}"))
+    tiled = returns.withColumn("moments", moments).withColumns(tiles)
+    return tiled.select("ticker", "date", *volatilities)
+
+
+def _pooled_variance(tiles: Sequence[str]) -> Column:
+    """The sample variance of several tiles together: that within them plus that between them."""
+
+    def total(term: str) -> str:
+        return "(" + " + ".join(f"coalesce({term.format(t=tile)}, 0)" for tile in tiles) + ")"
+
+    count = total("{t}.n")
+    mean = f"{total('{t}.n * {t}.mean')} / {count}"
+    squares = total("{t}.n * ({t}.variance + pow({t}.mean - " + mean + ", 2))")
+    return F.expr(f"if({count} > 1, {squares} / ({count} - 1), NULL)")
 
 
 def moving_average_crossovers(bars: DataFrame, fast: int = 50, slow: int = 200) -> DataFrame:

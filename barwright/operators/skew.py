@@ -145,9 +145,3 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> Dat
     """Compute and count a table of narrow rows, and mark it for broadcast only if it is small."""
     stored = checkpoint(lookup)
     return F.broadcast(stored) if stored.count() <= max_rows else stored
-
-
-def across_all_cores(scanned: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores, ahead of costly row work."""
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned if scanned.rdd.getNumPartitions() >= cores else scanned.repartition(cores)

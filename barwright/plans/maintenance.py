@@ -37,13 +37,13 @@ def compact_prices(store: Store) -> DataFrame:
     """Rewrite the prices without repeated keys and report, by year, what that removed.
 
     Within its year's folder each file holds one sorted range of tickers, so a lookup by ticker
-    skips nearly all of them, and a crowded year is written by many tasks.
+    skips nearly all of them, and a crowded year is written by many tasks. The counts behind the
+    report are written beside each bar, where other readers of the table do not see them.
     """
-    before = store.read(catalog.PRICES)
     layout = (F.year("date"), *DAILY_KEY)
-    bars = newest(before, DAILY_KEY, "updated").repartitionByRange(*layout)
-    after = store.replace(catalog.PRICES, bars.sortWithinPartitions(*layout)).rows
-    return revisions.compaction_report(before, after)
+    bars = revisions.compacted(store.read(catalog.PRICES)).repartitionByRange(*layout)
+    written = store.replace(catalog.PRICES, bars.sortWithinPartitions(*layout))
+    return revisions.compaction_report(written.rows)
 
 
 def audit_prices(store: Store, prices: DataFrame, tickers: DataFrame, as_of: date) -> DataFrame:

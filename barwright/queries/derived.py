@@ -10,7 +10,7 @@ from barwright.plans import derived, loads, serving
 from barwright.plans.refresh import STEPS, refresh, refresh_report
 from barwright.queries.common import RUN_TIME, new_store, read_bars, read_returns
 from barwright.sources import catalog
-from barwright.sources.inputs import read_input
+from barwright.sources.inputs import read_input, read_pages
 from barwright.sources.store import Store
 
 
@@ -57,7 +57,7 @@ def period_returns_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_all(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run the nightly refresh and report on each of its seven tables."""
     store = new_store(spark, data_dir, catalog.PRICES)
-    pages = read_input(spark, data_dir, "constituent_pages")
+    pages = read_pages(spark, data_dir)
     refresh(store, run_time, pages, read_input(spark, data_dir, "daily_feed"))
     return refresh_report(store)
 
@@ -70,7 +70,7 @@ def refresh_restart(
 ) -> DataFrame:
     """A recovery drill: stop a refresh partway, resume it from storage, and serve the screener."""
     store = new_store(spark, data_dir, catalog.PRICES)
-    pages = read_input(spark, data_dir, "constituent_pages")
+    pages = read_pages(spark, data_dir)
     feed = read_input(spark, data_dir, "daily_feed")
     refresh(store, run_time, pages, feed, steps=STEPS[: STEPS.index(stop_after) + 1])
     reopened = Store(spark, store.root)

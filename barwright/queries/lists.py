@@ -9,18 +9,18 @@ from barwright.functions.times import instant
 from barwright.operators import companies, constituents
 from barwright.plans.maintenance import merge_constituent_history
 from barwright.queries.common import new_store, read_returns
-from barwright.sources.inputs import read_input
+from barwright.sources.inputs import read_input, read_pages
 from barwright.sources.scratch import checkpoint
 
 
 def _usable_pages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    pages = read_input(spark, data_dir, "constituent_pages")
+    pages = read_pages(spark, data_dir)
     return constituents.usable_pages(constituents.member_lists(pages, columns))
 
 
 def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every page's first table, with its header and normalized column name."""
-    return constituents.html_table_cells(read_input(spark, data_dir, "constituent_pages"))
+    return constituents.html_table_cells(read_pages(spark, data_dir))
 
 
 def ticker_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def constituent_history(
     The history is written from the pages before ``first_build``; the later ones are merged in.
     """
     store = new_store(spark, data_dir)
-    pages = read_input(spark, data_dir, "constituent_pages")
+    pages = read_pages(spark, data_dir)
     merge_constituent_history(store, pages.where(F.col("fetched_at") < instant(first_build)))
     return merge_constituent_history(store, pages).rows.drop("to_page_id")
 

@@ -10,12 +10,12 @@ from barwright.plans import loads
 from barwright.queries.common import AS_OF, RUN_TIME, new_store
 from barwright.schemas import BAR_VALUES
 from barwright.sources.catalog import INTRADAY, PRICES
-from barwright.sources.inputs import read_input
+from barwright.sources.inputs import read_input, read_pages
 
 
 def load_tickers(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Rebuild the company table from the member-list pages and return it as stored."""
-    pages = read_input(spark, data_dir, "constituent_pages")
+    pages = read_pages(spark, data_dir)
     return loads.load_tickers(new_store(spark, data_dir), pages, run_time).rows
 
 

@@ -17,6 +17,7 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A refresh compiles several hundred classes; streams reuse theirs in every batch.
     "spark.sql.codegen.cache.maxEntries": "1000",

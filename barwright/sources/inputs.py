@@ -9,3 +9,10 @@ def read_input(spark: SparkSession, folder: str, name: str, declared: bool = Tru
     """One input table under its declared schema, or with whatever columns its files hold."""
     reader = spark.read.schema(schemas.INPUTS[name]) if declared else spark.read
     return reader.parquet(f"{folder}/{name}.parquet")
+
+
+def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The member-list pages. They compress well and parse slowly, so a small scan is spread out."""
+    pages = read_input(spark, folder, "constituent_pages")
+    cores = spark.sparkContext.defaultParallelism
+    return pages if pages.rdd.getNumPartitions() >= cores else pages.repartition(cores)
