@@ -39,6 +39,7 @@ def _commonest_among_others(labelled: DataFrame) -> Column:
     counts = labelled.where("known_sector IS NOT NULL").groupBy("known_sector").count()
     leaders = counts.orderBy(F.desc("count"), "known_sector").take(2)
     (first, most), (second, next_most) = [*leaders, (None, 0), (None, 0)][:2]
+    # Ties go to the sector that sorts first; a row of the leading sector does not count for it.
     leads_anyway = most > 1 and (-(most - 1), first) < (-next_most, second or "")
     first, second = F.lit(first).cast("string"), F.lit(second).cast("string")
     if leads_anyway:

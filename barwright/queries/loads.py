@@ -95,5 +95,5 @@ def delivery_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 def limited_universe(spark: SparkSession, data_dir: str, limit: int = POLL_LIMIT) -> DataFrame:
     """The tickers that a rate-limited intraday poll covers, and the instant each resumes after."""
     polled = companies.limited_universe(read_input(spark, data_dir, "tickers"), limit)
-    stored = companies.of_tickers_in(read_input(spark, data_dir, "intraday"), polled)
-    return polled.join(marks.high_water_marks(stored, "datetime"), "ticker", "left")
+    stored = marks.high_water_marks(read_input(spark, data_dir, "intraday"), "datetime")
+    return polled.join(stored, "ticker", "left")
