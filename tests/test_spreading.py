@@ -49,6 +49,14 @@ def test_positions_match_row_number(scattered, lopsided):
     assert_same_rows(ranking.with_position(lopsided, ["name"], order), expected)
 
 
+def test_positions_survive_the_loss_of_all_shuffle_output(spark, scattered, lopsided):
+    ranked = ranking.with_position(lopsided.repartition(3), ["name"], ["id"])
+    before = set(ranked.collect())
+    runtime = spark.sparkContext._jsc.sc().env()
+    runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+    assert set(ranked.collect()) == before
+
+
 def test_medians_are_exact(scattered, lopsided):
     groups = {}
     for name, value in rows(lopsided, "name", "id"):
