@@ -1,4 +1,4 @@
-"""Connected components of a graph of tickers.
+"""Connected components of a graph whose nodes are names or numbers.
 
 Links are rewired towards the least node by alternating large-star and small-star steps (Kiveris
 et al., "Connected Components in MapReduce and Beyond", 2014), so the number of passes grows with
@@ -37,13 +37,13 @@ def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         roots = least_connected(zip(batch["node"].to_pylist(), batch["parent"].to_pylist()))
         children = [node for node, root in roots.items() if node != root]
         if children:
-            yield pa.record_batch({"node": children, "parent": [roots[node] for node in children]})
+            yield pa.record_batch([children, [roots[node] for node in children]], batch.schema)
 
 
 def _merged(links: DataFrame) -> DataFrame:
     """Equivalent links, each from a node to a lesser one."""
     distinct = links.where("node != parent").distinct()
-    return checkpoint(distinct.mapInArrow(_merge_batches, "node string, parent string"))
+    return checkpoint(distinct.mapInArrow(_merge_batches, distinct.schema))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -68,9 +68,9 @@ def _is_settled(links: DataFrame) -> bool:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For two columns of linked names, the least name (``parent``) connected with each ``node``.
+    """For two columns of linked nodes, the least node (``parent``) connected with each ``node``.
 
-    The least name of a component gets no row of its own.
+    The least node of a component gets no row of its own.
     """
     links = _merged(links.toDF("node", "parent"))
     while not _is_settled(links):

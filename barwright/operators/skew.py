@@ -45,7 +45,7 @@ def busy_keys(rows: DataFrame, column: str = "ticker", busy_rows: int = BUSY_ROW
     return [row[column] for row in largest]
 
 
-def salt(*columns: str) -> Column:
+def salt(*columns: ColumnOrName) -> Column:
     """A number below ``SALTS`` that follows from the row, so a retried task draws the same."""
     return F.pmod(F.xxhash64(*columns), F.lit(SALTS))
 
@@ -69,6 +69,18 @@ def with_group_total(
     return salted.join(totals, [*group, "_salt"]).drop("_salt")
 
 
+def join_spread(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: ColumnOrName
+) -> DataFrame:
+    """An inner or left join that spreads the rows of every key by their ``spread_by`` value.
+
+    A ``lookup`` row is repeated only for the salts that its key's rows really draw.
+    """
+    salted = rows.withColumn("_salt", salt(spread_by))
+    repeated = salted.select(*on, "_salt").distinct().join(lookup, list(on))
+    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
 def join_salted(
     rows: DataFrame,
     lookup: DataFrame,

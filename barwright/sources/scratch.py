@@ -31,3 +31,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where a lost executor costs nothing."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, so later steps read only the columns they use."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, label)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
