@@ -10,6 +10,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwright.operators.skew import broadcast_if_small
+
 # The working arrays for this much text stay within the processor's cache.
 SLICE_BYTES = 1 << 19
 
@@ -32,6 +34,22 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is not among the unwanted. If few, texts are not shuffled."""
+    key = unused_name(docs, "unwanted_id")
+    ids = broadcast_if_small(unwanted.select(F.col("doc_id").alias(key)).distinct())
+    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col(key)), "left_anti")
+
+
+def bounded_sample(rows: DataFrame, size: int, total: int, *key: str | Column) -> DataFrame:
+    """At most ``size`` of about ``total`` rows, in a random order that follows from their keys.
+
+    The rows are thinned out first, so the last task does not get ``size`` from every partition.
+    """
+    draw = F.pmod(F.xxhash64(*key), max(total, 1))
+    return rows.where(draw < 1.25 * size + 32).orderBy(draw, *key).limit(size)
+
+
 def spans(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut texts into runs of at most ``max_bytes``. A longer text is a run of its own."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)

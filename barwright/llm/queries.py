@@ -6,7 +6,18 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.llm import bpe, licences, secrets, sharding, urls, warc
+from barwright.llm import (
+    bpe,
+    contamination,
+    licences,
+    near_duplicates,
+    neighbours,
+    secrets,
+    sharding,
+    toxicity,
+    urls,
+    warc,
+)
 from barwright.queries.common import RUN_TIME
 from barwright.sources.inputs import read_input
 from barwright.sources.scratch import new_folder, written
@@ -25,6 +36,22 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the quarter whose labels are kept for judging the model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, data_dir: str, docs: DataFrame) -> toxicity.ToxicityModel:
+    """The model fitted to those labels of ``docs`` that are not held out."""
+    return toxicity.fit(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds items of the benchmark, how many, and the closest."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination.contamination_report(docs, contamination.find_matches(docs, items))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     judged = urls.judge_urls(read_table(spark, data_dir, "pages"), urls.parse_rules(URL_RULES))
@@ -37,6 +64,19 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("licences", F.array_join("licences", ","))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, the verdict, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    return toxicity.score(docs, toxicity_model(spark, data_dir, docs)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        "predicted",
+        "toxic_loglik",
+        "ordinary_loglik",
+    )
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -51,6 +91,18 @@ def bpe_round_trip(
     )
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents it is linked with."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str, query_every: int = 100) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is divisible by ``query_every``."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    asking = vectors.where(F.col("vec_id") % query_every == 0)
+    return neighbours.search(neighbours.build_index(vectors), asking)
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest of the three basic kinds."""
 

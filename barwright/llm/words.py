@@ -15,6 +15,9 @@ from barwright.llm.batches import bounds_of, ranges
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+# How many bytes a UTF-8 character has, by its first byte.
+_WIDTHS = 1 + np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), side="right")
+
 
 class Hashes(NamedTuple):
     """The hashes of many texts end to end; text ``i`` has ``values[bounds[i]:bounds[i + 1]]``."""
@@ -68,7 +71,7 @@ def byte_mask(data: np.ndarray, test: Callable[[str], bool]) -> np.ndarray:
     mask = np.frombuffer(bytearray(data).translate(ascii_table), bool)
 
     leads = np.flatnonzero(data >= 0xC0)
-    widths = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
+    widths = _WIDTHS[data[leads]]
     codes = data[leads] & (0x7F >> widths)
     for step in (1, 2, 3):
         longer = np.flatnonzero(widths > step)
@@ -86,7 +89,10 @@ def byte_mask(data: np.ndarray, test: Callable[[str], bool]) -> np.ndarray:
 def word_hashes(
     texts: pa.Array, in_word: Callable[[str], bool] = is_wordlike, stem: int | None = None
 ) -> Hashes:
-    """The lower-cased words of non-null texts. A word is a run of characters ``in_word``."""
+    """The lower-cased words of non-null texts, or their first ``stem`` characters.
+
+    A word is a run of characters that are ``in_word``.
+    """
     data, text_bounds = utf8(pc.utf8_lower(texts))
     inside = byte_mask(data, in_word)
     joined = np.zeros(len(data) + 1, bool)
@@ -94,8 +100,12 @@ def word_hashes(
     joined[text_bounds] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     ends = np.flatnonzero(inside & ~joined[1:]) + 1
-    sizes = np.minimum(ends - starts, stem) if stem else ends - starts
-    return Hashes(_hash_spans(data, starts, sizes), np.searchsorted(starts, text_bounds))
+    if stem:
+        cuts = starts
+        for _ in range(stem):
+            cuts = np.minimum(cuts + _WIDTHS[data.take(cuts, mode="clip")], ends)
+        ends = cuts
+    return Hashes(_hash_spans(data, starts, ends - starts), np.searchsorted(starts, text_bounds))
 
 
 def _hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
