@@ -8,6 +8,7 @@ merging and decoding are done in :mod:`bpe_merges` and below.
 import json
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
@@ -23,10 +24,10 @@ from barwright.llm.bpe_merges import MergeTable
 from barwright.llm.words import byte_mask, is_visible, utf8
 
 # A task remembers the tokens of chunks until they take about this much memory.
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 80 << 20
 
 _ENTRY_OVERHEAD = 120
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 4 << 20
 
 # Bytes that stand for themselves in a vocabulary. The others take the characters from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -35,13 +36,22 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
     chr(256 + number): byte for number, byte in enumerate(_UNPRINTABLE)
 }
 
+# Most chunks are one run of these letters, which can be normalised letter by letter.
+_LATIN = "".join(filter(str.isalpha, map(chr, range(0x130))))
+_LATIN_WORD = re.compile(f" ?[{_LATIN}]+")
+_STOPS = ".,!?"
+
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where white space begins, which no word spans, and say where each text starts."""
+    """Cut texts at places that no word spans, and say at which chunk each text starts.
+
+    Those places are where white space begins, and between a Latin letter and a punctuation mark.
+    """
     data, bounds = utf8(texts)
     cuts = np.zeros(len(data) + 1, bool)
-    is_gap = (data == ord(" ")) | (data == ord("\n"))
-    cuts[1:-1] = byte_mask(data, is_visible)[:-1] & is_gap[1:]
+    for before, after in ((is_visible, " \n"), (_LATIN.__contains__, _STOPS)):
+        follows = reduce(np.logical_or, (data[1:] == ord(character) for character in after))
+        cuts[1:-1] |= byte_mask(data, before)[:-1] & follows
     cuts[bounds] = True
     offsets = np.flatnonzero(cuts)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
@@ -56,6 +66,7 @@ class Codec:
         settings, library = json.loads(tokenizer_json), Tokenizer.from_str(tokenizer_json)
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
         self._check(settings)
+        self._letters = self._letter_spellings()
         model, vocabulary = settings["model"], settings["model"]["vocab"]
 
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
@@ -98,12 +109,20 @@ class Codec:
             raise ValueError("the decoder must be byte-level or absent")
         for token in settings["added_tokens"]:
             options = ("single_word", "lstrip", "rstrip", "normalized")
-            if any(map(token.get, options)) or re.search(r"\s", token["content"]):
-                raise ValueError("added tokens must be literal and free of white space")
-        probe = ["One,", " two", "  3.", "\n\nfour", "\n \N{SNOWMAN}", " "]
+            if any(map(token.get, options)) or re.search(rf"[\s{_STOPS}]", token["content"]):
+                raise ValueError("added tokens must be literal, without white space or stops")
+        probe = ["One", ",x", ".y", " two", "!", "  3.", "\n\nfour", "?", "\n \N{SNOWMAN}", " "]
         apart = [word for chunk in probe for word in self._split(chunk)] if self._splitter else []
         if not apart or apart != self._split("".join(probe)) or set("".join(apart)) - {*_BYTE_OF}:
-            raise ValueError("the pre-tokenizer must be byte-level and end words at white space")
+            raise ValueError("the pre-tokenizer must be byte-level and split at spaces and stops")
+
+    def _letter_spellings(self) -> dict[int, str] | None:
+        """What each character of a Latin word becomes, if the tokenizer keeps such words whole."""
+        spellings = {ord(letter): "".join(self._split(letter)) for letter in _LATIN}
+        spellings[ord(" ")] = "".join(self._split(" a"))[:-1]
+        probes = (_LATIN, f" {_LATIN[::-1]}")
+        agree = all(self._split(probe) == [probe.translate(spellings)] for probe in probes)
+        return spellings if agree else None
 
     def _spelling(self, name: str | None) -> bytes | None:
         if name is not None and self._restores_bytes and set(name) <= _BYTE_OF.keys():
@@ -116,6 +135,8 @@ class Codec:
         return [word for word, _ in self._splitter.pre_tokenize_str(text)]
 
     def _words(self, chunk: str) -> list[str]:
+        if self._letters and _LATIN_WORD.fullmatch(chunk) and not self._added.search(chunk):
+            return [chunk.translate(self._letters)]
         words = []
         for part in self._added.split(chunk):
             words += [self._stand_ins[part]] if part in self._stand_ins else self._split(part)
