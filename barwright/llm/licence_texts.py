@@ -1,4 +1,4 @@
-"""The built-in catalogue of licences: short ones in full, standard headers, and one-line notices."""
+"""The built-in catalogue: short licences in full, standard headers, and one-line notices."""
 
 from collections.abc import Iterator
 
@@ -144,7 +144,7 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
         titles = [
             f"{article} {name} {suffix}"
             for name in (licence, *other_names)
-            for article in ("", "a", "the")
+            for article in ("", "the")
             for suffix in ("", "License")
         ]
         texts = [f"SPDX-License-Identifier: {licence}"]

@@ -4,8 +4,6 @@ Texts are equal if they differ only in case, punctuation, layout, list numbers,
 and equivalent spellings. Any other change, such as one added "not", gives another digest.
 """
 
-from functools import reduce
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +39,9 @@ SPELLINGS = {
     "wilful": "willful",
 }
 
+# Words that are equivalent after a certain word. The second keeps "a GPL" apart from "AGPL".
+PHRASES = (("copyright", "owner", "holder"), ("under", r"an?\b", "the"))
+
 _MARGIN = r"[^\p{L}\p{N}\n(©]*+"
 _COPYRIGHT_LINE = (
     r"(?:copyright:?\h*(?:\(c\)|©|[0-9]{4}|[<\[{])|©|\(c\)\h*[0-9]{4})[^\n]*"
@@ -54,8 +55,10 @@ def canonical_lines(text: Column) -> Column:
     """A text reduced to its letters, numbers and line breaks, in the standard spelling."""
     text = F.regexp_replace(F.lower(text), r"\r\n?", "\n")
     text = F.replace(F.regexp_replace(text, _IGNORED, ""), F.lit("&"), F.lit(" and "))
-    text = reduce(lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)), SPELLINGS.items(), text)
-    text = F.regexp_replace(text, r"copyright([^\p{L}\p{N}]+)owner", "copyright$1holder")
+    for variant, standard in SPELLINGS.items():
+        text = F.replace(text, F.lit(variant), F.lit(standard))
+    for first, variant, standard in PHRASES:
+        text = F.regexp_replace(text, rf"({first}[^\p{{L}}\p{{N}}]+){variant}", f"$1{standard}")
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", "")
 
 
