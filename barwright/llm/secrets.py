@@ -80,8 +80,7 @@ def find_secrets(
     indexed = {kind: query for kind, query in queries.items() if query != trigrams.ANY_TEXT}
     key, kinds = unused_name(docs, f"{output}_doc"), unused_name(docs, f"{output}_kinds")
     if indexed:
-        if index is None:
-            index = trigrams.postings(docs, trigrams.trigrams_of(indexed.values()))
+        index = trigrams.postings(docs) if index is None else index
         likely = broadcast_if_small(trigrams.candidates(index, indexed).toDF(key, kinds))
         docs = docs.join(likely, F.col("doc_id").eqNullSafe(F.col(key)), "left")
 

@@ -7,9 +7,8 @@ serves expressions that heed case and those that do not. No Python runs on the e
 
 import operator
 import re
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
-from itertools import groupby
 from re import _parser as syntax
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +24,8 @@ ANY_TEXT: Query = frozenset([frozenset()])
 _MAX_ALTERNATIVES = 8
 _MAX_QUERY_ALTERNATIVES = 64
 
+_SEGMENT_BYTES = 1024
+
 _REPEATS = (syntax.MAX_REPEAT, syntax.MIN_REPEAT, syntax.POSSESSIVE_REPEAT)
 _ZERO_WIDTH = (syntax.AT, syntax.ASSERT, syntax.ASSERT_NOT)
 
@@ -109,31 +110,21 @@ def _simplest(options: set[frozenset[str]]) -> Query:
     return frozenset(option for option in options if not any(other < option for other in options))
 
 
-def trigrams_of(queries: Iterable[Query]) -> list[str]:
-    """The trigrams that some query asks about, in order."""
-    return sorted({trigram for query in queries for option in query for trigram in option})
-
-
-def postings(docs: DataFrame, only: Collection[str] | None = None) -> DataFrame:
-    """The index: a row of ``trigram`` and ``doc_id`` for each trigram of each whole text.
+def postings(docs: DataFrame) -> DataFrame:
+    """The index: a row of ``trigram`` and ``doc_id`` for every three bytes of each whole text.
 
-    Store the full index to search a corpus many times. For a single search, ``only`` builds just
-    the posting lists that will be read.
+    Store its distinct rows to search a corpus many times. If it is searched directly, only the
+    posting lists that the queries name ever leave the scan.
     """
-    wanted = "..." if only is None else _alternation(only)
-    found = F.regexp_extract_all(whole_text(), F.lit(f"(?is)(?=({wanted}))"), 1)
-    distinct = F.array_distinct(F.transform(F.array_distinct(found), lambda one: F.lower(one)))
-    return docs.select(F.explode(distinct).alias("trigram"), "doc_id")
-
-
-def _alternation(trigrams: Collection[str]) -> str:
-    """Matches the trigrams, and gives up on most other places after a character or two."""
-    letters = ("".join(sorted({re.escape(one[at]) for one in trigrams})) for at in range(3))
-    branches = (
-        f"{re.escape(first)}(?:{'|'.join(re.escape(one[1:]) for one in group)})"
-        for first, group in groupby(sorted(trigrams), key=operator.itemgetter(0))
+    texts = docs.select("doc_id", F.lower(whole_text()).cast("binary").alias("bytes"))
+    # Overlapping segments keep the rows that are exploded short, however long a text is.
+    starts = f"sequence(1, greatest(length(bytes) - 2, 1), {_SEGMENT_BYTES})"
+    cut = f"transform({starts}, start -> substring(bytes, start, {_SEGMENT_BYTES + 2}))"
+    segments = texts.selectExpr("doc_id", f"explode_outer({cut}) AS segment")
+    places = segments.where("length(segment) >= 3").selectExpr(
+        "*", "explode_outer(sequence(1, length(segment) - 2)) AS place"
     )
-    return "(?=[{}][{}][{}])".format(*letters) + f"(?:{'|'.join(branches)})" if trigrams else "(?!)"
+    return places.selectExpr("string(substring(segment, place, 3)) AS trigram", "doc_id")
 
 
 def candidates(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
@@ -142,7 +133,7 @@ def candidates(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
     Posting lists are intersected by folding them into a bit set per document, so a trigram that
     most documents hold never gathers in one task. No query may be ``ANY_TEXT``.
     """
-    trigrams = trigrams_of(queries.values())
+    trigrams = sorted({one for query in queries.values() for option in query for one in option})
     bits = {trigram: divmod(number, 63) for number, trigram in enumerate(trigrams)}
     words = range(len(trigrams) // 63 + 1)
     number = F.array_position(F.lit(trigrams), F.col("trigram")) - 1
