@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from barwright.llm.batches import whole_text
+from barwright.llm.batches import bounded_sample, whole_text
 from barwright.llm.warc_format import (
     MAX_RECORD_BYTES,
     FrameReader,
@@ -109,11 +109,9 @@ def write_archives(
 
 def _trained_dictionary(payloads: DataFrame) -> bytes:
     """Empty if there is too little text to learn from."""
-    openings = payloads.select(
-        F.xxhash64("page_id", "url").alias("draw"),
-        F.substring("payload", 1, _OPENING_BYTES).alias("opening"),
-    )
-    sample = [bytes(row.opening) for row in openings.orderBy("draw").take(DICTIONARY_PAGES)]
+    openings = payloads.select("page_id", "url", F.substring("payload", 1, _OPENING_BYTES))
+    drawn = bounded_sample(openings, DICTIONARY_PAGES, payloads.count(), "page_id", "url")
+    sample = [bytes(opening) for *_, opening in drawn.collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, sample, k=256, d=8).as_bytes()
     except zstandard.ZstdError:
