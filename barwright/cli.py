@@ -1,9 +1,11 @@
 """The command line: ``python -m barwright COMMAND --store FOLDER ...``."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
-from datetime import UTC, datetime
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +39,13 @@ _STREAM_SCHEMAS = {
     "indicators": schemas.PRICES,
 }
 
+# The two loads need each delivery whole; the other jobs take a backlog a few files at a time.
+_UNPACED = ("daily-prices", "intraday-prices")
+
+
+def _instant(text: str) -> datetime:
+    return in_utc(datetime.fromisoformat(text))
+
 
 def _daily_feed(store: Store, options: argparse.Namespace) -> DataFrame:
     if options.landed:
@@ -87,6 +96,11 @@ def _load_intraday(store: Store, options: argparse.Namespace) -> None:
         loads.load_intraday_prices(store, responses, tickers, options.run_time, options.period)
 
 
+def _attributes(store: Store, options: argparse.Namespace) -> None:
+    """Store every column that the member-list pages carry."""
+    loads.load_company_attributes(store, read_pages(store.spark, options.inputs), options.run_time)
+
+
 def _merge(store: Store, options: argparse.Namespace) -> None:
     """Apply revised bars and gap fills from the daily feed."""
     tickers = store.read(catalog.TICKERS)
@@ -120,6 +134,23 @@ def _chart(store: Store, options: argparse.Namespace) -> DataFrame:
     return serving.stock_chart(store, options.ticker, options.run_time.date(), options.months)
 
 
+def _indicators(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Show one ticker's recent indicators."""
+    return serving.indicator_history(store, options.ticker, options.run_time.date(), options.months)
+
+
+def _choices(store: Store, _: argparse.Namespace) -> DataFrame:
+    """Show the sectors and tickers that can be chosen."""
+    return serving.choices(store)
+
+
+def _dashboard(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Show the recent bars and indicators of a ticker, a sector or the whole market."""
+    as_of = options.as_of or options.run_time.date()
+    rows = serving.dashboard(store, as_of, options.months, options.ticker, options.sector)
+    return rows.orderBy("ticker", "date")
+
+
 def _headline(store: Store, options: argparse.Namespace) -> DataFrame:
     """Show one ticker's row of the screener."""
     return serving.headline(store, options.ticker)
@@ -144,15 +175,17 @@ def _consolidate(store: Store, options: argparse.Namespace) -> None:
 
 def _stream(store: Store, options: argparse.Namespace) -> None:
     """Run a streaming job over the files that land in a folder."""
-    rows = read_deliveries(store.spark, options.landing, _STREAM_SCHEMAS[options.job])
+    schema, paced = _STREAM_SCHEMAS[options.job], options.job not in _UNPACED
+    rows = read_deliveries(store.spark, options.landing, schema, paced)
     today, every = options.run_time.date(), options.every
     match options.job:
         case "daily-prices":
             queries = stream_daily_prices(store, rows, store.read(catalog.TICKERS), today, every)
         case "intraday-prices":
-            queries = stream_intraday_prices(store, rows, store.read(catalog.TICKERS), every=every)
+            tickers = store.read(catalog.TICKERS)
+            queries = stream_intraday_prices(store, rows, tickers, options.interval, every)
         case "interval-bars":
-            queries = windows.stream_interval_bars(store, rows, every=every)
+            queries = windows.stream_interval_bars(store, rows, options.interval, every=every)
         case "sector-turnover":
             tickers = store.read(catalog.TICKERS)
             queries = windows.stream_sector_turnover(store, rows, tickers, every=every)
@@ -175,8 +208,26 @@ def _heartbeat(store: Store, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run a ready-made query, with its default parameters, over a folder of inputs."""
-    return all_queries()[options.name](spark, options.inputs)
+    """Run a ready-made query over a folder of inputs."""
+    query = all_queries()[options.name]
+    return query(spark, options.inputs, *(getattr(options, p.name) for p in _parameters(query)))
+
+
+def _parameters(query: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    """Those after the session and the folder."""
+    return list(inspect.signature(query).parameters.values())[2:]
+
+
+def _add_queries(parser: argparse.ArgumentParser, *parents: argparse.ArgumentParser) -> None:
+    """Give each query a subcommand with an option for each of its parameters."""
+    readers = {datetime: _instant, date: date.fromisoformat}
+    names = parser.add_subparsers(dest="name", metavar="NAME", required=True)
+    for name, query in all_queries().items():
+        added = names.add_parser(name, description=query.__doc__, parents=parents)
+        for parameter in _parameters(query):
+            kind = (*get_args(parameter.annotation), parameter.annotation)[0]
+            flag = f"--{parameter.name.replace('_', '-')}"
+            added.add_argument(flag, type=readers.get(kind, kind), default=parameter.default)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -187,7 +238,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--store", required=True, help="folder of the store")
     common.add_argument(
         "--run-time",
-        type=lambda text: in_utc(datetime.fromisoformat(text)),
+        type=_instant,
         default=datetime.now(UTC),
         help="ISO date and time that the run stands for (default: now)",
     )
@@ -195,6 +246,8 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--inputs", default=".", help="folder with the NAME.parquet input tables")
     feed = argparse.ArgumentParser(add_help=False, parents=[inputs])
     feed.add_argument("--landed", help="read the daily feed from CSV, JSON and Parquet deliveries")
+    months = argparse.ArgumentParser(add_help=False)
+    months.add_argument("--months", type=int, default=defaults.CHART_MONTHS)
     landing = argparse.ArgumentParser(add_help=False)
     landing.add_argument("--landing", required=True, help="folder in which deliveries land")
 
@@ -217,6 +270,7 @@ def _parser() -> argparse.ArgumentParser:
     intraday.add_argument("--period", default=defaults.INTRADAY_PERIOD, help="such as 1d or 1mo")
     intraday.add_argument("--roll-up", metavar="INTERVAL", help="build bars this wide, such as 5m")
     intraday.add_argument("--limit", type=int, help="load only this many tickers")
+    command(_attributes, inputs)
     command(_merge, feed)
     command(_compact)
     command(_audit)
@@ -224,9 +278,13 @@ def _parser() -> argparse.ArgumentParser:
     screener = command(_screener)
     screener.add_argument("--sector", default=views.ALL_SECTORS)
     screener.add_argument("--sort-by", choices=views.SORT_COLUMNS)
-    chart = command(_chart)
-    chart.add_argument("ticker")
-    chart.add_argument("--months", type=int, default=defaults.CHART_MONTHS)
+    command(_chart, months).add_argument("ticker")
+    command(_indicators, months).add_argument("ticker")
+    command(_choices)
+    dashboard = command(_dashboard, months)
+    dashboard.add_argument("--ticker")
+    dashboard.add_argument("--sector")
+    dashboard.add_argument("--as-of", type=date.fromisoformat, help="default: the run's day")
     command(_headline).add_argument("ticker")
     command(_sectors).add_argument("--period", choices=views.PERIOD_COLUMNS)
     for on_table in (command(_table), command(_consolidate)):
@@ -235,9 +293,10 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_stream, landing)
     stream.add_argument("job", choices=_STREAM_SCHEMAS)
     stream.add_argument("--every", help='keep running, with a batch every "1 minute", say')
+    stream.add_argument("--interval", default=defaults.INTRADAY_INTERVAL, help="width of a bar")
     command(_heartbeat, landing)
-    query = commands.add_parser("query", help=_query.__doc__, parents=[result, inputs])
-    query.add_argument("name", choices=all_queries(), metavar="NAME")
+    query = commands.add_parser("query", help=_query.__doc__)
+    _add_queries(query, result, inputs)
     query.set_defaults(run=_query, store=None)
     return parser
 

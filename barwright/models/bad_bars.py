@@ -5,7 +5,7 @@ themselves cannot move: how the sector moved that day, how far this ticker usual
 ranges, and how unusual a bar can get, on its ticker's scale, anywhere in the market.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.defaults import QUANTILE_ACCURACY
@@ -14,8 +14,8 @@ from barwright.operators.quality import RULES
 from barwright.operators.skew import broadcast_if_small
 from barwright.sources.scratch import checkpoint
 
-# New shares per old in the splits that companies commonly make; reverse splits are the inverses.
-SPLIT_RATIOS = (1.5, 2, 2.5, 3, 4, 5, 6, 7, 8, 10, 15, 20)
+# Companies split into a whole number of shares or one of these; reverse splits are the inverses.
+FRACTIONAL_SPLITS = (1.5, 2.5)
 
 # How far the opening gap may be from such a ratio, in logarithms.
 _SPLIT_SLACK = 0.04
@@ -23,90 +23,134 @@ _SPLIT_SLACK = 0.04
 # A bar is suspect from this many times the market's 99th percentile; its score is then one half.
 _SUSPECT = 3
 
-# What remains of the score of a large move that lasts and looks like no split.
-_REAL_MOVE_WEIGHT = 0.4
+# A 99th percentile beyond this many usual moves shows that over 1% of the bars are bad.
+_HEAVIEST_TAIL = 10
+
+# A price that changes by more than this factor in a day is more likely wrong than real.
+_BELIEVABLE_FACTOR = 1.8
+
+# Bars on each side whose median is the level there. Up to three bad ones in a row cannot move it.
+_NEIGHBOURS = 7
 
 # Fewest tickers whose median says how a sector moved, and the smallest usual move of a ticker.
 _SECTOR_QUORUM = 5
 _SMALLEST_SCALE = 0.002
 
+_HISTORY = "PARTITION BY ticker ORDER BY date"
+_NEAREST = f"IGNORE NULLS OVER ({_HISTORY})"
 
-def _bar_features(bars: DataFrame) -> DataFrame:
-    """Logarithmic moves around each bar, measured from the nearest believable closes."""
+
+def _levels(bars: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Each believable bar's log ``level`` apart from its sector, and its ticker's usual scales."""
     impossible = " OR ".join(RULES[name] for name in ("non_positive", "inverted", "outside"))
-    levels = bars.selectExpr(
-        "*",
-        f"coalesce({impossible}, false) AS impossible",
-        "if(impossible, NULL, ln(close)) AS level",
-    )
-    nearby = "IGNORE NULLS OVER (PARTITION BY ticker ORDER BY date)"
-    return levels.selectExpr(
+    logs = bars.selectExpr(
         "ticker",
         "date",
         "close",
-        "impossible",
-        f"level - lag(level) {nearby} AS move",
-        f"level - lag(level, 2) {nearby} AS two_bar_move",
-        f"lead(level) {nearby} - level AS next_move",
-        f"ln(coalesce(open, close)) - lag(level) {nearby} AS gap",
+        f"coalesce({impossible}, false) AS impossible",
+        "if(impossible, NULL, ln(close)) AS level",
+        "coalesce(ln(close) - ln(open), 0) AS since_open",
         "ln(greatest(open, high, low, close)) - ln(least(open, high, low, close)) AS span",
-    )
-
-
-def _on_own_scale(features: DataFrame, tickers: DataFrame) -> DataFrame:
-    """Add ``jump`` and ``width``: the bar's move and range in the ticker's usual ones."""
+    ).selectExpr("*", f"level - lag(level) {_NEAREST} AS move")
     ticker = Window.partitionBy("ticker")
     usual = {
         f"usual_{name}": F.greatest(F.median(F.abs(name)).over(ticker), F.lit(_SMALLEST_SCALE))
         for name in ("move", "span")
     }
-    scaled = checkpoint(features.withColumns(usual).join(sectors(tickers), "ticker", "left"))
+    scaled = checkpoint(logs.withColumns(usual).join(sectors(tickers), "ticker", "left"))
     sector_days = (
         scaled.where("sector IS NOT NULL AND move IS NOT NULL")
         .groupBy("sector", "date")
         .agg(F.expr("percentile_approx(move, 0.5, 1000) AS drift"), F.expr("count(*) AS members"))
         .where(f"members >= {_SECTOR_QUORUM}")
     )
-    # The bar after a spike moves as far as the spike did, but not from the bar before that.
-    return scaled.join(broadcast_if_small(sector_days), ["sector", "date"], "left").selectExpr(
-        "*",
-        "least(abs(move - coalesce(drift, 0)), abs(two_bar_move)) / usual_move AS jump",
-        "greatest(span - coalesce(abs(drift), 0), 0) / usual_span AS width",
+    return (
+        scaled.join(broadcast_if_small(sector_days), ["sector", "date"], "left")
+        .fillna({"drift": 0.0})
+        .withColumn("level", F.expr(f"level - sum(drift) OVER ({_HISTORY})"))
     )
 
 
+def _median_level(frame: str) -> Column:
+    levels = F.expr(f"sort_array(collect_list(level) OVER ({_HISTORY} ROWS BETWEEN {frame}))")
+    return F.get(levels, (F.size(levels) / 2).cast("int"))
+
+
+def _with_spikes(levels: DataFrame) -> DataFrame:
+    """Add ``spike``: how far a bar lies from the level on both its sides, in the same direction.
+
+    At an end of the history, the nearest bar stands in for the missing side.
+    """
+    sides = levels.withColumns(
+        {
+            "before": _median_level(f"{_NEIGHBOURS} PRECEDING AND 1 PRECEDING"),
+            "after": _median_level(f"1 FOLLOWING AND {_NEIGHBOURS} FOLLOWING"),
+            "previous": F.expr(f"lag(level) {_NEAREST}"),
+            "next": F.expr(f"lead(level) {_NEAREST}"),
+        }
+    )
+    return sides.selectExpr(
+        *levels.columns,
+        "previous IS NULL OR next IS NULL AS at_end",
+        "level - previous AS step",
+        "level - coalesce(before, previous, next) AS rise",
+        "level - coalesce(after, next, previous) AS fall",
+        "if(rise * fall > 0, least(abs(rise), abs(fall)), 0) AS spike",
+    )
+
+
+def _above(value: str, limit: str | float) -> str:
+    """SQL that rises from 0 to 1 with a value, and is one half at the limit."""
+    return f"(1 - 1 / (1 + pow(coalesce({value}, 0) / ({limit}), 4)))"
+
+
 def bad_bar_scores(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     """Each bar's ``score`` from 0 to 1, where one half or more means bad, and a ``verdict``.
 
-    ``feed_error`` is an impossible bar, or an outlandish one that leaves no trace in later prices.
-    ``unadjusted_split`` is a lasting jump at the open by a common ``split_ratio``. Any other
-    lasting jump is a ``real_move``, and the rest are ``normal``.
+    ``missing_close`` and impossible bars score 1. A ``feed_error`` is impossible, far too wide, or
+    far from the level on both its sides. Lasting jumps are measured with those bars left out: one
+    at the open by a usual ``split_ratio`` is an ``unadjusted_split``, any other a ``real_move``
+    or, if it is too large to believe, an ``unexplained_jump``. The rest are ``normal``.
     """
-    scaled = _on_own_scale(_bar_features(bars), tickers)
-    tails = (F.percentile_approx(name, 0.99, QUANTILE_ACCURACY) for name in ("jump", "width"))
-    learned = scaled.where("NOT impossible").select(*tails).first()
-    jump_limit, width_limit = (_SUSPECT * max(tail or 0, 1) for tail in learned)
+    spiked = checkpoint(
+        _with_spikes(_levels(bars, tickers)).withColumn(
+            "width", F.expr("greatest(span - abs(drift), 0) / usual_span")
+        )
+    )
+    usual = ("abs(step) / usual_move", "width")
+    tails = (F.percentile_approx(F.expr(size), 0.99, QUANTILE_ACCURACY) for size in usual)
+    learned = spiked.where("NOT impossible").select(*tails).first()
+    moves, spans = (_SUSPECT * min(max(tail or 0, 1), _HEAVIEST_TAIL) for tail in learned)
+    move_limit, gross = f"{moves}D * usual_move", f"ln({_BELIEVABLE_FACTOR})"
+
+    # With only one side to go by, a real move cannot be told from a spike unless it is gross.
+    spike_limit = f"greatest({move_limit}, if(at_end, {gross}, 0))"
+    faults = spiked.selectExpr(
+        "*",
+        f"""if(impossible OR close IS NULL, 1,
+               greatest({_above("spike", spike_limit)}, {_above("width", spans)})) AS fault""",
+    )
+    sound = f"if({_above('spike', spike_limit)} < 0.5, level, NULL)"
     ratios = " ".join(
         f"WHEN abs(abs(gap) - ln({ratio})) < {_SPLIT_SLACK} THEN pow({ratio}, -sign(gap))"
-        for ratio in SPLIT_RATIOS
+        for ratio in ("greatest(rint(exp(abs(gap))), 2)", *FRACTIONAL_SPLITS)
     )
-    judged = scaled.selectExpr(
+    jumps = faults.selectExpr("*", f"level - lag({sound}) {_NEAREST} AS jump").selectExpr(
         "*",
-        f"greatest(jump / {jump_limit}, width / {width_limit}, 0) AS oddness",
-        f"CASE {ratios} END AS nearest_ratio",
-        """CASE WHEN impossible THEN 'feed_error'
-                WHEN oddness < 1 THEN 'normal'
-                WHEN coalesce(abs(move), 0) < span / 2 THEN 'feed_error'
-                WHEN abs(move + next_move) < abs(move) / 2 THEN 'feed_error'
-                WHEN nearest_ratio IS NOT NULL THEN 'unadjusted_split'
-                ELSE 'real_move' END AS verdict""",
+        "jump - since_open AS gap",
+        f"{_above('abs(jump)', move_limit)} AS oddness",
+        f"CASE {ratios} END AS ratio",
+        f"if(ratio IS NULL, least(oddness, {_above('abs(jump)', gross)}), oddness) AS break",
     )
-    return judged.selectExpr(
+    return jumps.selectExpr(
         "ticker",
         "date",
         "close",
-        f"""if(impossible, 1, 1 - 1 / (1 + pow(oddness, 4)))
-            * if(verdict = 'real_move', {_REAL_MOVE_WEIGHT}D, 1) AS score""",
-        "verdict",
-        "if(verdict = 'unadjusted_split', nearest_ratio, NULL) AS split_ratio",
+        "greatest(fault, break) AS score",
+        """CASE WHEN close IS NULL THEN 'missing_close'
+                WHEN fault >= 0.5 THEN 'feed_error'
+                WHEN oddness < 0.5 THEN 'normal'
+                WHEN ratio IS NOT NULL THEN 'unadjusted_split'
+                WHEN break >= 0.5 THEN 'unexplained_jump' ELSE 'real_move' END AS verdict""",
+        "if(verdict = 'unadjusted_split', ratio, NULL) AS split_ratio",
     )

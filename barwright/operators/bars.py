@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from barwright.functions.numbers import finite, relative_change
 from barwright.functions.times import bucket_start, instant, seconds_in
-from barwright.operators.skew import BUSY_ROWS, busy_keys
 from barwright.schemas import BAR_VALUES, DAILY_KEY, INTRADAY_KEY, PRICE_COLUMNS
 
 
@@ -33,17 +32,12 @@ def oldest(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     return _one_per_key(rows, key, "min_by", version)
 
 
-def daily_bars(prices: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
+def daily_bars(prices: DataFrame) -> DataFrame:
     """The latest-updated row of each ticker and date.
 
-    Repeats are normally rare, so they are dropped in the same shuffle and sort that the windows
-    downstream need anyway. Only repeats can make a ticker large; if a count finds such a ticker,
-    they are collapsed first, before any history is brought together.
+    Only repeats can make a ticker large, so they are collapsed before a history is gathered.
     """
-    if busy_keys(prices, "ticker", busy_rows):
-        return newest(prices, DAILY_KEY, "updated")
-    next_date = F.expr("lead(date) OVER (PARTITION BY ticker ORDER BY date, updated)")
-    return prices.withColumn("_next", next_date).where("NOT _next <=> date").drop("_next")
+    return newest(prices, DAILY_KEY, "updated")
 
 
 def with_finite_prices(bars: DataFrame) -> DataFrame:
@@ -120,7 +114,8 @@ def calendar_bars(bars: DataFrame, periods: Sequence[str] = ("week", "month")) -
         for period in periods
     ]
     rolled = (
-        bars.select("*", F.inline(F.array(*spans)))
+        bars.repartition("ticker")
+        .select("*", F.inline(F.array(*spans)))
         .groupBy("ticker", "period", "period_start")
         .agg(*ohlcv("date"), F.expr("count(*) AS bar_count"))
     )

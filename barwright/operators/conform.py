@@ -14,7 +14,7 @@ from barwright.functions.parsing import (
     parse_whole_number,
     truncate_to_whole,
 )
-from barwright.schemas import BAR_VALUES, PRICE_COLUMNS
+from barwright.schemas import BAR_VALUES, MALFORMED, PRICE_COLUMNS
 
 _PARSERS = {
     "date": parse_day,
@@ -39,14 +39,17 @@ def _with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
 
 
 def conform_daily_bars(feed: DataFrame) -> DataFrame:
-    """Type the text of landed daily rows. Other columns pass through; ``raw`` holds the original.
+    """Type the text of landed daily rows. Other columns pass through.
 
-    A missing number is fine and becomes null. ``reject_reason`` names the first unreadable column,
-    and a rejected row has no typed values.
+    A missing number is fine and becomes null. ``reject_reason`` is ``malformed`` or names the first
+    unreadable column. A rejected row has no typed values, and keeps its original in ``raw``.
     """
+    if "malformed" not in feed.columns:
+        feed = feed.withColumn("malformed", F.lit(None).cast(MALFORMED))
     text = {name: F.trim(name) for name in _PARSERS}
     typed = {f"typed_{name}": parse(text[name]) for name, parse in _PARSERS.items()}
-    reason = F.when(F.expr("ticker IS NULL OR trim(ticker) = ''"), "ticker")
+    reason = F.when(F.isnotnull("malformed"), "malformed")
+    reason = reason.when(F.expr("ticker IS NULL OR trim(ticker) = ''"), "ticker")
     reason = reason.when(F.isnull("typed_date"), "date")
     for name in BAR_VALUES:
         reason = reason.when(F.isnull(f"typed_{name}") & ~is_missing_number(text[name]), name)
@@ -54,8 +57,10 @@ def conform_daily_bars(feed: DataFrame) -> DataFrame:
     columns = [
         f"if(reject_reason IS NULL, typed_{name}, NULL) AS {name}" if name in _PARSERS else name
         for name in feed.columns
+        if name != "malformed"
     ]
-    return judged.selectExpr(*columns, f"struct({', '.join(feed.columns)}) AS raw", "reject_reason")
+    raw = f"if(reject_reason IS NULL, NULL, struct({', '.join(feed.columns)})) AS raw"
+    return judged.selectExpr(*columns, raw, "reject_reason")
 
 
 def rejected_daily_rows(conformed: DataFrame) -> DataFrame:
@@ -91,7 +96,7 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
         *(finite(cell[name]).alias(name) for name in PRICE_COLUMNS),
         truncate_to_whole(cell["volume"]).alias("volume"),
         "fetched_at",
-        F.expr("struct(error_text, time_text, cells) AS raw"),
+        F.expr("if(datetime IS NULL, struct(error_text, time_text, cells), NULL) AS raw"),
         F.expr(reason).alias("reject_reason"),
     )
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from barwright.functions.parsing import column_name
 from barwright.functions.times import utc_date
 from barwright.operators.bars import newest
+from barwright.operators.companies import attribute_names
 from barwright.operators.graph import with_component
 from barwright.operators.ranking import with_position
 from barwright.operators.returns import known_returns
-from barwright.operators.skew import BUSY_WIDE_ROWS, busy_keys, join_salted, with_group_total
+from barwright.operators.skew import join_spread, with_group_total
 from barwright.schemas import COMPANY_COLUMNS, CONSTITUENT_HISTORY, no_rows
 from barwright.sources.html_tables import first_table
 from barwright.sources.scratch import checkpoint
@@ -19,6 +20,12 @@ from barwright.sources.scratch import checkpoint
 _DOWNLOAD_ORDER = "struct(fetched_at, page_id)"
 _SPELL = ("list_name", "ticker", "gics_sector")
 
+# Pages with more distinct columns than this are taken to be broken.
+MAX_ATTRIBUTES = 1_000
+
+# How many of one ticker's spells meet its returns in one task.
+_SPELLS_PER_TASK = 2_000
+
 
 def page_tables(pages: DataFrame) -> DataFrame:
     """Each page with the ``headers`` and data ``rows`` of its first table in place of its HTML."""
@@ -27,6 +34,11 @@ def page_tables(pages: DataFrame) -> DataFrame:
     )
 
 
+def downloaded_tables(pages: DataFrame) -> DataFrame:
+    """Like :func:`page_tables`, but error pages are not parsed and have no table."""
+    return page_tables(pages.withColumn("html", F.expr("if(http_status = 200, html, NULL)")))
+
+
 def html_table_cells(pages: DataFrame) -> DataFrame:
     """One row per page, data row and header. Short rows give nulls; surplus cells are dropped."""
     rows = page_tables(pages).selectExpr("page_id", "headers", "posexplode(rows) AS (r, cells)")
@@ -40,23 +52,25 @@ def html_table_cells(pages: DataFrame) -> DataFrame:
     )
 
 
-def member_lists(pages: DataFrame, columns: Sequence[str] = COMPANY_COLUMNS) -> DataFrame:
-    """Each page with its ``members``, or with the ``reject_reason`` that makes it unusable.
+def member_lists(tables: DataFrame, columns: Sequence[str] | None = COMPANY_COLUMNS) -> DataFrame:
+    """Each of the :func:`page_tables` with its ``members``, or with a ``reject_reason``.
 
     A member is a table row with a ticker. It carries the text under the first header named like
-    each of ``columns``, ignoring case, or null if the page has no such header.
+    each of ``columns``, ignoring case, or null if the page has no such header. Without ``columns``
+    it carries all its ``cells`` and their ``names``.
     """
     names = F.transform("headers", lambda header: F.lower(column_name(header)))
-    wanted = ("ticker", *columns)
+    wanted = ("ticker", *(columns or ()))
     places = [(F.array_position("names", name.lower()) - 1).cast("int") for name in wanted]
     fields = ", ".join(f"get(cells, places[{i}]) AS `{name}`" for i, name in enumerate(wanted))
+    if columns is None:
+        fields += ", names, cells AS cells"
     members = f"filter(transform(rows, cells -> struct({fields})), m -> m.ticker IS NOT NULL)"
     reason = """CASE WHEN NOT http_status <=> 200 THEN 'http_status'
                      WHEN headers IS NULL THEN 'no_table'
                      WHEN size(members) = 0 THEN 'no_members' END"""
     return (
-        page_tables(pages)
-        .withColumn("names", names)
+        tables.withColumn("names", names)
         .withColumn("places", F.array(*places))
         .withColumn("members", F.expr(members))
         .withColumn("reject_reason", F.expr(reason))
@@ -86,26 +100,40 @@ def current_companies(usable: DataFrame) -> DataFrame:
     return chosen.select("member.*")
 
 
-def pages_after(pages: DataFrame, history: DataFrame) -> DataFrame:
-    """The pages downloaded after the last change that a history records for their list."""
-    changes = history.selectExpr(
-        "list_name",
-        "coalesce(valid_to, valid_from) AS fetched_at",
-        "coalesce(to_page_id, from_page_id) AS page_id",
+def with_every_attribute(companies: DataFrame) -> DataFrame:
+    """Turn the ``names`` and ``cells`` of companies into one column for each name that occurs."""
+    names = companies.select(F.explode("names").alias("name")).distinct()
+    found = names.where("name NOT IN ('ticker', 'updated')").take(MAX_ATTRIBUTES + 1)
+    if len(found) > MAX_ATTRIBUTES:
+        raise ValueError(f"the pages have more than {MAX_ATTRIBUTES} different columns")
+    cells = (
+        F.get("cells", F.array_position("names", name).cast("int") - 1).alias(name)
+        for (name,) in sorted(found)
     )
-    marks = changes.groupBy("list_name").agg(F.expr(f"max({_DOWNLOAD_ORDER}) AS last_change"))
-    busy = busy_keys(pages, "list_name", BUSY_WIDE_ROWS)
-    marked = join_salted(pages, marks, ["list_name"], "left", busy, spread_by="page_id")
-    later = marked.where(f"last_change IS NULL OR {_DOWNLOAD_ORDER} > last_change")
-    return later.drop("last_change")
+    return companies.select("ticker", *cells)
+
+
+def attribute_rows(table: DataFrame) -> DataFrame:
+    """A company table as one row per ticker and ``attribute``, whatever its columns are called."""
+    names = attribute_names(table)
+    values = F.array(*(f"`{name.replace('`', '``')}`" for name in names))
+    pairs = F.arrays_zip(F.lit(names).cast("array<string>"), values.cast("array<string>"))
+    return table.select("ticker", F.inline(pairs)).toDF("ticker", "attribute", "attribute_value")
+
+
+def lists_with_late_pages(new: DataFrame, merged: DataFrame) -> DataFrame:
+    """The names of the lists with a ``new`` page that was downloaded before a ``merged`` one."""
+    first = new.groupBy("list_name").agg(F.expr(f"min({_DOWNLOAD_ORDER}) AS first_new"))
+    last = merged.groupBy("list_name").agg(F.expr(f"max({_DOWNLOAD_ORDER}) AS last_merged"))
+    return first.join(last, "list_name").where("first_new < last_merged").select("list_name")
 
 
 def membership_spells(usable: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """When each ticker was in each list, and in which sector; an open spell has no ``valid_to``.
 
-    Given a ``history`` and the :func:`pages_after` it, the result is that history brought up to
-    date. Every appearance counts +1 on its own page and -1 on the list's next one. Within a spell
-    these cancel as they are summed, so only starts and ends are left to be paired up.
+    Given a ``history`` and only pages after all of its own, the result is that history brought up
+    to date. Every appearance counts +1 on its own page and -1 on the list's next one. Within a
+    spell these cancel as they are summed, so only starts and ends are left to be paired up.
     """
     if history is None:
         history = no_rows(usable.sparkSession, CONSTITUENT_HISTORY)
@@ -148,8 +176,9 @@ def point_in_time_list_returns(spells: DataFrame, returns: DataFrame) -> DataFra
             utc_date("valid_to").alias("left"),
         )
     )
-    busy = busy_keys(members, "ticker", BUSY_WIDE_ROWS)
-    held = join_salted(members, known_returns(returns), ["ticker"], "inner", busy, "list_name")
+    counted = with_group_total(members, ["ticker"], "spells", F.sum, F.lit(1), "list_name")
+    lane = F.pmod(F.xxhash64("list_name", "joined"), F.ceil(F.col("spells") / _SPELLS_PER_TASK))
+    held = join_spread(counted, known_returns(returns), ["ticker"], "inner", spread_by=lane)
     return (
         held.where("date > joined AND (left IS NULL OR date <= left)")
         .groupBy("list_name", "date")

@@ -1,24 +1,22 @@
 """Measures within the trading day.
 
 No calendar bounds a ticker here: one ticker's day can hold a large share of the feed. So a day is
-either aggregated first or, for the tickers named as ``busy``, spread over many tasks.
+either aggregated first or spread over many tasks.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.defaults import INTRADAY_INTERVAL
 from barwright.functions.prices import channel_position, range_position
 from barwright.functions.times import SECONDS_PER_DAY, bucket_start, seconds_in, utc_date
-from barwright.operators.skew import Running, join_salted, with_running
+from barwright.operators.skew import Running, join_lookup, with_running
 from barwright.schemas import DAILY_KEY
 
 EXCHANGE_ZONE = "America/New_York"
 
 
-def running_vwap(bars: DataFrame, busy: Sequence[str] = ()) -> DataFrame:
+def running_vwap(bars: DataFrame) -> DataFrame:
     """Each bar's running volume, volume-weighted price, high and low within its UTC day.
 
     Only bars with a close and a positive volume are weighed.
@@ -31,7 +29,7 @@ def running_vwap(bars: DataFrame, busy: Sequence[str] = ()) -> DataFrame:
         "day_low": Running("min", "low"),
     }
     dated = bars.withColumn("date", utc_date("datetime"))
-    return with_running(dated, DAILY_KEY, "datetime", totals, busy).selectExpr(
+    return with_running(dated, DAILY_KEY, "datetime", totals).selectExpr(
         "ticker",
         "datetime",
         "day_volume",
@@ -60,18 +58,16 @@ def known_before(days: DataFrame, daily: DataFrame) -> DataFrame:
     return wanted.select(*DAILY_KEY, "known.*")
 
 
-def with_prior_day(rows: DataFrame, daily: DataFrame, busy: Sequence[str] = ()) -> DataFrame:
+def with_prior_day(rows: DataFrame, daily: DataFrame) -> DataFrame:
     """Give each intraday row its UTC ``date`` and the last daily row known before that day."""
     dated = rows.withColumn("date", utc_date("datetime"))
-    return join_salted(dated, known_before(dated, daily), DAILY_KEY, "left", busy, "datetime")
+    return join_lookup(dated, known_before(dated, daily), DAILY_KEY, "left", spread_by="datetime")
 
 
-def intraday_channel_position(
-    bars: DataFrame, indicators: DataFrame, busy: Sequence[str] = ()
-) -> DataFrame:
+def intraday_channel_position(bars: DataFrame, indicators: DataFrame) -> DataFrame:
     """Each bar's place in the channel and 52-week range that were known before its day began."""
     levels = indicators.select(*DAILY_KEY, "kc_upper", "kc_lower", "high_52w", "low_52w")
-    return with_prior_day(bars.select("ticker", "datetime", "close"), levels, busy).select(
+    return with_prior_day(bars.select("ticker", "datetime", "close"), levels).select(
         "ticker",
         "datetime",
         "close",
@@ -104,9 +100,7 @@ def intraday_volume_profile(
     )
 
 
-def fill_intraday_gaps(
-    bars: DataFrame, busy: Sequence[str] = (), interval: str = INTRADAY_INTERVAL
-) -> DataFrame:
+def fill_intraday_gaps(bars: DataFrame, interval: str = INTRADAY_INTERVAL) -> DataFrame:
     """Put each ticker's UTC day on an unbroken grid from its first bar, carrying the last close.
 
     A bar between two grid points only supplies a close to the later one. Bars are reduced to one
@@ -122,7 +116,7 @@ def fill_intraday_gaps(
     )
     spans = dated.groupBy(*DAILY_KEY).agg(F.min("time").alias("start"))
     points = (
-        join_salted(dated, spans, DAILY_KEY, "inner", busy, "time")
+        join_lookup(dated, spans, DAILY_KEY, "inner", spread_by="time")
         .withColumn("point", F.expr(f"time + pmod(start - time, {step})"))
         .groupBy(*DAILY_KEY, "point")
         .agg(

@@ -2,10 +2,9 @@
 
 Loads only move forward. Incoming rows are reduced to one per bar before they meet the marks, so
 a ticker brings no more rows to the join than it has days or buckets. Where bars may fall on any
-instant, the ``busy`` tickers are spread over many tasks as well.
+instant, a ticker is spread over many tasks as well.
 """
 
-from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -15,7 +14,7 @@ from barwright.defaults import BACKFILL_YEARS
 from barwright.functions.times import instant, months_before, period_start
 from barwright.operators.bars import oldest
 from barwright.operators.companies import universe
-from barwright.operators.skew import Running, busy_keys, join_salted, with_group_total, with_running
+from barwright.operators.skew import Running, join_lookup, with_group_total, with_running
 from barwright.schemas import DAILY_KEY
 from barwright.sources.scratch import checkpoint
 
@@ -59,7 +58,7 @@ def delivery_report(conformed: DataFrame, plan: DataFrame) -> DataFrame:
     readable = with_group_total(
         copies.where("reject_reason IS NULL"), DAILY_KEY, "winner", F.max, "row_id", "row_id"
     )
-    planned = join_salted(readable, plan, ["ticker"], "left", busy_keys(copies), spread_by="row_id")
+    planned = join_lookup(readable, plan, ["ticker"], "left", spread_by="row_id")
     judged = planned.selectExpr(
         "received_at",
         "row_count",
@@ -76,12 +75,10 @@ def delivery_report(conformed: DataFrame, plan: DataFrame) -> DataFrame:
     return totals.where("row_count > 0")
 
 
-def unseen_intraday_bars(
-    bars: DataFrame, tickers: DataFrame, marks: DataFrame, busy: Sequence[str] = ()
-) -> DataFrame:
+def unseen_intraday_bars(bars: DataFrame, tickers: DataFrame, marks: DataFrame) -> DataFrame:
     """The listed tickers' bars after their last stored instant; a new ticker passes whole."""
     listed = universe(tickers).join(marks, "ticker", "left")
-    marked = join_salted(bars, listed, ["ticker"], "inner", busy, spread_by="datetime")
+    marked = join_lookup(bars, listed, ["ticker"], "inner", spread_by="datetime")
     return marked.where("max_datetime IS NULL OR datetime > max_datetime").drop("max_datetime")
 
 
@@ -92,9 +89,7 @@ def within_period(rows: DataFrame, run_time: datetime, period: str) -> DataFrame
     return rows.where((time >= instant(start)) & (time < instant(run_time)))
 
 
-def first_arrivals(
-    rows: DataFrame, time: str, delivery: str, version: str, busy: Sequence[str] = ()
-) -> DataFrame:
+def first_arrivals(rows: DataFrame, time: str, delivery: str, version: str) -> DataFrame:
     """What loading several deliveries one after the other would append, worked out at once.
 
     A bar can only load from the first delivery that holds it, where its greatest ``version``
@@ -103,5 +98,5 @@ def first_arrivals(
     """
     firsts = oldest(rows, ["ticker", time], f"struct({delivery}, ~{version})")
     first_from_here = {"earliest": Running("min", delivery)}
-    compared = with_running(firsts, ["ticker"], time, first_from_here, busy, backwards=True)
+    compared = with_running(firsts, ["ticker"], time, first_from_here, backwards=True)
     return compared.where(f"{delivery} = earliest").drop("earliest")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.defaults import TOLERANCE
@@ -10,7 +10,7 @@ from barwright.functions.numbers import finite
 from barwright.functions.times import utc_date
 from barwright.operators.bars import daily_bars, newest, ohlcv
 from barwright.operators.companies import universe
-from barwright.operators.skew import BUSY_ROWS, busy_keys, with_group_total
+from barwright.operators.skew import join_lookup
 from barwright.operators.windows import previous
 from barwright.schemas import BAR_VALUES, DAILY_KEY
 
@@ -43,19 +43,18 @@ def bar_quality_audit(prices: DataFrame, tickers: DataFrame, as_of: date) -> Dat
     )
 
 
-def faulty_bars(prices: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
+def faulty_bars(prices: DataFrame) -> DataFrame:
     """Each distinct stored row that breaks a rule, with its ``copies`` and its ``broken_rules``.
 
     Besides ``RULES``, a row is ``repeated`` if it has exact copies and ``superseded`` if its
-    ticker and date were loaded again later. One shuffle does, unless a key may be too large for it.
+    ticker and date were loaded again later.
     """
-    copies = F.expr("count(*) AS copies")
-    if busy_keys(prices, "ticker", busy_rows):
-        rows = prices.groupBy(*prices.columns).agg(copies)
-        rows = with_group_total(rows, DAILY_KEY, "last_load", F.max, "updated", spread_by="updated")
-    else:
-        rows = prices.withColumn("last_load", F.max("updated").over(Window.partitionBy(*DAILY_KEY)))
-        rows = rows.groupBy(*rows.columns).agg(copies)
+    rows = prices.groupBy(*prices.columns).agg(F.expr("count(*) AS copies"))
+    loads = prices.groupBy(*DAILY_KEY).agg(
+        F.expr("max(updated) AS last_load"), F.expr("min(updated) AS first_load")
+    )
+    reloaded = loads.where("first_load < last_load").drop("first_load")
+    rows = join_lookup(rows, reloaded, DAILY_KEY, "left", spread_by="updated")
     rules = RULES | {"repeated": "copies > 1", "superseded": "updated < last_load"}
     broken = ", ".join(f"if({rule}, '{name}', NULL)" for name, rule in rules.items())
     return rows.where(" OR ".join(rules.values())).selectExpr(

@@ -1,58 +1,80 @@
 """Indicators whose value depends on their own previous value, which no window can express.
 
-Spark partitions by ticker and sorts by date. Each task then walks its rows once, batch by batch,
-carrying only the current ticker's last values, so no history is ever held in memory.
+Spark partitions by ticker and sorts by date. A task then advances thousands of tickers together:
+one NumPy step takes the first bar of each, the next step their second bars, and so on.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from barwright.defaults import ATR_BARS, TOLERANCE
 from barwright.functions.prices import keltner_bands
 from barwright.operators.indicators import with_bands, with_true_range
 
+# About how many bars a task holds at once. The calendar bounds the history that runs over.
+BARS_AT_ONCE = 500_000
+
+
+def _history_lengths(bars: pa.Table) -> np.ndarray:
+    ends = pc.run_end_encode(bars["ticker"].combine_chunks()).run_ends
+    return np.diff(ends.to_numpy(), prepend=0)
+
+
+def _whole_histories(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    held = None
+    for batch in map(pa.table, batches):
+        held = batch if held is None else pa.concat_tables([held, batch])
+        if len(held) >= size and (complete := len(held) - _history_lengths(held)[-1]):
+            yield held[:complete]
+            held = held[complete:]
+    if held:
+        yield held
+
 
 def scan_histories(
-    bars: DataFrame, inputs: Sequence[str], step: Callable[..., tuple], outputs: str
+    bars: DataFrame, inputs: Sequence[str], step: Callable[..., tuple], outputs: Sequence[str]
 ) -> DataFrame:
-    """Add the columns ``outputs``, given as DDL, by ``step(previous_outputs, *inputs)``.
+    """Add the numbers ``outputs`` by ``step(*previous_outputs, *inputs)``.
 
-    On a ticker's first bar the previous outputs are all None.
+    The step works on arrays with one place per ticker, in which NaN stands for null. On a ticker's
+    first bar the previous outputs are all NaN.
     """
     ordered = bars.select("ticker", "date", *inputs).repartition("ticker")
-    ordered = ordered.sortWithinPartitions("ticker", "date")
-    added = StructType.fromDDL(outputs)
-    arrow_types = {field.name: to_arrow_type(field.dataType) for field in added}
-    blank = (None,) * len(added)
+    ordered, size = ordered.sortWithinPartitions("ticker", "date"), BARS_AT_ONCE
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, state = None, blank
-        for batch in batches:
-            states = []
-            for ticker, *values in zip(*(batch[name].to_pylist() for name in ("ticker", *inputs))):
-                current, state = ticker, step(state if ticker == current else blank, *values)
-                states.append(state)
-            for place, (name, kind) in enumerate(arrow_types.items()):
-                batch = batch.append_column(name, pa.array([row[place] for row in states], kind))
-            yield batch
+        for table in _whole_histories(batches, size):
+            lengths = _history_lengths(table)
+            # With the longest first, the histories that still run are always the leading ones.
+            starts = (lengths.cumsum() - lengths)[np.argsort(-lengths)]
+            running = len(lengths) - np.bincount(lengths).cumsum()[:-1]
+            values = np.array([table[name].to_numpy() for name in inputs], float)
+            results = np.empty((len(outputs), len(table)))
+            state = np.full((len(outputs), len(starts)), np.nan)
+            for number, count in enumerate(running):
+                rows = starts[:count] + number
+                state = results[:, rows] = np.array(step(*state[:, :count], *values[:, rows]))
+            for name, result in zip(outputs, results):
+                table = table.append_column(name, pa.array(result, from_pandas=True))
+            yield from table.to_batches()
 
-    return ordered.mapInArrow(scan, StructType(ordered.schema.fields + added.fields))
+    added = [StructField(name, DoubleType()) for name in outputs]
+    return ordered.mapInArrow(scan, StructType(ordered.schema.fields + added))
 
 
-def _towards(mean: float | None, value: float | None, weight: float) -> float | None:
-    if value is None:
-        return mean
-    return value if mean is None else mean + (value - mean) * weight
+def _towards(mean: np.ndarray, value: np.ndarray, weight: float) -> np.ndarray:
+    moved = mean + (value - mean) * weight
+    return np.where(np.isnan(moved), np.fmax(mean, value), moved)
 
 
-def _smooth(length: int, state: tuple, close: float | None, true_range: float | None) -> tuple:
-    ema, atr = state
-    return _towards(ema, close, 2 / (length + 1)), _towards(atr, true_range, 1 / length)
+def _smooth(length: int, ema: np.ndarray, atr: np.ndarray, close: np.ndarray, span: np.ndarray):
+    return _towards(ema, close, 2 / (length + 1)), _towards(atr, span, 1 / length)
 
 
 def smoothed_channel(bars: DataFrame, length: int = ATR_BARS) -> DataFrame:
@@ -64,7 +86,7 @@ def smoothed_channel(bars: DataFrame, length: int = ATR_BARS) -> DataFrame:
         with_true_range(bars),
         ["close", "true_range"],
         partial(_smooth, length),
-        "ema double, smoothed_atr double",
+        ["ema", "smoothed_atr"],
     )
     bands = keltner_bands("ema", "smoothed_atr")
     return smoothed.select(
@@ -77,15 +99,13 @@ def smoothed_channel(bars: DataFrame, length: int = ATR_BARS) -> DataFrame:
     )
 
 
-def _trail(state: tuple, close: float, upper: float, lower: float) -> tuple:
-    trend, stop, _ = state
-    if trend is None:
-        return "up", lower, False
-    if trend == "up" and stop - close > TOLERANCE:
-        return "down", upper, True
-    if trend == "down" and close - stop > TOLERANCE:
-        return "up", lower, True
-    return trend, max(stop, lower) if trend == "up" else min(stop, upper), False
+def _trail(sign: np.ndarray, stop: np.ndarray, _, *bar: np.ndarray):
+    """``sign`` is 1 in an upward trend, as on a first bar, and -1 in a downward one."""
+    close, upper, lower = bar
+    flips = sign * (stop - close) > TOLERANCE
+    is_down = (sign < 0) ^ flips
+    held = np.where(flips, np.nan, stop)
+    return 1 - 2 * is_down, np.where(is_down, np.fmin(held, upper), np.fmax(held, lower)), flips
 
 
 def atr_trailing_stop(bars: DataFrame) -> DataFrame:
@@ -94,6 +114,7 @@ def atr_trailing_stop(bars: DataFrame) -> DataFrame:
         with_bands(bars).where("kc_upper IS NOT NULL"),
         ["close", "kc_upper", "kc_lower"],
         _trail,
-        "trend string, stop_level double, flipped boolean",
+        ["sign", "stop_level", "flips"],
     )
-    return stops.drop("kc_upper", "kc_lower")
+    trend = "if(sign > 0, 'up', 'down') AS trend"
+    return stops.selectExpr("ticker", "date", "close", trend, "stop_level", "flips > 0 AS flipped")

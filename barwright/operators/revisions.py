@@ -1,30 +1,23 @@
 """Corrections that a forward-only load never applies: revised bars, repeats and stock splits."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.parsing import parse_number
-from barwright.functions.times import instant
 from barwright.operators.bars import newest
 from barwright.schemas import BAR_VALUES, DAILY_KEY, PRICE_COLUMNS
 
 
-def merge_bars(stored: DataFrame, incoming: DataFrame, run_time: datetime) -> DataFrame:
-    """All bars after a merge, each ``inserted``, ``revised`` or ``kept``.
+def merge_actions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming bars, each ``inserted``, ``revised``, or ``kept`` if it is stored just so.
 
-    Both sides have one row per ticker and date. An incoming bar that differs replaces the stored
-    one whole, nulls included; one that is the same leaves it, and its load time, alone.
+    Both sides have one row per ticker and date. Nulls are equal to each other.
     """
-    old = stored.select(*DAILY_KEY, F.struct(*BAR_VALUES).alias("old"), "updated")
-    new = incoming.select(*DAILY_KEY, F.struct(*BAR_VALUES).alias("new"))
-    action = "CASE WHEN old IS NULL THEN 'inserted' WHEN new != old THEN 'revised' ELSE 'kept' END"
-    merged = old.join(new, list(DAILY_KEY), "full").withColumns(
-        {"bar": F.coalesce("new", "old"), "merge_action": F.expr(action)}
-    )
-    updated = F.when(F.col("merge_action") == "kept", F.col("updated")).otherwise(instant(run_time))
-    return merged.select(*DAILY_KEY, "bar.*", updated.alias("updated"), "merge_action")
+    old = stored.select(*DAILY_KEY, F.struct(*BAR_VALUES).alias("old"))
+    action = f"""CASE WHEN old IS NULL THEN 'inserted'
+                      WHEN struct({", ".join(BAR_VALUES)}) != old THEN 'revised' ELSE 'kept' END"""
+    compared = incoming.join(old, list(DAILY_KEY), "left")
+    return compared.withColumn("merge_action", F.expr(action)).drop("old")
 
 
 def compacted(prices: DataFrame) -> DataFrame:
@@ -39,15 +32,20 @@ def compacted(prices: DataFrame) -> DataFrame:
     return keys.select(*DAILY_KEY, "bar.*", "updated", "row_count", "conflicting")
 
 
-def compaction_report(bars: DataFrame) -> DataFrame:
-    """For each year of :func:`compacted` bars, what was removed and how many keys disagreed."""
-    return bars.groupBy(F.year("date").alias("bar_year")).agg(
-        F.expr("sum(row_count) AS rows_before"),
+def compaction_report(counted: DataFrame, stored: DataFrame) -> DataFrame:
+    """By year, what the :func:`compacted` bars replaced and what is now ``stored``."""
+    year = F.year("date").alias("bar_year")
+    before = counted.groupBy(year).agg(
+        F.expr("sum(row_count) AS rows_before"), F.expr("count_if(conflicting) AS conflicting_keys")
+    )
+    after = stored.groupBy(year).agg(
         F.expr("count(*) AS rows_after"),
         F.expr("count(DISTINCT ticker) AS ticker_count"),
-        F.expr("count_if(conflicting) AS conflicting_keys"),
         F.expr("sum(close) AS close_total"),
     )
+    return before.join(after, "bar_year").select(
+        "bar_year", "rows_before", "rows_after", "ticker_count", "conflicting_keys", "close_total"
+    )
 
 
 def stock_splits(accepted_rows: DataFrame) -> DataFrame:

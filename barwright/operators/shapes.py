@@ -1,44 +1,49 @@
 """Finds, across the whole market, the charts that look most alike.
 
 Centred and scaled to length one, a run of closes is a point on a sphere, and the correlation of
-two runs is their dot product. The sphere is divided into cells around a sample of the shapes
-themselves, so cells are small where shapes are dense. A ticker first looks in its own cell, which
-tells it how far away its neighbours are at most, and then visits each cell whose wall is near
-enough to hide a better one. There is no limit on the cells visited or on their members.
+two runs is their dot product. Shapes are only ever compared within groups of bounded size, so the
+work per shape is the same in a market of any size:
+
+1. A few random projection trees each put the shapes in an order that keeps like ones close. Each
+   order is cut into leaves of even size.
+2. The best matches of each shape then meet each other and those who chose it, since shapes with a
+   common neighbour are likely neighbours (Dong, Charikar and Li, "Efficient K-Nearest Neighbor
+   Graph Construction for Generic Similarity Measures", 2011). This is repeated until hardly any
+   match improves.
 """
 
-import math
 from collections.abc import Iterator
-from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.defaults import ARRAY_LENGTHS
-from barwright.operators.matrices import best_columns, stacked
-from barwright.operators.ranking import top_per_group
+from barwright.operators.matrices import stacked
+from barwright.operators.ranking import top_per_group, with_position
+from barwright.operators.skew import join_lookup, with_group_total
 from barwright.operators.snapshots import trailing_closes
 from barwright.sources.scratch import checkpoint
 
-# The cell centres are broadcast; this many take 16 MB.
-MAX_CELLS = 32_768
-_MIN_CELL_SIZE = 32
+TREES = 6
+LEAF_SHAPES = 512
 
-# A cell with more shapes than this is split into tiles.
-TILE_SHAPES = 2_048
+# How many matches a shape keeps while searching, for each one that is asked for.
+_SPARE = 3
+
+# The search ends with a round that improves less than this share of the matches asked for.
+_SETTLED = 0.05
 
 # Similarities closer than this are equal.
 _NOISE = 1e-9
 
-# A shape with enough matches this good in its own tile has nothing to gain elsewhere.
-_IDENTICAL = 1 - 5e-7
+# The most shapes that are sent to every executor; they take about 25 MB.
+_BROADCAST_SHAPES = 50_000
 
-# Shapes that a task multiplies with all centres, or with a whole tile, at a time.
-_SLAB = 512
+# Levels of a tree, and how many similarities a task holds at a time.
+_LEVELS = 62
+_CELLS = 1 << 20
 
 
 def _on_sphere(closes: np.ndarray) -> np.ndarray:
@@ -46,137 +51,104 @@ def _on_sphere(closes: np.ndarray) -> np.ndarray:
     return centred / np.linalg.norm(centred, axis=1, keepdims=True)
 
 
-def _cell_centres(shapes: DataFrame, length: int) -> np.ndarray:
-    total = shapes.count()
-    cells = max(1, min(math.isqrt(total), total // _MIN_CELL_SIZE, MAX_CELLS))
-    # The lowest draws become centres. The filter only keeps tasks from sending hopeless ones.
-    draw = F.xxhash64("ticker") / 2.0**64 + 0.5
-    likely = shapes.where(draw * total < 2 * cells + _MIN_CELL_SIZE)
-    sample = likely.orderBy(draw, "ticker").take(cells)
-    centres = _on_sphere(np.array([row.closes for row in sample]).reshape(-1, length))
-    return centres[np.unique(centres.round(6), axis=0, return_index=True)[1]]
-
-
 def similar_price_shapes(
-    bars: DataFrame,
-    count: int = 5,
-    length: int = ARRAY_LENGTHS["one_quarter"],
-    reach: float = 0.4,
-    tile_size: int = TILE_SHAPES,
+    bars: DataFrame, count: int = 5, length: int = ARRAY_LENGTHS["one_quarter"]
 ) -> DataFrame:
-    """For each ticker, the ``count`` others whose last ``length`` closes correlate best with its.
-
-    A cell is visited if its wall is within ``reach`` times the distance known to suffice. At 1
-    the search is exact; the default finds about 98% of the true neighbours for a small part of
-    the work. The similarities returned are exact either way.
-    """
-    context = bars.sparkSession.sparkContext
+    """For each ticker, the ``count`` others whose last ``length`` closes correlate best."""
     complete = f"size(array_compact(closes)) = {length} AND array_min(closes) < array_max(closes)"
-    shapes = checkpoint(trailing_closes(bars, length).where(complete))
-    centres = context.broadcast(_cell_centres(shapes, length))
-    members, first_tile = _place_in_tiles(shapes, centres, tile_size)
-    visits = _plan_visits(members, centres, first_tile, count, reach)
-    candidates = _compare(visits, members, count)
-    best = top_per_group(candidates, ["ticker"], [F.desc("similarity"), "neighbour"], count)
-    return best.select("ticker", "position", "neighbour", "similarity")
-
-
-def _place_in_tiles(
-    shapes: DataFrame, centres: Broadcast, tile_size: int
-) -> tuple[DataFrame, np.ndarray]:
-    """Give each shape its ``cell`` and ``tile``. Cell c owns the tiles from ``first_tile[c]``."""
-
-    @F.arrow_udf("bigint")
-    def nearest_centre(closes: pa.Array) -> pa.Array:
-        slabs = np.array_split(_on_sphere(stacked(closes)), math.ceil(len(closes) / _SLAB))
-        return pa.array(np.concatenate([(slab @ centres.value.T).argmax(axis=1) for slab in slabs]))
+    return most_alike(trailing_closes(bars, length).where(complete), count)
 
-    placed = checkpoint(shapes.withColumn("cell", nearest_centre("closes")))
-    tiles = np.zeros(len(centres.value), dtype=np.int64)
-    for cell, size in placed.groupBy("cell").count().collect():
-        tiles[cell] = math.ceil(size / tile_size)
-    first_tile = np.concatenate([[0], tiles.cumsum()])
 
-    @F.arrow_udf("bigint")
-    def tile_in_cell(cells: pa.Array, hashes: pa.Array) -> pa.Array:
-        cells = np.asarray(cells)
-        return pa.array(first_tile[cells] + np.asarray(hashes) % tiles[cells])
-
-    return placed.withColumn("tile", tile_in_cell("cell", F.xxhash64("ticker"))), first_tile
-
-
-def _plan_visits(
-    members: DataFrame, centres: Broadcast, first_tile: np.ndarray, count: int, reach: float
+def most_alike(
+    shapes: DataFrame, count: int, trees: int = TREES, leaf_size: int = LEAF_SHAPES
 ) -> DataFrame:
-    """One row per ticker and ``tile`` to search, with the similarity it has ``assured`` at home."""
-
-    def plan(tile: pa.Table) -> pa.Table:
-        points, home = _on_sphere(stacked(tile["closes"])), tile["cell"][0].as_py()
-        crowded = len(points) > count
-        # The best match of a shape is itself, so its last neighbour is one further down.
-        assured = np.sort(points @ points.T)[:, -count - 1] if crowded else -np.ones(len(points))
-        across_walls = centres.value[home] - centres.value
-        across_walls /= np.maximum(np.linalg.norm(across_walls, axis=1, keepdims=True), _NOISE)
-        tiles_per_cell = np.diff(first_tile)
-        routes = []
-        for point, similarity in zip(points, assured):
-            if similarity >= _IDENTICAL:
-                routes.append([tile["tile"][0].as_py()])
-            else:
-                radius = reach * math.sqrt(2 - 2 * similarity) if crowded else math.inf
-                near = across_walls @ point <= radius
-                routes.append(np.flatnonzero(np.repeat(near, tiles_per_cell)))
-        planned = tile.select(["ticker", "closes"]).append_column("assured", pa.array(assured))
-        return planned.append_column("route", pa.array(routes, pa.list_(pa.int64())))
-
-    planned = members.groupBy("tile").applyInArrow(
-        plan, "ticker string, closes array<double>, assured double, route array<bigint>"
-    )
-    return planned.selectExpr("* EXCEPT (route)", "explode(route) AS tile")
-
-
-def _best_matches(
-    visitors: pa.RecordBatch, names: pa.Array, points: np.ndarray, count: int
-) -> pa.RecordBatch:
-    """Each visitor's best matches in a tile, if they are as good as what it has at home."""
-    similarity = np.clip(_on_sphere(stacked(visitors["closes"])) @ points.T, -1, 1)
-    similarity[similarity < np.asarray(visitors["assured"])[:, None] - _NOISE] = np.nan
-    itself = np.asarray(pc.index_in(visitors["ticker"], names).fill_null(-1))
-    similarity[itself >= 0, itself[itself >= 0]] = np.nan
-    rows, columns = best_columns(similarity, count)
-    return pa.record_batch(
-        {
-            "ticker": visitors["ticker"].take(rows),
-            "neighbour": names.take(columns),
-            "similarity": similarity[rows, columns],
-        }
-    )
-
+    """The best matches among ``closes`` of one length, none of them flat.
 
-def _slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into short runs, each from one tile and all members or all visitors."""
-    for batch in batches:
-        changes = np.flatnonzero(np.diff(batch["tile"]) | np.diff(batch["visiting"])) + 1
-        for start, end in pairwise(sorted({*range(0, len(batch), _SLAB), *changes, len(batch)})):
-            yield batch[start:end]
-
-
-def _compare(visits: DataFrame, members: DataFrame, count: int) -> DataFrame:
-    """Search every tile. A task holds the tile's members while its visitors stream past."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Every member visits its own tile, so members and visitors strictly alternate.
-        for visiting, slabs in groupby(_slabs(batches), lambda slab: slab["visiting"][0].as_py()):
-            if not visiting:
-                tile = pa.Table.from_batches(slabs)
-                names, points = tile["ticker"].combine_chunks(), _on_sphere(stacked(tile["closes"]))
-            else:
-                yield from (_best_matches(slab, names, points, count) for slab in slabs)
-
-    everyone = visits.unionByName(members.drop("cell"), allowMissingColumns=True)
-    return (
-        everyone.withColumn("visiting", F.isnotnull("assured"))
-        .repartition("tile")
-        .sortWithinPartitions("tile", "visiting", "ticker")
-        .mapInArrow(search, "ticker string, neighbour string, similarity double")
+    The choice is approximate, but the similarities returned are exact.
+    """
+    shapes, kept = checkpoint(shapes), _SPARE * count
+    leaves = _leaves(shapes, trees, max(leaf_size, 2 * kept + 2))
+    best = _ranked(_matches_within(leaves, kept), kept)
+    while True:
+        found = _matches_within(_circles(shapes, best, kept), kept)
+        best = _ranked(found.union(best.drop("position").withColumn("is_new", F.lit(0))), kept)
+        answer = best.where(f"position <= {count}")
+        if (answer.agg(F.avg("is_new")).first()[0] or 0) < _SETTLED:
+            return answer.select("ticker", "position", "neighbour", "similarity")
+
+
+def _leaves(shapes: DataFrame, trees: int, leaf_size: int) -> DataFrame:
+    """Each shape once per tree, in a ``group`` of at most ``leaf_size``. Equal paths are split."""
+
+    @F.arrow_udf("array<bigint>")
+    def paths(closes: pa.Array) -> pa.Array:
+        points = _on_sphere(stacked(closes))
+        planes = np.random.default_rng(0).normal(size=(trees, points.shape[1], _LEVELS))
+        # Summed up, the directions are as smooth as charts are, and so ignore day-to-day noise.
+        turns = [(points @ tree > 0) @ (1 << np.arange(_LEVELS)) for tree in planes.cumsum(axis=1)]
+        return pa.array(list(np.column_stack(turns)))
+
+    routed = shapes.select("*", F.posexplode(paths("closes")).alias("tree", "path"))
+    ordered = with_position(routed, ["tree"], ["path", F.xxhash64("ticker", "tree")])
+    leaf = f"(position - 1) * ceil(group_size / {leaf_size}) DIV group_size AS leaf"
+    return ordered.selectExpr(f"struct(tree, {leaf}) AS group", "ticker", "closes", "-2D AS floor")
+
+
+def _circles(shapes: DataFrame, best: DataFrame, kept: int) -> DataFrame:
+    """Each shape's ``group`` of matches and choosers, with the ``floor`` that each must beat.
+
+    The choosers of a popular shape are dealt out over several groups, each with all its matches.
+    """
+    chosen = with_group_total(best, ["neighbour"], "choosers", F.sum, F.lit(1), spread_by="ticker")
+    lane = f"pmod(xxhash64(ticker, neighbour), ceil(choosers / {2 * kept})) AS lane"
+    choosers = checkpoint(chosen.selectExpr("neighbour AS centre", lane, "ticker"))
+    own = F.expr("array_append(collect_list(neighbour), ticker) AS own")
+    matches = best.groupBy("ticker").agg(own).withColumnRenamed("ticker", "centre")
+    lanes = matches.join(choosers.drop("ticker").distinct(), "centre", "left").fillna({"lane": 0})
+    members = choosers.union(lanes.select("centre", "lane", F.explode("own"))).distinct()
+
+    floors = best.where(f"position = {kept}").selectExpr("ticker", "similarity AS floor")
+    known = shapes.join(floors, "ticker", "left").fillna({"floor": -2.0})
+    with_closes = join_lookup(members, known, ["ticker"], "inner", "centre", _BROADCAST_SHAPES)
+    return with_closes.withColumn("group", F.struct("centre", "lane"))
+
+
+def _matches_within(members: DataFrame, kept: int) -> DataFrame:
+    """Each member's best matches in its group, as far as they beat its floor."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["members"].value_lengths().to_numpy()
+            names, closes, floors = batch["members"].flatten().flatten()
+            points, floors = _on_sphere(stacked(closes)), floors.to_numpy()
+            for size in np.unique(sizes[sizes > 1]).tolist():
+                groups = (sizes.cumsum() - sizes)[sizes == size, None] + np.arange(size)
+                step = _CELLS // (size * max(size, points.shape[1])) + 1
+                for rows in np.split(groups, range(step, len(groups), step)):
+                    own, other, similarity = _best_pairs(points, rows, min(kept, size - 1))
+                    better = similarity > floors[own] + _NOISE
+                    found = [names.take(own[better]), names.take(other[better]), similarity[better]]
+                    yield pa.record_batch(found, ["ticker", "neighbour", "similarity"])
+
+    gathered = F.expr("sort_array(collect_list(struct(ticker, closes, floor))) AS members")
+    groups = members.groupBy("group").agg(gathered).select("members")
+    matches = groups.mapInArrow(compare, "ticker string, neighbour string, similarity double")
+    return matches.withColumn("is_new", F.lit(1))
+
+
+def _best_pairs(points: np.ndarray, rows: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """For groups given as equally many row numbers: each row, its best matches, and how good."""
+    grouped, places = points[rows], np.arange(rows.shape[1])
+    similarity = np.clip(grouped @ grouped.transpose(0, 2, 1), -1, 1)
+    similarity[:, places, places] = -np.inf
+    best = np.argpartition(-similarity, count - 1)[..., :count]
+    others = np.take_along_axis(rows[:, None, :], best, axis=2)
+    return rows.repeat(count), others.ravel(), np.take_along_axis(similarity, best, 2).ravel()
+
+
+def _ranked(matches: DataFrame, kept: int) -> DataFrame:
+    distinct = matches.groupBy("ticker", "neighbour").agg(
+        F.expr("max(similarity) AS similarity"), F.expr("min(is_new) AS is_new")
     )
+    order = [F.desc("similarity"), "neighbour"]
+    return checkpoint(top_per_group(distinct, ["ticker"], order, kept))

@@ -7,16 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions import ColumnOrName
-from barwright.sources.scratch import checkpoint
-
-# A key with more rows than this is spread over several tasks.
-BUSY_ROWS = 100_000
-
-# The same for rows that each stand for many others, such as a page or a feed's whole answer.
-BUSY_WIDE_ROWS = 2_000
-
-# How many keys are singled out. Any other holds less than a thousandth of the rows.
-MAX_BUSY_KEYS = 1_000
+from barwright.sources.scratch import checkpoint, counted_checkpoint
 
 # How many ways a crowded key is split.
 SALTS = 1_024
@@ -24,10 +15,7 @@ SALTS = 1_024
 # The most narrow rows that are sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
-# Length of the slices in which a crowded key's running totals are taken: 8,640 to the day.
-SLICE_SECONDS = 10
-
-# How a total within a slice takes over that of the earlier slices, named with an underscore.
+# How a total within a run takes over that of the earlier runs, named with an underscore.
 _MERGE = {
     "sum": "coalesce({0} + _{0}, {0}, _{0})",
     "max": "greatest({0}, _{0})",
@@ -35,16 +23,6 @@ _MERGE = {
 }
 
 
-def busy_keys(rows: DataFrame, column: str = "ticker", busy_rows: int = BUSY_ROWS) -> list[str]:
-    """The values of a column that have too many rows for one task, from a scan of it alone.
-
-    The answer only steers how work is partitioned; it never changes a result.
-    """
-    counts = rows.where(f"{column} IS NOT NULL").groupBy(column).count()
-    largest = counts.where(f"count > {busy_rows}").orderBy(F.desc("count")).take(MAX_BUSY_KEYS)
-    return [row[column] for row in largest]
-
-
 def salt(*columns: ColumnOrName) -> Column:
     """A number below ``SALTS`` that follows from the row, so a retried task draws the same."""
     return F.pmod(F.xxhash64(*columns), F.lit(SALTS))
@@ -81,26 +59,19 @@ def join_spread(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def join_salted(
+def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
     how: str,
-    busy: Sequence[str],
-    spread_by: str,
+    spread_by: ColumnOrName,
+    max_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
-    """An inner or left join that spreads the rows of ``busy`` keys over many tasks.
-
-    These are values of the first ``on`` column. Only their ``lookup`` rows are repeated, once for
-    each salt.
-    """
-    if not busy:
-        return rows.join(lookup, list(on), how)
-    is_busy = F.col(on[0]).isin(*busy)
-    salted = rows.withColumn("_salt", F.when(is_busy, salt(spread_by)).otherwise(0))
-    every_salt = F.sequence(F.lit(0), F.when(is_busy, SALTS - 1).otherwise(0))
-    repeated = lookup.withColumn("_salt", F.explode(every_salt))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    """Like :func:`join_spread`, but a ``lookup`` that is counted as small is broadcast instead."""
+    stored, count = counted_checkpoint(lookup)
+    if count <= max_rows:
+        return rows.join(F.broadcast(stored), list(on), how)
+    return join_spread(rows, stored, on, how, spread_by)
 
 
 class Running(NamedTuple):
@@ -115,29 +86,29 @@ def with_running(
     group: Sequence[str],
     time: str,
     totals: Mapping[str, Running],
-    busy: Sequence[str] = (),
     backwards: bool = False,
 ) -> DataFrame:
     """Add running aggregates within each group, in order of ``time`` or against it.
 
-    The groups of ``busy`` keys, which are values of the first group column, are cut into slices
-    of time. The slices run in parallel, and each then takes over the totals of those before it.
+    Rows are dealt out in even ranges of group and time, so a group falls into as many runs as its
+    size calls for. The runs are totalled in parallel, and each then takes over the totals of those
+    before it. The checkpoint pins the sampled ranges. Group columns must not be null.
     """
-    if not busy:
-        return rows.withColumns(_over(totals, group, time, backwards, up_to="CURRENT ROW"))
-
-    is_busy, key = F.col(group[0]).isin(*busy), [*group, "_slice"]
-    slice_number = F.expr(f"unix_seconds({time}) DIV {SLICE_SECONDS}")
-    sliced = rows.withColumn("_slice", F.when(is_busy, slice_number).otherwise(0))
-    within = sliced.withColumns(_over(totals, key, time, backwards, up_to="CURRENT ROW"))
+    key = [*group, "_run"]
+    ranged = rows.repartitionByRange(*group, time)
+    runs = checkpoint(ranged.withColumn("_run", F.spark_partition_id()))
+    within = runs.withColumns(_over(totals, key, time, backwards, up_to="CURRENT ROW"))
 
     whole = [F.expr(f"{function}({of}) AS _{name}") for name, (function, of) in totals.items()]
     carried = {f"_{name}": Running(total.function, f"_{name}") for name, total in totals.items()}
-    slices = sliced.where(is_busy).groupBy(*key).agg(*whole)
-    earlier = slices.withColumns(_over(carried, group, "_slice", backwards, up_to="1 PRECEDING"))
+    carried["_follows"] = Running("min", "_run")
+    earlier = _over(carried, group, "_run", backwards, up_to="1 PRECEDING")
+    # Only a run at the edge of a range continues another, so there is at most one per partition.
+    continued = runs.groupBy(*key).agg(*whole).withColumns(earlier).where("_follows IS NOT NULL")
 
     merged = {name: F.expr(_MERGE[total.function].format(name)) for name, total in totals.items()}
-    return within.join(earlier, key, "left").withColumns(merged).select(*rows.columns, *totals)
+    joined = within.join(F.broadcast(continued), key, "left")
+    return joined.withColumns(merged).select(*rows.columns, *totals)
 
 
 def _over(
@@ -155,5 +126,5 @@ def _over(
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute and count a table of narrow rows, and mark it for broadcast only if it is small."""
-    stored = checkpoint(lookup)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    stored, count = counted_checkpoint(lookup)
+    return F.broadcast(stored) if count <= max_rows else stored

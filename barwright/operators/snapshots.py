@@ -29,14 +29,13 @@ def latest_bar(bars: DataFrame) -> DataFrame:
     return newest(bars, ["ticker"], "date")
 
 
-def latest_with_indicators(returns: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Each ticker's latest bar with that day's indicators, from the two stored tables.
+def latest_with_indicators(latest: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Each ticker's ``latest`` bar with that day's row of the stored indicators.
 
-    Both are reduced to one row per ticker first, so neither history is shuffled.
+    Those are reduced to one row per ticker first, so no history is shuffled.
     """
     levels = latest_bar(indicators.select("ticker", "date", *INDICATOR_COLUMNS))
-    latest = latest_bar(returns.select("ticker", *_LATEST_BAR))
-    return latest.join(levels, ["ticker", "date"], "left")
+    return latest.select("ticker", *_LATEST_BAR).join(levels, ["ticker", "date"], "left")
 
 
 def latest_figures(returns: DataFrame) -> DataFrame:
@@ -57,6 +56,31 @@ def latest_figures(returns: DataFrame) -> DataFrame:
     )
 
 
+def ticker_figures(returns: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Each ticker's name, latest bar, trailing ``closes`` and summed growth, in one pass."""
+    aged = with_growth(returns).withColumn("age", recency("date"))
+    longest = max(ARRAY_LENGTHS.values())
+    trailing = f"collect_list(struct(age, close)) FILTER (WHERE age <= {longest})"
+    figures = aged.groupBy("ticker").agg(
+        *(F.expr(f"max({name}) FILTER (WHERE age = 1) AS {name}") for name in _LATEST_BAR),
+        F.expr(f"sort_array({trailing}).close AS closes"),
+        *growth_totals(),
+    )
+    return with_profile(figures, tickers, "security")
+
+
+def period_columns(figures: DataFrame) -> DataFrame:
+    """The period return table, from :func:`ticker_figures`."""
+    with_returns = figures.where("total_growth IS NOT NULL")
+    return with_returns.select("ticker", "security", *period_return_columns())
+
+
+def array_columns(figures: DataFrame, lengths: Mapping[str, int] = ARRAY_LENGTHS) -> DataFrame:
+    """The price array table, from each ticker's name and trailing ``closes``."""
+    arrays = [F.slice("closes", 1, size).alias(f"{name}_prices") for name, size in lengths.items()]
+    return figures.select("ticker", "security", *arrays)
+
+
 def snapshot(latest: DataFrame, tickers: DataFrame, run_time: datetime) -> DataFrame:
     """The snapshot table: latest bar, every company attribute, indicators and positions."""
     attributes = attribute_names(tickers)
@@ -82,9 +106,8 @@ def price_arrays(
     bars: DataFrame, tickers: DataFrame, lengths: Mapping[str, int] = ARRAY_LENGTHS
 ) -> DataFrame:
     """The price array table: each ticker's name and its trailing closes at every length."""
-    arrays = [F.slice("closes", 1, size).alias(f"{name}_prices") for name, size in lengths.items()]
     closes = trailing_closes(bars, max(lengths.values()))
-    return with_profile(closes, tickers, "security").select("ticker", "security", *arrays)
+    return array_columns(with_profile(closes, tickers, "security"), lengths)
 
 
 def month_end_snapshots(returns: DataFrame, horizons: Mapping[str, int] = HORIZONS) -> DataFrame:

@@ -91,7 +91,12 @@ def ticker_metrics(figures: DataFrame) -> DataFrame:
 def filter_choices(prices: DataFrame, tickers: DataFrame) -> DataFrame:
     """The tickers that have bars and the sectors of those tickers, each numbered in order."""
     priced = prices.select("ticker").distinct().join(sectors(tickers), "ticker", "left")
-    choices = priced.unpivot([], ["ticker", "sector"], "kind", "choice").dropna().distinct()
+    return numbered_choices(priced)
+
+
+def numbered_choices(listed: DataFrame) -> DataFrame:
+    """The distinct values of ``ticker`` and of ``sector``, each ``kind`` numbered in order."""
+    choices = listed.unpivot([], ["ticker", "sector"], "kind", "choice").dropna().distinct()
     return with_position(choices, ["kind"], ["choice"]).drop("group_size")
 
 

@@ -9,15 +9,25 @@ from pyspark.sql import DataFrame
 from barwright.defaults import YEAR_BARS
 from barwright.operators.bars import daily_bars
 from barwright.operators.indicators import indicator_table, with_indicators
-from barwright.operators.returns import daily_returns, period_returns
-from barwright.operators.snapshots import latest_with_indicators, price_arrays, snapshot
+from barwright.operators.returns import daily_returns
+from barwright.operators.snapshots import (
+    array_columns,
+    latest_with_indicators,
+    period_columns,
+    snapshot,
+    ticker_figures,
+)
 from barwright.operators.windows import with_lookback
+from barwright.plans.recent import RecentBars
+from barwright.schemas import BAR_VALUES, DAILY_KEY
 from barwright.sources.catalog import (
     DAILY_RETURNS,
     INDICATORS,
     PERIOD_RETURNS,
     PRICE_ARRAYS,
     PRICES,
+    RECENT_BARS,
+    TICKER_FIGURES,
     TICKERS,
     TODAY_SNAPSHOT,
     Table,
@@ -39,29 +49,38 @@ RECIPES = {
         (DAILY_RETURNS,),
         lambda run_time, returns: indicator_table(with_indicators(returns), run_time),
     ),
+    # A working table: one pass over the histories serves the three tables with a row per ticker.
+    TICKER_FIGURES: Recipe(
+        (DAILY_RETURNS, TICKERS), lambda _, returns, tickers: ticker_figures(returns, tickers)
+    ),
     TODAY_SNAPSHOT: Recipe(
-        (DAILY_RETURNS, INDICATORS, TICKERS),
-        lambda run_time, returns, levels, tickers: snapshot(
-            latest_with_indicators(returns, levels), tickers, run_time
+        (TICKER_FIGURES, INDICATORS, TICKERS),
+        lambda run_time, figures, levels, tickers: snapshot(
+            latest_with_indicators(figures, levels), tickers, run_time
         ),
     ),
-    PRICE_ARRAYS: Recipe(
-        (DAILY_RETURNS, TICKERS), lambda _, returns, tickers: price_arrays(returns, tickers)
-    ),
-    PERIOD_RETURNS: Recipe(
-        (DAILY_RETURNS, TICKERS), lambda _, returns, tickers: period_returns(returns, tickers)
-    ),
+    PRICE_ARRAYS: Recipe((TICKER_FIGURES,), lambda _, figures: array_columns(figures)),
+    PERIOD_RETURNS: Recipe((TICKER_FIGURES,), lambda _, figures: period_columns(figures)),
 }
 
+_RECENT = RecentBars(
+    DAILY_RETURNS, RECENT_BARS, (*DAILY_KEY, *BAR_VALUES, "updated"), YEAR_BARS - 1
+)
+
 
 def is_current(store: Store, table: Table) -> bool:
     """Whether none of a derived table's sources has been written since it was."""
-    return store.version(table).built_from == store.version_numbers(*RECIPES[table].sources)
+    sources = RECIPES[table].sources
+    if TICKER_FIGURES in sources and not is_current(store, TICKER_FIGURES):
+        return False
+    return store.version(table).built_from == store.version_numbers(*sources)
 
 
 def rebuild(store: Store, table: Table, run_time: datetime) -> Written:
     """Replace a derived table from the stored tables that it depends on."""
     sources, build = RECIPES[table]
+    if TICKER_FIGURES in sources and not is_current(store, TICKER_FIGURES):
+        rebuild(store, TICKER_FIGURES, run_time)
     versions = store.version_numbers(*sources)
     return store.replace(table, build(run_time, *map(store.read, sources)), built_from=versions)
 
@@ -84,20 +103,23 @@ def extend_returns(store: Store, run_time: datetime) -> Written:
     """
 
     def derive(loaded: DataFrame) -> DataFrame:
-        bars = with_lookback(daily_bars(loaded), store.read(DAILY_RETURNS), 1)
+        bars = with_lookback(daily_bars(loaded), _RECENT.read(store), 1)
         return daily_returns(bars).where("is_new").drop("is_new")
 
     return _extend(store, DAILY_RETURNS, run_time, derive)
 
 
 def extend_indicators(store: Store, run_time: datetime) -> Written:
-    """Append the indicators of new returns, reading back only as far as the windows reach."""
+    """Append the indicators of new returns. Their windows read only the table of recent bars."""
 
     def derive(added: DataFrame) -> DataFrame:
-        bars = with_lookback(added, store.read(DAILY_RETURNS), YEAR_BARS - 1)
+        bars = with_lookback(added.drop("daily_return"), _RECENT.read(store), _RECENT.count)
         return indicator_table(with_indicators(bars).where("is_new"), run_time)
 
-    return _extend(store, INDICATORS, run_time, derive)
+    written = _extend(store, INDICATORS, run_time, derive)
+    # Only now has the oldest of the recent bars left the reach of both tables.
+    _RECENT.advance(store)
+    return written
 
 
 # The tables with one row per bar, which can grow without being rebuilt.

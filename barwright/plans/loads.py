@@ -14,7 +14,7 @@ from barwright.defaults import BACKFILL_YEARS, INTRADAY_INTERVAL, INTRADAY_PERIO
 from barwright.functions.times import duration, in_utc, instant
 from barwright.operators import conform, constituents, marks
 from barwright.operators.bars import feed_bars, newest, roll_up, stamp_updated
-from barwright.operators.skew import BUSY_WIDE_ROWS, busy_keys
+from barwright.operators.skew import broadcast_if_small
 from barwright.schemas import BAR_VALUES, COMPANY_COLUMNS, DAILY_KEY, INTRADAY_KEY
 from barwright.sources import catalog
 from barwright.sources.catalog import Table
@@ -28,6 +28,22 @@ _MARKS = {
 }
 
 
+def parse_new_pages(store: Store, pages: DataFrame) -> DataFrame:
+    """The first table of each of these pages. Only pages that the store has not seen are parsed."""
+    if not store.exists(catalog.PAGE_TABLES):
+        return store.append(catalog.PAGE_TABLES, constituents.downloaded_tables(pages)).rows
+    seen = broadcast_if_small(store.read(catalog.PAGE_TABLES).select("page_id"))
+    unseen = pages.join(seen, "page_id", "left_anti")
+    store.append(catalog.PAGE_TABLES, constituents.downloaded_tables(unseen))
+    return store.read(catalog.PAGE_TABLES).join(pages.select("page_id"), "page_id", "left_semi")
+
+
+def _current_companies(store: Store, pages: DataFrame, columns: Sequence[str] | None) -> DataFrame:
+    lists = constituents.member_lists(parse_new_pages(store, pages), columns)
+    store.append_unseen(catalog.UNUSABLE_PAGES, constituents.unusable_pages(lists))
+    return constituents.current_companies(constituents.usable_pages(lists))
+
+
 def load_tickers(
     store: Store, pages: DataFrame, run_time: datetime, columns: Sequence[str] = COMPANY_COLUMNS
 ) -> Written:
@@ -36,12 +52,17 @@ def load_tickers(
     If no page is usable the job fails and the old table stays, since an empty one would stop
     every other load.
     """
-    lists = checkpoint(constituents.member_lists(pages, columns))
-    store.append_unseen(catalog.UNUSABLE_PAGES, constituents.unusable_pages(lists))
-    companies = constituents.current_companies(constituents.usable_pages(lists))
+    companies = _current_companies(store, pages, columns)
     return store.replace(catalog.TICKERS, stamp_updated(companies, run_time), allow_empty=False)
 
 
+def load_company_attributes(store: Store, pages: DataFrame, run_time: datetime) -> Written:
+    """Like :func:`load_tickers`, into a table whose columns are whatever the pages carry."""
+    companies = checkpoint(_current_companies(store, pages, columns=None))
+    table = stamp_updated(constituents.with_every_attribute(companies), run_time)
+    return store.replace(catalog.COMPANY_ATTRIBUTES, table, allow_empty=False)
+
+
 def stored_marks(store: Store, table: Table) -> DataFrame:
     """How far each ticker is stored in the prices or the intraday table.
 
@@ -62,14 +83,14 @@ def stored_marks(store: Store, table: Table) -> DataFrame:
 
 def screen_daily_rows(store: Store, feed: DataFrame) -> DataFrame:
     """Type the landed daily rows and quarantine the unreadable ones; all rows are returned."""
-    conformed = conform.conform_daily_bars(feed)
+    conformed = checkpoint(conform.conform_daily_bars(feed))
     store.append_unseen(catalog.REJECTED_DAILY_ROWS, conform.rejected_daily_rows(conformed))
     return conformed
 
 
 def screen_responses(store: Store, responses: DataFrame) -> DataFrame:
     """The readable bars of the feed's answers; failed calls and the rest are quarantined."""
-    flattened = conform.flatten_responses(responses)
+    flattened = checkpoint(conform.flatten_responses(responses))
     store.append_unseen(catalog.REJECTED_RESPONSES, conform.rejected_responses(flattened))
     return conform.accepted(flattened)
 
@@ -95,9 +116,9 @@ def load_daily_prices(
 
 
 def _append_intraday(
-    store: Store, bars: DataFrame, tickers: DataFrame, run_time: datetime, busy: Sequence[str] = ()
+    store: Store, bars: DataFrame, tickers: DataFrame, run_time: datetime
 ) -> Written:
-    unseen = marks.unseen_intraday_bars(bars, tickers, stored_marks(store, catalog.INTRADAY), busy)
+    unseen = marks.unseen_intraday_bars(bars, tickers, stored_marks(store, catalog.INTRADAY))
     rows = stamp_updated(unseen.select(*INTRADAY_KEY, *BAR_VALUES), run_time)
     return store.append(catalog.INTRADAY, rows)
 
@@ -112,8 +133,7 @@ def load_intraday_prices(
     """Append the listed tickers' new bars of the trailing period; the latest answer wins."""
     rows = marks.within_period(screen_responses(store, responses), run_time, period)
     bars = newest(rows, INTRADAY_KEY, "struct(response_id, position)")
-    busy = busy_keys(responses, "ticker", BUSY_WIDE_ROWS)
-    return _append_intraday(store, bars, tickers, run_time, busy)
+    return _append_intraday(store, bars, tickers, run_time)
 
 
 def load_intraday_rollup(

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators import constituents, quality, revisions
-from barwright.operators.bars import newest
+from barwright.operators.bars import daily_bars, stamp_updated
 from barwright.operators.companies import of_tickers_in
-from barwright.plans.loads import incoming_daily_bars
+from barwright.operators.skew import broadcast_if_small
+from barwright.plans.loads import incoming_daily_bars, parse_new_pages
 from barwright.schemas import DAILY_KEY
 from barwright.sources import catalog
-from barwright.sources.scratch import checkpoint
+from barwright.sources.scratch import checkpoint, written
 from barwright.sources.store import Store, Written
 
 log = logging.getLogger(__name__)
@@ -21,29 +22,45 @@ log = logging.getLogger(__name__)
 def upsert_revised_bars(
     store: Store, feed: DataFrame, tickers: DataFrame, run_time: datetime
 ) -> tuple[Written, dict[str, int]]:
-    """Merge the feed into the prices, however old its bars; also gives the count of each action.
+    """Merge the feed into the prices, however old its bars.
 
-    The rows as written carry their ``merge_action``, which other readers of the table do not see.
+    Only the years that the feed touches are read, and only those that change are rewritten. The
+    incoming bars and their ``merge_action`` replace the table ``price_revisions``; it is returned
+    with the count of each action.
     """
-    stored = newest(store.read(catalog.PRICES), DAILY_KEY, "updated")
-    incoming = of_tickers_in(incoming_daily_bars(store, feed), tickers)
-    written = store.replace(catalog.PRICES, revisions.merge_bars(stored, incoming, run_time))
-    actions = dict(written.rows.groupBy("merge_action").count().collect())
+    incoming = checkpoint(of_tickers_in(incoming_daily_bars(store, feed), tickers))
+    stored = _bars_of_years(store, _years(incoming))
+    judged = stamp_updated(revisions.merge_actions(stored, incoming), run_time)
+    judged = store.replace(catalog.PRICE_REVISIONS, judged)
+
+    changed = judged.rows.where("merge_action != 'kept'").drop("merge_action")
+    if years := _years(changed):
+        others = _bars_of_years(store, years).join(changed, list(DAILY_KEY), "left_anti")
+        store.replace_partitions(catalog.PRICES, others.unionByName(changed), years)
+    actions = dict(judged.rows.groupBy("merge_action").count().collect())
     log.info("%s: merged %s", catalog.PRICES, actions)
-    return written, actions
+    return judged, actions
+
+
+def _years(bars: DataFrame) -> list[int]:
+    return [year for (year,) in bars.select(F.year("date")).distinct().collect()]
+
+
+def _bars_of_years(store: Store, years: list[int]) -> DataFrame:
+    return daily_bars(store.read(catalog.PRICES, partitions=F.col("bar_year").isin(years)))
 
 
 def compact_prices(store: Store) -> DataFrame:
     """Rewrite the prices without repeated keys and report, by year, what that removed.
 
     Within its year's folder each file holds one sorted range of tickers, so a lookup by ticker
-    skips nearly all of them, and a crowded year is written by many tasks. The counts behind the
-    report are written beside each bar, where other readers of the table do not see them.
+    skips nearly all of them, and a crowded year is written by many tasks.
     """
-    layout = (F.year("date"), *DAILY_KEY)
-    bars = revisions.compacted(store.read(catalog.PRICES)).repartitionByRange(*layout)
-    written = store.replace(catalog.PRICES, bars.sortWithinPartitions(*layout))
-    return revisions.compaction_report(written.rows)
+    layout, prices = (F.year("date"), *DAILY_KEY), store.read(catalog.PRICES)
+    counted = written(revisions.compacted(prices), "compaction")
+    bars = counted.select(*prices.columns).repartitionByRange(*layout)
+    stored = store.replace(catalog.PRICES, bars.sortWithinPartitions(*layout))
+    return revisions.compaction_report(counted, stored.rows)
 
 
 def audit_prices(store: Store, prices: DataFrame, tickers: DataFrame, as_of: date) -> DataFrame:
@@ -53,10 +70,23 @@ def audit_prices(store: Store, prices: DataFrame, tickers: DataFrame, as_of: dat
 
 
 def merge_constituent_history(store: Store, pages: DataFrame) -> Written:
-    """Bring the membership history up to date. Only pages after a list's last change are read."""
-    history = store.read(catalog.CONSTITUENT_HISTORY)
-    if store.exists(catalog.CONSTITUENT_HISTORY):
-        pages = constituents.pages_after(pages, history)
-    lists = constituents.member_lists(pages, ["gics_sector"])
-    spells = constituents.membership_spells(checkpoint(constituents.usable_pages(lists)), history)
-    return store.replace(catalog.CONSTITUENT_HISTORY, spells)
+    """Bring the membership history up to date with every page that the store has parsed.
+
+    Pages may come in any order. New ones extend their list's spells; a list that gets a page older
+    than one already merged is built again from its parsed pages.
+    """
+
+    def usable(tables: DataFrame) -> DataFrame:
+        return constituents.usable_pages(constituents.member_lists(tables, ["gics_sector"]))
+
+    parse_new_pages(store, pages)
+    changes = store.changes(catalog.PAGE_TABLES, since_build_of=catalog.CONSTITUENT_HISTORY)
+    tables, history = changes.rows, None
+    if not changes.is_whole_table:
+        parsed = store.read(catalog.PAGE_TABLES)
+        merged = parsed.join(tables.select("page_id"), "page_id", "left_anti")
+        late = broadcast_if_small(constituents.lists_with_late_pages(tables, merged))
+        tables = tables.unionByName(merged.join(late, "list_name", "left_semi"))
+        history = store.read(catalog.CONSTITUENT_HISTORY).join(late, "list_name", "left_anti")
+    spells = constituents.membership_spells(checkpoint(usable(tables)), history)
+    return store.replace(catalog.CONSTITUENT_HISTORY, spells, built_from=changes.built_from)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from barwright.plans import derived, loads
 from barwright.schemas import COMPANY_COLUMNS
 from barwright.sources import catalog
 from barwright.sources.catalog import Table
-from barwright.sources.landed import union_batches
 from barwright.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -84,16 +84,18 @@ def _is_done(store: Store, table: Table, run_time: datetime) -> bool:
 
 def refresh_report(store: Store) -> DataFrame:
     """Row count, ticker count, last date and a control total of each table, as read back."""
-    summaries = []
+    # A row for each name, so that a table without rows is reported too.
+    names = F.explode(F.lit(list(STEPS))).alias("table_name")
+    parts = [store.spark.range(1, numPartitions=1).select(names, F.col("id").alias("rows"))]
     for table, control in _CONTROLS.items():
         rows = store.read(table)
-        summaries.append(
-            rows.selectExpr(
-                f"'{table.name}' AS table_name",
-                "count(*) AS row_count",
-                "count(DISTINCT ticker) AS ticker_count",
-                f"{'max(date)' if 'date' in rows.columns else 'date(NULL)'} AS last_date",
-                f"sum(abs({control})) AS control_total",
-            )
-        )
-    return union_batches(summaries)
+        day = "date" if "date" in rows.columns else "date(NULL) AS date"
+        name = f"'{table.name}' AS table_name"
+        parts.append(rows.selectExpr(name, "ticker", day, f"{control} AS control", "1L AS rows"))
+    everything = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return everything.groupBy("table_name").agg(
+        F.expr("sum(rows) AS row_count"),
+        F.expr("count(DISTINCT ticker) AS ticker_count"),
+        F.expr("max(date) AS last_date"),
+        F.expr("sum(abs(control)) AS control_total"),
+    )

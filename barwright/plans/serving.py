@@ -1,15 +1,21 @@
 """The views as a dashboard asks for them: from the stored tables, filtered and in order."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.defaults import CHART_MONTHS
+from barwright.functions.times import months_before
 from barwright.operators import views
+from barwright.operators.skew import join_lookup
+from barwright.schemas import BAR_VALUES, DAILY_KEY
 from barwright.sources import catalog
+from barwright.sources.catalog import Table
 from barwright.sources.store import Store
 
+_LEVELS = ("atr", "kc_upper", "kc_lower", "high_52w", "low_52w")
+
 
 def screener(
     store: Store, sector: str = views.ALL_SECTORS, sort_by: str | None = None
@@ -25,13 +31,65 @@ def headline(store: Store, ticker: str) -> DataFrame:
     return views.one_ticker(screener(store), ticker)
 
 
+def _chart_rows(store: Store, table: Table, as_of: date, months: int) -> DataFrame:
+    """The rows that a chart shows. Earlier years are not opened."""
+    years = F.col("bar_year") >= months_before(as_of, months).year
+    return views.chart_range(store.read(table, partitions=years), as_of, months)
+
+
 def stock_chart(store: Store, ticker: str, as_of: date, months: int = CHART_MONTHS) -> DataFrame:
     """One ticker's recent bars with their bands, oldest first."""
-    bars = views.one_ticker(store.read(catalog.DAILY_RETURNS), ticker)
-    banded = views.with_stored_bands(bars, store.read(catalog.INDICATORS))
+    bars = views.one_ticker(_chart_rows(store, catalog.DAILY_RETURNS, as_of, months), ticker)
+    banded = views.with_stored_bands(bars, _chart_rows(store, catalog.INDICATORS, as_of, months))
     return views.stock_detail(banded, as_of, months).orderBy("date")
 
 
+def indicator_history(
+    store: Store, ticker: str, as_of: date, months: int = CHART_MONTHS
+) -> DataFrame:
+    """One ticker's recent indicators, oldest first."""
+    levels = _chart_rows(store, catalog.INDICATORS, as_of, months)
+    return views.indicator_history(levels, ticker, as_of, months).orderBy("date")
+
+
+def choices(store: Store) -> DataFrame:
+    """The snapshot's sectors and tickers, each kind numbered and in order."""
+    listed = store.read(catalog.TODAY_SNAPSHOT).selectExpr("ticker", "gics_sector AS sector")
+    return views.numbered_choices(listed).orderBy("kind", "position")
+
+
+def dashboard(
+    store: Store,
+    as_of: date | None = None,
+    months: int = CHART_MONTHS,
+    ticker: str | None = None,
+    sector: str | None = None,
+) -> DataFrame:
+    """The recent bars and indicators of the snapshot's tickers, up to today unless told otherwise.
+
+    Each row has the positions of its ticker and sector among all :func:`choices`; choosing one
+    only removes rows. A ticker without recent bars has one row without a date.
+    """
+    as_of, numbered = as_of or datetime.now(UTC).date(), choices(store)
+    chosen = store.read(catalog.TODAY_SNAPSHOT).select("ticker", "gics_sector")
+    bars = _chart_rows(store, catalog.DAILY_RETURNS, as_of, months).select(*DAILY_KEY, *BAR_VALUES)
+    levels = _chart_rows(store, catalog.INDICATORS, as_of, months).select(*DAILY_KEY, *_LEVELS)
+    if ticker is not None:
+        chosen = views.one_ticker(chosen, ticker)
+    if sector is not None:
+        chosen = chosen.where(F.col("gics_sector") == sector)
+
+    def positions(kind: str, column: str) -> DataFrame:
+        own = numbered.where(F.col("kind") == kind)
+        return own.selectExpr(f"choice AS {column}", f"position AS {kind}_position")
+
+    sectors = positions("sector", "gics_sector")
+    chosen = join_lookup(chosen, sectors, ["gics_sector"], "left", spread_by="ticker")
+    headings = chosen.join(positions("ticker", "ticker"), "ticker")
+    headings = headings.select("ticker", "ticker_position", "gics_sector", "sector_position")
+    return headings.join(bars.join(levels, list(DAILY_KEY), "left"), "ticker", "left")
+
+
 def sector_returns(store: Store) -> DataFrame:
     """Mean returns per sector, best month first."""
     rows = views.sector_returns(store.read(catalog.PERIOD_RETURNS), store.read(catalog.TICKERS))

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.operators.bars import daily_bars
+from barwright.operators.payouts import standing_actions
 from barwright.operators.returns import daily_returns
 from barwright.sources.catalog import Table
 from barwright.sources.inputs import read_input
@@ -26,6 +27,11 @@ def read_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_returns(read_bars(spark, data_dir))
 
 
+def read_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dividends and splits that stand after all corrections."""
+    return standing_actions(read_input(spark, data_dir, "corporate_actions"))
+
+
 def new_store(spark: SparkSession, data_dir: str, *copied: Table) -> Store:
     """A fresh store that starts with a copy of the given input tables."""
     store = Store(spark, new_folder(spark, "store"))

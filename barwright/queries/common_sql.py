@@ -110,3 +110,30 @@ STORED_INTRADAY = f"""
 intraday_bars AS (
     SELECT ticker, datetime, {utc_date("datetime")} AS date, {FINITE_PRICES}, volume FROM intraday
     QUALIFY row_number() OVER (PARTITION BY ticker, datetime ORDER BY updated DESC) = 1)"""
+
+
+def adjusted_returns(counted: str = "true") -> str:
+    """Returns with dividends and splits, between the bars that meet a condition."""
+    since_previous_bar = "ticker = b.ticker AND ex_date > b.previous_date"
+    return f"""
+actions AS (
+    SELECT * FROM corporate_actions
+    QUALIFY row_number() OVER (PARTITION BY ticker, ex_date, kind ORDER BY action_id DESC) = 1
+            AND isfinite(amount) AND amount > 0),
+steps AS (
+    SELECT ticker, date, close, lag(date) OVER ({HISTORY}) AS previous_date,
+           lag(close) OVER ({HISTORY}) AS previous
+    FROM bars WHERE {counted}),
+holdings AS (
+    SELECT ticker, date, previous_date, previous, close AS value, date AS valued_on FROM steps
+    UNION ALL
+    SELECT ticker, date, previous_date, previous, amount, ex_date
+    FROM steps JOIN actions USING (ticker)
+    WHERE kind = 'dividend' AND ex_date > previous_date AND ex_date <= date),
+adjusted AS (
+    SELECT ticker, date, (sum(value * shares) - previous) / previous AS daily_return
+    FROM (SELECT *, (SELECT coalesce(product(amount), 1) FROM actions
+                     WHERE kind = 'split' AND {since_previous_bar} AND ex_date <= b.valued_on
+                    ) AS shares
+          FROM holdings b)
+    WHERE previous != 0 GROUP BY ticker, date, previous HAVING count(value) = count(*))"""

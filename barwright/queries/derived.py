@@ -1,14 +1,15 @@
 """The derived tables, one at a time or all together in the nightly refresh."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.operators import returns, snapshots
+from barwright.defaults import CHART_MONTHS
+from barwright.operators import payouts, returns, snapshots
 from barwright.operators.indicators import INDICATOR_COLUMNS, indicator_table, with_indicators
 from barwright.plans import derived, loads, serving
 from barwright.plans.refresh import STEPS, refresh, refresh_report
-from barwright.queries.common import RUN_TIME, new_store, read_bars, read_returns
+from barwright.queries.common import RUN_TIME, new_store, read_actions, read_bars, read_returns
 from barwright.sources import catalog
 from barwright.sources.inputs import read_input, read_pages
 from barwright.sources.store import Store
@@ -54,12 +55,35 @@ def period_returns_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.pooled_period_returns(read_returns(spark, data_dir), tickers)
 
 
+def dividend_adjusted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Period returns with cash dividends reinvested and splits allowed for."""
+    adjusted = payouts.adjusted_returns(read_bars(spark, data_dir), read_actions(spark, data_dir))
+    return returns.period_returns(adjusted, read_input(spark, data_dir, "tickers"))
+
+
+def _refreshed_store(spark: SparkSession, data_dir: str, run_time: datetime) -> Store:
+    store = new_store(spark, data_dir, catalog.PRICES)
+    refresh(store, run_time, read_pages(spark, data_dir), read_input(spark, data_dir, "daily_feed"))
+    return store
+
+
 def refresh_all(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run the nightly refresh and report on each of its seven tables."""
-    store = new_store(spark, data_dir, catalog.PRICES)
-    pages = read_pages(spark, data_dir)
-    refresh(store, run_time, pages, read_input(spark, data_dir, "daily_feed"))
-    return refresh_report(store)
+    return refresh_report(_refreshed_store(spark, data_dir, run_time))
+
+
+def serve_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    as_of: date | None = None,
+    months: int = CHART_MONTHS,
+    ticker: str | None = None,
+    sector: str | None = None,
+) -> DataFrame:
+    """Refresh a store, then read the dashboard's choices, bars and indicators from its tables."""
+    store = _refreshed_store(spark, data_dir, run_time)
+    return serving.dashboard(store, as_of or run_time.date(), months, ticker, sector)
 
 
 def refresh_restart(
@@ -83,8 +107,8 @@ def incremental_indicators(
 ) -> DataFrame:
     """Extend the stored returns and indicators by one daily load and return the new rows."""
     store = new_store(spark, data_dir, catalog.PRICES)
-    for table in (catalog.DAILY_RETURNS, catalog.INDICATORS):
-        derived.rebuild(store, table, run_time)
+    for extend in derived.EXTENSIONS.values():
+        extend(store, run_time)
     feed = read_input(spark, data_dir, "daily_feed")
     loads.load_daily_prices(store, feed, read_input(spark, data_dir, "tickers"), run_time)
     new_returns = derived.extend_returns(store, run_time).rows

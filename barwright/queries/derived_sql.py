@@ -1,10 +1,13 @@
 """DuckDB SQL for the derived tables and the nightly refresh."""
 
 from barwright.queries.common_sql import (
+    CHART_START,
     DAILY,
+    HISTORY,
     HORIZONS,
     RUN_TIME,
     VALUES,
+    adjusted_returns,
     compounded,
     daily_tables,
     statement,
@@ -50,14 +53,14 @@ PERIOD_RETURNS = statement(
        FROM periods LEFT JOIN profiles USING (ticker)""",
 )
 
-_POOLED_HORIZONS = ", ".join(
+_HORIZON_RETURNS = ", ".join(
     f"{compounded(f'recency <= {count}')} AS {name}_return" for name, count in HORIZONS.items()
 )
 
 PERIOD_RETURNS_POOLED = statement(
     DAILY,
     f"""SELECT p.ticker, p.security, count(DISTINCT known.ticker) AS ticker_count,
-               {compounded("true")} AS total_return, {_POOLED_HORIZONS}
+               {compounded("true")} AS total_return, {_HORIZON_RETURNS}
         FROM known LEFT JOIN profiles p ON p.ticker = known.ticker GROUP BY p.ticker, p.security""",
 )
 
@@ -89,3 +92,22 @@ INCREMENTAL_INDICATORS = statement(
     f"""SELECT ticker, date, close, daily_return, {LEVELS}
         FROM levels SEMI JOIN appended USING (ticker, date)""",
 )
+
+DIVIDEND_ADJUSTED_RETURNS = statement(
+    DAILY,
+    adjusted_returns(),
+    f"""SELECT ticker, security, {compounded("true")} AS total_return, {_HORIZON_RETURNS}
+        FROM (SELECT *, row_number() OVER ({HISTORY} DESC) AS recency FROM adjusted)
+        LEFT JOIN profiles USING (ticker) GROUP BY ticker, security""",
+)
+
+SERVE_DASHBOARD = statement(
+    *_REFRESHED,
+    f"""SELECT ticker, ticker_position, gics_sector, sector_position, date, {VALUES},
+               atr, kc_upper, kc_lower, high_52w, low_52w
+        FROM (SELECT ticker, row_number() OVER (ORDER BY ticker) AS ticker_position, gics_sector,
+                     if(gics_sector IS NULL, NULL, dense_rank() OVER (ORDER BY gics_sector))
+                     AS sector_position
+              FROM latest)
+        LEFT JOIN (SELECT * FROM levels WHERE date >= {CHART_START}) USING (ticker)""",
+)

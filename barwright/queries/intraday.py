@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from barwright.operators import bars, intraday, traffic
 from barwright.operators.companies import of_tickers_in
 from barwright.operators.indicators import with_indicators
-from barwright.operators.skew import busy_keys
 from barwright.queries.common import read_bars
 from barwright.sources.inputs import read_input
 
@@ -18,14 +17,14 @@ def interval_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fine bar with the day's running volume-weighted price, volume, high and low."""
     feed = read_input(spark, data_dir, "intraday_feed")
-    return intraday.running_vwap(bars.feed_bars(feed), busy_keys(feed))
+    return intraday.running_vwap(bars.feed_bars(feed))
 
 
 def intraday_channel_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fine bar's place in the channel and 52-week range known before its day began."""
     feed = read_input(spark, data_dir, "intraday_feed")
     indicators = with_indicators(of_tickers_in(read_bars(spark, data_dir), feed))
-    return intraday.intraday_channel_position(bars.feed_bars(feed), indicators, busy_keys(feed))
+    return intraday.intraday_channel_position(bars.feed_bars(feed), indicators)
 
 
 def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +36,7 @@ def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_intraday_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored intraday bars on an unbroken five-minute grid, the last close carried forward."""
     stored = read_input(spark, data_dir, "intraday")
-    return intraday.fill_intraday_gaps(bars.intraday_bars(stored), busy_keys(stored))
+    return intraday.fill_intraday_gaps(bars.intraday_bars(stored))
 
 
 def feed_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from barwright.functions.times import instant
 from barwright.operators import companies, constituents
+from barwright.plans.loads import load_company_attributes
 from barwright.plans.maintenance import merge_constituent_history
-from barwright.queries.common import new_store, read_returns
+from barwright.queries.common import RUN_TIME, new_store, read_returns
 from barwright.sources.inputs import read_input, read_pages
 from barwright.sources.scratch import checkpoint
 
 
 def _usable_pages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    pages = read_pages(spark, data_dir)
-    return constituents.usable_pages(constituents.member_lists(pages, columns))
+    tables = constituents.downloaded_tables(read_pages(spark, data_dir))
+    return constituents.usable_pages(constituents.member_lists(tables, columns))
 
 
 def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +24,14 @@ def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return constituents.html_table_cells(read_pages(spark, data_dir))
 
 
+def company_attributes(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Store every column that the pages carry, known or not, and list each ticker's values."""
+    store, pages = new_store(spark, data_dir), read_pages(spark, data_dir)
+    return constituents.attribute_rows(load_company_attributes(store, pages, run_time).rows)
+
+
 def ticker_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What replacing the company table from the pages would add, remove or change."""
     new = constituents.current_companies(_usable_pages(spark, data_dir, "security", "gics_sector"))

@@ -120,3 +120,20 @@ TICKER_LINEAGE = statement(
        JOIN (SELECT ticker, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
              FROM members GROUP BY ticker) USING (ticker)""",
 )
+
+COMPANY_ATTRIBUTES = statement(
+    PAGES,
+    """source_rows AS (
+        SELECT ticker, page_id, row_no
+        FROM members WHERE page_id IN (SELECT page_id FROM usable WHERE next_at IS NULL)
+        QUALIFY row_number() OVER (PARTITION BY ticker
+                                   ORDER BY fetched_at DESC, page_id DESC, row_no) = 1)""",
+    """texts AS (
+        SELECT ticker, lower(column_name) AS attribute,
+               first(cell_text ORDER BY column_no) AS attribute_value
+        FROM source_rows JOIN cells USING (page_id, row_no)
+        WHERE attribute NOT IN ('ticker', 'updated') GROUP BY ALL)""",
+    """SELECT * FROM (SELECT ticker, unnest((SELECT list(DISTINCT attribute) FROM texts)) attribute
+                      FROM source_rows)
+       LEFT JOIN texts USING (ticker, attribute)""",
+)

@@ -29,23 +29,16 @@ def load_daily_prices(
 
 
 def load_intraday_prices(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, period: str = INTRADAY_PERIOD
-) -> DataFrame:
-    """Append new bars from the feed's answers to the intraday store and return them."""
-    store = new_store(spark, data_dir, INTRADAY)
-    responses = read_input(spark, data_dir, "intraday_responses")
-    tickers = read_input(spark, data_dir, "tickers")
-    return loads.load_intraday_prices(store, responses, tickers, run_time, period).rows
-
-
-def poll_intraday_prices(
     spark: SparkSession,
     data_dir: str,
     run_time: datetime = RUN_TIME,
-    period: str = "1d",
+    period: str = INTRADAY_PERIOD,
     limit: int | None = None,
 ) -> DataFrame:
-    """The intraday load as a daily poll runs it; ``limit`` is for a feed that rations its calls."""
+    """Append new bars from the feed's answers to the intraday store and return them.
+
+    ``limit`` is how many tickers to load from a feed that rations its calls.
+    """
     store = new_store(spark, data_dir, INTRADAY)
     responses = read_input(spark, data_dir, "intraday_responses")
     tickers = read_input(spark, data_dir, "tickers")
@@ -53,6 +46,13 @@ def poll_intraday_prices(
     return loads.load_intraday_prices(store, responses, polled, run_time, period).rows
 
 
+def poll_intraday_prices(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, limit: int | None = None
+) -> DataFrame:
+    """The intraday load as a daily poll runs it, over the last day."""
+    return load_intraday_prices(spark, data_dir, run_time, "1d", limit)
+
+
 def load_intraday_rollup(
     spark: SparkSession,
     data_dir: str,

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.operators import bars, recurrences, signals, snapshots
-from barwright.queries.common import read_bars, read_returns
+from barwright.operators import bars, payouts, recurrences, signals, snapshots
+from barwright.queries.common import read_actions, read_bars, read_returns
 
 
 def calendar_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +21,11 @@ def channel_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.channel_breakouts(read_bars(spark, data_dir))
 
 
+def channel_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades from following channel breakouts, with their returns including dividends."""
+    return payouts.channel_backtest(read_bars(spark, data_dir), read_actions(spark, data_dir))
+
+
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's deepest fall from a peak, and whether it recovered."""
     return signals.max_drawdown(read_bars(spark, data_dir))

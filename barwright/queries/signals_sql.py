@@ -1,6 +1,14 @@
 """DuckDB SQL for the signals and risk measures on each ticker's history."""
 
-from barwright.queries.common_sql import DAILY, HISTORY, HORIZONS, compounded, ohlcv, statement
+from barwright.queries.common_sql import (
+    DAILY,
+    HISTORY,
+    HORIZONS,
+    adjusted_returns,
+    compounded,
+    ohlcv,
+    statement,
+)
 from barwright.queries.views_sql import DIRECTION
 
 _AT_MONTH_END = ", ".join(
@@ -49,6 +57,27 @@ CHANNEL_BREAKOUTS = statement(
     ),
 )
 
+CHANNEL_BACKTEST = statement(
+    DAILY,
+    adjusted_returns("close > 0"),
+    f"signals AS (SELECT * FROM ({CHANNEL_BREAKOUTS}) WHERE signal LIKE '%channel')",
+    "priced AS (SELECT * FROM bars WHERE close > 0)",
+    f"""buys AS (SELECT ticker, date FROM signals QUALIFY signal = 'above_channel'
+                 AND lag(signal) OVER ({HISTORY}) IS DISTINCT FROM signal)""",
+    "sells AS (SELECT ticker, date FROM signals WHERE signal = 'below_channel')",
+    """trades AS (
+        SELECT b.ticker, b.date AS signal_date, i.date AS entry_date, i.close AS entry_price,
+               o.date AS exit_date, o.close AS exit_price
+        FROM buys b
+        ASOF JOIN priced i ON i.ticker = b.ticker AND b.date < i.date
+        ASOF LEFT JOIN sells s ON s.ticker = b.ticker AND b.date < s.date
+        ASOF LEFT JOIN priced o ON o.ticker = s.ticker AND s.date < o.date)""",
+    """SELECT *, (SELECT coalesce(product(1 + daily_return), 1) - 1 FROM adjusted a
+                  WHERE a.ticker = t.ticker AND a.date > entry_date
+                        AND a.date <= coalesce(exit_date, DATE '9999-12-31')) AS trade_return
+       FROM trades t""",
+)
+
 MAX_DRAWDOWN = statement(
     DAILY,
     f"""falls AS (

@@ -29,6 +29,12 @@ _ARRIVAL = {
     "prices": "updated",
 }
 
+_WINDOWED = (
+    windows.stream_interval_bars,
+    windows.stream_sector_turnover,
+    windows.stream_feed_sessions,
+)
+
 
 def _replay(
     store: Store,
@@ -37,7 +43,6 @@ def _replay(
     job: Callable[..., Sequence[StreamingQuery]],
     *arguments: object,
     legs: int,
-    close: bool = False,
 ) -> None:
     replay(
         read_input(store.spark, data_dir, name),
@@ -45,7 +50,7 @@ def _replay(
         f"{store.root}/landing/{name}",
         lambda stream: job(store, stream, *arguments),
         legs,
-        close,
+        windowed=job in _WINDOWED,
     )
 
 
@@ -72,7 +77,7 @@ def stream_intraday_prices(spark: SparkSession, data_dir: str, legs: int = LEGS)
 def stream_interval_bars(spark: SparkSession, data_dir: str, legs: int = LEGS) -> DataFrame:
     """Final five-minute bars from the live feed, with rows and corrections up to an hour late."""
     store = new_store(spark, data_dir)
-    _replay(store, data_dir, "intraday_feed", windows.stream_interval_bars, legs=legs, close=True)
+    _replay(store, data_dir, "intraday_feed", windows.stream_interval_bars, legs=legs)
     return store.read(catalog.LIVE_BARS)
 
 
@@ -80,14 +85,14 @@ def stream_sector_turnover(spark: SparkSession, data_dir: str, legs: int = LEGS)
     """Each sector's traded value over an hour that slides by the quarter hour."""
     store, job = new_store(spark, data_dir), windows.stream_sector_turnover
     tickers = read_input(spark, data_dir, "tickers")
-    _replay(store, data_dir, "intraday_feed", job, tickers, legs=legs, close=True)
+    _replay(store, data_dir, "intraday_feed", job, tickers, legs=legs)
     return store.read(catalog.SECTOR_TURNOVER)
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str, legs: int = LEGS) -> DataFrame:
     """Each ticker's stretches of feed activity; halts and outages show between them."""
     store = new_store(spark, data_dir)
-    _replay(store, data_dir, "intraday_feed", windows.stream_feed_sessions, legs=legs, close=True)
+    _replay(store, data_dir, "intraday_feed", windows.stream_feed_sessions, legs=legs)
     return store.read(catalog.FEED_SESSIONS)
 
 

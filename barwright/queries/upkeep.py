@@ -5,9 +5,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.operators import conform, quality, revisions
-from barwright.operators.bars import intraday_bars
+from barwright.operators.bars import daily_bars, intraday_bars
 from barwright.plans import maintenance
 from barwright.queries.common import AS_OF, RUN_TIME, new_store, read_bars
+from barwright.schemas import DAILY_KEY
 from barwright.sources.catalog import PRICES
 from barwright.sources.inputs import read_input
 
@@ -19,8 +20,10 @@ def upsert_revised_bars(
     store = new_store(spark, data_dir, PRICES)
     feed = read_input(spark, data_dir, "daily_feed")
     tickers = read_input(spark, data_dir, "tickers")
-    written, _ = maintenance.upsert_revised_bars(store, feed, tickers, run_time)
-    return written.rows
+    judged, _ = maintenance.upsert_revised_bars(store, feed, tickers, run_time)
+    actions = judged.rows.select(*DAILY_KEY, "merge_action")
+    merged = daily_bars(store.read(PRICES)).join(actions, list(DAILY_KEY), "left")
+    return merged.fillna({"merge_action": "kept"})
 
 
 def compact_prices(spark: SparkSession, data_dir: str) -> DataFrame:

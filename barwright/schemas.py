@@ -34,6 +34,10 @@ INTRADAY_RESPONSES = (
 INTRADAY_FEED = (
     f"row_id bigint, ticker string, datetime timestamp, {_TYPED_VALUES}, received_at timestamp"
 )
+CORPORATE_ACTIONS = (
+    "action_id bigint, ticker string, ex_date date, kind string, amount double, "
+    "received_at timestamp"
+)
 
 CONSTITUENT_HISTORY = (
     "list_name string, ticker string, from_page_id bigint, gics_sector string, "
@@ -58,6 +62,10 @@ SECTOR_TURNOVER = (
 FEED_SESSIONS = "ticker string, first_at timestamp, last_at timestamp, bar_count bigint"
 LATE_FEED_ROWS = f"{INTRADAY_FEED}, reject_reason string"
 
+# A landed line that could not be split into columns.
+MALFORMED = "struct<file: string, text: string>"
+REJECTED_DAILY_ROWS = f"{DAILY_FEED}, malformed {MALFORMED}, reject_reason string"
+
 INPUTS = {
     "constituent_pages": CONSTITUENT_PAGES,
     "tickers": TICKERS,
@@ -66,6 +74,7 @@ INPUTS = {
     "intraday": INTRADAY,
     "intraday_responses": INTRADAY_RESPONSES,
     "intraday_feed": INTRADAY_FEED,
+    "corporate_actions": CORPORATE_ACTIONS,
 }
 
 

@@ -38,31 +38,47 @@ def find_table(layer: str, name: str) -> Table:
 
 
 _BY_YEAR = ("bar_year", "year(date)")
+_BY_DAY = ("bar_date", "date")
 _BY_UTC_DAY = ("bar_date", "date_from_unix_date(int(floor(unix_seconds(datetime) / 86400)))")
 
+PAGE_TABLES = _declare("raw", "page_tables")
 TICKERS = _declare("raw", "tickers")
+COMPANY_ATTRIBUTES = _declare("raw", "company_attributes")
 PRICES = _declare("raw", "prices", schemas.PRICES, partition=_BY_YEAR)
 PRICE_MARKS = _declare("raw", "price_marks")
+PRICE_REVISIONS = _declare("raw", "price_revisions")
 INTRADAY = _declare("raw", "intraday", schemas.INTRADAY, partition=_BY_UTC_DAY)
 INTRADAY_MARKS = _declare("raw", "intraday_marks")
-DAILY_RETURNS = _declare("raw", "daily_returns")
-INDICATORS = _declare("raw", "indicators")
+DAILY_RETURNS = _declare("raw", "daily_returns", partition=_BY_YEAR)
+INDICATORS = _declare("raw", "indicators", partition=_BY_YEAR)
+RECENT_BARS = _declare("raw", "recent_bars")
 CONSTITUENT_HISTORY = _declare("raw", "constituent_history", schemas.CONSTITUENT_HISTORY)
 
+TICKER_FIGURES = _declare("analytics", "ticker_figures")
 TODAY_SNAPSHOT = _declare("analytics", "today_snapshot")
 PRICE_ARRAYS = _declare("analytics", "price_arrays")
 PERIOD_RETURNS = _declare("analytics", "period_returns")
 MODEL_QUALITY = _declare("analytics", "model_quality")
 
 LIVE_QUOTES = _declare("live", "quotes", schemas.LIVE_QUOTES, key=("ticker",))
-LIVE_INDICATORS = _declare("live", "indicators", schemas.LIVE_INDICATORS, key=("ticker", "date"))
-BAND_ALERTS = _declare("live", "band_alerts", schemas.BAND_ALERTS, key=("ticker", "date", "side"))
+LIVE_INDICATORS = _declare(
+    "live", "indicators", schemas.LIVE_INDICATORS, key=("ticker", "date"), partition=_BY_YEAR
+)
+LIVE_RECENT_BARS = _declare("live", "recent_bars")
+BAND_ALERTS = _declare(
+    "live", "band_alerts", schemas.BAND_ALERTS, key=("ticker", "date", "side"), partition=_BY_DAY
+)
 LIVE_BARS = _declare("live", "interval_bars", schemas.LIVE_BARS, streamed=True)
 SECTOR_TURNOVER = _declare("live", "sector_turnover", schemas.SECTOR_TURNOVER, streamed=True)
 FEED_SESSIONS = _declare("live", "feed_sessions", schemas.FEED_SESSIONS, streamed=True)
 
 UNUSABLE_PAGES = _declare("quarantine", "pages", key=("page_id",))
-REJECTED_DAILY_ROWS = _declare("quarantine", "daily_rows", key=("row_id",))
+REJECTED_DAILY_ROWS = _declare(
+    "quarantine",
+    "daily_rows",
+    schemas.REJECTED_DAILY_ROWS,
+    key=("row_id", *schemas.DAILY_KEY, *schemas.BAR_VALUES, "received_at", "malformed"),
+)
 REJECTED_RESPONSES = _declare("quarantine", "responses", key=("response_id", "position"))
 KEYLESS_FEED_ROWS = _declare("quarantine", "keyless_feed_rows", key=("row_id",))
 LATE_FEED_ROWS = _declare("quarantine", "late_feed_rows", schemas.LATE_FEED_ROWS, streamed=True)

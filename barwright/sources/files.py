@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,6 +42,11 @@ class Files:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{file} was published by another writer")
 
+    def touch(self, file: str) -> None:
+        """Mark a file as modified now, and so later than any that was touched before."""
+        time.sleep(0.002)
+        self._system.setTimes(self._path(file), time.time_ns() // 1_000_000, -1)
+
     def make_folder(self, folder: str) -> None:
         """Make a folder that must not exist yet."""
         path = self._path(folder)

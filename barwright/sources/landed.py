@@ -28,6 +28,10 @@ FORMATS = {
     "parquet": {},
 }
 
+_MALFORMED = f"""
+    if(malformed IS NULL, NULL, CAST(struct(_metadata.file_path, malformed) AS {schemas.MALFORMED}))
+"""
+
 
 def land_deliveries(rows: DataFrame, root: str, file_format: str) -> None:
     """Write feed rows to ``root/FORMAT/delivery=MICROSECONDS``, by their ``received_at``."""
@@ -44,17 +48,18 @@ def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
 def read_landed(spark: SparkSession, root: str, schema: str = schemas.DAILY_FEED) -> DataFrame:
     """All deliveries under ``root`` as one table, with the ``file_format`` each row came in.
 
-    Nothing is validated. Empty text becomes null, since CSV cannot tell the two apart.
+    Nothing is validated. Empty text becomes null, since CSV cannot tell the two apart. A line
+    that cannot be split into the columns keeps its ``file`` and ``text`` in ``malformed``.
     """
     landed = Files(spark, root).names(root)
     if FORMATS.keys().isdisjoint(landed):
         raise FileNotFoundError(f"{root} holds none of the folders {list(FORMATS)}")
     batches = [
         spark.read.format(file_format)
-        .schema(schema)
-        .options(recursiveFileLookup="true", **options)
+        .schema(f"{schema}, malformed string")
+        .options(recursiveFileLookup="true", columnNameOfCorruptRecord="malformed", **options)
         .load(f"{root}/{file_format}")
-        .withColumn("file_format", F.lit(file_format))
+        .withColumns({"malformed": F.expr(_MALFORMED), "file_format": F.lit(file_format)})
         for file_format, options in FORMATS.items()
         if file_format in landed
     ]

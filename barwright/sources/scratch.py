@@ -33,6 +33,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A :func:`checkpoint` and how many rows it holds."""
+    stored = checkpoint(rows)
+    return stored, stored.count()
+
+
 def written(rows: DataFrame, label: str) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, so later steps read only the columns they use."""
     spark = rows.sparkSession

@@ -15,11 +15,11 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Literal
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,9 +29,6 @@ from barwright.sources.files import Files
 
 log = logging.getLogger(__name__)
 
-# Upserts are resolved on reading; beyond this many folders the table is rewritten as one.
-MAX_UPSERT_FOLDERS = 32
-
 
 class MissingTableError(LookupError):
     """A job needs a table that has not been written yet."""
@@ -123,11 +120,14 @@ class Store:
         """Read a table by layer and name."""
         return self.read(find_table(layer, name))
 
-    def read(self, table: Table, after: int = 0) -> DataFrame:
-        """The table's rows, or only those written after a given version."""
+    def read(self, table: Table, after: int = 0, partitions: Column | None = None) -> DataFrame:
+        """The table's rows, or only those written after a given version.
+
+        ``partitions`` is a condition on the partition column; other folders are not opened.
+        """
         if table.streamed and self._files.exists(self.path(table)):
             return self.spark.read.schema(table.schema).parquet(self.path(table))
-        return self._read_version(table, self.version(table), after)
+        return self._read_version(table, self.version(table), after, partitions)
 
     def read_every_upsert(self, table: Table) -> DataFrame:
         """The rows including those that later upserts replaced, which spares a shuffle."""
@@ -153,6 +153,11 @@ class Store:
         """Create or replace a table. The rows may be computed from the table they replace."""
         return self._write(table, rows, "replace", allow_empty, built_from)
 
+    def replace_partitions(self, table: Table, rows: DataFrame, values: Collection) -> Written:
+        """Replace the partitions with these values, all or none, and leave the others' files."""
+        replaced = {f"{table.partition[0]}={value}" for value in values}
+        return self._write(table, rows, "replace", kept=self._partitions(table, but=replaced))
+
     def append(
         self, table: Table, rows: DataFrame, built_from: Mapping[str, int] | None = None
     ) -> Written:
@@ -160,16 +165,17 @@ class Store:
         return self._write(table, rows, "append", built_from=built_from)
 
     def append_unseen(self, table: Table, rows: DataFrame) -> Written:
-        """Add the rows whose key is not stored yet, so that a repeated run adds nothing."""
+        """Add the rows whose key, nulls and all, is not stored yet: a repeated run adds nothing."""
         if self.exists(table):
-            unseen = rows.join(self.read(table), list(table.key), "left_anti")
-            rows = unseen.select(*rows.columns)
+            stored = self.read(table).select(F.struct(*table.key).alias("_stored"))
+            rows = rows.join(stored, F.struct(*table.key) == F.col("_stored"), "left_anti")
         return self.append(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame) -> Written:
-        """Store one row per key in place of any earlier one, without rewriting the others."""
-        if len(self.version(table).folders) >= MAX_UPSERT_FOLDERS:
-            self.consolidate(table)
+        """Store one row per key in place of any earlier one, without rewriting the others.
+
+        Readers resolve the upserts until the table is next consolidated.
+        """
         return self._write(table, rows, "upsert")
 
     def consolidate(self, table: Table) -> Written:
@@ -183,12 +189,22 @@ class Store:
         """
         version = self.version(table)
         names = [name for name in self._files.names(self.path(table)) if name.startswith("write=")]
-        unused = sorted(set(names) - set(version.folders))
+        used = {folder.partition("/")[0] for folder in version.folders}
+        unused = sorted(set(names) - used)
         return [f"{self.path(table)}/{name}" for name in unused if _number(name) <= version.number]
 
     def _version_file(self, table: Table, number: int) -> str:
         return f"{self.path(table)}/_versions/{number:08d}.json"
 
+    def _partitions(self, table: Table, but: Collection[str]) -> list[str]:
+        """The table's folders, each narrowed down to one partition."""
+        found = []
+        for folder in self.version(table).folders:
+            write, _, only = folder.partition("/")
+            names = [only] if only else self._files.names(f"{self.path(table)}/{write}")
+            found += [f"{write}/{name}" for name in names if "=" in name and name not in but]
+        return sorted(found)
+
     def _write(
         self,
         table: Table,
@@ -196,6 +212,7 @@ class Store:
         mode: Literal["replace", "append", "upsert"],
         allow_empty: bool = True,
         built_from: Mapping[str, int] | None = None,
+        kept: Collection[str] = (),
     ) -> Written:
         if table.streamed:
             raise ValueError(f"{table} is written by its stream alone")
@@ -205,7 +222,7 @@ class Store:
         if row_count == 0 and not allow_empty:
             raise EmptyReplacementError(f"refusing to replace {table} with no rows")
 
-        kept = [] if mode == "replace" else old.folders
+        kept = list(kept) if mode == "replace" else old.folders
         added = [folder] if row_count else []
         new = Version(
             number=old.number + 1,
@@ -234,7 +251,9 @@ class Store:
         self._files.release_folder(target, keep=row_count > 0)
         return row_count
 
-    def _read_version(self, table: Table, version: Version, after: int) -> DataFrame:
+    def _read_version(
+        self, table: Table, version: Version, after: int, partitions: Column | None = None
+    ) -> DataFrame:
         if table.schema:
             columns = StructType.fromDDL(table.schema)
         elif version.schema:
@@ -242,17 +261,24 @@ class Store:
         else:
             raise MissingTableError(f"{table} has not been written in {self.root}")
         folders = [name for name in version.folders if _number(name) > after]
-        return self._read_folders(table, folders, columns, version.has_upserts)
+        return self._read_folders(table, folders, columns, version.has_upserts, partitions)
 
     def _read_folders(
-        self, table: Table, folders: list[str], columns: StructType, has_upserts: bool = False
+        self,
+        table: Table,
+        folders: list[str],
+        columns: StructType,
+        has_upserts: bool = False,
+        partitions: Column | None = None,
     ) -> DataFrame:
         if not folders:
             return no_rows(self.spark, columns)
         base = self.path(table)
         reader = self.spark.read.schema(columns).option("basePath", base)
         rows = reader.parquet(*(f"{base}/{name}" for name in folders))
-        if has_upserts:
+        if partitions is not None:
+            rows = rows.where(partitions)
+        if has_upserts and len(folders) > 1:
             newest_first = Window.partitionBy(*table.key).orderBy(F.desc("write"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.drop(*(set(rows.columns) - set(columns.names)))

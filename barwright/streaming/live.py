@@ -3,7 +3,6 @@
 No row is too late for these jobs, and handling a batch twice gives the same table.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,32 +16,47 @@ from barwright.operators.bars import keyed_rows, newest, oldest
 from barwright.operators.indicators import with_indicators
 from barwright.operators.intraday import with_prior_day
 from barwright.operators.returns import daily_returns
-from barwright.operators.skew import busy_keys
 from barwright.operators.windows import bars_so_far, following, history
+from barwright.plans.recent import RecentBars
 from barwright.schemas import DAILY_KEY
 from barwright.sources import catalog
-from barwright.sources.scratch import checkpoint
+from barwright.sources.scratch import checkpoint, counted_checkpoint
 from barwright.sources.store import Store
 from barwright.streaming.runner import for_each_batch
 
+# The inputs of the indicators. A month more than one window is kept of them, so that revisions of
+# the last few weeks need no history either.
+_RECENT = RecentBars(
+    catalog.LIVE_INDICATORS,
+    catalog.LIVE_RECENT_BARS,
+    (*DAILY_KEY, "high", "low", "close", "updated"),
+    YEAR_BARS + 21,
+)
+
 
 class DailyLookup:
     """Gives live rows the last daily row before their day, without reading years per batch.
 
-    The daily rows that can matter from ``recent_from`` on are set aside once. Only a batch that
-    holds something older is looked up in the whole history.
+    The daily rows that can matter from ``recent_from`` on are set aside once. Earlier ones are
+    fetched only for the tickers of a batch that have an earlier row.
     """
 
     def __init__(self, daily: DataFrame, recent_from: date):
-        self._daily = daily
-        self._recent_from = recent_from
+        self._earlier = daily.where(F.col("date") < recent_from)
+        self._is_old = utc_date("datetime") < recent_from
         in_force = F.coalesce(following("date") >= recent_from, F.lit(True))
         self._recent = checkpoint(daily.withColumn("_keep", in_force).where("_keep").drop("_keep"))
 
-    def attach(self, rows: DataFrame, busy: Sequence[str] = ()) -> DataFrame:
+    def attach(self, rows: DataFrame) -> DataFrame:
         """Add each row's UTC ``date`` and the columns of the daily row known before it."""
-        all_recent = rows.where(utc_date("datetime") < self._recent_from).isEmpty()
-        return with_prior_day(rows, self._recent if all_recent else self._daily, busy)
+        daily = _with_history_of(rows.where(self._is_old), self._recent, self._earlier)
+        return with_prior_day(rows, daily)
+
+
+def _with_history_of(tickers: DataFrame, recent: DataFrame, older: DataFrame) -> DataFrame:
+    """The ``recent`` rows and the ``older`` ones of some tickers. With none, those are not read."""
+    wanted, count = counted_checkpoint(tickers.select("ticker").distinct())
+    return recent.unionByName(older.join(wanted, "ticker", "left_semi")) if count else recent
 
 
 def previous_closes(bars: DataFrame, recent_from: date) -> DailyLookup:
@@ -91,7 +105,7 @@ def stream_band_alerts(
     key = list(catalog.BAND_ALERTS.key)
 
     def raise_alerts(batch: DataFrame) -> None:
-        judged = bands.attach(batch, busy_keys(batch)).selectExpr(
+        judged = bands.attach(batch).selectExpr(
             *DAILY_KEY,
             f"""CASE WHEN close - kc_upper > {TOLERANCE} THEN 'above'
                      WHEN kc_lower - close > {TOLERANCE} THEN 'below' END AS side""",
@@ -101,8 +115,10 @@ def stream_band_alerts(
             "row_id",
         )
         order = "struct(first_at, row_id)"
-        breaches = oldest(judged.where("side IS NOT NULL"), key, order)
-        raised = store.read(catalog.BAND_ALERTS).selectExpr(*key, f"{order} AS raised")
+        breaches = checkpoint(oldest(judged.where("side IS NOT NULL"), key, order))
+        days = [day for (day,) in breaches.select("date").distinct().collect()]
+        raised = store.read(catalog.BAND_ALERTS, partitions=F.col("bar_date").isin(days))
+        raised = raised.selectExpr(*key, f"{order} AS raised")
         earlier = breaches.join(raised, key, "left").where(f"raised IS NULL OR {order} < raised")
         store.upsert(catalog.BAND_ALERTS, earlier.drop("raised"))
 
@@ -115,16 +131,34 @@ def stream_indicators(
     """Keep returns and indicators current, repairing the rows that a late or revised bar touches.
 
     The table holds each bar's own inputs beside its indicators, so one upsert moves both. Only the
-    part of a history that a batch can affect is recomputed, and only changed rows are written.
+    part of a history that a batch can affect is recomputed, and only changed rows are written. New
+    bars find their windows in a small table of recent ones; only an old revision reads history.
     """
-    inputs = (*DAILY_KEY, "high", "low", "close", "updated")
 
     def repair(batch: DataFrame) -> None:
-        stored = store.read_every_upsert(catalog.LIVE_INDICATORS)
-        bars = _bars_within_reach(stored.select(*inputs), batch)
+        stored, recent = store.read_every_upsert(catalog.LIVE_INDICATORS), _RECENT.read(store)
+        deep = _reaching_past(recent, batch)
+        bars = _bars_within_reach(_with_history_of(deep, recent, stored[batch.columns]), batch)
         store.upsert(catalog.LIVE_INDICATORS, _repaired_rows(bars).select(*stored.columns))
+        _RECENT.advance(store)
+
+    inputs = prices.select(*_RECENT.columns)
+    return [for_each_batch(inputs, store, catalog.LIVE_INDICATORS, repair, every)]
 
-    return [for_each_batch(prices.select(*inputs), store, catalog.LIVE_INDICATORS, repair, every)]
+
+def _first_arrivals(arrived: DataFrame) -> DataFrame:
+    return arrived.groupBy("ticker").agg(F.expr("min(date) AS first_new"))
+
+
+def _reaching_past(recent: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The tickers with an arrival whose window may begin before their recent bars do."""
+    days = (
+        recent.join(_first_arrivals(arrived), "ticker")
+        .groupBy("ticker", "first_new")
+        .agg(F.collect_set("date").alias("days"))
+    )
+    before = "size(filter(days, day -> day < first_new))"
+    return days.where(f"size(days) >= {_RECENT.count} AND {before} < {YEAR_BARS - 1}")
 
 
 def _bars_within_reach(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -132,7 +166,7 @@ def _bars_within_reach(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
     Older history is trimmed ahead of the one shuffle by ticker.
     """
-    starts = arrived.groupBy("ticker").agg(F.expr("min(date) AS first_new"))
+    starts = _first_arrivals(arrived)
     new = newest(arrived, DAILY_KEY, "updated").selectExpr("*", "true AS is_new")
     rows = new.unionByName(stored.selectExpr("*", "false AS is_new")).join(starts, "ticker")
     # All bars from the earliest arrival on share the first rank.

@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from barwright.defaults import INTRADAY_INTERVAL
 from barwright.functions.times import duration
 from barwright.operators import conform, marks
-from barwright.operators.skew import BUSY_WIDE_ROWS, busy_keys
 from barwright.plans.loads import screen_daily_rows, screen_responses, stored_marks
 from barwright.schemas import BAR_VALUES, DAILY_KEY, INTRADAY_KEY
 from barwright.sources import catalog
@@ -54,10 +53,9 @@ def stream_intraday_prices(
     def load(batch: DataFrame) -> None:
         rows = screen_responses(store, batch)
         finished = rows.where(F.col("datetime") + duration(interval) <= F.col("fetched_at"))
-        busy = busy_keys(batch, "ticker", BUSY_WIDE_ROWS)
         answer_order = "struct(fetched_at, response_id)"
-        bars = marks.first_arrivals(finished, "datetime", answer_order, "position", busy)
-        new = marks.unseen_intraday_bars(bars, tickers, stored_marks(store, catalog.INTRADAY), busy)
+        bars = marks.first_arrivals(finished, "datetime", answer_order, "position")
+        new = marks.unseen_intraday_bars(bars, tickers, stored_marks(store, catalog.INTRADAY))
         store.append(
             catalog.INTRADAY, new.selectExpr(*INTRADAY_KEY, *BAR_VALUES, "fetched_at AS updated")
         )

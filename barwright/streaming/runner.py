@@ -11,17 +11,33 @@ from pyspark.sql.types import StructType
 from barwright.functions.times import instant
 from barwright.session import setting_unless_chosen
 from barwright.sources.catalog import Table
+from barwright.sources.files import Files
 from barwright.sources.store import Store
 
 END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
 
+# Rows in each file that a paced replay lands.
+FILE_ROWS = 100_000
 
-def read_deliveries(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
+
+class OutOfOrderError(RuntimeError):
+    """Rows arrived for windows that had already been closed and written."""
+
+
+def read_deliveries(
+    spark: SparkSession, folder: str, schema: str | StructType, paced: bool = False
+) -> DataFrame:
     """The Parquet files that land in a folder, as a stream.
 
     Deliveries must land in order, each all at once: as one file, or as a folder moved into place.
+    If ``paced``, a backlog is taken oldest first at one file per core and batch, so that a windowed
+    job's state follows its lateness window instead of the backlog. That may split a delivery,
+    which only the two forward-only loads mind.
     """
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if paced:
+        reader = reader.option("maxFilesPerTrigger", spark.sparkContext.defaultParallelism)
+    return reader.parquet(folder)
 
 
 def _start(
@@ -55,15 +71,31 @@ def for_each_batch(
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
-    """Block until all queries end. If one fails, stop the others and raise its error."""
+    """Block until all queries end. If one fails, stop the others and raise its error.
+
+    Spark skips rows that are behind the watermark without a word; here that is a failure too.
+    """
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
+        ended = False
+        while not ended:
+            ended = all([query.awaitTermination(1) for query in queries])
+            for query in queries:
+                _refuse_skipped_rows(query)
     finally:
         for query in queries:
             query.stop()
 
 
+def _refuse_skipped_rows(query: StreamingQuery) -> None:
+    for progress in query.recentProgress:
+        if any(step.numRowsDroppedByWatermark for step in progress.stateOperators):
+            raise OutOfOrderError(
+                f"batch {progress.batchId} holds rows for windows that were closed by a later "
+                f"delivery or heartbeat (watermark {progress.eventTime['watermark']}). They are "
+                "still in the landing folder; run the job over it in order into a new store."
+            )
+
+
 def land_heartbeat(spark: SparkSession, folder: str, now: datetime) -> None:
     """Land an empty delivery, so that windows can close while the feed is quiet."""
     heartbeat = spark.range(1, numPartitions=1).select(instant(now).alias("received_at"))
@@ -76,31 +108,37 @@ def replay(
     folder: str,
     start: Callable[[DataFrame], Sequence[StreamingQuery]],
     legs: int = 2,
-    close: bool = False,
+    windowed: bool = False,
 ) -> None:
     """Feed a recorded table to a streaming job in the order of its ``arrival`` column.
 
     The rows land in ``legs`` of about equal size, with deliveries kept whole. The job is started
     for each leg and stops after it, so it resumes from its checkpoint as a scheduled one does.
-    With ``close``, a last heartbeat tells it that nothing more will come.
+    A ``windowed`` job takes each leg paced, and a last heartbeat tells it that no more will come.
     """
     spark = recorded.sparkSession
-
-    def run_job() -> None:
+    parts = _split_by_arrival(recorded, arrival, legs)
+    for number, leg in enumerate(parts, 1):
+        if windowed:
+            _land_in_order(leg, arrival, f"{folder}/leg-{number}")
+        else:
+            leg.write.parquet(f"{folder}/leg-{number}")
+        if windowed and number == len(parts):
+            land_heartbeat(spark, folder, END_OF_TIME)
         # Adaptive execution cannot resize streaming state, so its width is fitted to the cores.
         cores = str(spark.sparkContext.defaultParallelism)
         with setting_unless_chosen(spark, "spark.sql.shuffle.partitions", cores):
-            queries = start(read_deliveries(spark, folder, recorded.schema))
+            queries = start(read_deliveries(spark, folder, recorded.schema, paced=windowed))
         wait_for(queries)
 
-    *earlier, last = _split_by_arrival(recorded, arrival, legs)
-    for leg in earlier:
-        leg.write.mode("append").parquet(folder)
-        run_job()
-    last.write.mode("append").parquet(folder)
-    if close:
-        land_heartbeat(spark, folder, END_OF_TIME)
-    run_job()
+
+def _land_in_order(rows: DataFrame, arrival: str, folder: str) -> None:
+    """Write even files whose times, by which a stream orders them, follow the arrival."""
+    count = rows.count() // FILE_ROWS + 1
+    rows.repartitionByRange(count, arrival, F.xxhash64(*rows.columns)).write.parquet(folder)
+    files = Files(rows.sparkSession, folder)
+    for name in sorted(files.names(folder)):
+        files.touch(f"{folder}/{name}")
 
 
 def _split_by_arrival(recorded: DataFrame, arrival: str, count: int) -> list[DataFrame]:

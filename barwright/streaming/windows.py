@@ -26,6 +26,8 @@ from barwright.streaming.runner import append_stream
 # Has each task merge the sessions that it holds before they are shuffled by ticker.
 _MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
+_IS_HEARTBEAT = "row_id IS NULL AND ticker IS NULL AND datetime IS NULL AND close IS NULL"
+
 
 def _spark_interval(span: str) -> str:
     return f"{seconds_in(span)} seconds"
@@ -44,17 +46,18 @@ def on_time_rows(feed: DataFrame, max_delay: str = MAX_DELAY) -> DataFrame:
     """The keyed rows that arrived in time, under a watermark that follows the arrival clock.
 
     A watermark on the rows' own instants would let one row stamped in the future close every open
-    window. So it is taken from ``received_at``, on a branch that contributes no rows. Heartbeats
-    move it too. The extra second keeps rows that are exactly at the limit.
+    window. So it is taken from ``received_at``, on a branch that contributes no rows. Only
+    heartbeats and accepted rows move it, and no row that claims to have arrived in the future. The
+    extra second keeps rows that are exactly at the limit.
     """
-    clock = feed.selectExpr("received_at AS datetime").withWatermark(
-        "datetime", f"{seconds_in(max_delay) + 1} seconds"
-    )
+    is_accepted = _reject_reason(max_delay).isNull()
+    ticking = F.expr(_IS_HEARTBEAT) | is_accepted & (F.col("received_at") <= F.current_timestamp())
+    arrivals = feed.where(ticking).selectExpr("received_at AS datetime")
+    clock = arrivals.withWatermark("datetime", f"{seconds_in(max_delay) + 1} seconds")
     # Spark moves a filter below the watermark, and so would stop the clock, unless the filter
     # depends on the event time. The branch is therefore emptied, and its ticker made, from that.
     silent = clock.where("datetime IS NULL").selectExpr("datetime", "string(datetime) AS ticker")
-    rows = feed.where(_reject_reason(max_delay).isNull())
-    return silent.unionByName(rows, allowMissingColumns=True)
+    return silent.unionByName(feed.where(is_accepted), allowMissingColumns=True)
 
 
 def _corrected(rows: DataFrame, width: str, *values: str) -> DataFrame:
@@ -84,7 +87,7 @@ def stream_interval_bars(
         .selectExpr("ticker", "window.start AS bucket_start", *BAR_VALUES, "bar_count")
     )
     set_aside = feed.withColumn("reject_reason", _reject_reason(max_delay)).where(
-        "reject_reason IS NOT NULL AND row_id IS NOT NULL"
+        f"reject_reason IS NOT NULL AND NOT ({_IS_HEARTBEAT})"
     )
     return [
         append_stream(bars, store, catalog.LIVE_BARS, every),

@@ -1,5 +1,8 @@
 """Helpers that compare query results with each other and with DuckDB."""
 
+from contextlib import redirect_stdout
+from io import StringIO
+
 import duckdb
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +21,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain(mode)
+    return text.getvalue()
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     """Ordered by the exact columns first, so that noise in doubles cannot reorder rows."""
     flat = [field for field in table.schema if not pa.types.is_nested(field.type)]

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from barwright.session import build_session
 from barwright.sources.store import Store
@@ -43,6 +44,19 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def opened(monkeypatch):
+    """The Parquet folders that have been opened for reading."""
+    paths, parquet = [], DataFrameReader.parquet
+
+    def recording(reader, *folders):
+        paths.extend(folders)
+        return parquet(reader, *folders)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", recording)
+    return paths
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""

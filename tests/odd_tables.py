@@ -176,6 +176,16 @@ def _constituent_pages() -> list[tuple]:
     return [(n, name, at(when), *rest) for n, (name, when, *rest) in enumerate(downloads)]
 
 
+def _corporate_actions(chance: random.Random) -> list[tuple]:
+    notices = [(None, day(200), "split", 2.0), ("AAA", None, "split", 2.0)]
+    for ticker in (*WALKERS, "ONE", "ZERO", "VOID", "NO BARS"):
+        for number in chance.sample(range(90, 440), 40) * 2:
+            kind = chance.choice(["dividend"] * 3 + ["split", "Split", "buyback", None])
+            amount = chance.choice([0.5, 0.8, 1.25, 2.0, 0.0, -1.0, None, math.nan, math.inf])
+            notices.append((ticker, day(number), kind, amount))
+    return [(number, *notice, LOADED) for number, notice in enumerate(notices)]
+
+
 def write_all(folder: Path, seed: int = 7) -> None:
     """Write every input table to ``folder``, with its rows in no particular order."""
     chance = random.Random(seed)
@@ -187,6 +197,7 @@ def write_all(folder: Path, seed: int = 7) -> None:
         "intraday_responses": _intraday_responses(),
         "intraday_feed": _intraday_feed(chance),
         "constituent_pages": _constituent_pages(),
+        "corporate_actions": _corporate_actions(chance),
     }
     for name, records in tables.items():
         chance.shuffle(records)

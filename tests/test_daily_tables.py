@@ -108,19 +108,19 @@ def test_the_snapshot_carries_company_columns_added_later():
 def test_the_snapshot_is_the_same_from_stored_tables_and_from_bars(spark, odd_dir):
     returns = daily_returns(daily_bars(read_input(spark, odd_dir, "prices")))
     tickers = read_input(spark, odd_dir, "tickers")
-    stored = snapshots.latest_with_indicators(returns, with_indicators(returns))
+    latest = snapshots.latest_bar(returns)
+    stored = snapshots.latest_with_indicators(latest, with_indicators(returns))
     assert_same_rows(
         snapshots.snapshot(stored, tickers, RUN),
         snapshots.snapshot(snapshots.latest_figures(returns), tickers, RUN),
     )
 
 
-@pytest.mark.parametrize("busy_rows", [1, 1_000])
-def test_the_latest_load_of_a_bar_wins_even_with_nulls(busy_rows):
+def test_the_latest_load_of_a_bar_wins_even_with_nulls():
     first = ("A", day(0), 1.0, 1.0, 1.0, 1.0, 1, LOADED)
     again = ("A", day(0), 2.0, None, None, None, None, LOADED + timedelta(microseconds=1))
     stored = frame(schemas.PRICES, [first, again, first, again])
-    assert rows(daily_bars(stored, busy_rows)) == [again]
+    assert rows(daily_bars(stored)) == [again]
 
 
 def test_a_history_starts_six_calendar_months_back_and_takes_any_ticker_text():

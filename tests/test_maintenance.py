@@ -2,8 +2,10 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
+
 from barwright import schemas
-from barwright.operators.quality import faulty_bars
 from barwright.plans import maintenance
 from barwright.sources import catalog
 from tests.builders import (
@@ -27,13 +29,33 @@ def test_merging_applies_revisions_once(store):
     others = [daily_row(2, "A", day(1), ""), daily_row(3, "A", day(-1)), daily_row(4, "A", "n/a")]
     feed = frame(schemas.DAILY_FEED, [same, *others])
     expected = [(day(-1), 10.0, RUN), (day(0), 10.0, LOADED), (day(1), None, RUN)]
-    for actions in ({"kept": 2, "revised": 1, "inserted": 1}, {"kept": 4}):
+    for actions in ({"kept": 1, "revised": 1, "inserted": 1}, {"kept": 3}):
         assert maintenance.upsert_revised_bars(store, feed, companies("A"), RUN)[1] == actions
         assert rows(store.read(catalog.PRICES), "date", "close", "updated")[:3] == expected
     assert store.read(catalog.PRICES).columns == prices().columns
     assert store.read(catalog.REJECTED_DAILY_ROWS).count() == 1
 
 
+def test_merging_rewrites_only_the_years_that_change(store):
+    old = [record for year in range(3) for record in price_records("A", [5.0, 5.0], -366 * year)]
+    store.replace(catalog.PRICES, frame(schemas.PRICES, old))
+    for number, revised in enumerate((day(0), day(-366)), 1):
+        before = set(store.read(catalog.PRICES).inputFiles())
+        feed = frame(schemas.DAILY_FEED, [daily_row(number, "A", revised)])
+        maintenance.upsert_revised_bars(store, feed, companies("A"), RUN)
+        after = store.read(catalog.PRICES)
+        touched = {Path(file).parent.name for file in before ^ set(after.inputFiles())}
+        assert touched == {f"bar_year={revised.year}"}
+        assert rows(after, "close") == [(5.0,)] * (6 - number) + [(10.0,)] * number
+    assert store.superseded(catalog.PRICES) == []
+    assert_plain_price_files(store)
+
+
+def assert_plain_price_files(store):
+    for file in store.read(catalog.PRICES).inputFiles():
+        assert pq.read_schema(file).names == prices().columns
+
+
 def test_compaction_lays_out_by_year_and_then_has_nothing_to_remove(store):
     old, new = price_records("A", [1.0, 2.0], first=-1)
     reloaded = (*new[:5], None, new[6], RUN)
@@ -44,6 +66,7 @@ def test_compaction_lays_out_by_year_and_then_has_nothing_to_remove(store):
     ]
     folders = {Path(file).parent.name for file in store.read(catalog.PRICES).inputFiles()}
     assert folders == {"bar_year=2023", "bar_year=2024"}
+    assert_plain_price_files(store)
     assert rows(maintenance.compact_prices(store), "rows_before", "rows_after") == [(1, 1), (1, 1)]
 
 
@@ -57,11 +80,10 @@ def test_the_audit_stores_faulty_rows_with_the_rules_they_break(store):
         (day(2), ["superseded"]),
         (day(3), ["null", "non_positive", "inverted", "outside"]),
     ]
-    as_if_crowded = faulty_bars(frame(schemas.PRICES, stored), busy_rows=1)
-    assert rows(as_if_crowded) == rows(store.read(catalog.FAULTY_BARS))
 
 
-def test_later_pages_close_and_open_spells(store):
+@pytest.mark.parametrize("first", ["1, 2, 3", "1, 2, 6", "4, 5, 6"])
+def test_pages_merged_in_any_order_give_the_same_spells(store, first):
     pages = frame(
         schemas.CONSTITUENT_PAGES,
         [
@@ -73,8 +95,8 @@ def test_later_pages_close_and_open_spells(store):
             (6, "Main", at("04:00"), 200, page(("A", "Nets"), "B", "C")),
         ],
     )
-    maintenance.merge_constituent_history(store, pages.where("page_id <= 3"))
-    for arriving in (pages.where("page_id > 3"), pages):
+    maintenance.merge_constituent_history(store, pages.where(f"page_id IN ({first})"))
+    for arriving in (pages.where(f"page_id NOT IN ({first})"), pages):
         history = maintenance.merge_constituent_history(store, arriving).rows
         assert rows(history.drop("to_page_id")) == [
             ("Main", "A", 1, "Tools", at("01:00"), at("02:00")),

@@ -219,7 +219,7 @@ def test_a_tickers_own_sector_does_not_sway_its_prediction():
 def test_planted_errors_and_splits_are_told_from_real_moves():
     # Made-up prices, corrupted on purpose at known places.
     chance = np.random.default_rng(8)
-    moves = chance.standard_t(5, size=(12, 200)) * 0.01
+    moves = chance.standard_t(5, size=(16, 200)) * 0.01
     moves[:, 50] -= 0.35
     closes = 100 * np.exp(moves.cumsum(axis=1))
     opens = closes * np.exp(chance.normal(0, 0.005, closes.shape))
@@ -232,9 +232,16 @@ def test_planted_errors_and_splits_are_told_from_real_moves():
     ohlc[4, 30, 0] = 0
     ohlc[5, 60, 1] *= 10
     ohlc[6, 150:] *= 0.78
+    ohlc[7, -1] *= 100
+    ohlc[7, 70:72] *= 100
+    ohlc[8, 40:] /= 25
+    ohlc[8, 140:] /= 50
+    ohlc[9, 0] *= 10
+    ohlc[9, 110:112] *= 10
+    ohlc[9, 170:] *= 3.5
     records = [(f"T{t}", day(n), *ohlc[t, n], 1, LOADED) for t, n in np.ndindex(closes.shape)]
     records.append(("VOID", day(0), *[None] * 5, LOADED))
-    tickers = companies(**{f"T{t}": "X" for t in range(12)})
+    tickers = companies(**{f"T{t}": "X" for t in range(16)})
     scores = bad_bars.bad_bar_scores(frame(schemas.PRICES, records), tickers)
 
     assert scores.where("score BETWEEN 0 AND 1").count() == len(records)
@@ -245,6 +252,12 @@ def test_planted_errors_and_splits_are_told_from_real_moves():
         ("T3", day(90), "feed_error", None),
         ("T4", day(30), "feed_error", None),
         ("T5", day(60), "feed_error", None),
+        *(("T7", day(number), "feed_error", None) for number in (70, 71, 199)),
+        ("T8", day(40), "unadjusted_split", 25),
+        ("T8", day(140), "unadjusted_split", pytest.approx(50, rel=0.05)),
+        *(("T9", day(number), "feed_error", None) for number in (0, 110, 111)),
+        ("T9", day(170), "unexplained_jump", None),
+        ("VOID", day(0), "missing_close", None),
     ]
     assert ("T6", day(150)) in rows(scores.where("verdict = 'real_move'"), "ticker", "date")
 

@@ -1,25 +1,36 @@
 """The shape of the main plans: what is scanned, what is shuffled, and where Python runs."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 
 from barwright.operators.indicators import with_indicators
 from barwright.queries import intraday, lists, market, signals, views
 from barwright.queries.common import read_returns
+from tests.compare import plan_of
 
+# The key of the shuffle that collapses repeated rows.
+REPEATS = ["ticker", "date"]
 
-def plan_of(result, mode: str = "simple") -> str:
-    with redirect_stdout(StringIO()) as text:
-        result.explain(mode)
-    return text.getvalue()
 
+def shuffle_keys(result) -> list[list[str]]:
+    return [re.findall(r"(\w+)#", keys) for keys in re.findall("Exchange (.*)", plan_of(result))]
 
-def test_repeats_returns_and_all_indicators_share_one_shuffle_and_one_sort(spark, sample_dir):
-    plan = plan_of(with_indicators(read_returns(spark, sample_dir)))
-    assert plan.count("Exchange") == plan.count("Sort [") == plan.count("FileScan") == 1
+
+def test_returns_and_all_indicators_share_one_shuffle_and_one_sort(spark, sample_dir):
+    result = with_indicators(read_returns(spark, sample_dir))
+    assert shuffle_keys(result) == [["ticker"], REPEATS]
+    assert plan_of(result).count("Sort [") == plan_of(result).count("FileScan") == 1
+
+
+def test_planning_a_view_starts_no_job(spark, sample_dir):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "planning")
+    try:
+        views.stock_detail(spark, sample_dir)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not tracker.getJobIdsForGroup("planning")
 
 
 @pytest.mark.parametrize(
@@ -39,10 +50,14 @@ def test_repeats_returns_and_all_indicators_share_one_shuffle_and_one_sort(spark
         signals.atr_trailing_stop,
     ],
 )
-def test_work_on_single_histories_takes_one_shuffle(spark, sample_dir, query):
-    assert re.findall(r"Exchange (\w+\(\w+)", plan_of(query(spark, sample_dir))) == [
-        "hashpartitioning(ticker"
-    ]
+def test_work_on_single_histories_gathers_them_once(spark, sample_dir, query):
+    assert shuffle_keys(query(spark, sample_dir)) == [["ticker"], REPEATS]
+
+
+def test_a_backtest_gathers_bars_and_actions_in_one_shuffle(spark, sample_dir):
+    corrections = ["ticker", "ex_date", "kind"]
+    keys = shuffle_keys(signals.channel_backtest(spark, sample_dir))
+    assert keys == [["ticker"], REPEATS, corrections]
 
 
 def test_a_lookup_pushes_its_filters_into_the_scan(spark, sample_dir):

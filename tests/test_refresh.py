@@ -1,5 +1,6 @@
 """The nightly refresh, its recovery, and extending tables instead of rebuilding them."""
 
+import re
 from datetime import timedelta
 
 import pytest
@@ -11,7 +12,7 @@ from barwright.sources import catalog
 from barwright.sources.files import Files
 from barwright.sources.store import MissingTableError, Store
 from tests.builders import RUN, daily_row, day, frame, page, price_records, prices, rows
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 
 
 def inputs():
@@ -95,6 +96,21 @@ def test_extending_equals_rebuilding(store):
         assert_same_rows(extended, derived.rebuild(store, table, RUN).rows)
 
 
+def test_a_one_day_load_opens_no_old_bars_even_for_a_stale_ticker(store, opened):
+    store.replace(catalog.PRICES, prices(A=[9.0] * 700, STALE=[99.0, 50.0] + [1.0] * 249))
+    extend(store)
+    new = price_records("A", [18.0], 700) + price_records("STALE", [2.0], 700)
+    store.append(catalog.PRICES, frame(schemas.PRICES, new))
+    opened.clear()
+    assert extend(store) == [2, 2]
+    assert {path.split("/")[-2] for path in opened if "write=00000001" in path} == {"recent_bars"}
+    added = store.read(catalog.INDICATORS, after=1)
+    assert rows(added, "ticker", "high_52w", "low_52w") == [("A", 18, 9), ("STALE", 50, 1)]
+
+    chart = serving.stock_chart(store, "A", day(700))
+    assert len(re.findall(r"PartitionFilters: .*bar_year#\d+ >= 2025", plan_of(chart))) == 2
+
+
 def test_extending_rebuilds_once_the_prices_were_replaced(store):
     store.replace(catalog.PRICES, prices(A=[1.0, 2.0]))
     extend(store)

@@ -105,7 +105,8 @@ def test_movers_that_differ_by_noise_tie_and_go_by_ticker():
 def test_a_page_counts_from_the_day_after_it_was_fetched():
     downloads = [("2024-01-01 00:00", page("A")), ("2024-01-02 23:59", page("B", "B"))]
     pages = [(n, "Main", at(when), 200, html) for n, (when, html) in enumerate(downloads)]
-    lists = constituents.member_lists(frame(schemas.CONSTITUENT_PAGES, pages))
+    tables = constituents.page_tables(frame(schemas.CONSTITUENT_PAGES, pages))
+    lists = constituents.member_lists(tables)
     spells = constituents.membership_spells(constituents.usable_pages(lists))
     returns = returns_frame({"A": [0.1] * 3, "B": [0.2] * 3})
     found = constituents.point_in_time_list_returns(spells, returns)

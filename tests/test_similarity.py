@@ -1,7 +1,7 @@
 """Correlated peers, correlation clusters and similar shapes, against brute force."""
 
 import numpy as np
-import pytest
+import pyarrow as pa
 from pytest import approx
 
 from barwright.operators import peers, shapes
@@ -9,6 +9,7 @@ from barwright.queries import market, market_sql
 from barwright.queries.common import read_returns
 from barwright.queries.derived_sql import PRICE_ARRAYS
 from barwright.sources.inputs import read_input
+from barwright.sources.scratch import checkpoint
 from tests.builders import companies, prices, returns_frame, rows
 from tests.compare import assert_same_rows, run_sql
 
@@ -57,13 +58,34 @@ def random_walks(count: int) -> dict:
     return {f"T{n:03d}": walk.tolist() for n, walk in enumerate(walks)}
 
 
-@pytest.mark.parametrize(("options", "least"), [({}, 0.95), ({"reach": 1, "tile_size": 40}, 1)])
-def test_similar_shapes_with_a_third_of_the_market_alike(configure, options, least):
+def test_similar_shapes_with_a_third_of_the_market_alike(configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     closes = random_walks(400)
     closes |= {f"COPY{n}": [close * (n + 1) for close in closes["T000"]] for n in range(200)}
     closes |= {"FLAT": [5.0] * 63, "SHORT": [1.0, 2.0], "HOLE": [None, *closes["T001"][1:]]}
-    assert recall(shapes.similar_price_shapes(prices(**closes), **options), closes) >= least
+    assert recall(shapes.similar_price_shapes(prices(**closes)), closes) >= 0.98
+
+
+def test_ten_times_the_shapes_keep_the_recall_for_under_15_times_the_pairs(spark, monkeypatch):
+    pairs, matches_within = [], shapes._matches_within
+
+    def counting(members, kept):
+        members = checkpoint(members)
+        pairs[-1] += members.groupBy("group").count().selectExpr("sum(count * count)").first()[0]
+        return matches_within(members, kept)
+
+    monkeypatch.setattr(shapes, "_matches_within", counting)
+    for count in (2_000, 20_000):
+        pairs.append(0)
+        walks = np.random.default_rng(count).normal(size=(count, 63)).cumsum(axis=1)
+        table = pa.table({"ticker": [f"{n:05d}" for n in range(count)], "closes": list(walks)})
+        found = rows(shapes.most_alike(spark.createDataFrame(table), 5))
+        similarity = np.reshape([record[3] for record in found], (count, 5))[::40]
+
+        points = (walks - walks.mean(axis=1, keepdims=True)) / walks.std(axis=1, keepdims=True)
+        fifth_best = np.sort(points[::40] @ points.T / 63)[:, [-6]]
+        assert np.mean(similarity >= fifth_best - 1e-6) >= 0.95
+    assert pairs[1] < 15 * pairs[0]
 
 
 def test_with_few_shapes_each_gets_all_the_others():

@@ -74,16 +74,27 @@ def test_group_totals_match_a_window(scattered, lopsided):
     )
 
 
-def test_a_salted_join_spreads_the_busy_key_and_keeps_every_row(scattered, lopsided):
-    busy = skew.busy_keys(lopsided, "name", busy_rows=100)
-    assert busy == ["hot"]
+def test_a_large_lookup_spreads_the_busy_key_and_keeps_every_row(scattered, lopsided):
     lookup = frame("name string, label string", [("hot", "x"), ("hot", "y"), ("a", "z")])
-    joined = skew.join_salted(lopsided, lookup, ["name"], "left", busy, spread_by="id")
-    assert_same_rows(joined, lopsided.join(lookup, "name", "left"))
+    for max_rows in (3, 2):
+        joined = skew.join_lookup(lopsided.coalesce(1), lookup, ["name"], "left", "id", max_rows)
+        assert_same_rows(joined, lopsided.join(lookup, "name", "left"))
     tasks = rows(joined.withColumn("task", F.spark_partition_id()), "name", "task")
     assert len({task for name, task in tasks if name == "hot"}) == 4
 
 
+@pytest.mark.parametrize("backwards", [False, True])
+def test_running_totals_of_a_crowded_key_match_a_window(scattered, lopsided, backwards):
+    named, totals = lopsided.where("name IS NOT NULL"), ("sum", "max", "min")
+    so_far = Window.partitionBy("name").orderBy(F.desc("id") if backwards else "id")
+    running = {name: skew.Running(name, "value") for name in totals}
+    result = skew.with_running(named, ["name"], "id", running, backwards)
+    expected = named.withColumns({name: getattr(F, name)("value").over(so_far) for name in totals})
+    assert_same_rows(result, expected)
+    tasks = rows(result.withColumn("task", F.spark_partition_id()), "name", "sum", "task")
+    assert len({task for name, _, task in tasks if name == "hot"}) > 1
+
+
 def test_only_a_table_that_was_counted_as_small_is_broadcast(scattered, lopsided, capsys):
     for max_rows, expected in ((401, True), (400, False)):
         lopsided.join(skew.broadcast_if_small(lopsided, max_rows), "id").explain()
@@ -100,31 +111,30 @@ def test_tiled_windows_match_sliding_frames(length):
     assert_same_rows(with_trailing(bars, tiled), bars.withColumns(plain).fillna({"sum": 0.0}))
 
 
-def test_recurrences_carry_their_state_across_batches(spark, scattered, odd_dir):
+def test_recurrences_carry_their_state_across_batches(spark, scattered, odd_dir, monkeypatch):
+    monkeypatch.setattr(recurrences, "BARS_AT_ONCE", 100)
     bars = daily_bars(read_input(spark, odd_dir, "prices"))
     channel, stop = recurrences.smoothed_channel(bars), recurrences.atr_trailing_stop(bars)
     assert_same_rows(channel, run_sql(signals_sql.SMOOTHED_CHANNEL, odd_dir))
     assert_same_rows(stop, run_sql(signals_sql.ATR_TRAILING_STOP, odd_dir))
 
 
-def test_busy_tickers_get_the_same_intraday_results(spark, scattered, odd_dir):
-    busy = ["ZYQVA", "AAA"]
+def test_tickers_cut_into_runs_get_the_same_intraday_results(spark, scattered, odd_dir):
     fine = feed_bars(read_input(spark, odd_dir, "intraday_feed"))
     stored = intraday_bars(read_input(spark, odd_dir, "intraday"))
-    levels = with_indicators(daily_bars(read_input(spark, odd_dir, "prices"), busy_rows=1))
+    levels = with_indicators(daily_bars(read_input(spark, odd_dir, "prices")))
     for result, sql in (
-        (intraday.running_vwap(fine, busy), intraday_sql.RUNNING_VWAP),
-        (intraday.fill_intraday_gaps(stored, busy), intraday_sql.FILL_INTRADAY_GAPS),
+        (intraday.running_vwap(fine), intraday_sql.RUNNING_VWAP),
+        (intraday.fill_intraday_gaps(stored), intraday_sql.FILL_INTRADAY_GAPS),
         (
-            intraday.intraday_channel_position(fine, levels, busy),
+            intraday.intraday_channel_position(fine, levels),
             intraday_sql.INTRADAY_CHANNEL_POSITION,
         ),
     ):
         assert_same_rows(result, run_sql(sql, odd_dir))
 
 
-@pytest.mark.parametrize("busy", [[], ["A"]])
-def test_deliveries_taken_at_once_equal_deliveries_taken_in_turn(scattered, busy):
+def test_deliveries_taken_at_once_equal_deliveries_taken_in_turn(scattered):
     chance = random.Random(3)
     times = [at("10:00") + timedelta(seconds=chance.randrange(n + 30)) for n in range(400)]
     records = [(chance.choice("AAB"), time, n // 20, n) for n, time in enumerate(times)]
@@ -136,7 +146,7 @@ def test_deliveries_taken_at_once_equal_deliveries_taken_in_turn(scattered, busy
                 stored[ticker, time] = (ticker, time, *rest)
 
     table = frame("ticker string, datetime timestamp, delivery int, row_id int", records)
-    found = marks.first_arrivals(table, "datetime", "struct(delivery)", "row_id", busy)
+    found = marks.first_arrivals(table, "datetime", "struct(delivery)", "row_id")
     assert rows(found) == sorted(stored.values())
 
 

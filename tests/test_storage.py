@@ -8,13 +8,13 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from barwright import schemas
+from barwright.plans import loads
 from barwright.sources import catalog, scratch
-from barwright.sources import store as store_module
 from barwright.sources.catalog import Table
 from barwright.sources.files import Files
 from barwright.sources.landed import FORMATS, land_deliveries, read_landed
 from barwright.sources.store import EmptyReplacementError, MissingTableError, Store
-from tests.builders import at, daily_row, frame, prices, rows
+from tests.builders import RUN, at, companies, daily_row, frame, prices, rows
 
 COUNTS = Table("analytics", "counts", key=("name",))
 
@@ -123,13 +123,14 @@ def test_appends_can_be_read_from_a_version_on(store):
     assert rows(store.read(COUNTS, after=seen)) == [("b", 2)]
 
 
-def test_the_last_upsert_of_a_key_wins_and_folders_are_folded(store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_FOLDERS", 3)
+def test_the_last_upsert_of_a_key_wins_and_no_upsert_rewrites_the_table(store):
     store.upsert(COUNTS, counts(a=0, b=0))
+    first_files = set(store.read(COUNTS).inputFiles())
     for value in (9, 5, None, 3):
         store.upsert(COUNTS, counts(a=value))
         assert rows(store.read(COUNTS)) == [("a", value), ("b", 0)]
-        assert len(store.version(COUNTS).folders) <= 3
+        assert first_files < set(store.read(COUNTS).inputFiles())
+    assert rows(store.consolidate(COUNTS).rows) == [("a", 3), ("b", 0)]
 
 
 @pytest.mark.parametrize("file_format", FORMATS)
@@ -142,7 +143,25 @@ def test_landed_text_comes_back_exactly(spark, tmp_path, file_format):
     feed = frame(schemas.DAILY_FEED, [*records, records[0], daily_row(99, "", None, "")])
     land_deliveries(feed, str(tmp_path), file_format)
     expected = [records[0], *records, daily_row(99, None, None, None)]
-    assert rows(read_landed(spark, str(tmp_path))) == [(*row, file_format) for row in expected]
+    assert rows(read_landed(spark, str(tmp_path))) == [(*r, None, file_format) for r in expected]
+
+
+def test_a_malformed_line_is_quarantined_once_with_its_text(spark, store, tmp_path):
+    # Made-up lines, cut short on purpose.
+    broken = {"json": ['{"row_id": 7, "ticker": "A", "da', '{"ro'], "csv": ["8,A,2025-03-11,1,2"]}
+    good = frame(schemas.DAILY_FEED, [daily_row(1, "A", "2025-03-10")])
+    for file_format, lines in broken.items():
+        land_deliveries(good, f"{tmp_path}/landed", file_format)
+        header = [",".join(good.columns)] if file_format == "csv" else []
+        (tmp_path / "landed" / file_format / "cut").write_text("\n".join([*header, *lines]))
+    for _ in range(3):
+        feed = read_landed(spark, f"{tmp_path}/landed")
+        loads.load_daily_prices(store, feed, companies("A"), RUN)
+    found = rows(store.read(catalog.REJECTED_DAILY_ROWS), "reject_reason", "malformed.*")
+    assert [(reason, file.split("/")[-2], text) for reason, file, text in found] == sorted(
+        ("malformed", file_format, line) for file_format, lines in broken.items() for line in lines
+    )
+    assert store.read(catalog.PRICES).count() == 1
 
 
 def test_a_wrong_landing_folder_is_an_error_rather_than_an_empty_feed(spark, tmp_path):

@@ -1,15 +1,18 @@
 """Streaming jobs across deliveries, stops and failures."""
 
+import re
 from datetime import timedelta
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from barwright import schemas
-from barwright.queries import streams, streams_sql
+from barwright.operators.indicators import with_bands
+from barwright.queries import all_queries, streams_sql
 from barwright.sources import catalog
 from barwright.sources.store import Store
-from barwright.streaming import live, loads, windows
+from barwright.streaming import live, loads, runner, windows
 from barwright.streaming.runner import land_heartbeat, read_deliveries, wait_for
 from tests.builders import (
     RUN,
@@ -23,36 +26,55 @@ from tests.builders import (
     prices,
     rows,
 )
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, plan_of, run_sql
+from tests.feeds import Feed
 
 
-class Feed:
-    """Lands deliveries one by one, and starts and stops a job for each."""
-
-    def __init__(self, store, schema, job, *arguments):
-        self.store, self.schema, self.job, self.arguments = store, schema, job, arguments
-        self.folder = f"{store.root}/landing"
-
-    def run(self):
-        stream = read_deliveries(self.store.spark, self.folder, self.schema)
-        wait_for(self.job(self.store, stream, *self.arguments))
+@pytest.mark.parametrize("name", [name for name in all_queries() if name.startswith("stream_")])
+@pytest.mark.parametrize("legs", [1, 4])
+def test_batching_does_not_change_the_result(spark, odd_dir, monkeypatch, name, legs):
+    monkeypatch.setattr(runner, "FILE_ROWS", 40)
+    expected = run_sql(getattr(streams_sql, name.upper()), odd_dir)
+    assert_same_rows(all_queries()[name](spark, odd_dir, legs=legs), expected)
+
+
+def test_state_follows_the_lateness_window_and_not_the_backlog(store, monkeypatch):
+    monkeypatch.setattr(runner, "FILE_ROWS", 60)
+    times = [f"{minute // 60:02d}:{minute % 60:02d}" for minute in range(1_400)]
+    backlog = frame(schemas.INTRADAY_FEED, [fine_row(n, "A", time) for n, time in enumerate(times)])
+    started = []
+
+    def start(feed):
+        started.extend(windows.stream_interval_bars(store, feed))
+        return started
+
+    runner.replay(backlog, "received_at", f"{store.root}/landing", start, legs=1, windowed=True)
+    steps = [progress.stateOperators for progress in started[0].recentProgress]
+    added, removed = (
+        np.cumsum([sum(getattr(operator, count) for operator in step) for step in steps])
+        for count in ("numRowsUpdated", "numRowsRemoved")
+    )
+    assert len(steps) >= 6 and max(added[1:] - removed[:-1]) < 450
+    assert rows(store.read(catalog.LIVE_BARS), "bar_count") == [(5,)] * 280
 
-    def deliver(self, *records):
-        frame(self.schema, records).write.mode("append").parquet(self.folder)
-        self.run()
 
-    def stay_quiet_until(self, time):
-        land_heartbeat(self.store.spark, self.folder, at(time))
-        self.run()
+def test_an_arrival_time_in_the_future_closes_no_window(store):
+    feed, future = Feed(store, schemas.INTRADAY_FEED, windows.stream_interval_bars), "2999-01-01"
+    feed.deliver(fine_row(1, None, "09:00", received="2025-06-01"), fine_row(2, "A", future))
+    feed.deliver(fine_row(3, "A", "10:00"), fine_row(4, "A", "10:01"))
+    feed.stay_quiet_until("3000-01-01")
+    assert rows(store.read(catalog.LATE_FEED_ROWS), "row_id") == [(1,)]
+    bars = rows(store.read(catalog.LIVE_BARS), "bucket_start", "bar_count")
+    assert bars == [(at("10:00"), 2), (at(future), 1)]
 
 
-@pytest.mark.parametrize(
-    "name", ["daily_prices", "intraday_prices", "band_alerts", "live_snapshot"]
-)
-@pytest.mark.parametrize("legs", [1, 4])
-def test_batching_does_not_change_the_result(spark, odd_dir, name, legs):
-    expected = run_sql(getattr(streams_sql, f"STREAM_{name.upper()}"), odd_dir)
-    assert_same_rows(getattr(streams, f"stream_{name}")(spark, odd_dir, legs=legs), expected)
+@pytest.mark.parametrize("job", ["interval_bars", "sector_turnover", "feed_sessions"])
+def test_a_delivery_behind_the_clock_fails_the_job(store, job):
+    arguments = [companies(A="Tools")] if job == "sector_turnover" else []
+    feed = Feed(store, schemas.INTRADAY_FEED, getattr(windows, f"stream_{job}"), *arguments)
+    feed.stay_quiet_until("15:00")
+    with pytest.raises(runner.OutOfOrderError):
+        feed.deliver(fine_row(1, "A", "10:00"))
 
 
 def test_a_batch_that_fails_after_its_append_is_not_appended_again(store, monkeypatch):
@@ -136,6 +158,43 @@ def test_a_revised_bar_rewrites_only_the_rows_that_its_windows_reach(store):
     assert ranges[-41:-38] == [(day(259), 99, 10), (day(260), 99, 5), (day(261), 10, 5)]
 
 
+def test_new_bars_and_recent_revisions_do_not_read_the_indicator_table(store, monkeypatch):
+    feed = Feed(store, schemas.PRICES, live.stream_indicators)
+    feed.deliver(*price_records("A", [float(number) for number in range(600)]))
+    read, upsert = set(), Store.upsert
+
+    def recording(target, table, changed):
+        read.update(file.split("/live/")[-1].split("/")[0] for file in changed.inputFiles())
+        return upsert(target, table, changed)
+
+    monkeypatch.setattr(Store, "upsert", recording)
+    feed.deliver(("A", day(590), *[900.0] * 4, 1, RUN), *price_records("A", [600.0], 600))
+    assert "recent_bars" in read and "indicators" not in read
+    ranges = rows(store.read(catalog.LIVE_INDICATORS, after=1), "low_52w", "high_52w")
+    assert ranges == [(number - 250, 900) for number in range(590, 601)]
+
+
+def test_alerts_are_compared_only_with_those_of_their_own_days(store, monkeypatch):
+    bands = live.previous_bands(with_bands(prices(A=[10.0, 10.0])), RUN.date())
+    feed = Feed(store, schemas.INTRADAY_FEED, live.stream_band_alerts, bands)
+    feed.deliver(fine_row(1, "A", "2025-03-07 10:00", 13.0), fine_row(2, "A", "10:00", 12.5))
+    plans, upsert = [], Store.upsert
+    monkeypatch.setattr(Store, "upsert", lambda *on: plans.append(plan_of(on[2])) or upsert(*on))
+    feed.deliver(
+        fine_row(3, "A", "08:00", 12.0),
+        fine_row(5, "A", "09:00", 15.0),
+        fine_row(4, "A", "09:00", 14.0),
+        fine_row(6, "A", "11:00", 7.0),
+        fine_row(7, "NO BANDS", "11:00", 7.0),
+    )
+    assert re.search(r"PartitionFilters: .*bar_date#\d+ = 2025-03-10", plans[0])
+    assert rows(store.read(catalog.BAND_ALERTS), "first_at", "side", "close", "band") == [
+        (at("2025-03-07 10:00"), "above", 13.0, 12.0),
+        (at("09:00"), "above", 14.0, 12.0),
+        (at("11:00"), "below", 7.0, 8.0),
+    ]
+
+
 def test_a_running_stream_picks_up_deliveries_and_a_late_row_displaces_no_quote(spark, store):
     folder = f"{store.root}/landing"
     land_heartbeat(spark, folder, at("09:00"))
