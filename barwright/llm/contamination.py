@@ -87,7 +87,8 @@ class ItemIndex:
         frequencies = np.ones(len(self._known) + 1, np.int64)
         frequencies[places(self._known, common)] = shared["count"].to_numpy()
         self._weights = shingle_weight(frequencies, item_count)
-        self._filter = np.zeros(1 << (len(self._known) * _FILTER_SLOTS_PER_SHINGLE).bit_length(), bool)
+        slot_bits = (len(self._known) * _FILTER_SLOTS_PER_SHINGLE).bit_length()
+        self._filter = np.zeros(1 << slot_bits, bool)
         self._filter[self._slots(self._known)] = True
 
         self._by_length = {}
@@ -159,7 +160,8 @@ class ItemIndex:
 
     def _similarity(self, window: np.ndarray, item: np.ndarray) -> float:
         distinct, which = np.unique(np.concatenate([window, item]), return_inverse=True)
-        counts = [np.bincount(side, minlength=len(distinct)) for side in np.split(which, [len(window)])]
+        sides = np.split(which, [len(window)])
+        counts = [np.bincount(side, minlength=len(distinct)) for side in sides]
         weights = self._weigh(distinct)
         return float(weights @ np.minimum(*counts) / (weights @ np.maximum(*counts)))
 
@@ -220,7 +222,7 @@ def find_matches(
 
 
 def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
-    """For each row of ``docs``: whether it is ``contaminated``, by how many items, and the closest."""
+    """For each row: whether it is ``contaminated``, by how many items, and the closest."""
     closest = F.min(F.struct((-F.col("similarity")).alias("order"), "item_id"))
     summary = matches.groupBy(F.col("doc_id").alias("matched_id")).agg(
         F.count_distinct(F.struct("item_id")).alias("n_items"),

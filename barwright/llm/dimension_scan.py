@@ -41,7 +41,7 @@ class Found(NamedTuple):
 
 def column_blocks(vectors: np.ndarray, rotation: np.ndarray, width: int) -> list[np.ndarray]:
     """The rotated vectors as contiguous blocks of ``width`` dimensions."""
-    return [vectors @ rotation[:, start : start + width] for start in range(0, len(rotation), width)]
+    return [vectors @ rotation[:, at : at + width] for at in range(0, len(rotation), width)]
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -4,7 +4,8 @@ Texts are equal if they differ only in case, punctuation, layout, list numbers,
 and equivalent spellings. Any other change, such as one added "not", gives another digest.
 """
 
-import pyarrow as pa
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,8 +69,9 @@ def _digest(lines: Column) -> Column:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in catalogue: one row of ``licence``, ``category`` and ``text`` per wording."""
-    columns = map(pa.array, zip(*known_texts()))
-    return spark.createDataFrame(pa.table(list(columns), ["licence", "category", "text"]))
+    entries = F.from_json(F.lit(json.dumps(list(known_texts()))), "array<array<string>>")
+    rows = spark.range(1, numPartitions=1).select(F.explode(entries).alias("entry"))
+    return rows.selectExpr("entry[0] AS licence", "entry[1] AS category", "entry[2] AS text")
 
 
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:

@@ -3,18 +3,20 @@
 import re
 import string
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import Literal, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.batches import shipped, unused_name, whole_text
+from barwright.sources.scratch import checkpoint
 
 Verdict = Literal["allow", "block"]
 
-# The largest trie that is broadcast. An edge takes about 200 bytes in each task.
-MAX_EDGES = 2_000_000
+# The most rules and edges in a trie that is broadcast. Each takes about 250 bytes in a task.
+MAX_TRIE_SIZE = 1_000_000
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _AROUND_HOST = r"(?s)^.*@|\.?(:[0-9]*)?\z"
@@ -47,13 +49,14 @@ class RuleTrie:
     closing slash. A node holds the rules that end there, by what follows their last slash.
     """
 
-    def __init__(self, rules: Iterable[Rule], max_edges: int = MAX_EDGES):
+    def __init__(self, rules: Iterable[Rule], max_size: int = MAX_TRIE_SIZE):
+        """Takes rules until it holds ``max_size`` of them and their edges together."""
         self._edges: dict[tuple[int, str], int] = {}
         self._entries: dict[int, dict[str, tuple[str, Verdict]]] = {}
         for count, rule in enumerate(rules, 1):
             self._add(*rule)
-            if max(count, len(self._edges)) > max_edges:
-                raise ValueError(f"the rules exceed the broadcast limit of {max_edges} edges")
+            if count + len(self._edges) >= max_size:
+                break
 
     def _add(self, verdict: Verdict, host: str, path: str) -> None:
         if verdict not in ("allow", "block") or not host or "/" in host or path[:1] not in "/":
@@ -94,7 +97,7 @@ def judge_urls(
     rules: Iterable[Rule],
     default: Verdict = "allow",
     bare_hosts: bool = False,
-    max_edges: int = MAX_EDGES,
+    max_trie_size: int = MAX_TRIE_SIZE,
 ) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the deciding ``rule`` and the ``verdict``.
 
@@ -103,25 +106,37 @@ def judge_urls(
     block beats an equal allow. Without one, ``rule`` is null and the verdict is ``default``.
 
     A URL that is null or has no ``://`` has an empty host and path. Every row gives one row, with
-    no shuffle, and input columns with these four names are replaced.
+    no shuffle, and input columns with these four names are replaced. Rules beyond what one trie
+    may hold go into further tries, each applied in a pass of its own.
     """
-    load_trie = shipped(pages.sparkSession, RuleTrie(rules, max_edges))
-
-    @F.arrow_udf("rule string, verdict string")
-    def decide(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        trie, kind = load_trie(), pa.struct({"rule": pa.string(), "verdict": pa.string()})
-        for hosts, paths in batches:
-            found = map(trie.longest_match, hosts.to_pylist(), paths.to_pylist())
-            yield pa.array([match or (None, default) for match in found], kind)
-
     host, path = (F.regexp_extract(whole_text("url"), _HOST_AND_PATH, part) for part in (1, 2))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     if bare_hosts:
         host = F.regexp_replace(host, _AROUND_HOST, "")
-    decision = unused_name(pages, "decision")
-    return (
-        pages.withColumns({"host": host, "path": path})
-        .withColumn(decision, decide("host", "path"))
-        .withColumns({field: F.col(decision)[field] for field in ("rule", "verdict")})
-        .drop(decision)
-    )
+    best, pending = unused_name(pages, "decision"), iter(rules)
+    judged = pages.withColumns({"host": host, "path": path})
+    judged = judged.withColumn(best, _match(pages, RuleTrie(pending, max_trie_size)))
+    for rule in pending:
+        other = _match(pages, RuleTrie(chain([rule], pending), max_trie_size))
+        better = F.when(_precedence(other) > _precedence(F.col(best)), other).otherwise(F.col(best))
+        judged = checkpoint(judged).withColumn(best, better)
+    verdict = F.coalesce(F.col(best)["verdict"], F.lit(default))
+    return judged.withColumns({"rule": F.col(best)["rule"], "verdict": verdict}).drop(best)
+
+
+def _match(pages: DataFrame, trie: RuleTrie) -> Column:
+    load_trie = shipped(pages.sparkSession, trie)
+
+    @F.arrow_udf("rule string, verdict string")
+    def look_up(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        loaded, kind = load_trie(), pa.struct({"rule": pa.string(), "verdict": pa.string()})
+        for hosts, paths in batches:
+            found = map(loaded.longest_match, hosts.to_pylist(), paths.to_pylist())
+            yield pa.array([match or (None, None) for match in found], kind)
+
+    return look_up("host", "path")
+
+
+def _precedence(match: Column) -> Column:
+    host_length = F.length(F.substring_index(match["rule"], "/", 1))
+    return F.struct(host_length, F.length(match["rule"]), match["verdict"] == "block")

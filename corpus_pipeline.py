@@ -4,6 +4,8 @@ Toxic documents, near duplicates and documents that leak a benchmark are dropped
 redacted, and the rest is encoded. Each stage is written as Parquet and read back by the next.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,17 +56,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` in ``sf_dir`` and return the last one's rows.
 
-    Each stage writes to its own subfolder of ``folder``, by default a new one in the shared
-    scratch space. Given the folder of a run that stopped, finished stages are not run again.
+    Each stage writes a new subfolder of ``folder``, by default in the shared scratch space, and
+    then names it in ``STAGE.done``. Given the folder of a run that stopped, only the rest is run.
 
     Null and empty texts pass every stage and have no tokens, unless so many examples are toxic
     that the base rate is. Repeated rows with words are kept once, and no documents give no rows.
     """
     folder = folder or new_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    files, docs = Files(spark, folder), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = f"{folder}/{name}"
-        if not Files(spark, path).exists(f"{path}/_SUCCESS"):
-            stage(spark, docs, sf_dir).write.mode("append").parquet(path)
-        docs = spark.read.parquet(path)
+        marker, attempt = f"{folder}/{name}.done", f"{name}-{uuid.uuid4().hex[:8]}"
+        if not files.exists(marker):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{attempt}")
+            files.publish_text(marker, attempt)
+        docs = spark.read.parquet(f"{folder}/{files.read_text(marker)}")
     return docs

@@ -45,7 +45,7 @@ def test_any_text_gives_the_tokens_of_the_library(pair, texts):
 def test_words_on_both_sides_of_the_short_limit_merge_alike(pair, monkeypatch):
     monkeypatch.setattr(bpe, "CACHE_BYTES", 0)
     for size in (1, 2, 63, 64, 65, 20_001):
-        assert_same(pair, [(unit * size)[:size] for unit in ("a", "ha", "thereisnothing", "=", "é")])
+        assert_same(pair, [(unit * size)[:size] for unit in ("a", "ha", "thereisno", "=", "é")])
 
 
 def test_unknown_and_null_ids_are_skipped(pair):
@@ -65,7 +65,8 @@ def test_settings_that_cannot_be_honoured_are_refused(part, change):
 
 
 def test_a_byte_vocabulary_gives_every_text_back(spark):
-    file, texts = str(vocabulary("byte_bpe_50k.json")), ["Grüße,  世界\n", "", None, "word " * 200_000]
+    file = str(vocabulary("byte_bpe_50k.json"))
+    texts = ["Grüße,  世界\n", "", None, "word " * 200_000]
     docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, "x")], "n_tokens", "decoded")
     encoded = bpe.encode_texts(docs, file, keep=["doc_id", "text", "n_tokens", "decoded"])
     rows = bpe.decode_tokens(encoded, file).collect()

@@ -71,7 +71,8 @@ def test_the_index_finds_every_fingerprint_within_the_radius(radius):
     evenly = np.arange(BITS).reshape(8, -1).T.ravel()
     noisy = bits ^ (evenly < rng.integers(radius - 2, radius + 3, (200, 1)))
     noisy[::2] = bits[::2] ^ rng.permuted(bits[::2] ^ noisy[::2], axis=1)
-    found = HammingIndex(np.packbits(bits, axis=1), radius).within_radius(np.packbits(noisy, axis=1))
+    index = HammingIndex(np.packbits(bits, axis=1), radius)
+    found = index.within_radius(np.packbits(noisy, axis=1))
     distances = (noisy[:, None] != bits).sum(axis=2)
     near = np.nonzero(distances <= radius)
     assert [part.tolist() for part in found] == [part.tolist() for part in (*near, distances[near])]

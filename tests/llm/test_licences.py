@@ -55,7 +55,8 @@ def test_an_article_does_not_turn_one_licence_into_another(spark):
 
 
 def test_a_catalogue_of_ones_own_may_have_ties_and_blanks(spark):
-    entries = [("B", "copyleft", "Do as you like"), ("A", "odd", "do as you like!"), ("C", "x", None)]
+    entries = [("B", "copyleft", "Do as you like"), ("A", "odd", "do as you like!")]
+    entries += [("C", "permissive", None)]
     catalogue = spark.createDataFrame(entries, "licence string, category string, text string")
     found = by_id(scan_licences(documents(spark, ["Do as\nyou like.", ""]), catalogue))
     assert found[0][2:] == ("A", ["A", "B"], "copyleft") and found[1].licences == []

@@ -25,7 +25,7 @@ def recall(found, vectors: dict, query_ids) -> float:
 
 def test_recall_holds_when_a_third_of_the_vectors_are_copies(spark):
     rng = np.random.default_rng(6)
-    matrix = rng.normal(size=(6_000, 40)) + 2 * rng.normal(size=(30, 40))[rng.integers(0, 30, 6_000)]
+    matrix = rng.normal(size=(6_000, 40)) + 2 * rng.choice(rng.normal(size=(30, 40)), 6_000)
     matrix[::3] = matrix[0]
     rows = spark.createDataFrame(pa.table({"vec_id": range(6_000), "embedding": list(matrix)}))
     index = build_index(rows, Indexing(sample_values=100_000, shard_values=2_000))

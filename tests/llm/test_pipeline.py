@@ -37,7 +37,7 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path, m
     left = set(texts)
     for (name, _), dropped in zip(corpus_pipeline.STAGES, (toxic, copies, leaks, {})):
         left -= set(dropped)
-        stage = spark.read.parquet(f"{folder}/{name}")
+        stage = spark.read.parquet(f"{folder}/{name}-*")
         assert stage.dtypes == columns and set(by_id(stage)) == left
     final = (clean | odd) | {600: "my password = [REDACTED] is safe"}
     assert stage.count() == len(final) and stage.where("n_chars != length(text)").isEmpty()
@@ -47,7 +47,8 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path, m
         for doc_id, text in final.items()
     }
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    not_to_be_run = [(name, None) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", not_to_be_run)
     assert by_id(corpus_pipeline.run(spark, str(tmp_path), folder)) == tokens
 
 

@@ -27,7 +27,7 @@ def test_the_trie_equals_trying_every_rule(rules, urls):
 
 def test_awkward_urls_have_defined_verdicts(spark):
     expected = {
-        "HTTP://Www.EXAMPLE.net/en/A?b/#c": ("www.example.net", "/en/A", "example.net/en/", "allow"),
+        "HTTP://W.EXAMPLE.net/en/A?b/#c": ("w.example.net", "/en/A", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://example.net?to=http://a.net/": ("example.net", "", None, "allow"),
@@ -36,7 +36,8 @@ def test_awkward_urls_have_defined_verdicts(spark):
         f"://a.net/{'x/' * 50_000}": ("a.net", f"/{'x/' * 50_000}", "net/", "block"),
         **dict.fromkeys(["example.net/", "", None], ("", "", None, "allow")),
     }
-    pages = spark.createDataFrame([(url, 1, 1) for url in expected] * 2, ["url", "rule", "decision"])
+    twice = [(url, 1, 1) for url in expected] * 2
+    pages = spark.createDataFrame(twice, ["url", "rule", "decision"])
     rules = parse_rules(["# a comment", "", *queries.URL_RULES])
     judged = judge_urls(pages, rules)
     rows = judged.select("url", "host", "path", "rule", "verdict").collect()
@@ -48,11 +49,19 @@ def test_awkward_urls_have_defined_verdicts(spark):
     assert judge_urls(pages.limit(0), []).count() == 0
 
 
-def test_bad_or_too_many_rules_are_refused():
+def test_rules_spread_over_several_tries_decide_alike(spark):
+    lines = ["allow b/x/yz", "block a.b", "allow a.b/x", "block b/x", "block a.b/x", "allow c.b"]
+    rules = parse_rules(lines)
+    urls = [(f"ftp://{host}{path}",) for host in ("a.b", "b", "c") for path in ("", "/x", "/x/yz")]
+    for row in judge_urls(spark.createDataFrame(urls, ["url"]), rules, max_trie_size=5).collect():
+        assert row[3:] == (brute_force(rules, row.host, row.path) or (None, "allow"))
+
+
+def test_bad_rules_are_refused():
     with pytest.raises(ValueError, match="not a URL rule"):
         parse_rules(["deny example.com"])
-    with pytest.raises(ValueError, match="broadcast limit"):
-        RuleTrie(parse_rules(queries.URL_RULES), max_edges=5)
+    with pytest.raises(ValueError, match="not a URL rule"):
+        RuleTrie([Rule("block", "example.com", "no-slash")])
 
 
 def test_the_query_equals_trying_every_rule(spark, sample_dir):
