@@ -82,9 +82,10 @@ def fit(
         return ToxicityModel(models, 0.0, np.inf if base_rate else -np.inf, base_rate)
 
     fits = examples.select("toxic", _likelihoods(examples, models).alias("fit"))
-    ratio = F.expr("round(fit.toxic - fit.ordinary, 4) AS ratio")
-    bins = fits.where("fit.n_words > 0").groupBy(ratio).agg(F.count_if("toxic"), F.count("*"))
-    columns = (column.to_numpy() for column in bins.toArrow().sort_by("ratio").columns)
+    # A filter on the fit would move below the join, and so have every document scored.
+    ratio = F.expr("if(fit.n_words > 0, round(fit.toxic - fit.ordinary, 4), NULL) AS ratio")
+    bins = fits.groupBy(ratio).agg(F.count_if("toxic"), F.count("*")).toArrow().drop_null()
+    columns = (column.to_numpy() for column in bins.sort_by("ratio").columns)
     return ToxicityModel(models, *_calibration(*columns), base_rate)
 
 
