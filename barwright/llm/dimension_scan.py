@@ -80,11 +80,14 @@ def _scan_part(queries: Vectors, radii: np.ndarray, listed: Vectors, count: int,
     read = partial.size * seen
 
     # The most promising candidates, of which one may be the query, may give a tighter radius.
+    # Those within it are never abandoned, so that it always holds a full answer.
     if len(listed.ids) > 4 * count:
         promising = np.argpartition(partial, 4 * count, axis=1)[:, : 4 * count]
         rows = np.repeat(np.arange(len(radii)), 4 * count)
         exact = _between(queries.original, listed.original, rows, promising.ravel())
         radii = np.minimum(radii, np.sqrt(np.sort(exact.reshape(promising.shape))[:, count]))
+        within = np.sqrt(exact) <= radii[rows]
+        partial[rows[within], promising.ravel()[within]] = -np.inf
         read += exact.size * dimensions
     slack = _ROUNDING * (_squares(queries.original) + _squares(listed.original).max())
 
@@ -103,4 +106,5 @@ def _scan_part(queries: Vectors, radii: np.ndarray, listed: Vectors, count: int,
     distances = np.sqrt(_between(queries.original, listed.original, rows, columns))
     order = np.lexsort((distances, rows))
     best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
+    best = best[distances[best] ** 2 <= limits(dimensions)[rows[best]]]
     return Found(rows[best], columns[best], distances[best], read)

@@ -1,11 +1,10 @@
-import re
-
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from barwright.llm import queries
+from barwright.llm import queries, queries_sql
 from barwright.llm.urls import Rule, RuleTrie, judge_urls, parse_rules
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpora import by_id, plan_of
 
 HOSTS = st.lists(st.sampled_from(["a", "b", "ab"]), min_size=1, max_size=3).map(".".join)
@@ -64,9 +63,6 @@ def test_bad_rules_are_refused():
         RuleTrie([Rule("block", "example.com", "no-slash")])
 
 
-def test_the_query_equals_trying_every_rule(spark, sample_dir):
-    found = by_id(queries.url_verdicts(spark, sample_dir), "page_id")
-    for page in queries.read_table(spark, sample_dir, "pages").collect():
-        host, path = re.search("://([^/?#]*)([^?#]*)", page.url).groups()
-        decision = brute_force(parse_rules(queries.URL_RULES), host.lower(), path)
-        assert found[page.page_id][1:] == (host.lower(), path, *(decision or (None, "allow")))
+def test_the_query_matches_its_sql(spark, sample_dir):
+    expected = run_sql(queries_sql.URL_VERDICTS, sample_dir)
+    assert_same_rows(queries.url_verdicts(spark, sample_dir), expected)

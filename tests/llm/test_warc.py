@@ -11,8 +11,9 @@ import pytest
 import zstandard
 from pyspark.errors import PythonException
 
-from barwright.llm import queries, warc
+from barwright.llm import queries, queries_sql, warc
 from barwright.llm.warc_format import dictionary_frame, format_record, parse_record
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpora import prose
 
 NOW = datetime(2025, 1, 2, tzinfo=UTC)
@@ -56,6 +57,11 @@ def test_the_query_describes_odd_pages(spark, tmp_path):
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
+def test_the_query_matches_its_sql(spark, sample_dir):
+    expected = run_sql(queries_sql.WARC_ROUND_TRIP, sample_dir)
+    assert_same_rows(queries.warc_round_trip(spark, sample_dir), expected)
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     archives = warc.write_archives(pages(spark, []), str(tmp_path / "none"), NOW)
     assert warc.read_archives(archives).count() == 0
