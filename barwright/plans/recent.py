@@ -30,7 +30,7 @@ class RecentBars(NamedTuple):
     def advance(self, store: Store) -> None:
         """Take over the source's new bars. Skipping this costs time later but changes no result."""
         versions = store.version_numbers(self.source)
-        if versions != store.version(self.table).built_from:
+        if store.exists(self.source) and versions != store.version(self.table).built_from:
             age = F.expr("dense_rank() OVER (PARTITION BY ticker ORDER BY date DESC)")
             last = self.read(store).withColumn("age", age).where(f"age <= {self.count}")
             store.replace(self.table, daily_bars(last.drop("age")), built_from=versions)

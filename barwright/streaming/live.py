@@ -132,7 +132,8 @@ def stream_indicators(
 
     The table holds each bar's own inputs beside its indicators, so one upsert moves both. Only the
     part of a history that a batch can affect is recomputed, and only changed rows are written. New
-    bars find their windows in a small table of recent ones; only an old revision reads history.
+    bars find their windows in a small table of recent ones, which is renewed whenever the stream
+    starts; only an old revision reads history.
     """
 
     def repair(batch: DataFrame) -> None:
@@ -140,8 +141,8 @@ def stream_indicators(
         deep = _reaching_past(recent, batch)
         bars = _bars_within_reach(_with_history_of(deep, recent, stored[batch.columns]), batch)
         store.upsert(catalog.LIVE_INDICATORS, _repaired_rows(bars).select(*stored.columns))
-        _RECENT.advance(store)
 
+    _RECENT.advance(store)
     inputs = prices.select(*_RECENT.columns)
     return [for_each_batch(inputs, store, catalog.LIVE_INDICATORS, repair, every)]
 

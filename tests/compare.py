@@ -2,6 +2,7 @@
 
 from contextlib import redirect_stdout
 from io import StringIO
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -9,15 +10,13 @@ import pyarrow.compute as pc
 from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.sql import DataFrame
 
-from barwright import schemas
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with each input table in ``data_dir`` as a view."""
     with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in schemas.INPUTS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for file in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -13,7 +13,7 @@ from barwright.queries import all_queries, streams_sql
 from barwright.sources import catalog
 from barwright.sources.store import Store
 from barwright.streaming import live, loads, runner, windows
-from barwright.streaming.runner import land_heartbeat, read_deliveries, wait_for
+from barwright.streaming.runner import land_heartbeat, read_deliveries
 from tests.builders import (
     RUN,
     at,
@@ -54,7 +54,9 @@ def test_state_follows_the_lateness_window_and_not_the_backlog(store, monkeypatc
         np.cumsum([sum(getattr(operator, count) for operator in step) for step in steps])
         for count in ("numRowsUpdated", "numRowsRemoved")
     )
-    assert len(steps) >= 6 and max(added[1:] - removed[:-1]) < 450
+    # The watermark lags by a batch, so two batches of four files are held besides the last hour.
+    # Every five rows also make one bar.
+    assert len(steps) >= 6 and max(added[1:] - removed[:-1]) <= 1.2 * (2 * 4 * 60 + 65)
     assert rows(store.read(catalog.LIVE_BARS), "bar_count") == [(5,)] * 280
 
 
