@@ -1,7 +1,9 @@
 """Joins documents whose sets of word shingles have a high Jaccard similarity, and groups them.
 
 1. Documents with the same set are collapsed, so copies cost nothing further.
-2. Sets that share a node of the LSH :mod:`forest` are candidates.
+2. Sets that share a node of the LSH :mod:`forest` are candidates, unless so many of their shingles
+   occur in no other candidate that they cannot have a link. That empties the nodes which common
+   boilerplate has crowded.
 3. Each candidate gets a home block, mostly the same as its mates. A tile is a pair of blocks that
    share a node, and holds just the sets in such nodes. Every candidate pair thus lies in exactly
    one tile, however many trees propose it, and a huge group is spread over many tiles.
@@ -9,6 +11,7 @@
    link towards its component, so pairs never become rows.
 """
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm import forest, overlaps
-from barwright.llm.batches import bounded_sample, id_and_text, run_starts, without_ids
+from barwright.llm.batches import bounded_sample, id_and_text, slices, without_ids
 from barwright.operators.graph import connected_components
 from barwright.operators.skew import broadcast_if_small, join_spread, with_group_total
 from barwright.sources.scratch import written
@@ -56,8 +59,11 @@ def near_duplicate_classes(docs: DataFrame, joining: Joining = Joining()) -> Dat
     )
     sets = written(sets, "sets")
 
-    tiles = _tiles(_node_members(sets, joining), sets, joining)
-    found = written(_verified(_with_text(tiles, texts), joining), "links")
+    members = _node_members(sets, joining)
+    candidates = _texts_of(members, texts)
+    hopeless = written(_too_unique(candidates, joining), "hopeless")
+    tiles = _tiles(members.join(hopeless, "set_id", "left_anti"), sets, joining)
+    found = written(_verified(_visits(tiles, candidates), joining), "links")
     links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select("set_id", "parent")).toDF("set_id", "root")
 
@@ -97,6 +103,31 @@ def _node_members(sets: DataFrame, joining: Joining) -> DataFrame:
     return written(members.join(shared, "node"), "members")
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``text`` of each candidate. Other texts go no further."""
+    ids = broadcast_if_small(members.select("set_id").distinct())
+    wanted = texts.withColumnRenamed("doc_id", "set_id").join(ids, "set_id", "left_semi")
+    return written(wanted.groupBy("set_id").agg(F.min("text").alias("text")), "candidates")
+
+
+def _too_unique(candidates: DataFrame, joining: Joining) -> DataFrame:
+    """The candidates that share less than the threshold with all the others together."""
+
+    def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = forest.shingle_sets(batch["text"], joining.shingle_words)
+            holders = {"set_id": batch["set_id"].to_numpy(), "size": sets.lengths}
+            columns = {name: np.repeat(values, sets.lengths) for name, values in holders.items()}
+            yield pa.record_batch({**columns, "shingle": sets.values.view(np.int64)})
+
+    shingles = candidates.mapInArrow(shingle, "set_id long, size long, shingle long")
+    holders = shingles.groupBy("shingle").agg(
+        F.expr("count(*) AS holders"), F.expr("min(set_id) AS set_id"), F.expr("min(size) AS size")
+    )
+    unique = holders.where("holders = 1").groupBy("set_id", "size").count()
+    return unique.where(F.expr("(size - count) / size") < joining.threshold).select("set_id")
+
+
 def _tiles(members: DataFrame, sets: DataFrame, joining: Joining) -> DataFrame:
     """For each candidate its ``copies``, its ``block``, and the blocks that it ``meets``."""
     homes = members.groupBy("set_id").agg(F.min("least").alias("home"))
@@ -113,15 +144,12 @@ def _tiles(members: DataFrame, sets: DataFrame, joining: Joining) -> DataFrame:
     return meetings.groupBy("set_id", "copies", "block").agg(met.alias("meets"))
 
 
-def _with_text(tiles: DataFrame, texts: DataFrame) -> DataFrame:
-    """One row per candidate and ``tile``. Texts that are no candidates go no further.
+def _visits(tiles: DataFrame, candidates: DataFrame) -> DataFrame:
+    """One row per candidate and ``tile``.
 
     ``side`` is -1 or 1 in a tile of two blocks, and 0 where a block meets itself.
     """
-    tiles = written(tiles, "tiles")
-    texts = texts.withColumnRenamed("doc_id", "set_id")
-    wanted = texts.join(broadcast_if_small(tiles.select("set_id")), "set_id", "left_semi")
-    visits = wanted.join(tiles, "set_id").withColumn("other", F.explode("meets"))
+    visits = candidates.join(tiles, "set_id").withColumn("other", F.explode("meets"))
     return visits.selectExpr(
         "struct(least(block, other) AS left, greatest(block, other) AS right) AS tile",
         "int(block > other) - int(block < other) AS side",
@@ -135,8 +163,7 @@ def _verified(visits: DataFrame, joining: Joining) -> DataFrame:
     """For each set that is linked within a tile, its ``links`` to documents and a ``parent``."""
 
     def verify(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([(name, "ascending") for name in ("side", "set_id", "text")])
-        tile = tile.filter(run_starts(tile["set_id"].to_numpy()))
+        tile = tile.sort_by([("side", "ascending"), ("set_id", "ascending")])
         sides, ids, copies = (tile[name].to_numpy() for name in ("side", "set_id", "copies"))
         sets = forest.shingle_sets(tile["text"].combine_chunks(), joining.shingle_words)
         split = int((sides < 0).sum()) if sides.any() else None

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from barwright.llm import forest, overlaps, queries
+from barwright.llm import forest, near_duplicates, overlaps, queries
 from barwright.llm.batches import bounds_of
 from barwright.llm.near_duplicates import Joining, drop_near_duplicates, near_duplicate_classes
 from barwright.llm.words import Hashes
@@ -53,6 +53,21 @@ def test_crowded_groups_spread_over_many_tiles_equal_brute_force(spark):
     assert len({found[texts.index(text)][0] for text in chain}) == 1
 
 
+def test_boilerplate_in_every_document_brings_none_of_them_into_a_tile(spark, monkeypatch):
+    rng, verified, visitors = random.Random(11), near_duplicates._verified, set()
+    boilerplate = prose(rng, 100)
+    texts = [f"{boilerplate} {prose(rng, 40)}" for _ in range(300)]
+
+    def recording(visits, joining):
+        visitors.update(row.set_id for row in visits.collect())
+        return verified(visits, joining)
+
+    monkeypatch.setattr(near_duplicates, "_verified", recording)
+    classes = near_duplicate_classes(documents(spark, [*texts, f"{texts[7]} more"]))
+    assert as_dict(classes.where("n_links > 0")) == {7: (7, 1), 300: (7, 1)}
+    assert visitors == {7, 300}
+
+
 def test_the_query_equals_brute_force_on_the_sample(spark, sample_dir):
     docs = queries.read_table(spark, sample_dir, "documents")
     expected = brute_force(dict(docs.select("doc_id", "text").collect()))
