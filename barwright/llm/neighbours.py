@@ -6,13 +6,14 @@ other lists abandons most candidates early. How many lists it probes is tuned fo
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from barwright.llm.batches import bounded_sample, shipped
 from barwright.llm.dimension_scan import Vectors, column_blocks, scan, squared_distances
@@ -20,13 +21,15 @@ from barwright.operators.matrices import stacked
 from barwright.operators.ranking import top_per_group
 from barwright.sources.scratch import written
 
-# The margin of the hypothesis tests. It wrongly abandons about one true neighbour in 1,000.
+# The margin of the hypothesis tests. It wrongly abandons under one true neighbour in 100.
 MARGIN = 2.1
 
 _ROWS_AT_ONCE = 1_024
 _TUNING_QUERIES = 400
 _SAMPLE_ROWS_PER_LIST = 16
 
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+
 
 class Indexing(NamedTuple):
     """How an index is built.
@@ -217,20 +220,22 @@ def _scanned(index: Index, queries: DataFrame, margin: float) -> DataFrame:
     load_rotation = shipped(queries.sparkSession, index.rotation)
 
     def scan_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
+        if not (len(block) and len(shard)):
+            return _FOUND.empty_table()
         original = stacked(block["embedding"])
         rotated = column_blocks(original, load_rotation(), settings.block_width)
         asking, listed = Vectors(block["query_id"].to_numpy(), original, rotated), _unpacked(shard)
         found = scan(asking, block["radius"].to_numpy(), listed, settings.neighbours, margin)
         columns = [asking.ids[found.queries], listed.ids[found.candidates], found.distances]
-        return pa.table(columns, ["query_id", "vec_id", "score"])
+        return pa.table(columns, schema=_FOUND)
 
     key = ["list", "shard", "block"]
     tiles = visits.groupBy(*key).cogroup(visited.groupBy(*key))
-    return tiles.applyInArrow(scan_shard, "query_id long, vec_id long, score double")
+    return tiles.applyInArrow(scan_shard, from_arrow_schema(_FOUND))
 
 
 def _unpacked(shard: pa.Table) -> Vectors:
     ids = shard["ids"][0].values.to_numpy()
-    cells: Iterable[pa.BinaryScalar] = (shard["original"][0], *shard["blocks"][0].values)
+    cells = (shard["original"][0], *shard["blocks"][0].values)
     original, *blocks = (np.frombuffer(cell.as_py()).reshape(len(ids), -1) for cell in cells)
     return Vectors(ids, original, blocks)

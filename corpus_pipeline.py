@@ -4,6 +4,7 @@ Toxic documents, near duplicates and documents that leak a benchmark are dropped
 redacted, and the rest is encoded. Each stage is written as Parquet and read back by the next.
 """
 
+import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from barwright.llm import bpe, contamination, near_duplicates, secrets, toxicity
 from barwright.llm.batches import unused_name
 from barwright.llm.queries import read_table, tokenizer_file, toxicity_model
+from barwright.session import build_session
 from barwright.sources.files import Files
 from barwright.sources.scratch import new_folder
 
@@ -71,3 +73,17 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
             files.publish_text(marker, attempt)
         docs = spark.read.parquet(f"{folder}/{files.read_text(marker)}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline as a Spark application."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("inputs", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="folder for the stages; name it again to resume")
+    options = parser.parse_args()
+    tokens = run(build_session("corpus-pipeline"), options.inputs, options.output)
+    tokens.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
