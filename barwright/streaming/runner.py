@@ -76,11 +76,14 @@ def wait_for(queries: Sequence[StreamingQuery]) -> None:
     Spark skips rows that are behind the watermark without a word; here that is a failure too.
     """
     try:
-        ended = False
+        ended, checked = False, {}
         while not ended:
             ended = all([query.awaitTermination(1) for query in queries])
             for query in queries:
-                _refuse_skipped_rows(query)
+                last = query.lastProgress
+                if last is not None and checked.get(query) != last.timestamp:
+                    checked[query] = last.timestamp
+                    _refuse_skipped_rows(query)
     finally:
         for query in queries:
             query.stop()
