@@ -15,7 +15,7 @@ from barwright.functions.prices import (
     range_position,
 )
 from barwright.operators.bars import newest, stamp_updated
-from barwright.operators.companies import attribute_names, with_profile
+from barwright.operators.companies import attribute_names, profiles, with_profile
 from barwright.operators.indicators import INDICATOR_COLUMNS, with_indicators, with_true_range
 from barwright.operators.returns import growth_totals, period_return_columns, with_growth
 from barwright.operators.windows import bars_so_far, following, latest_bars, recency
@@ -35,7 +35,7 @@ def latest_with_indicators(latest: DataFrame, indicators: DataFrame) -> DataFram
     Those are reduced to one row per ticker first, so no history is shuffled.
     """
     levels = latest_bar(indicators.select("ticker", "date", *INDICATOR_COLUMNS))
-    return latest.select("ticker", *_LATEST_BAR).join(levels, ["ticker", "date"], "left")
+    return latest.join(levels, ["ticker", "date"], "left")
 
 
 def latest_figures(returns: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def latest_figures(returns: DataFrame) -> DataFrame:
 
 
 def ticker_figures(returns: DataFrame, tickers: DataFrame) -> DataFrame:
-    """Each ticker's name, latest bar, trailing ``closes`` and summed growth, in one pass."""
+    """Each ticker's ``profile``, latest bar, trailing ``closes`` and summed growth, in one pass."""
     aged = with_growth(returns).withColumn("age", recency("date"))
     longest = max(ARRAY_LENGTHS.values())
     trailing = f"collect_list(struct(age, close)) FILTER (WHERE age <= {longest})"
@@ -66,7 +66,14 @@ def ticker_figures(returns: DataFrame, tickers: DataFrame) -> DataFrame:
         F.expr(f"sort_array({trailing}).close AS closes"),
         *growth_totals(),
     )
-    return with_profile(figures, tickers, "security")
+    return _with_whole_profile(figures, tickers).withColumn("security", F.col("profile.security"))
+
+
+def _with_whole_profile(rows: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Add every company attribute, in a struct so that no name can clash."""
+    names = attribute_names(tickers)
+    profile = F.struct(*(f"`{name}`" for name in names)).alias("profile")
+    return rows.join(profiles(tickers, *names).select("ticker", profile), "ticker", "left")
 
 
 def period_columns(figures: DataFrame) -> DataFrame:
@@ -83,11 +90,15 @@ def array_columns(figures: DataFrame, lengths: Mapping[str, int] = ARRAY_LENGTHS
 
 def snapshot(latest: DataFrame, tickers: DataFrame, run_time: datetime) -> DataFrame:
     """The snapshot table: latest bar, every company attribute, indicators and positions."""
-    attributes = attribute_names(tickers)
-    table = with_profile(latest, tickers, *attributes).select(
+    return snapshot_columns(_with_whole_profile(latest, tickers), run_time)
+
+
+def snapshot_columns(profiled: DataFrame, run_time: datetime) -> DataFrame:
+    """The snapshot table, from latest bars that have their ``profile`` and indicators."""
+    table = profiled.select(
         "ticker",
         *_LATEST_BAR,
-        *(f"`{name}`" for name in attributes),
+        "profile.*",
         *INDICATOR_COLUMNS,
         range_position().alias("c52w_range"),
         channel_position().alias("kc_pos"),

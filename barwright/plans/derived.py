@@ -14,7 +14,7 @@ from barwright.operators.snapshots import (
     array_columns,
     latest_with_indicators,
     period_columns,
-    snapshot,
+    snapshot_columns,
     ticker_figures,
 )
 from barwright.operators.windows import with_lookback
@@ -54,9 +54,9 @@ RECIPES = {
         (DAILY_RETURNS, TICKERS), lambda _, returns, tickers: ticker_figures(returns, tickers)
     ),
     TODAY_SNAPSHOT: Recipe(
-        (TICKER_FIGURES, INDICATORS, TICKERS),
-        lambda run_time, figures, levels, tickers: snapshot(
-            latest_with_indicators(figures, levels), tickers, run_time
+        (TICKER_FIGURES, INDICATORS),
+        lambda run_time, figures, levels: snapshot_columns(
+            latest_with_indicators(figures, levels), run_time
         ),
     ),
     PRICE_ARRAYS: Recipe((TICKER_FIGURES,), lambda _, figures: array_columns(figures)),
@@ -76,11 +76,17 @@ def is_current(store: Store, table: Table) -> bool:
     return store.version(table).built_from == store.version_numbers(*sources)
 
 
+def renew_figures(store: Store, run_time: datetime) -> None:
+    """Rebuild the working table behind the per-ticker tables if its sources have changed."""
+    if not is_current(store, TICKER_FIGURES):
+        rebuild(store, TICKER_FIGURES, run_time)
+
+
 def rebuild(store: Store, table: Table, run_time: datetime) -> Written:
     """Replace a derived table from the stored tables that it depends on."""
     sources, build = RECIPES[table]
-    if TICKER_FIGURES in sources and not is_current(store, TICKER_FIGURES):
-        rebuild(store, TICKER_FIGURES, run_time)
+    if TICKER_FIGURES in sources:
+        renew_figures(store, run_time)
     versions = store.version_numbers(*sources)
     return store.replace(table, build(run_time, *map(store.read, sources)), built_from=versions)
 

@@ -109,9 +109,20 @@ def load_daily_prices(
     years: int = BACKFILL_YEARS,
 ) -> Written:
     """Append each listed ticker's new daily bars, going ``years`` back for a new ticker."""
+    return append_daily_bars(store, incoming_daily_bars(store, feed), tickers, run_time, years)
+
+
+def append_daily_bars(
+    store: Store,
+    incoming: DataFrame,
+    tickers: DataFrame,
+    run_time: datetime,
+    years: int = BACKFILL_YEARS,
+) -> Written:
+    """The part of :func:`load_daily_prices` that follows :func:`incoming_daily_bars`."""
     as_of = in_utc(run_time).date()
     plan = marks.fetch_plan(tickers, stored_marks(store, catalog.PRICES), as_of, years)
-    bars = marks.planned_daily_bars(incoming_daily_bars(store, feed), plan)
+    bars = marks.planned_daily_bars(incoming, plan)
     return store.append(catalog.PRICES, stamp_updated(bars, run_time))
 
 

@@ -2,9 +2,12 @@
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial, reduce
+from itertools import dropwhile
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,20 +60,32 @@ def refresh(
     if ("tickers" in steps and pages is None) or ("prices" in steps and feed is None):
         raise ValueError("the tickers step needs pages, and the prices step needs the daily feed")
 
-    for table in (table for table in _CONTROLS if table.name in steps):
-        if resume and _is_done(store, table, run_time):
-            log.info("%s: already done", table)
-            continue
-        # What follows a step that had to run must run too.
-        resume = False
-        if table == catalog.TICKERS:
-            loads.load_tickers(store, pages, run_time, company_columns)
-        elif table == catalog.PRICES:
-            loads.load_daily_prices(store, feed, store.read(catalog.TICKERS), run_time)
-        elif incremental and table in derived.EXTENSIONS:
-            derived.EXTENSIONS[table](store, run_time)
-        else:
-            derived.rebuild(store, table, run_time)
+    # What follows a step that has to run must run too.
+    chosen = (table for table in _CONTROLS if table.name in steps)
+    due = list(dropwhile(lambda table: resume and _is_done(store, table, run_time), chosen))
+    log.info("steps to run: %s", ", ".join(map(str, due)) or "none")
+
+    def screened_feed() -> DataFrame:
+        loads.stored_marks(store, catalog.PRICES)
+        return loads.incoming_daily_bars(store, feed)
+
+    # Groundwork that does not depend on the running step goes on beside it.
+    with ThreadPoolExecutor(1) as pool:
+        beside = inheritable_thread_target(store.spark)
+        groundwork = pool.submit(beside(screened_feed)) if catalog.PRICES in due else None
+        for table in due:
+            if table == catalog.TICKERS:
+                loads.load_tickers(store, pages, run_time, company_columns)
+                continue
+            prepared = groundwork and groundwork.result()
+            if table == catalog.INDICATORS and table != due[-1]:
+                groundwork = pool.submit(beside(derived.renew_figures), store, run_time)
+            if table == catalog.PRICES:
+                loads.append_daily_bars(store, prepared, store.read(catalog.TICKERS), run_time)
+            elif incremental and table in derived.EXTENSIONS:
+                derived.EXTENSIONS[table](store, run_time)
+            else:
+                derived.rebuild(store, table, run_time)
 
 
 def _is_done(store: Store, table: Table, run_time: datetime) -> bool:
