@@ -9,6 +9,7 @@ from barwright import schemas
 from barwright.operators import market, payouts, peers, signals
 from barwright.operators.bars import calendar_bars
 from barwright.operators.returns import daily_returns
+from barwright.operators.snapshots import month_end_snapshots
 from tests.builders import LOADED, companies, day, frame, in_order, prices, returns_frame, rows
 
 
@@ -76,6 +77,16 @@ def test_calendar_bars_start_on_mondays_and_skip_missing_prices():
     ]
 
 
+def test_a_month_end_is_the_last_bar_even_without_a_close():
+    closes = [10.0] * 26 + [20.0, 10.0, 12.0, 15.0, None, 15.0, 30.0]
+    ends = month_end_snapshots(daily_returns(prices(A=closes, NEW=[5.0])))
+    assert rows(ends, "ticker", "date", "c52w_range", "one_week_return", "one_month_return") == [
+        ("A", day(30), None, approx(-0.25), approx(0.5)),
+        ("A", day(32), 100, approx(2), approx(2)),
+        ("NEW", day(0), None, None, None),
+    ]
+
+
 def test_a_close_on_the_band_is_no_breakout():
     found = signals.channel_breakouts(prices(ON=[10.0, 10.0, 12.0], UNDER=[10.0, 10.0, 7.5]))
     assert rows(found, "ticker", "date", "signal", "threshold") == [
