@@ -4,10 +4,13 @@
 2. Sets that share a node of the LSH :mod:`forest` are candidates, unless so many of their shingles
    occur in no other candidate that they cannot have a link. That empties the nodes which common
    boilerplate has crowded.
-3. Each candidate gets a home block, mostly the same as its mates. A tile is a pair of blocks that
+3. Candidates of one size that differ only in such shingles, as pages from a template do in a date
+   or a serial number, are a family. They are equally similar to every other set, so one stands in
+   for all of them.
+4. Each stand-in gets a home block, mostly the same as its mates. A tile is a pair of blocks that
    share a node, and holds just the sets in such nodes. Every candidate pair thus lies in exactly
    one tile, however many trees propose it, and a huge group is spread over many tiles.
-4. A tile is verified exactly by matrix products. It reports each set's number of links and one
+5. A tile is verified exactly by matrix products. It reports each set's number of links and one
    link towards its component, so pairs never become rows.
 """
 
@@ -61,16 +64,13 @@ def near_duplicate_classes(docs: DataFrame, joining: Joining = Joining()) -> Dat
 
     members = _node_members(sets, joining)
     candidates = _texts_of(members, texts)
-    hopeless = written(_too_unique(candidates, joining), "hopeless")
-    tiles = _tiles(members.join(hopeless, "set_id", "left_anti"), sets, joining)
-    found = written(_verified(_visits(tiles, candidates), joining), "links")
-    links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
-    roots = connected_components(found.select("set_id", "parent")).toDF("set_id", "root")
+    variants = written(_variants(candidates, sets, joining), "variants")
+    settled = _linked_sets(variants, members, candidates, joining)
 
-    outcomes = sets.join(links, "set_id", "left").join(roots, "set_id", "left")
-    outcomes = outcomes.selectExpr(
+    outcomes = sets.join(settled, "set_id", "left").selectExpr(
         "digest", "coalesce(root, set_id) AS root", "copies - 1 + coalesce(links, 0) AS links"
-    ).where("links > 0")
+    )
+    outcomes = outcomes.where("links > 0")
     linked = join_spread(signed.select("doc_id", "digest"), outcomes, ["digest"], "inner", "doc_id")
     linked = linked.groupBy("doc_id").agg(F.expr("min(root) root"), F.expr("max(links) links"))
     return id_and_text(docs).join(linked, "doc_id", "left").selectExpr(
@@ -110,26 +110,63 @@ def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
     return written(wanted.groupBy("set_id").agg(F.min("text").alias("text")), "candidates")
 
 
-def _too_unique(candidates: DataFrame, joining: Joining) -> DataFrame:
-    """The candidates that share less than the threshold with all the others together."""
+def _variants(candidates: DataFrame, sets: DataFrame, joining: Joining) -> DataFrame:
+    """The candidates that share at least the threshold with all the others together.
+
+    Each has its ``copies``, its ``bytes`` and its ``family``: the ``size`` of the set, how many of
+    its shingles are ``shared`` with any other candidate, and two checksums of those.
+    """
 
     def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sets = forest.shingle_sets(batch["text"], joining.shingle_words)
-            holders = {"set_id": batch["set_id"].to_numpy(), "size": sets.lengths}
-            columns = {name: np.repeat(values, sets.lengths) for name, values in holders.items()}
-            yield pa.record_batch({**columns, "shingle": sets.values.view(np.int64)})
-
-    shingles = candidates.mapInArrow(shingle, "set_id long, size long, shingle long")
-    holders = shingles.groupBy("shingle").agg(
-        F.expr("count(*) AS holders"), F.expr("min(set_id) AS set_id"), F.expr("min(size) AS size")
+            held = forest.shingle_sets(batch["text"], joining.shingle_words)
+            holders = np.repeat(batch["set_id"].to_numpy(), held.lengths)
+            yield pa.record_batch({"shingle": held.values.view(np.int64), "set_id": holders})
+
+    shingles = candidates.mapInArrow(shingle, "shingle long, set_id long")
+    sole_holder = F.expr("if(count(*) = 1, min(set_id), NULL) AS set_id")
+    unique = shingles.groupBy("shingle").agg(sole_holder).where("set_id IS NOT NULL")
+    # Taking the unique shingles off the whole set spares a join on the common ones.
+    terms = shingles.withColumn("sign", F.lit(1)).union(unique.withColumn("sign", F.lit(-1)))
+    family = F.struct(
+        F.expr("count_if(sign > 0) AS size"),
+        F.expr("sum(sign) AS shared"),
+        F.expr("bit_xor(shingle) AS parity"),
+        F.expr("sum(sign * (shingle >> 32)) AS total"),
+    )
+    variants = terms.groupBy("set_id").agg(family.alias("family"))
+    variants = variants.where(F.expr("family.shared / family.size") >= joining.threshold)
+    return variants.join(sets.select("set_id", "copies", "bytes"), "set_id")
+
+
+def _linked_sets(
+    variants: DataFrame, members: DataFrame, candidates: DataFrame, joining: Joining
+) -> DataFrame:
+    """Each set that has ``links`` to documents of other sets, with the ``root`` of its class."""
+    families = variants.groupBy("family").agg(
+        F.expr("min(set_id) set_id"), F.expr("sum(copies) copies"), F.expr("max(bytes) bytes")
+    )
+    families = written(families, "families")
+    tiles = _tiles(members.join(families, "set_id", "left_semi"), families, joining)
+    found = written(_verified(_visits(tiles, candidates), joining), "links")
+    links = found.groupBy("set_id").agg(F.sum("links").alias("outside"))
+    roots = connected_components(found.select("set_id", "parent")).toDF("set_id", "root")
+
+    is_close = F.expr("family.shared / (2 * family.size - family.shared)") >= joining.threshold
+    outcomes = families.join(links, "set_id", "left").join(roots, "set_id", "left").select(
+        "family",
+        "outside",
+        F.when(is_close, F.col("copies")).alias("inside"),
+        F.coalesce("root", "set_id").alias("root"),
+    )
+    settled = join_spread(variants, outcomes, ["family"], "inner", "set_id").selectExpr(
+        "set_id", "root", "coalesce(outside, 0) + coalesce(inside - copies, 0) AS links"
     )
-    unique = holders.where("holders = 1").groupBy("set_id", "size").count()
-    return unique.where(F.expr("(size - count) / size") < joining.threshold).select("set_id")
+    return settled.where("links > 0")
 
 
 def _tiles(members: DataFrame, sets: DataFrame, joining: Joining) -> DataFrame:
-    """For each candidate its ``copies``, its ``block``, and the blocks that it ``meets``."""
+    """For each of the members its ``copies``, its ``block``, and the blocks that it ``meets``."""
     homes = members.groupBy("set_id").agg(F.min("least").alias("home"))
     homes = homes.join(sets.select("set_id", "copies", "bytes"), "set_id")
     load = F.greatest("bytes", F.lit(joining.block_bytes // joining.block_sets)).cast("long")

@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, count, islice
 
 import numpy as np
 import pytest
@@ -53,21 +53,44 @@ def test_crowded_groups_spread_over_many_tiles_equal_brute_force(spark):
     assert len({found[texts.index(text)][0] for text in chain}) == 1
 
 
-def test_boilerplate_in_every_document_brings_none_of_them_into_a_tile(spark, monkeypatch):
-    rng, verified, visitors = random.Random(11), near_duplicates._verified, set()
-    boilerplate = prose(rng, 100)
-    texts = [f"{boilerplate} {prose(rng, 40)}" for _ in range(300)]
+@pytest.fixture
+def visitors(monkeypatch):
+    """The sets that have been sent to a tile."""
+    verified, seen = near_duplicates._verified, set()
 
     def recording(visits, joining):
-        visitors.update(row.set_id for row in visits.collect())
+        seen.update(row.set_id for row in visits.collect())
         return verified(visits, joining)
 
     monkeypatch.setattr(near_duplicates, "_verified", recording)
+    return seen
+
+
+def test_boilerplate_in_every_document_brings_none_of_them_into_a_tile(spark, visitors):
+    rng = random.Random(11)
+    boilerplate = prose(rng, 100)
+    texts = [f"{boilerplate} {prose(rng, 40)}" for _ in range(300)]
     classes = near_duplicate_classes(documents(spark, [*texts, f"{texts[7]} more"]))
     assert as_dict(classes.where("n_links > 0")) == {7: (7, 1), 300: (7, 1)}
     assert visitors == {7, 300}
 
 
+def test_one_page_stands_in_for_all_from_its_template(spark, visitors):
+    rng, serial_numbers = random.Random(12), map(str, count())
+
+    def pages(template, fields):
+        return [" ".join([template, *islice(serial_numbers, fields)]) for _ in range(150)]
+
+    close, bridged, apart = (prose(rng, 100) for _ in range(3))
+    # With 12 fields two pages are right at the threshold. With 13 only a bare template links them.
+    texts = [*pages(close, 12), *pages(close, 1), *pages(bridged, 13), bridged, *pages(apart, 13)]
+    texts += rng.sample(texts, 60)
+    rng.shuffle(texts)
+    found = as_dict(near_duplicate_classes(documents(spark, texts, "family")))
+    assert found == brute_force(dict(enumerate(texts)))
+    assert len(visitors) == 5
+
+
 def test_the_query_equals_brute_force_on_the_sample(spark, sample_dir):
     docs = queries.read_table(spark, sample_dir, "documents")
     expected = brute_force(dict(docs.select("doc_id", "text").collect()))
