@@ -5,7 +5,7 @@ beyond chance. Rarer and evenly used expressions back off to continuation counts
 classes share, so they weigh on both likelihoods alike instead of adding noise to their ratio.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,9 @@ _SALTS = 16
 # The words seen before an expression are remembered as a set of this many bits.
 _SETTING_BITS = 32
 
+# The most sightings that repeats within texts can add to those of the texts themselves.
+_MAX_REPEATS = 4
+
 _COUNT_BYTES = 4 << 20
 
 
@@ -71,15 +74,25 @@ def _count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _sightings(name: str) -> Column:
     """The texts of a class with an expression, but no more than the distinct words before it.
 
-    A passage that is copied a thousand times is thus one sighting, not a thousand.
+    A passage that is copied a thousand times is thus one sighting, not a thousand. From the second
+    text on, a few repeats count too. They decide where examples are scarce; counting more would
+    make the common words of long texts look distinctive.
     """
+    texts = F.col(f"{name}_texts")
+    repeats = F.least(F.col(f"{name}_uses") - texts, 2 * (texts - 1), F.lit(_MAX_REPEATS))
     unset = 1 - F.bit_count(f"{name}_settings") / _SETTING_BITS
-    return F.least(F.col(f"{name}_texts"), -_SETTING_BITS * F.log(unset))
+    return F.least(texts + F.greatest(repeats, F.lit(0)), -_SETTING_BITS * F.log(unset))
+
 
+def _contrast(toxic_shares: Sequence[float]) -> Column:
+    """The G statistic against sightings falling to the classes in proportion to their sizes.
 
-def _contrast(toxic_share: float) -> Column:
-    """The G statistic against sightings falling to the classes in proportion to their sizes."""
+    By chance alone, a rare expression follows the share of bytes and a common one the share of
+    texts. So the test is against the nearest share within the range of ``toxic_shares``.
+    """
     seen = [_sightings(name) for name in CLASSES]
+    toxic_share = F.greatest(F.lit(min(toxic_shares)), seen[1] / sum(seen))
+    toxic_share = F.least(F.lit(max(toxic_shares)), toxic_share)
     terms = (
         F.when(own > 0, own * F.log(own / (share * sum(seen)))).otherwise(0)
         for own, share in zip(seen, (1 - toxic_share, toxic_share))
@@ -87,7 +100,9 @@ def _contrast(toxic_share: float) -> Column:
     return 2 * sum(terms)
 
 
-def count_expressions(examples: DataFrame, toxic_share: float, min_contrast: float) -> DataFrame:
+def count_expressions(
+    examples: DataFrame, toxic_shares: Sequence[float], min_contrast: float
+) -> DataFrame:
     """Counts over every whole ``text``, by class, of all words and of the distinctive pairs.
 
     A row has the ``word``, the ``previous`` one or ``ANY_WORD``, its ``contrast``, and for each
@@ -109,7 +124,7 @@ def count_expressions(examples: DataFrame, toxic_share: float, min_contrast: flo
     is_pair = F.col("previous") != ANY_WORD
     is_kept = is_pair & (F.col("contrast") >= min_contrast)
     targets = F.when(is_kept, F.array(F.lit(ANY_WORD), "previous")).otherwise(F.lit([ANY_WORD]))
-    credited = grams.withColumn("contrast", _contrast(toxic_share)).withColumn(
+    credited = grams.withColumn("contrast", _contrast(toxic_shares)).withColumn(
         "target", F.explode(targets)
     )
     totals = credited.groupBy("word", "target").agg(

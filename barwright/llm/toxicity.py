@@ -61,13 +61,14 @@ def fit(
     known = known.groupBy("doc_id").agg(F.expr("max(int(toxic) = 1) AS toxic"))
     sample = written(bounded_sample(known, max_examples, known.count(), "doc_id"), "labels")
     examples = id_and_text(docs).join(F.broadcast(sample), "doc_id")
-    base_rate, toxic_share = examples.selectExpr(
+    base_rate, byte_share = examples.selectExpr(
         "coalesce(avg(double(toxic)), 0)",
         "(coalesce(sum(int(toxic) * octet_length(text)), 0) + 1)"
         " / (coalesce(sum(octet_length(text)), 0) + 2)",
     ).first()
 
-    counts = written(count_expressions(examples, toxic_share, min_contrast), "expressions")
+    counts = count_expressions(examples, (base_rate, byte_share), min_contrast)
+    counts = written(counts, "expressions")
     words, pairs = (counts.where(f"previous {test} {ANY_WORD}") for test in ("=", "!="))
     totals = words.agg(*(F.expr(f"coalesce(sum({c}_continuations), 0)") for c in CLASSES)).first()
     priority = [

@@ -62,7 +62,7 @@ def test_both_models_are_probability_distributions(corpus):
 def test_continuations_count_distinct_predecessors_and_copies_add_no_contrast(spark):
     rows = [("a x b x a x", False), *[("c x", True)] * 50]
     examples = spark.createDataFrame(rows, "text string, toxic boolean")
-    counts = count_expressions(examples, 0.1, toxicity.MIN_CONTRAST).collect()
+    counts = count_expressions(examples, [0.1], toxicity.MIN_CONTRAST).collect()
     assert {row.previous for row in counts} == {ANY_WORD}
     assert max(row.contrast for row in counts) < 5
     assert sorted(row[3:] for row in counts) == [
@@ -73,6 +73,21 @@ def test_continuations_count_distinct_predecessors_and_copies_add_no_contrast(sp
     ]
 
 
+def test_a_few_insistent_texts_teach_a_word_but_a_single_one_does_not(spark):
+    rng = random.Random(6)
+
+    def using(word, times):
+        return " ".join(f"{prose(rng, 80 // times)} {word}" for _ in range(times))
+
+    toxic = [*(using("blorgnik", 4) for _ in range(3)), using("teapot", 4)]
+    toxic += [using("snarfhead", 4) for _ in range(16)]
+    texts = toxic + [prose(rng, 84) for _ in range(140)]
+    marks = [(number, int(number < len(toxic))) for number in range(len(texts))]
+    model = toxicity.fit(documents(spark, texts), labelled(spark, marks))
+    unseen = documents(spark, [using("blorgnik", 8), using("teapot", 8), prose(rng, 84)])
+    assert [row.predicted for row in toxicity.score(unseen, model).collect()] == [1, 0, 0]
+
+
 @pytest.mark.parametrize(
     "marks, expected",
     [([], 0), ([(0, 0), (1, None), (None, 1)], 0), ([(0, 0), (0, 1)], 1), ([(2, 1), (3, 0)], 0.5)],
