@@ -9,26 +9,18 @@ little. One shortcut changes no result: a window is not fingerprinted if so much
 foreign to the whole benchmark that it must fail verification against every item.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barwright.llm import simhash
-from barwright.llm.batches import (
-    bounds_of,
-    id_and_text,
-    places,
-    shipped,
-    slices,
-    whole_text,
-    without_ids,
-)
+from barwright.llm.batches import bounds_of, id_and_text, places, shipped, slices, spans, whole_text
 from barwright.llm.words import Hashes, shingle_hashes, word_hashes
 from barwright.sources.scratch import written
 
@@ -178,6 +170,25 @@ def _shingled_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     return written(shingled.where("size(shingles) > 0"), "benchmark")
 
 
+def _indexes(
+    benchmark: DataFrame, matching: Matching, pass_shingles: int
+) -> Iterator[Callable[[], ItemIndex]]:
+    """The benchmark as one broadcast index per pass. Weights are those of the whole benchmark."""
+    items = _shingled_items(benchmark, matching.shingle_words)
+    item_count, size = items.agg(F.count("*"), F.sum(F.size("shingles"))).first()
+    passes = (size or 0) // pass_shingles + 1
+    items = items.withColumn("pass", F.pmod(F.xxhash64("item_id", "shingles"), passes))
+    uses = items.select("pass", F.explode(F.array_distinct("shingles")).alias("shingle"))
+    shared = uses.groupBy("shingle").agg(
+        F.count("*").alias("count"), F.collect_set("pass").alias("passes")
+    )
+    for number in range(passes):
+        own_items = items.where(F.col("pass") == number).toArrow()
+        own_shared = shared.where(f"count > 1 AND array_contains(passes, {number}L)").drop("passes")
+        index = ItemIndex(own_items, own_shared.toArrow(), item_count, matching)
+        yield shipped(benchmark.sparkSession, index)
+
+
 def find_matches(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -194,21 +205,8 @@ def find_matches(
     once, repeated documents give repeated rows, null ids are passed on, and other columns are
     ignored. The documents are never shuffled.
     """
-    items = _shingled_items(benchmark, matching.shingle_words)
-    item_count, size = items.agg(F.count("*"), F.sum(F.size("shingles"))).first()
-    passes = (size or 0) // pass_shingles + 1
-    items = items.withColumn("pass", F.pmod(F.xxhash64("item_id", "shingles"), passes))
-    uses = items.select("pass", F.explode(F.array_distinct("shingles")).alias("shingle"))
-    shared = uses.groupBy("shingle").agg(
-        F.count("*").alias("count"), F.collect_set("pass").alias("passes")
-    )
-
-    def searched(number: int) -> DataFrame:
-        own_items = items.where(F.col("pass") == number).toArrow()
-        own_shared = shared.where(f"count > 1 AND array_contains(passes, {number}L)").drop("passes")
-        index = ItemIndex(own_items, own_shared.toArrow(), item_count, matching)
-        load_index = shipped(docs.sparkSession, index)
 
+    def searched(load_index: Callable[[], ItemIndex]) -> DataFrame:
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             loaded = load_index()
             for batch in slices(batches):
@@ -218,7 +216,7 @@ def find_matches(
 
         return id_and_text(docs).mapInArrow(search, from_arrow_schema(_MATCHES))
 
-    return reduce(DataFrame.union, map(searched, range(passes)))
+    return reduce(DataFrame.union, map(searched, _indexes(benchmark, matching, pass_shingles)))
 
 
 def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
@@ -239,7 +237,32 @@ def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    pass_shingles: int = PASS_SHINGLES,
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``doc_id`` has no match. Null ids count as one id."""
-    return without_ids(docs, find_matches(docs, benchmark, matching))
+    """The rows of ``docs``, unchanged, in whose text :func:`find_matches` finds nothing.
+
+    Each row is judged where it is read, by its own text alone. So nothing is shuffled however
+    many rows go, and a clean row stays even if its id is null or also that of a leaking one.
+    """
+    first, *further = map(_is_clean, _indexes(benchmark, matching, pass_shingles))
+    kept = docs.where(first)
+    for is_clean in further:
+        # Storing the rows between passes keeps a task from loading all indexes at once.
+        kept = written(kept, "clean").where(is_clean)
+    return kept
+
+
+def _is_clean(load_index: Callable[[], ItemIndex]) -> Column:
+    @F.arrow_udf("boolean")
+    def holds_no_item(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        loaded = load_index()
+        for texts in batches:
+            clean = np.ones(len(texts), bool)
+            for span in spans(texts):
+                clean[span][[text for text, _ in loaded.matches(texts[span])]] = False
+            yield pa.array(clean)
+
+    return holds_no_item(whole_text())

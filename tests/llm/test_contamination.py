@@ -93,6 +93,18 @@ def test_odd_rows_have_defined_results(spark):
     assert decontaminate(docs.limit(0), items).count() == 0
 
 
+@pytest.mark.parametrize("pass_shingles", [10_000, 40])
+def test_each_row_is_kept_or_dropped_by_its_own_text_without_a_join(spark, pass_shingles):
+    rng = random.Random(8)
+    items = [prose(rng, 20) for _ in range(6)]
+    clean = [(1, prose(rng, 120_000)), (None, prose(rng, 30)), (None, None), (2, "")]
+    leaky = [(doc_id, f"{prose(rng, 9)} {item}") for doc_id in (1, None) for item in items]
+    docs = documents(spark, clean + leaky).coalesce(1)
+    kept = decontaminate(docs, benchmark(spark, list(enumerate(items))), Matching(), pass_shingles)
+    assert Counter(row[:2] for row in kept.collect()) == Counter(clean)
+    assert "Exchange" not in plan_of(kept)
+
+
 def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark, sample_dir):
     docs, items = (queries.read_table(spark, sample_dir, t) for t in ("documents", "benchmark"))
     items = [row.text for row in items.collect()]
