@@ -84,20 +84,21 @@ def _sightings(name: str) -> Column:
     return F.least(texts + F.greatest(repeats, F.lit(0)), -_SETTING_BITS * F.log(unset))
 
 
-def _contrast(toxic_shares: Sequence[float]) -> Column:
-    """The G statistic against sightings falling to the classes in proportion to their sizes.
+def _with_contrast(grams: DataFrame, toxic_shares: Sequence[float]) -> DataFrame:
+    """Add the G statistic against sightings falling to the classes in proportion to their sizes.
 
     By chance alone, a rare expression follows the share of bytes and a common one the share of
     texts. So the test is against the nearest share within the range of ``toxic_shares``.
     """
-    seen = [_sightings(name) for name in CLASSES]
-    toxic_share = F.greatest(F.lit(min(toxic_shares)), seen[1] / sum(seen))
-    toxic_share = F.least(F.lit(max(toxic_shares)), toxic_share)
+    grams = grams.withColumns({f"{name}_sightings": _sightings(name) for name in CLASSES})
+    seen, expected = [F.col(f"{name}_sightings") for name in CLASSES], F.col("expected")
+    lowest, highest = F.lit(min(toxic_shares)), F.lit(max(toxic_shares))
+    grams = grams.withColumn("expected", F.least(F.greatest(seen[1] / sum(seen), lowest), highest))
     terms = (
         F.when(own > 0, own * F.log(own / (share * sum(seen)))).otherwise(0)
-        for own, share in zip(seen, (1 - toxic_share, toxic_share))
+        for own, share in zip(seen, (1 - expected, expected))
     )
-    return 2 * sum(terms)
+    return grams.withColumn("contrast", 2 * sum(terms))
 
 
 def count_expressions(
@@ -124,9 +125,7 @@ def count_expressions(
     is_pair = F.col("previous") != ANY_WORD
     is_kept = is_pair & (F.col("contrast") >= min_contrast)
     targets = F.when(is_kept, F.array(F.lit(ANY_WORD), "previous")).otherwise(F.lit([ANY_WORD]))
-    credited = grams.withColumn("contrast", _contrast(toxic_shares)).withColumn(
-        "target", F.explode(targets)
-    )
+    credited = _with_contrast(grams, toxic_shares).withColumn("target", F.explode(targets))
     totals = credited.groupBy("word", "target").agg(
         F.expr("sum(if(previous = target, contrast, 0)) AS contrast"),
         *(F.expr(f"sum(if(previous = target, {c}_uses, 0)) AS {c}_uses") for c in CLASSES),
