@@ -185,13 +185,18 @@ class Store:
     def superseded(self, table: Table) -> list[str]:
         """Folders that the table no longer uses, for a retention policy to act on.
 
-        A write that may still be under way is not among them.
+        Of a write that is still partly in use, the replaced partitions are listed. A write that may
+        still be under way is not among them.
         """
-        version = self.version(table)
-        names = [name for name in self._files.names(self.path(table)) if name.startswith("write=")]
-        used = {folder.partition("/")[0] for folder in version.folders}
-        unused = sorted(set(names) - used)
-        return [f"{self.path(table)}/{name}" for name in unused if _number(name) <= version.number]
+        version, base, found = self.version(table), self.path(table), []
+        partly_used = {folder.partition("/")[0] for folder in version.folders if "/" in folder}
+        for write in self._files.names(base):
+            if write in partly_used:
+                names = self._files.names(f"{base}/{write}")
+                found += [f"{write}/{name}" for name in names if "=" in name]
+            elif write.startswith("write=") and _number(write) <= version.number:
+                found.append(write)
+        return [f"{base}/{folder}" for folder in sorted(set(found) - set(version.folders))]
 
     def _version_file(self, table: Table, number: int) -> str:
         return f"{self.path(table)}/_versions/{number:08d}.json"

@@ -47,7 +47,10 @@ def test_merging_rewrites_only_the_years_that_change(store):
         touched = {Path(file).parent.name for file in before ^ set(after.inputFiles())}
         assert touched == {f"bar_year={revised.year}"}
         assert rows(after, "close") == [(5.0,)] * (6 - number) + [(10.0,)] * number
-    assert store.superseded(catalog.PRICES) == []
+    live = {Path(file).parent.parts[-2:] for file in after.inputFiles()}
+    stored = {folder.parts[-2:] for folder in Path(store.path(catalog.PRICES)).glob("*/bar_year=*")}
+    expired = {Path(folder).parts[-2:] for folder in store.superseded(catalog.PRICES)}
+    assert expired == stored - live and len(expired) == 2
     assert_plain_price_files(store)
 
 
