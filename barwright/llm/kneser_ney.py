@@ -3,6 +3,9 @@
 A class relies on its own discounted counts as far as the use of a word or word pair differs
 beyond chance. Rarer and evenly used expressions back off to continuation counts that the two
 classes share, so they weigh on both likelihoods alike instead of adding noise to their ratio.
+
+Words are counted and scored whole. Their stem is a level of backoff in between, which speaks for
+an unseen or rare word as far as that word's own counts do not contradict it.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -13,17 +16,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.batches import places, run_starts, slices
-from barwright.llm.words import Hashes, word_hashes
+from barwright.llm.words import Hashes, words_and_stems
+from barwright.sources.scratch import written
 
 CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
 
-# Words are told apart by their first letters, so that inflected forms pool their counts.
+# Rare words back off to this many first letters, so that inflected forms pool their counts.
 STEM = 5
 
 # Stand-ins for the word before another: none at the start of a text, or any word at all.
 _START, ANY_WORD = 0, 1
 
+# The bits of an id that tell its whole word. With ``ANY_WORD`` in them, the id is that of a stem.
+_WORD_BITS = (1 << 32) - 1
+
 # The pairs that end in one word are counted in this many tasks.
 _SALTS = 16
 
@@ -33,17 +40,28 @@ _SETTING_BITS = 32
 # The most sightings that repeats within texts can add to those of the texts themselves.
 _MAX_REPEATS = 4
 
+# Log chances are whole multiples of one over this, so that their sums are exact in any order.
+_GRID = 1 << 24
+
 _COUNT_BYTES = 4 << 20
 
 
 def word_ids(texts: pa.Array) -> Hashes:
-    """The words of texts as 31-bit numbers above the two stand-ins."""
-    words = word_hashes(texts, stem=STEM)
-    return words._replace(values=np.maximum(words.values >> 33, ANY_WORD + 1).astype(np.int64))
+    """The words of texts as numbers: the stem in the upper half, the whole word in the lower.
+
+    The lower half is above the two stand-ins. The upper is 0 for a word shorter than a stem.
+    """
+    words, stems = words_and_stems(texts, STEM)
+    ids = stems >> 33 << 32 | np.maximum(words.values >> 33, ANY_WORD + 1)
+    return words._replace(values=ids.astype(np.int64))
+
+
+def _stem_ids(ids: np.ndarray) -> np.ndarray:
+    return ids & ~_WORD_BITS | ANY_WORD
 
 
 def _shifted(ids: np.ndarray, words: Hashes) -> np.ndarray:
-    earlier = np.roll(ids, 1)
+    earlier = np.roll(ids & _WORD_BITS, 1)
     earlier[words.bounds[:-1][words.lengths > 0]] = _START
     return earlier
 
@@ -52,17 +70,23 @@ def _count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in slices(batches, _COUNT_BYTES):
         for toxic in (False, True):
             words = word_ids(batch["text"].filter(np.asarray(batch["toxic"]) == toxic))
-            previous = _shifted(words.values, words)
-            for first, before in ((ANY_WORD, previous), (previous, _shifted(previous, words))):
-                grams = words.values << 32 | first
+            whole, stems, owners = words.values & _WORD_BITS, words.values >> 32, words.owners
+            previous = _shifted(whole, words)
+            # Stems are counted as negative words. Pairs are most of the rows, so they carry none.
+            for grams, stem, before in (
+                (whole << 32 | ANY_WORD, stems, previous),
+                (-stems << 32 | ANY_WORD, stems, previous),
+                (whole << 32 | previous, np.zeros_like(stems), _shifted(previous, words)),
+            ):
                 order = np.argsort(grams, kind="stable")
                 is_new = run_starts(grams[order])
                 starts = np.flatnonzero(is_new)
-                in_new_text = is_new | run_starts(words.owners[order])
+                in_new_text = is_new | run_starts(owners[order])
                 settings = 1 << before[order] % _SETTING_BITS
                 yield pa.record_batch(
                     {
                         "gram": grams[order[starts]],
+                        "stem": np.maximum.reduceat(stem[order], starts),
                         "toxic": np.full(len(starts), toxic),
                         "uses": np.diff(starts, append=len(order)),
                         "texts": np.add.reduceat(in_new_text, starts, dtype=np.int64),
@@ -104,29 +128,32 @@ def _with_contrast(grams: DataFrame, toxic_shares: Sequence[float]) -> DataFrame
 def count_expressions(
     examples: DataFrame, toxic_shares: Sequence[float], min_contrast: float
 ) -> DataFrame:
-    """Counts over every whole ``text``, by class, of all words and of the distinctive pairs.
+    """Counts over every whole ``text``, by class, of all words and stems and distinctive pairs.
 
     A row has the ``word``, the ``previous`` one or ``ANY_WORD``, its ``contrast``, and for each
-    class its ``uses`` and ``continuations``: how many distinct words it follows.
+    class its ``uses`` and ``continuations``: how many distinct words it follows, or 0 for a stem.
     """
     partial = examples.select("text", "toxic").mapInArrow(
-        _count_batches, "gram long, toxic boolean, uses long, texts long, settings long"
+        _count_batches, "gram long, stem long, toxic boolean, uses long, texts long, settings long"
     )
     partial = partial.selectExpr("*", "gram >> 32 AS word", "gram & 2147483647 AS previous")
+    partial = partial.where("word != 0")
     spread = partial.withColumn("salt", F.col("previous") % _SALTS).repartition("word", "salt")
     merges = {"uses": "sum", "texts": "sum", "settings": "bit_or"}
     grams = spread.groupBy("word", "salt", "previous").agg(
+        F.max("stem").alias("stem"),
         *(
             F.expr(f"{merge}(if(toxic = {name == 'toxic'}, {field}, 0)) AS {name}_{field}")
             for name in CLASSES
             for field, merge in merges.items()
-        )
+        ),
     )
     is_pair = F.col("previous") != ANY_WORD
     is_kept = is_pair & (F.col("contrast") >= min_contrast)
     targets = F.when(is_kept, F.array(F.lit(ANY_WORD), "previous")).otherwise(F.lit([ANY_WORD]))
     credited = _with_contrast(grams, toxic_shares).withColumn("target", F.explode(targets))
     totals = credited.groupBy("word", "target").agg(
+        F.max("stem").alias("stem"),
         F.expr("sum(if(previous = target, contrast, 0)) AS contrast"),
         *(F.expr(f"sum(if(previous = target, {c}_uses, 0)) AS {c}_uses") for c in CLASSES),
         *(
@@ -134,58 +161,178 @@ def count_expressions(
             for name in CLASSES
         ),
     )
-    return totals.withColumnRenamed("target", "previous")
+    word = F.expr(f"shiftleft(stem, 32) | greatest(word, {ANY_WORD})")
+    return totals.withColumn("word", word).drop("stem").withColumnRenamed("target", "previous")
 
 
-def _by_class(table: pa.Table, field: str) -> np.ndarray:
-    return np.array([table[f"{name}_{field}"].to_numpy() for name in CLASSES], float)
+def _per_class(**templates: str) -> dict[str, Column]:
+    """For each class, the columns ``CLASS_FIELD`` from SQL in which ``@`` is the class."""
+    return {
+        f"{name}_{field}": F.expr(template.replace("@", name))
+        for field, template in templates.items()
+        for name in CLASSES
+    }
 
 
-class ClassModels:
-    """The two models, from rows of :func:`count_expressions`.
+def _with_totals(rows: DataFrame, totals: dict[str, Column]) -> DataFrame:
+    values = rows.agg(*totals.values()).first()
+    return rows.withColumns({name: F.lit(float(value)) for name, value in zip(totals, values)})
+
 
-    ``totals`` are each class's continuations over all words. Those not among ``words`` count as
-    one unknown word.
+def _with_stem_totals(rows: DataFrame, totals: dict[str, Column]) -> DataFrame:
+    stems = rows.groupBy("stem").agg(*(total.alias(name) for name, total in totals.items()))
+    return rows.join(stems, "stem")
+
+
+def _unigrams(counts: DataFrame, min_contrast: float) -> DataFrame:
+    """Each class's ``chance`` of every word, and that of the entry that it backs off to.
+
+    A stem's row stands for its unseen words, and that of ``ANY_WORD`` for all other unseen ones.
     """
+    unknown = counts.sparkSession.range(ANY_WORD, ANY_WORD + 1, numPartitions=1).toDF("word")
+    words = counts.where(f"previous = {ANY_WORD}").unionByName(unknown, True).fillna(0)
+    words = words.withColumns(
+        {
+            # A word that has no stem is a group of its own.
+            "stem": F.expr(f"if(word > {_WORD_BITS}, (word & ~{_WORD_BITS}) | {ANY_WORD}, word)"),
+            "seen": F.expr("ordinary_continuations + toxic_continuations"),
+            # The chance that both classes use it alike: even odds at ``min_contrast``.
+            "alike": 0.5 + 0.5 * F.tanh((min_contrast - F.col("contrast")) / 4),
+        }
+    )
+    sizes = _per_class(total="greatest(sum(@_continuations), 1)")
+    words = _with_totals(words, sizes | {"total": F.expr("sum(seen + 1)")})
+    differs = F.expr(f"max(if(word = stem AND word > {_WORD_BITS}, 1 - alike, 0))")
+    in_stem = _per_class(in_stem="(sum(@_continuations) + 0.5D) / (sum(seen) + 1)")
+    words = _with_stem_totals(words, in_stem | {"stem_differs": differs})
+    words = words.withColumns(
+        _per_class(
+            own=f"greatest(@_continuations - {DISCOUNT}D, 0) / @_total",
+            spare=f"{DISCOUNT}D * least(@_continuations, {DISCOUNT}D) / @_total",
+            support="@_continuations * ln(@_in_stem * (ordinary_total + toxic_total) / @_total)",
+        )
+    )
+    # The chance that a word is used as its stem is, which its own counts raise or lower.
+    follows = F.expr("stem_differs * (1 + tanh((ordinary_support + toxic_support) / 2)) / 2")
+    words = words.withColumns(
+        {
+            "follows": follows,
+            "alike": F.expr("if(seen = 0, 1, alike)"),
+            "shared": F.expr("(seen + 1) / total"),
+        }
+    )
+    words = words.withColumns(
+        _per_class(
+            kept="@_own * (1 - alike)",
+            to_stem="(@_own * alike + @_spare) * follows",
+            to_even="@_own * alike * (1 - follows)",
+        )
+        | {
+            "stem_claim": F.expr("shared * alike * follows"),
+            "even_claim": F.expr("shared * alike * (1 - follows)"),
+        }
+    )
+    fields = (f"{c}_{field}" for c in CLASSES for field in ("uses", "kept", "to_stem", "to_even"))
+    words = words.select("word", "stem", "contrast", "shared", "stem_claim", "even_claim", *fields)
+    rates = _per_class(
+        even_rate="coalesce(try_divide(sum(@_to_even), sum(even_claim)), 0)",
+        shared_rate="1 - sum(@_kept + @_to_stem + @_to_even)",
+    )
+    words = _with_totals(written(words, "words"), rates).withColumns(
+        _per_class(chance="@_kept + @_even_rate * even_claim + @_shared_rate * shared")
+    )
+    rate = "coalesce(try_divide(sum(@_to_stem), sum(stem_claim)), 0)"
+    unseen = f"sum(if(word = stem, @_chance, 0)) + sum(if(word = stem, stem_claim, 0)) * {rate}"
+    words = _with_stem_totals(words, _per_class(stem_rate=rate, unseen=unseen))
+    chances = _per_class(
+        uses="@_uses",
+        chance="@_chance + @_stem_rate * stem_claim",
+        unseen="if(word = stem, NULL, @_unseen)",
+    )
+    return written(words.withColumns(chances).select("word", "contrast", *chances), "unigrams")
+
+
+def _terms(rows: DataFrame, kind: str, key: str, factor: str) -> DataFrame:
+    return rows.selectExpr(
+        f"{kind} AS kind",
+        f"{key} AS key",
+        "contrast",
+        "ordinary_uses + toxic_uses AS uses",
+        *(f"rint(ln({factor.replace('@', c)}) * {_GRID}) / {_GRID} AS {c}" for c in CLASSES),
+    )
+
+
+def model_terms(counts: DataFrame, min_contrast: float) -> tuple[DataFrame, np.ndarray]:
+    """The two models from :func:`count_expressions`, and their log chances of an unknown word.
+
+    The log chance of a word after another is that of an unknown word plus a term of each ``kind``:
+    for its ``stem``, the ``word``, the ``context`` before it and the ``pair``. A row has a term's
+    ``key``, its value for each class, its ``contrast`` and ``uses``. A missing term is 0.
+    """
+    words = _unigrams(counts, min_contrast)
+    is_unknown = F.col("word") == ANY_WORD
+    unknown = words.where(is_unknown).select(*(f"{name}_chance" for name in CLASSES)).first()
+    words = words.where(~is_unknown).fillna({f"{c}_unseen": p for c, p in zip(CLASSES, unknown)})
+
+    whole = F.col("word").bitwiseAND(_WORD_BITS)
+    known = words.withColumn("word", whole).where(~is_unknown)
+    firsts = known.selectExpr("word AS previous", *(f"{c}_uses AS {c}_before" for c in CLASSES))
+    pairs = counts.where(f"previous != {ANY_WORD}").join(firsts, "previous")
+    pairs = pairs.join(known.select("word", *(f"{name}_chance" for name in CLASSES)), "word")
+    direct = _per_class(direct=f"greatest(@_uses - {DISCOUNT}D, 0) / greatest(@_before, 1)")
+    pairs = written(pairs.withColumns(direct), "pairs")
+    contexts = pairs.groupBy("previous").agg(
+        F.max("contrast").alias("contrast"),
+        *(F.expr(f"sum({c}_uses) AS {c}_uses") for c in CLASSES),
+        *(F.expr(f"1 - sum({c}_direct) AS {c}_backoff") for c in CLASSES),
+    )
+    pairs = pairs.join(contexts.select("previous", *(f"{c}_backoff" for c in CLASSES)), "previous")
+
+    word_kind = f"if((word & {_WORD_BITS}) = {ANY_WORD}, 'stem', 'word')"
+    pair_key = "~(shiftleft(word, 32) | previous)"
+    terms = (
+        _terms(words, word_kind, "word", "@_chance / @_unseen")
+        .union(_terms(contexts, "'context'", "~previous", "@_backoff"))
+        .union(_terms(pairs, "'pair'", pair_key, "1 + @_direct / (@_backoff * @_chance)"))
+    )
+    return terms, np.rint(np.log(unknown) * _GRID) / _GRID
+
+
+def _keys(previous: np.ndarray, word: np.ndarray) -> dict[str, np.ndarray]:
+    pair = (word & _WORD_BITS) << 32 | previous
+    return {"stem": _stem_ids(word), "word": word, "context": ~previous, "pair": ~pair}
+
+
+class ClassModels:
+    """The two models, from what :func:`model_terms` gives."""
+
+    def __init__(self, terms: pa.Table, unknown: np.ndarray):
+        terms = terms.sort_by("key")
+        self._keys, self._unknown = terms["key"].to_numpy(), unknown
+        self._terms = np.array([np.append(terms[name].to_numpy(), 0) for name in CLASSES])
+
+    @property
+    def vocabulary(self) -> np.ndarray:
+        """The ids of the words, and of the stems, which stand for their unseen words."""
+        return self._keys[self._keys > 0]
 
-    def __init__(self, words: pa.Table, pairs: pa.Table, totals: np.ndarray, min_contrast: float):
-        words = words.sort_by("word")
-        self.vocabulary = words["word"].to_numpy()
-        counts = _by_class(words, "continuations")
-        counts = np.column_stack([counts, totals - counts.sum(axis=1)])
-        shared = (counts.sum(axis=0) + 1) / (counts.sum() + counts.shape[1])
-
-        own = np.maximum(counts - DISCOUNT, 0) / np.maximum(totals, 1)[:, None]
-        # The chance that both classes use a word alike: even odds at ``min_contrast``.
-        alike = np.append(0.5 + 0.5 * np.tanh((min_contrast - words["contrast"].to_numpy()) / 4), 1)
-        own = own * (1 - alike) + np.outer(own @ alike, shared * alike / (shared @ alike))
-        self._unigrams = own + (1 - own.sum(axis=1, keepdims=True)) * shared
-
-        firsts = places(self.vocabulary, pairs["previous"].to_numpy())
-        seconds = places(self.vocabulary, pairs["word"].to_numpy())
-        listed = np.flatnonzero(np.maximum(firsts, seconds) < len(self.vocabulary))
-        listed = listed[np.lexsort((seconds[listed], firsts[listed]))]
-        firsts, self._pairs = firsts[listed], firsts[listed] << 32 | seconds[listed]
-        direct = np.maximum(_by_class(pairs, "uses")[:, listed] - DISCOUNT, 0)
-        direct /= np.maximum(_by_class(words, "uses")[:, firsts], 1)
-        self._direct = np.column_stack([direct, np.zeros(len(CLASSES))])
-        self._backoffs = 1.0 - np.array([np.bincount(firsts, row, len(shared)) for row in direct])
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        distinct = pa.array(keys).dictionary_encode()
+        return places(self._keys, distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
 
     def probabilities(self, previous: np.ndarray, word: np.ndarray) -> np.ndarray:
         """For each class, the chance of a word after another. Both are places in the vocabulary."""
-        chances = self._unigrams.take(word, axis=1)
-        led = np.flatnonzero((self._backoffs.min(axis=0) < 1)[previous])
-        pair = places(self._pairs, previous[led] << 32 | word[led])
-        chances[:, led] = self._direct[:, pair] + self._backoffs[:, previous[led]] * chances[:, led]
-        return chances
+        ids = np.append(self.vocabulary, ANY_WORD)
+        keys = _keys(ids[previous] & _WORD_BITS, ids[word])
+        keys["stem"][keys["stem"] == keys["word"]] = ANY_WORD
+        logs = sum(self._terms[:, self._places(wanted)] for wanted in keys.values())
+        return np.exp(self._unknown[:, None] + logs)
 
     def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each class, the mean log chance of a word of each text; and their word counts."""
         words = word_ids(texts)
-        distinct = pa.array(words.values).dictionary_encode()
-        word = places(self.vocabulary, distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
-        previous = np.roll(word, 1)
-        previous[words.bounds[:-1][words.lengths > 0]] = len(self.vocabulary)
-        logs, owners = np.log(self.probabilities(previous, word)), words.owners
-        sums = np.array([np.bincount(owners, row, len(texts)) for row in logs])
+        sums, owners = np.outer(self._unknown, words.lengths), words.owners
+        for keys in _keys(_shifted(words.values, words), words.values).values():
+            found = self._places(keys)
+            sums += [np.bincount(owners, row[found], len(texts)) for row in self._terms]
         return sums / np.maximum(words.lengths, 1), words.lengths

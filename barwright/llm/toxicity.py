@@ -20,7 +20,7 @@ from barwright.llm.batches import (
     unused_name,
     whole_text,
 )
-from barwright.llm.kneser_ney import ANY_WORD, CLASSES, ClassModels, count_expressions
+from barwright.llm.kneser_ney import CLASSES, ClassModels, count_expressions, model_terms
 from barwright.sources.scratch import written
 
 THRESHOLD = 0.3
@@ -68,17 +68,13 @@ def fit(
     ).first()
 
     counts = count_expressions(examples, (base_rate, byte_share), min_contrast)
-    counts = written(counts, "expressions")
-    words, pairs = (counts.where(f"previous {test} {ANY_WORD}") for test in ("=", "!="))
-    totals = words.agg(*(F.expr(f"coalesce(sum({c}_continuations), 0)") for c in CLASSES)).first()
-    priority = [
-        F.expr(f"if(contrast >= {min_contrast}, contrast, 0)").desc(),
-        F.expr("ordinary_uses + toxic_uses").desc(),
-        "word",
-        "previous",
-    ]
-    words, pairs = (rows.orderBy(*priority).limit(max_entries).toArrow() for rows in (words, pairs))
-    models = ClassModels(words, pairs, np.array(totals, float), min_contrast)
+    terms, unknown = model_terms(written(counts, "expressions"), min_contrast)
+    distinctive = F.expr(f"if(contrast >= {min_contrast}, contrast, 0)")
+    words, pairs = (
+        terms.where(side).orderBy(distinctive.desc(), F.desc("uses"), "key").limit(max_entries)
+        for side in ("key > 0", "key < 0")
+    )
+    models = ClassModels(words.union(pairs).toArrow(), unknown)
     if base_rate in (0, 1):
         return ToxicityModel(models, 0.0, np.inf if base_rate else -np.inf, base_rate)
 

@@ -86,13 +86,8 @@ def byte_mask(data: np.ndarray, test: Callable[[str], bool]) -> np.ndarray:
     return mask
 
 
-def word_hashes(
-    texts: pa.Array, in_word: Callable[[str], bool] = is_wordlike, stem: int | None = None
-) -> Hashes:
-    """The lower-cased words of non-null texts, or their first ``stem`` characters.
-
-    A word is a run of characters that are ``in_word``.
-    """
+def _word_spans(texts: pa.Array, in_word: Callable[[str], bool]) -> tuple[np.ndarray, ...]:
+    """The lower-cased bytes, where words start and end in them, and each text's bounds in words."""
     data, text_bounds = utf8(pc.utf8_lower(texts))
     inside = byte_mask(data, in_word)
     joined = np.zeros(len(data) + 1, bool)
@@ -100,12 +95,35 @@ def word_hashes(
     joined[text_bounds] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     ends = np.flatnonzero(inside & ~joined[1:]) + 1
+    return data, starts, ends, np.searchsorted(starts, text_bounds)
+
+
+def _advanced(data: np.ndarray, starts: np.ndarray, characters: int) -> np.ndarray:
+    for _ in range(characters):
+        starts = starts + _WIDTHS[data.take(starts, mode="clip")]
+    return starts
+
+
+def word_hashes(
+    texts: pa.Array, in_word: Callable[[str], bool] = is_wordlike, stem: int | None = None
+) -> Hashes:
+    """The lower-cased words of non-null texts, or their first ``stem`` characters.
+
+    A word is a run of characters that are ``in_word``.
+    """
+    data, starts, ends, bounds = _word_spans(texts, in_word)
     if stem:
-        cuts = starts
-        for _ in range(stem):
-            cuts = np.minimum(cuts + _WIDTHS[data.take(cuts, mode="clip")], ends)
-        ends = cuts
-    return Hashes(_hash_spans(data, starts, ends - starts), np.searchsorted(starts, text_bounds))
+        ends = np.minimum(_advanced(data, starts, stem), ends)
+    return Hashes(_hash_spans(data, starts, ends - starts), bounds)
+
+
+def words_and_stems(texts: pa.Array, stem: int) -> tuple[Hashes, np.ndarray]:
+    """:func:`word_hashes`, and the hash of each word's first ``stem`` characters; 0 if shorter."""
+    data, starts, ends, bounds = _word_spans(texts, is_wordlike)
+    cuts = _advanced(data, starts, stem)
+    stems, long = np.zeros(len(starts), np.uint64), np.flatnonzero(cuts <= ends)
+    stems[long] = _hash_spans(data, starts[long], (cuts - starts)[long])
+    return Hashes(_hash_spans(data, starts, ends - starts), bounds), stems
 
 
 def _hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -88,6 +88,22 @@ def test_a_few_insistent_texts_teach_a_word_but_a_single_one_does_not(spark):
     assert [row.predicted for row in toxicity.score(unseen, model).collect()] == [1, 0, 0]
 
 
+def test_a_word_is_judged_whole_and_only_an_unseen_one_by_its_stem(spark):
+    rng = random.Random(7)
+
+    def using(word, times):
+        return " ".join(f"{prose(rng, 48 // times)} {word}" for _ in range(times))
+
+    toxic = [using(word, 3) for word in ("blorgnik", "snarfhead") for _ in range(20)]
+    texts = toxic + [using("blorgette", 1) for _ in range(20)]
+    texts += [prose(rng, 50) for _ in range(260)]
+    marks = [(number, int(number < len(toxic))) for number in range(len(texts))]
+    model = toxicity.fit(documents(spark, texts), labelled(spark, marks))
+    unseen = [using("blorgnik", 3), using("blorgette", 12), using("snarfheads", 12)]
+    scored = toxicity.score(documents(spark, unseen), model)
+    assert [row.predicted for row in scored.collect()] == [1, 0, 1]
+
+
 @pytest.mark.parametrize(
     "marks, expected",
     [([], 0), ([(0, 0), (1, None), (None, 1)], 0), ([(0, 0), (0, 1)], 1), ([(2, 1), (3, 0)], 0.5)],
