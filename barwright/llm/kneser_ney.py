@@ -12,10 +12,11 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.llm.batches import places, run_starts, slices
+from barwright.llm.batches import bounds_of, places, run_starts, slices
 from barwright.llm.words import Hashes, words_and_stems
 from barwright.sources.scratch import written
 
@@ -43,6 +44,9 @@ _MAX_REPEATS = 4
 # Log chances are whole multiples of one over this, so that their sums are exact in any order.
 _GRID = 1 << 24
 
+# Of the terms that are not broadcast, tasks get a set of this many bits for each kind.
+_FILTER_BITS = 1 << 24
+
 _COUNT_BYTES = 4 << 20
 
 
@@ -233,7 +237,7 @@ def _unigrams(counts: DataFrame, min_contrast: float) -> DataFrame:
         }
     )
     fields = (f"{c}_{field}" for c in CLASSES for field in ("uses", "kept", "to_stem", "to_even"))
-    words = words.select("word", "stem", "contrast", "shared", "stem_claim", "even_claim", *fields)
+    words = words.select("word", "stem", "shared", "stem_claim", "even_claim", *fields)
     rates = _per_class(
         even_rate="coalesce(try_divide(sum(@_to_even), sum(even_claim)), 0)",
         shared_rate="1 - sum(@_kept + @_to_stem + @_to_even)",
@@ -249,14 +253,13 @@ def _unigrams(counts: DataFrame, min_contrast: float) -> DataFrame:
         chance="@_chance + @_stem_rate * stem_claim",
         unseen="if(word = stem, NULL, @_unseen)",
     )
-    return written(words.withColumns(chances).select("word", "contrast", *chances), "unigrams")
+    return written(words.withColumns(chances).select("word", *chances), "unigrams")
 
 
 def _terms(rows: DataFrame, kind: str, key: str, factor: str) -> DataFrame:
     return rows.selectExpr(
         f"{kind} AS kind",
         f"{key} AS key",
-        "contrast",
         "ordinary_uses + toxic_uses AS uses",
         *(f"rint(ln({factor.replace('@', c)}) * {_GRID}) / {_GRID} AS {c}" for c in CLASSES),
     )
@@ -267,7 +270,7 @@ def model_terms(counts: DataFrame, min_contrast: float) -> tuple[DataFrame, np.n
 
     The log chance of a word after another is that of an unknown word plus a term of each ``kind``:
     for its ``stem``, the ``word``, the ``context`` before it and the ``pair``. A row has a term's
-    ``key``, its value for each class, its ``contrast`` and ``uses``. A missing term is 0.
+    ``key``, its value for each class and its ``uses``. A missing term is 0.
     """
     words = _unigrams(counts, min_contrast)
     is_unknown = F.col("word") == ANY_WORD
@@ -282,7 +285,6 @@ def model_terms(counts: DataFrame, min_contrast: float) -> tuple[DataFrame, np.n
     direct = _per_class(direct=f"greatest(@_uses - {DISCOUNT}D, 0) / greatest(@_before, 1)")
     pairs = written(pairs.withColumns(direct), "pairs")
     contexts = pairs.groupBy("previous").agg(
-        F.max("contrast").alias("contrast"),
         *(F.expr(f"sum({c}_uses) AS {c}_uses") for c in CLASSES),
         *(F.expr(f"1 - sum({c}_direct) AS {c}_backoff") for c in CLASSES),
     )
@@ -303,12 +305,33 @@ def _keys(previous: np.ndarray, word: np.ndarray) -> dict[str, np.ndarray]:
     return {"stem": _stem_ids(word), "word": word, "context": ~previous, "pair": ~pair}
 
 
+def key_filters(terms: DataFrame) -> dict[str, np.ndarray]:
+    """For each kind among the terms, a set of bits that rules out most keys that none has."""
+    slots = terms.selectExpr("kind", f"int((key ^ (key >> 32)) & {_FILTER_BITS - 1}) AS slot")
+    cells = slots.groupBy("kind", F.expr("slot >> 6 AS cell"))
+    cells = cells.agg(F.expr("bit_or(shiftleft(1L, slot & 63)) AS bits")).toArrow()
+    filters = {}
+    for kind in cells["kind"].unique().to_pylist():
+        own = cells.filter(pc.field("kind") == kind)
+        filters[kind] = np.zeros(_FILTER_BITS // 64, np.int64)
+        filters[kind][own["cell"].to_numpy()] = own["bits"].to_numpy()
+    return filters
+
+
+def _may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slots = (keys ^ keys >> 32) & (_FILTER_BITS - 1)
+    return (bits[slots >> 6] >> (slots & 63) & 1).astype(bool)
+
+
 class ClassModels:
-    """The two models, from what :func:`model_terms` gives."""
+    """The two models, from what :func:`model_terms` gives.
+
+    If ``terms`` are only a part of them, ``elsewhere`` has the :func:`key_filters` of the others.
+    """
 
-    def __init__(self, terms: pa.Table, unknown: np.ndarray):
+    def __init__(self, terms: pa.Table, unknown: np.ndarray, elsewhere: dict[str, np.ndarray]):
         terms = terms.sort_by("key")
-        self._keys, self._unknown = terms["key"].to_numpy(), unknown
+        self._keys, self._unknown, self._elsewhere = terms["key"].to_numpy(), unknown, elsewhere
         self._terms = np.array([np.append(terms[name].to_numpy(), 0) for name in CLASSES])
 
     @property
@@ -328,11 +351,27 @@ class ClassModels:
         logs = sum(self._terms[:, self._places(wanted)] for wanted in keys.values())
         return np.exp(self._unknown[:, None] + logs)
 
-    def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each class, the mean log chance of a word of each text; and their word counts."""
+    def log_likelihoods(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's log chance for each class, its ``n_words``, and keys of terms yet to add."""
         words = word_ids(texts)
-        sums, owners = np.outer(self._unknown, words.lengths), words.owners
-        for keys in _keys(_shifted(words.values, words), words.values).values():
+        sums, all_owners = np.outer(self._unknown, words.lengths), words.owners
+        pending, may_pair = [np.empty((2, 0), np.int64)], slice(None)
+        for kind, keys in _keys(_shifted(words.values, words), words.values).items():
+            wanted = may_pair if kind == "pair" else slice(None)
+            keys, owners = keys[wanted], all_owners[wanted]
             found = self._places(keys)
             sums += [np.bincount(owners, row[found], len(texts)) for row in self._terms]
-        return sums / np.maximum(words.lengths, 1), words.lengths
+            may_exist = found < len(self._keys)
+            if kind in self._elsewhere:
+                missed = np.flatnonzero(~may_exist)
+                missed = missed[_may_hold(self._elsewhere[kind], keys[missed])]
+                pending.append(np.array([owners[missed], keys[missed]]))
+                may_exist[missed] = True
+            if kind == "context":
+                may_pair = may_exist
+        owners, keys = np.hstack(pending)
+        bounds = bounds_of(np.bincount(owners, minlength=len(texts)))
+        lists = pa.ListArray.from_arrays(bounds, keys[np.argsort(owners, kind="stable")])
+        return pa.StructArray.from_arrays(
+            [*sums, words.lengths, lists], [*CLASSES, "n_words", "pending"]
+        )

@@ -20,7 +20,14 @@ from barwright.llm.batches import (
     unused_name,
     whole_text,
 )
-from barwright.llm.kneser_ney import CLASSES, ClassModels, count_expressions, model_terms
+from barwright.llm.kneser_ney import (
+    CLASSES,
+    ClassModels,
+    count_expressions,
+    key_filters,
+    model_terms,
+)
+from barwright.operators.skew import broadcast_if_small
 from barwright.sources.scratch import written
 
 THRESHOLD = 0.3
@@ -28,7 +35,7 @@ THRESHOLD = 0.3
 # The most labelled documents that are learned from. It also bounds the broadcast of their labels.
 MAX_EXAMPLES = 1_000_000
 
-# The most words, and the most word pairs, in the models that are broadcast.
+# The most terms for words, and for word pairs, that a scoring task holds. The others are joined.
 MAX_ENTRIES = 200_000
 
 # An expression that both classes use alike reaches this G statistic about once in 40,000.
@@ -36,9 +43,13 @@ MIN_CONTRAST = 17.5
 
 
 class ToxicityModel(NamedTuple):
-    """The language models, their calibration, and the share of toxic examples."""
+    """The language models, their calibration, and the share of toxic examples.
+
+    ``further_terms`` is the part of the models that is too much for a task to hold, if any.
+    """
 
     language_models: ClassModels
+    further_terms: DataFrame | None
     slope: float
     intercept: float
     base_rate: float
@@ -69,21 +80,31 @@ def fit(
 
     counts = count_expressions(examples, (base_rate, byte_share), min_contrast)
     terms, unknown = model_terms(written(counts, "expressions"), min_contrast)
-    distinctive = F.expr(f"if(contrast >= {min_contrast}, contrast, 0)")
-    words, pairs = (
-        terms.where(side).orderBy(distinctive.desc(), F.desc("uses"), "key").limit(max_entries)
-        for side in ("key > 0", "key < 0")
-    )
-    models = ClassModels(words.union(pairs).toArrow(), unknown)
+    models, further = _divided(terms, unknown, max_entries)
     if base_rate in (0, 1):
-        return ToxicityModel(models, 0.0, np.inf if base_rate else -np.inf, base_rate)
+        return ToxicityModel(models, further, 0.0, np.inf if base_rate else -np.inf, base_rate)
 
-    fits = examples.select("toxic", _likelihoods(examples, models).alias("fit"))
+    fits = _with_fit(examples, "fit", models, further)
     # A filter on the fit would move below the join, and so have every document scored.
-    ratio = F.expr("if(fit.n_words > 0, round(fit.toxic - fit.ordinary, 4), NULL) AS ratio")
+    ratio = F.expr("if(fit.has_words, round(fit.toxic - fit.ordinary, 4), NULL) AS ratio")
     bins = fits.groupBy(ratio).agg(F.count_if("toxic"), F.count("*")).toArrow().drop_null()
     columns = (column.to_numpy() for column in bins.sort_by("ratio").columns)
-    return ToxicityModel(models, *_calibration(*columns), base_rate)
+    return ToxicityModel(models, further, *_calibration(*columns), base_rate)
+
+
+def _divided(
+    terms: DataFrame, unknown: np.ndarray, max_entries: int
+) -> tuple[ClassModels, DataFrame | None]:
+    """The models with the most used terms, and a table of all others if there are any."""
+    words, pairs = (
+        terms.where(side).orderBy(F.desc("uses"), "key").limit(max_entries)
+        for side in ("kind IN ('stem', 'word')", "kind IN ('context', 'pair')")
+    )
+    held = written(words.union(pairs).select("key", *CLASSES), "terms")
+    further = written(terms.join(F.broadcast(held), "key", "left_anti").drop("uses"), "terms")
+    elsewhere = key_filters(further)
+    models = ClassModels(held.toArrow(), unknown, elsewhere)
+    return models, broadcast_if_small(further.drop("kind")) if elsewhere else None
 
 
 def _calibration(ratios: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> tuple[float, float]:
@@ -111,33 +132,69 @@ def _calibration(ratios: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> tu
 def _likelihoods(docs: DataFrame, models: ClassModels) -> Column:
     load_models = shipped(docs.sparkSession, models)
 
-    @F.arrow_udf("ordinary double, toxic double, n_words long")
+    @F.arrow_udf("ordinary double, toxic double, n_words long, pending array<long>")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         loaded = load_models()
         for texts in batches:
-            logs, lengths = zip(*(loaded.log_likelihoods(texts[span]) for span in spans(texts)))
-            columns = [*np.hstack(logs), np.hstack(lengths)]
-            yield pa.StructArray.from_arrays(columns, [*CLASSES, "n_words"])
+            yield pa.concat_arrays([loaded.log_likelihoods(texts[span]) for span in spans(texts)])
 
     return measure(whole_text())
 
 
+def _per_word(sums: Column) -> Column:
+    means = ((sums[name] / F.greatest(sums["n_words"], F.lit(1))).alias(name) for name in CLASSES)
+    return F.struct(*means, (sums["n_words"] > 0).alias("has_words"))
+
+
+def _digest() -> Column:
+    return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32))
+
+
+def _joined_fits(docs: DataFrame, models: ClassModels, further: DataFrame) -> DataFrame:
+    """The ``digest`` and ``fit`` of each distinct text, with the further terms added by a join.
+
+    Copies of a text multiply its sums and its word count alike, which leaves the fit as it is.
+    """
+    fields = (*CLASSES, "n_words")
+    partial = docs.select(_digest().alias("digest"), _likelihoods(docs, models).alias("sums"))
+    keys = partial.select("digest", "sums.*").select("*", F.posexplode_outer("pending"))
+    keys = keys.selectExpr(
+        "digest", "col AS key", *(f"if(pos > 0, NULL, {name}) AS held_{name}" for name in fields)
+    )
+    totals = keys.join(further, "key", "left").groupBy("digest").agg(
+        *(F.expr(f"sum(held_{name}) + coalesce(sum({name}), 0) AS {name}") for name in CLASSES),
+        F.sum("held_n_words").alias("n_words"),
+    )
+    return totals.select("digest", _per_word(F.struct(*fields)).alias("fit"))
+
+
+def _with_fit(
+    docs: DataFrame, name: str, models: ClassModels, further: DataFrame | None
+) -> DataFrame:
+    if further is None:
+        sums = docs.withColumn(name, _likelihoods(docs, models))
+        return sums.withColumn(name, _per_word(F.col(name)))
+    key = unused_name(docs, "digest")
+    fits = broadcast_if_small(_joined_fits(docs, models, further).toDF(key, name))
+    return docs.withColumn(key, _digest()).join(fits, key, "left").drop(key)
+
+
 def _score(model: ToxicityModel, fit: Column) -> Column:
     log_odds = model.slope * (fit["toxic"] - fit["ordinary"]) + model.intercept
-    return F.when(fit["n_words"] > 0, 1 / (1 + F.exp(-log_odds))).otherwise(model.base_rate)
+    return F.when(fit["has_words"], 1 / (1 + F.exp(-log_odds))).otherwise(model.base_rate)
 
 
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add each whole text's ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` up.
 
     ``toxic_loglik`` and ``ordinary_loglik`` are the two log-likelihoods per word. A text that is
-    null or has no words scores the base rate. Every row gives one row, with no shuffle, and input
-    columns with these four names are replaced.
+    null or has no words scores the base rate. Every row gives one row, and input columns with these
+    four names are replaced. Nothing is shuffled unless the model has ``further_terms``.
     """
     name = unused_name(docs, "fit")
     fit = F.col(name)
     return (
-        docs.withColumn(name, _likelihoods(docs, model.language_models))
+        _with_fit(docs, name, model.language_models, model.further_terms)
         .withColumn("score", _score(model, fit))
         .withColumn("predicted", (F.col("score") >= threshold).cast("int"))
         .withColumns({f"{kind}_loglik": fit[kind] for kind in CLASSES})
@@ -147,4 +204,10 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that :func:`score` puts below ``threshold``, unchanged."""
-    return docs.where(_score(model, _likelihoods(docs, model.language_models)) < threshold)
+    if model.further_terms is None:
+        fit = _per_word(_likelihoods(docs, model.language_models))
+        return docs.where(_score(model, fit) < threshold)
+    key = unused_name(docs, "digest")
+    fits = _joined_fits(docs, model.language_models, model.further_terms)
+    toxic = fits.where(_score(model, F.col("fit")) >= threshold).select(F.col("digest").alias(key))
+    return docs.join(broadcast_if_small(toxic), _digest() == F.col(key), "left_anti")

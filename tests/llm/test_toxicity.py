@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -48,6 +49,19 @@ def test_scores_heed_word_order_and_length_but_not_repetition(spark, corpus):
     assert [scored[number].score for number in (3, 4, 5)] == [pytest.approx(184 / 1_100)] * 3
 
 
+@pytest.mark.parametrize("max_entries", [0, 1, 500])
+def test_terms_beyond_what_a_task_holds_count_all_the_same(spark, corpus, max_entries):
+    docs, marks, whole = corpus
+    labels = labelled(spark, list(enumerate(marks))[:1_100])
+    divided = toxicity.fit(docs, labels, max_entries=max_entries)
+    odd = [(None, "ba go kwix"), (None, "ba go kwix"), (1, "ba go kwix"), (1, None), (2, "?!")]
+    docs = docs.union(documents(spark, odd, "score", "toxic", "fit"))
+    for apply in (toxicity.score, toxicity.drop_toxic):
+        found, expected = apply(docs, divided), apply(docs, whole)
+        assert found.columns == expected.columns
+        assert not Counter(found.collect()).items() ^ Counter(expected.collect()).items()
+
+
 def test_both_models_are_probability_distributions(corpus):
     models = corpus[2].language_models
     words = np.arange(len(models.vocabulary) + 1)
