@@ -130,12 +130,18 @@ def _with_contrast(grams: DataFrame, toxic_shares: Sequence[float]) -> DataFrame
 
 
 def count_expressions(
-    examples: DataFrame, toxic_shares: Sequence[float], min_contrast: float
+    examples: DataFrame,
+    toxic_shares: Sequence[float],
+    min_contrast: float,
+    min_copies: float = np.inf,
 ) -> DataFrame:
     """Counts over every whole ``text``, by class, of all words and stems and distinctive pairs.
 
     A row has the ``word``, the ``previous`` one or ``ANY_WORD``, its ``contrast``, and for each
     class its ``uses`` and ``continuations``: how many distinct words it follows, or 0 for a stem.
+
+    Copies add no contrast, so a pair is also kept if no ordinary text holds it but ``min_copies``
+    toxic ones do, and so many would reach ``min_contrast`` if each were a sighting.
     """
     partial = examples.select("text", "toxic").mapInArrow(
         _count_batches, "gram long, stem long, toxic boolean, uses long, texts long, settings long"
@@ -153,7 +159,9 @@ def count_expressions(
         ),
     )
     is_pair = F.col("previous") != ANY_WORD
-    is_kept = is_pair & (F.col("contrast") >= min_contrast)
+    by_chance = F.pow(F.lit(max(toxic_shares)), "toxic_texts") > np.exp(-min_contrast / 2)
+    only_toxic = (F.col("ordinary_texts") == 0) & (F.col("toxic_texts") >= min_copies) & ~by_chance
+    is_kept = is_pair & ((F.col("contrast") >= min_contrast) | only_toxic)
     targets = F.when(is_kept, F.array(F.lit(ANY_WORD), "previous")).otherwise(F.lit([ANY_WORD]))
     credited = _with_contrast(grams, toxic_shares).withColumn("target", F.explode(targets))
     totals = credited.groupBy("word", "target").agg(
@@ -265,12 +273,17 @@ def _terms(rows: DataFrame, kind: str, key: str, factor: str) -> DataFrame:
     )
 
 
-def model_terms(counts: DataFrame, min_contrast: float) -> tuple[DataFrame, np.ndarray]:
+def model_terms(
+    counts: DataFrame, texts: Sequence[int], min_contrast: float, min_copies: int
+) -> tuple[DataFrame, np.ndarray]:
     """The two models from :func:`count_expressions`, and their log chances of an unknown word.
 
     The log chance of a word after another is that of an unknown word plus a term of each ``kind``:
     for its ``stem``, the ``word``, the ``context`` before it and the ``pair``. A row has a term's
     ``key``, its value for each class and its ``uses``. A missing term is 0.
+
+    ``texts`` are the sizes of the classes. A pair that only copies speak for counts as
+    ``min_copies`` uses, so that a flood of one message does not crowd out all other toxic wording.
     """
     words = _unigrams(counts, min_contrast)
     is_unknown = F.col("word") == ANY_WORD
@@ -280,10 +293,19 @@ def model_terms(counts: DataFrame, min_contrast: float) -> tuple[DataFrame, np.n
     whole = F.col("word").bitwiseAND(_WORD_BITS)
     known = words.withColumn("word", whole).where(~is_unknown)
     firsts = known.selectExpr("word AS previous", *(f"{c}_uses AS {c}_before" for c in CLASSES))
-    pairs = counts.where(f"previous != {ANY_WORD}").join(firsts, "previous")
+    start = counts.sparkSession.range(1, numPartitions=1).select(*map(F.lit, (_START, *texts)))
+    surplus = F.expr(f"if(contrast < {min_contrast}, toxic_uses - {min_copies}, 0)")
+    pairs = counts.where(f"previous != {ANY_WORD}")
+    surpluses = pairs.groupBy("previous").agg(F.sum(surplus).alias("surplus"))
+    firsts = firsts.union(start).join(surpluses, "previous")
+    firsts = firsts.withColumn("toxic_before", F.expr("toxic_before - surplus"))
+    pairs = pairs.withColumn("toxic_uses", F.col("toxic_uses") - surplus).join(firsts, "previous")
     pairs = pairs.join(known.select("word", *(f"{name}_chance" for name in CLASSES)), "word")
     direct = _per_class(direct=f"greatest(@_uses - {DISCOUNT}D, 0) / greatest(@_before, 1)")
-    pairs = written(pairs.withColumns(direct), "pairs")
+    # Most pairs of a copied text are harmless alone, so it takes several to weigh as an insult.
+    lift = F.expr(f"if(contrast < {min_contrast}, {min_copies} * toxic_chance, 1)")
+    pairs = pairs.withColumns(direct).withColumn("toxic_direct", F.least("toxic_direct", lift))
+    pairs = written(pairs, "pairs")
     contexts = pairs.groupBy("previous").agg(
         *(F.expr(f"sum({c}_uses) AS {c}_uses") for c in CLASSES),
         *(F.expr(f"1 - sum({c}_direct) AS {c}_backoff") for c in CLASSES),

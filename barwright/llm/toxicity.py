@@ -41,6 +41,9 @@ MAX_ENTRIES = 200_000
 # An expression that both classes use alike reaches this G statistic about once in 40,000.
 MIN_CONTRAST = 17.5
 
+# Wording that always stands in one setting is learned from this many toxic texts and no others.
+MIN_COPIES = 5
+
 
 class ToxicityModel(NamedTuple):
     """The language models, their calibration, and the share of toxic examples.
@@ -72,14 +75,16 @@ def fit(
     known = known.groupBy("doc_id").agg(F.expr("max(int(toxic) = 1) AS toxic"))
     sample = written(bounded_sample(known, max_examples, known.count(), "doc_id"), "labels")
     examples = id_and_text(docs).join(F.broadcast(sample), "doc_id")
-    base_rate, byte_share = examples.selectExpr(
+    base_rate, byte_share, *texts = examples.selectExpr(
         "coalesce(avg(double(toxic)), 0)",
         "(coalesce(sum(int(toxic) * octet_length(text)), 0) + 1)"
         " / (coalesce(sum(octet_length(text)), 0) + 2)",
+        "count_if(NOT toxic)",
+        "count_if(toxic)",
     ).first()
 
-    counts = count_expressions(examples, (base_rate, byte_share), min_contrast)
-    terms, unknown = model_terms(written(counts, "expressions"), min_contrast)
+    counts = count_expressions(examples, (base_rate, byte_share), min_contrast, MIN_COPIES)
+    terms, unknown = model_terms(written(counts, "expressions"), texts, min_contrast, MIN_COPIES)
     models, further = _divided(terms, unknown, max_entries)
     if base_rate in (0, 1):
         return ToxicityModel(models, further, 0.0, np.inf if base_rate else -np.inf, base_rate)

@@ -118,6 +118,20 @@ def test_a_word_is_judged_whole_and_only_an_unseen_one_by_its_stem(spark):
     assert [row.predicted for row in scored.collect()] == [1, 0, 1]
 
 
+@pytest.mark.parametrize("copies", [6, 1_000])
+def test_a_copied_message_is_learned_without_crowding_out_the_insults(spark, corpus, copies):
+    docs, marks, _ = corpus
+    # The abusive message is made up for the test, of words that are harmless in any other order.
+    message = prose(random.Random(8), 15)
+    copied = [(number, message) for number in range(2_000, 2_000 + copies)]
+    unseen = [(-1, message), (-2, " ".join(reversed(message.split())))]
+    docs = docs.union(documents(spark, copied + unseen, "score", "toxic", "fit"))
+    labels = list(enumerate(marks))[:1_100] + [(number, 1) for number, _ in copied]
+    scored = by_id(toxicity.score(docs, toxicity.fit(docs, labelled(spark, labels))))
+    assert (scored[-1].predicted, scored[-2].predicted) == (1, 0)
+    assert np.mean([scored[at].predicted == marks[at] for at in range(1_100, 1_500)]) > 0.98
+
+
 @pytest.mark.parametrize(
     "marks, expected",
     [([], 0), ([(0, 0), (1, None), (None, 1)], 0), ([(0, 0), (0, 1)], 1), ([(2, 1), (3, 0)], 0.5)],
