@@ -146,9 +146,10 @@ def count_expressions(
     partial = examples.select("text", "toxic").mapInArrow(
         _count_batches, "gram long, stem long, toxic boolean, uses long, texts long, settings long"
     )
-    partial = partial.selectExpr("*", "gram >> 32 AS word", "gram & 2147483647 AS previous")
-    partial = partial.where("word != 0")
-    spread = partial.withColumn("salt", F.col("previous") % _SALTS).repartition("word", "salt")
+    word, previous = F.expr("gram >> 32"), F.expr("gram & 2147483647")
+    # The parts of a gram become columns only after the shuffle, which they would swell.
+    spread = partial.where(word != 0).repartition(word, previous % _SALTS)
+    spread = spread.withColumns({"word": word, "previous": previous, "salt": previous % _SALTS})
     merges = {"uses": "sum", "texts": "sum", "settings": "bit_or"}
     grams = spread.groupBy("word", "salt", "previous").agg(
         F.max("stem").alias("stem"),
@@ -173,8 +174,8 @@ def count_expressions(
             for name in CLASSES
         ),
     )
-    word = F.expr(f"shiftleft(stem, 32) | greatest(word, {ANY_WORD})")
-    return totals.withColumn("word", word).drop("stem").withColumnRenamed("target", "previous")
+    ids = F.expr(f"shiftleft(stem, 32) | greatest(word, {ANY_WORD})")
+    return totals.withColumn("word", ids).drop("stem").withColumnRenamed("target", "previous")
 
 
 def _per_class(**templates: str) -> dict[str, Column]:
