@@ -1,6 +1,7 @@
-"""The built-in catalogue: short licences in full, standard headers, and one-line notices."""
+"""The built-in catalogue: licences in full, standard headers, and one-line notices."""
 
 from collections.abc import Iterator
+from importlib import resources
 
 # From the fewest conditions on reuse to the most.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "non_commercial", "proprietary")
@@ -137,6 +138,25 @@ _LEAD_INS = (
     "This project is licensed under",
 )
 
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+# Last lines that some copies of a full text have.
+_CLOSINGS = {"Unlicense": "For more information, please refer to <https://unlicense.org/>"}
+
+
+def _full_texts(licence: str) -> Iterator[str]:
+    """A long licence as filed in ``full_licences``, with and without what follows its terms."""
+    file = resources.files(__package__) / "full_licences" / f"{licence}.txt"
+    if not file.is_file():
+        return
+    text = file.read_text(encoding="utf-8")
+    yield text
+    terms, end, _ = text.partition(_END_OF_TERMS)
+    if end:
+        yield from (terms, terms + end)
+    if licence in _CLOSINGS:
+        yield f"{text}\n{_CLOSINGS[licence]}"
+
 
 def known_texts() -> Iterator[tuple[str, str, str]]:
     """The identifier, category and text of every built-in wording."""
@@ -151,4 +171,5 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
         texts += [f"{lead_in} {title}" for lead_in in _LEAD_INS for title in titles]
         bodies = _WORDINGS.get(licence, [])
         texts += [f"{title}\n{body}" for title in ("", *titles) for body in bodies]
+        texts += _full_texts(licence)
         yield from ((licence, category, text) for text in texts)

@@ -1,4 +1,5 @@
 import textwrap
+from importlib import resources
 
 from barwright.llm import queries
 from barwright.llm.licence_texts import known_texts
@@ -35,6 +36,23 @@ def test_layout_and_spelling_do_not_matter_but_wording_does(spark):
     assert found[2].licences == ["BSD-3-Clause"]
 
 
+def test_long_licences_are_recognised_in_full(spark):
+    folder = resources.files("barwright.llm") / "full_licences"
+    texts = {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in folder.iterdir()}
+    apache = texts["Apache-2.0"]
+    # The copyright holder and the altered licence are made up for the test.
+    cases = [
+        *((licence, textwrap.indent(text, "# ")) for licence, text in texts.items()),
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2031 Ann Example")),
+        ("Apache-2.0", apache.partition("APPENDIX")[0]),
+        (None, texts["GPL-3.0"].replace("You may convey", "You may not convey")),
+    ]
+    found = by_id(scan_licences(documents(spark, [text for _, text in cases])))
+    assert len(texts) == 8
+    assert [found[at].text_licence for at in range(len(cases))] == [name for name, _ in cases]
+    assert all(row.category != "unknown" for row in found.values() if row.text_licence)
+
+
 def test_notices_inside_a_text_give_the_strictest_category(spark):
     notices = "Released under the MIT License.\nprose\n\nLicensed under\nCC BY-NC 4.0\n\n"
     texts = [f"{'words ' * 200_000}\n{notices}", "It is not released under the MIT License."]
