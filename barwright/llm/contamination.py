@@ -30,7 +30,7 @@ THRESHOLD = 0.8
 # At a similarity of 0.8, fingerprints differ in 19 bits on average and in over 35 once in 8,000.
 RADIUS = 35
 
-# The most benchmark shingles that are broadcast at once. More take several passes over the texts.
+# The most shingles of items that are searched for at once. More take several passes over the texts.
 PASS_SHINGLES = 2_000_000
 
 _WEIGHT_UNIT = 256
@@ -103,12 +103,31 @@ class ItemIndex:
         shingles = shingle_hashes(word_hashes(texts), self._matching.shingle_words)
         searched = np.flatnonzero(shingles.lengths)
         if self._matching.skip_foreign:
-            likely = np.flatnonzero(self._filter[self._slots(shingles.values)])
-            known = likely[places(self._known, shingles.values[likely]) < len(self._known)]
-            searched = np.unique(np.searchsorted(shingles.bounds, known, side="right") - 1)
+            searched = self._with_known(shingles)
         for text in searched.tolist():
             yield from ((text, match) for match in self._verified(shingles.of(text)))
 
+    def foreign_shingles(self, texts: pa.Array, lightest: int) -> Iterator[np.ndarray]:
+        """The unknown shingles of windows that could match if those weighed only ``lightest``."""
+        shingles = shingle_hashes(word_hashes(texts), self._matching.shingle_words)
+        for own in map(shingles.of, self._with_known(shingles)):
+            found = places(self._known, own)
+            is_foreign = found == len(self._known)
+            weights = np.where(is_foreign, lightest, self._weights[found])
+            totals, known = bounds_of(weights), bounds_of(weights * ~is_foreign)
+            opened = np.zeros(len(own) + 1, np.int64)
+            for width in {min(length, len(own)) for length in self._by_length}:
+                at_most = (known[width:] - known[:-width]) / (totals[width:] - totals[:-width])
+                starts = np.flatnonzero(at_most >= self._matching.threshold)
+                opened[starts] += 1
+                opened[starts + width] -= 1
+            yield np.unique(own[is_foreign & (np.cumsum(opened[:-1]) > 0)])
+
+    def _with_known(self, shingles: Hashes) -> np.ndarray:
+        likely = np.flatnonzero(self._filter[self._slots(shingles.values)])
+        known = likely[places(self._known, shingles.values[likely]) < len(self._known)]
+        return np.unique(np.searchsorted(shingles.bounds, known, side="right") - 1)
+
     def _verified(self, shingles: np.ndarray) -> Iterable[dict]:
         best = {}
         for item, start, width, distance in self._candidates(shingles):
@@ -170,10 +189,26 @@ def _shingled_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     return written(shingled.where("size(shingles) > 0"), "benchmark")
 
 
+def _foreign_shingles(docs: DataFrame, index: ItemIndex, lightest: int) -> DataFrame:
+    load_index = shipped(docs.sparkSession, index)
+
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded = load_index()
+        for batch in slices(batches):
+            if found := list(loaded.foreign_shingles(batch["text"], lightest)):
+                yield pa.record_batch({"shingle": np.unique(np.concatenate(found)).view(np.int64)})
+
+    return docs.select(whole_text().alias("text")).mapInArrow(gather, "shingle long")
+
+
 def _indexes(
-    benchmark: DataFrame, matching: Matching, pass_shingles: int
+    docs: DataFrame, benchmark: DataFrame, matching: Matching, pass_shingles: int
 ) -> Iterator[Callable[[], ItemIndex]]:
-    """The benchmark as one broadcast index per pass. Weights are those of the whole benchmark."""
+    """The benchmark as one broadcast index per pass. Weights are those of the whole benchmark.
+
+    A window may hold shingles that only the items of other passes share. So a pass first gathers
+    the unknown shingles of its possible matches in ``docs``, and gets their frequencies by a join.
+    """
     items = _shingled_items(benchmark, matching.shingle_words)
     item_count, size = items.agg(F.count("*"), F.sum(F.size("shingles"))).first()
     passes = (size or 0) // pass_shingles + 1
@@ -182,10 +217,19 @@ def _indexes(
     shared = uses.groupBy("shingle").agg(
         F.count("*").alias("count"), F.collect_set("pass").alias("passes")
     )
+    shared = shared.where("count > 1")
+    if passes > 1:
+        shared = written(shared, "shared")
     for number in range(passes):
+        is_own = F.expr(f"array_contains(passes, {number}L)")
         own_items = items.where(F.col("pass") == number).toArrow()
-        own_shared = shared.where(f"count > 1 AND array_contains(passes, {number}L)").drop("passes")
+        own_shared = shared.where(is_own).drop("passes")
         index = ItemIndex(own_items, own_shared.toArrow(), item_count, matching)
+        others = shared.where(~is_own).drop("passes")
+        if passes > 1 and (commonest := others.agg(F.max("count")).first()[0]):
+            wanted = _foreign_shingles(docs, index, shingle_weight(commonest, item_count))
+            needed = own_shared.union(others.join(wanted.distinct(), "shingle", "left_semi"))
+            index = ItemIndex(own_items, needed.toArrow(), item_count, matching)
         yield shipped(benchmark.sparkSession, index)
 
 
@@ -216,7 +260,8 @@ def find_matches(
 
         return id_and_text(docs).mapInArrow(search, from_arrow_schema(_MATCHES))
 
-    return reduce(DataFrame.union, map(searched, _indexes(benchmark, matching, pass_shingles)))
+    indexes = _indexes(docs, benchmark, matching, pass_shingles)
+    return reduce(DataFrame.union, map(searched, indexes))
 
 
 def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
@@ -247,7 +292,7 @@ def decontaminate(
     Each row is judged where it is read, by its own text alone. So nothing is shuffled however
     many rows go, and a clean row stays even if its id is null or also that of a leaking one.
     """
-    first, *further = map(_is_clean, _indexes(benchmark, matching, pass_shingles))
+    first, *further = map(_is_clean, _indexes(docs, benchmark, matching, pass_shingles))
     kept = docs.where(first)
     for is_clean in further:
         # Storing the rows between passes keeps a task from loading all indexes at once.

@@ -7,7 +7,13 @@ import numpy as np
 import pytest
 
 from barwright.llm import queries
-from barwright.llm.contamination import Matching, contamination_report, decontaminate, find_matches
+from barwright.llm.contamination import (
+    Matching,
+    _shingled_items,
+    contamination_report,
+    decontaminate,
+    find_matches,
+)
 from barwright.llm.simhash import BITS, HammingIndex
 from tests.llm.corpora import by_id, documents, edited, plan_of, prose
 
@@ -63,6 +69,24 @@ def test_matches_equal_brute_force(spark, matching, pass_shingles):
     assert "Exchange" not in plan_of(matches)
 
 
+def test_a_shingle_that_is_common_in_another_pass_keeps_its_low_weight(spark):
+    rng = random.Random(9)
+    template, long = prose(rng, 14), [prose(rng, 104) for _ in range(4)]
+    candidates = [*long, *(f"{template} {prose(rng, 2)}" for _ in range(40))]
+    dealt = _shingled_items(benchmark(spark, list(enumerate(candidates))), 5)
+    passes = dict(dealt.selectExpr("item_id", "pmod(xxhash64(item_id, shingles), 2)").collect())
+    items = [one if at < 4 or passes[at] != passes[0] else "" for at, one in enumerate(candidates)]
+    two_passes = sum(len(shingles(item)) for item in items)
+    texts = [f"{' '.join(item.split()[:90])} {template}" for item in long]
+
+    docs, table = documents(spark, texts), benchmark(spark, list(enumerate(items)))
+    matches = find_matches(docs, table, Matching(), two_passes).collect()
+    found = {(m.doc_id, m.item_id): (m.start_word, m.similarity) for m in matches}
+    assert found == brute_force(texts, items) and all((at, at) in found for at in range(4))
+    assert sorted(matches) == sorted(find_matches(docs, table).collect())
+    assert decontaminate(docs, table, Matching(), two_passes).count() == 0
+
+
 @pytest.mark.parametrize("radius", [0, 15, 16, 35, 47])
 def test_the_index_finds_every_fingerprint_within_the_radius(radius):
     rng = np.random.default_rng(radius)
