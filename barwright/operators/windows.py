@@ -11,9 +11,16 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barwright.sources.sizing import spread
+
 _HISTORY = "PARTITION BY ticker ORDER BY date"
 
 
+def by_ticker(bars: DataFrame, count: int | None = None) -> DataFrame:
+    """Make the windows' one shuffle, so that more bars give more tasks instead of larger ones."""
+    return spread(bars, ["ticker"], count)
+
+
 def history() -> WindowSpec:
     """A ticker's bars, oldest first."""
     return Window.partitionBy("ticker").orderBy("date")

@@ -5,7 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.operators.bars import daily_bars
+from barwright.operators.bars import newest
+from barwright.operators.windows import by_ticker
+from barwright.schemas import DAILY_KEY
 from barwright.sources.catalog import Table
 from barwright.sources.store import Store
 
@@ -32,5 +34,6 @@ class RecentBars(NamedTuple):
         versions = store.version_numbers(self.source)
         if store.exists(self.source) and versions != store.version(self.table).built_from:
             age = F.expr("dense_rank() OVER (PARTITION BY ticker ORDER BY date DESC)")
-            last = self.read(store).withColumn("age", age).where(f"age <= {self.count}")
-            store.replace(self.table, daily_bars(last.drop("age")), built_from=versions)
+            last = by_ticker(self.read(store)).withColumn("age", age).where(f"age <= {self.count}")
+            bars = newest(last.drop("age"), DAILY_KEY, "updated")
+            store.replace(self.table, bars, built_from=versions)

@@ -2,6 +2,7 @@
 
 import time
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,10 @@ class Files:
         """Whether there is a file or folder at a path."""
         return self._system.exists(self._path(path))
 
+    def size(self, uri: str) -> int:
+        """The bytes in a file that is named by an escaped URI, as Spark names its inputs."""
+        return self._system.getFileStatus(self._path(unquote(uri))).getLen()
+
     def names(self, folder: str) -> list[str]:
         """The names in a folder; none if the folder does not exist."""
         entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []

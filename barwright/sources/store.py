@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from barwright.schemas import no_rows
 from barwright.sources.catalog import Table, find_table
 from barwright.sources.files import Files
+from barwright.sources.sizing import spread
 
 log = logging.getLogger(__name__)
 
@@ -285,5 +286,6 @@ class Store:
             rows = rows.where(partitions)
         if has_upserts and len(folders) > 1:
             newest_first = Window.partitionBy(*table.key).orderBy(F.desc("write"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+            aged = spread(rows, table.key).withColumn("_age", F.row_number().over(newest_first))
+            rows = aged.where("_age = 1")
         return rows.drop(*(set(rows.columns) - set(columns.names)))

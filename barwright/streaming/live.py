@@ -16,11 +16,13 @@ from barwright.operators.bars import keyed_rows, newest, oldest
 from barwright.operators.indicators import with_indicators
 from barwright.operators.intraday import with_prior_day
 from barwright.operators.returns import daily_returns
-from barwright.operators.windows import bars_so_far, following, history
+from barwright.operators.skew import BROADCAST_ROWS
+from barwright.operators.windows import bars_so_far, by_ticker, following, history
 from barwright.plans.recent import RecentBars
 from barwright.schemas import DAILY_KEY
 from barwright.sources import catalog
 from barwright.sources.scratch import checkpoint, counted_checkpoint
+from barwright.sources.sizing import estimated_rows, spread
 from barwright.sources.store import Store
 from barwright.streaming.runner import for_each_batch
 
@@ -53,9 +55,15 @@ class DailyLookup:
         return with_prior_day(rows, daily)
 
 
+def _ticker_lookup(tickers: DataFrame) -> tuple[DataFrame, int]:
+    """One row per ticker, computed once and joined without sorting the other side; and how many."""
+    stored, count = counted_checkpoint(tickers)
+    return stored.hint("broadcast" if count <= BROADCAST_ROWS else "shuffle_hash"), count
+
+
 def _with_history_of(tickers: DataFrame, recent: DataFrame, older: DataFrame) -> DataFrame:
     """The ``recent`` rows and the ``older`` ones of some tickers. With none, those are not read."""
-    wanted, count = counted_checkpoint(tickers.select("ticker").distinct())
+    wanted, count = _ticker_lookup(tickers.select("ticker").distinct())
     return recent.unionByName(older.join(wanted, "ticker", "left_semi")) if count else recent
 
 
@@ -138,8 +146,9 @@ def stream_indicators(
 
     def repair(batch: DataFrame) -> None:
         stored, recent = store.read_every_upsert(catalog.LIVE_INDICATORS), _RECENT.read(store)
-        deep = _reaching_past(recent, batch)
-        bars = _bars_within_reach(_with_history_of(deep, recent, stored[batch.columns]), batch)
+        starts, _ = _ticker_lookup(_first_arrivals(batch))
+        known = _with_history_of(_reaching_past(recent, starts), recent, stored[batch.columns])
+        bars = _bars_within_reach(known, batch, starts)
         store.upsert(catalog.LIVE_INDICATORS, _repaired_rows(bars).select(*stored.columns))
 
     _RECENT.advance(store)
@@ -148,13 +157,15 @@ def stream_indicators(
 
 
 def _first_arrivals(arrived: DataFrame) -> DataFrame:
-    return arrived.groupBy("ticker").agg(F.expr("min(date) AS first_new"))
+    return arrived.groupBy("ticker").agg(
+        F.expr("min(date) AS first_new"), F.expr("count(*) AS arrivals")
+    )
 
 
-def _reaching_past(recent: DataFrame, arrived: DataFrame) -> DataFrame:
+def _reaching_past(recent: DataFrame, starts: DataFrame) -> DataFrame:
     """The tickers with an arrival whose window may begin before their recent bars do."""
     days = (
-        recent.join(_first_arrivals(arrived), "ticker")
+        by_ticker(recent.join(starts, "ticker"))
         .groupBy("ticker", "first_new")
         .agg(F.collect_set("date").alias("days"))
     )
@@ -162,14 +173,16 @@ def _reaching_past(recent: DataFrame, arrived: DataFrame) -> DataFrame:
     return days.where(f"size(days) >= {_RECENT.count} AND {before} < {YEAR_BARS - 1}")
 
 
-def _bars_within_reach(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _bars_within_reach(stored: DataFrame, arrived: DataFrame, starts: DataFrame) -> DataFrame:
     """Each arriving ticker's bars from one window before its earliest arrival, marked ``is_new``.
 
-    Older history is trimmed ahead of the one shuffle by ticker.
+    A batch may be a whole backlog, so its shuffles are as wide as its own size calls for.
     """
-    starts = _first_arrivals(arrived)
-    new = newest(arrived, DAILY_KEY, "updated").selectExpr("*", "true AS is_new")
+    count = starts.agg(F.sum("arrivals")).first()[0] or 0
+    new = newest(spread(arrived, DAILY_KEY, count), DAILY_KEY, "updated")
+    new = new.selectExpr("*", "true AS is_new")
     rows = new.unionByName(stored.selectExpr("*", "false AS is_new")).join(starts, "ticker")
+    rows = by_ticker(rows, count + estimated_rows(stored))
     # All bars from the earliest arrival on share the first rank.
     age = F.expr("dense_rank() OVER (PARTITION BY ticker ORDER BY least(date, first_new) DESC)")
     near = rows.withColumn("age", age).where(f"age <= {YEAR_BARS}").select(*new.columns)
