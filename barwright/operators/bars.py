@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barwright.functions.numbers import finite, relative_change
 from barwright.functions.times import bucket_start, instant, seconds_in
 from barwright.schemas import BAR_VALUES, DAILY_KEY, INTRADAY_KEY, PRICE_COLUMNS
+from barwright.sources.sizing import spread
 
 
 def _one_per_key(rows: DataFrame, key: Sequence[str], pick: str, version: str) -> DataFrame:
@@ -36,8 +37,9 @@ def daily_bars(prices: DataFrame) -> DataFrame:
     """The latest-updated row of each ticker and date.
 
     Only repeats can make a ticker large, so they are collapsed before a history is gathered.
+    Nearly all keys are distinct, so the rows are spread first: a scan would hold all that it reads.
     """
-    return newest(prices, DAILY_KEY, "updated")
+    return newest(spread(prices, DAILY_KEY), DAILY_KEY, "updated")
 
 
 def with_finite_prices(bars: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from barwright.operators.snapshots import (
     snapshot_columns,
     ticker_figures,
 )
-from barwright.operators.windows import with_lookback
+from barwright.operators.windows import by_ticker, with_lookback
 from barwright.plans.recent import RecentBars
 from barwright.schemas import BAR_VALUES, DAILY_KEY
 from barwright.sources.catalog import (
@@ -44,14 +44,17 @@ class Recipe(NamedTuple):
 
 # In an order in which every table comes after its sources.
 RECIPES = {
-    DAILY_RETURNS: Recipe((PRICES,), lambda _, prices: daily_returns(daily_bars(prices))),
+    DAILY_RETURNS: Recipe(
+        (PRICES,), lambda _, prices: daily_returns(by_ticker(daily_bars(prices)))
+    ),
     INDICATORS: Recipe(
         (DAILY_RETURNS,),
-        lambda run_time, returns: indicator_table(with_indicators(returns), run_time),
+        lambda run_time, returns: indicator_table(with_indicators(by_ticker(returns)), run_time),
     ),
     # A working table: one pass over the histories serves the three tables with a row per ticker.
     TICKER_FIGURES: Recipe(
-        (DAILY_RETURNS, TICKERS), lambda _, returns, tickers: ticker_figures(returns, tickers)
+        (DAILY_RETURNS, TICKERS),
+        lambda _, returns, tickers: ticker_figures(by_ticker(returns), tickers),
     ),
     TODAY_SNAPSHOT: Recipe(
         (TICKER_FIGURES, INDICATORS),

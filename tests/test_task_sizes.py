@@ -6,7 +6,7 @@ from threading import Lock
 
 import pytest
 
-from barwright.queries import streams, streams_sql
+from barwright.queries import derived, derived_sql, streams, streams_sql
 from barwright.sources import catalog, sizing
 from barwright.sources.inputs import read_input
 from barwright.sources.store import Store
@@ -63,3 +63,10 @@ def test_a_backlog_of_bars_is_repaired_and_read_in_small_tasks(spark, market, wr
     first, second = writes[catalog.LIVE_INDICATORS]
     (recent,) = writes[catalog.LIVE_RECENT_BARS]
     assert min(*first, second[0], *recent, *widths(result)) > SESSION_WIDTH
+
+
+def test_a_refresh_works_through_histories_in_small_tasks(spark, market, writes):
+    assert_same_rows(derived.refresh_all(spark, market), run_sql(derived_sql.REFRESH_ALL, market))
+    for table in (catalog.DAILY_RETURNS, catalog.INDICATORS):
+        assert min(writes[table][0]) > SESSION_WIDTH
+    assert writes[catalog.TICKER_FIGURES][0][0] > SESSION_WIDTH
