@@ -70,3 +70,10 @@ def test_a_refresh_works_through_histories_in_small_tasks(spark, market, writes)
     for table in (catalog.DAILY_RETURNS, catalog.INDICATORS):
         assert min(writes[table][0]) > SESSION_WIDTH
     assert writes[catalog.TICKER_FIGURES][0][0] > SESSION_WIDTH
+
+
+def test_a_resumed_refresh_sizes_its_tasks_from_storage_alone(spark, market, writes):
+    result = derived.refresh_restart(spark, market, stop_after="prices")
+    assert_same_rows(result, run_sql(derived_sql.REFRESH_RESTART, market))
+    (returns,), (levels,) = writes[catalog.DAILY_RETURNS], writes[catalog.INDICATORS]
+    assert min(*returns, *levels) > SESSION_WIDTH
