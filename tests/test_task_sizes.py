@@ -77,3 +77,10 @@ def test_a_resumed_refresh_sizes_its_tasks_from_storage_alone(spark, market, wri
     assert_same_rows(result, run_sql(derived_sql.REFRESH_RESTART, market))
     (returns,), (levels,) = writes[catalog.DAILY_RETURNS], writes[catalog.INDICATORS]
     assert min(*returns, *levels) > SESSION_WIDTH
+
+
+def test_a_dashboard_is_served_from_tables_that_many_tasks_wrote(spark, market, writes):
+    result = derived.serve_dashboard(spark, market)
+    assert_same_rows(result, run_sql(derived_sql.SERVE_DASHBOARD, market))
+    (returns,), (levels,) = writes[catalog.DAILY_RETURNS], writes[catalog.INDICATORS]
+    assert min(*returns, *levels) > SESSION_WIDTH
