@@ -114,12 +114,14 @@ def _circles(shapes: DataFrame, best: DataFrame, kept: int) -> DataFrame:
 
 
 def _matches_within(members: DataFrame, kept: int) -> DataFrame:
-    """Each member's best matches in its group, as far as they beat its floor."""
+    """Each member's best matches in its group, as far as they beat its floor.
+
+    Members reach Python as rows of their own, so a batch is bounded in shapes, not in groups.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch["members"].value_lengths().to_numpy()
-            names, closes, floors = batch["members"].flatten().flatten()
+        for batch, sizes in _whole_groups(batches):
+            _, names, closes, floors = batch.columns
             points, floors = _on_sphere(stacked(closes)), floors.to_numpy()
             for size in np.unique(sizes[sizes > 1]).tolist():
                 groups = (sizes.cumsum() - sizes)[sizes == size, None] + np.arange(size)
@@ -130,12 +132,27 @@ def _matches_within(members: DataFrame, kept: int) -> DataFrame:
                     found = [names.take(own[better]), names.take(other[better]), similarity[better]]
                     yield pa.record_batch(found, ["ticker", "neighbour", "similarity"])
 
-    gathered = F.expr("sort_array(collect_list(struct(ticker, closes, floor))) AS members")
-    groups = members.groupBy("group").agg(gathered).select("members")
+    key = [f"group.{name}" for name in members.schema["group"].dataType.names]
+    fields = ("ticker", "closes", "floor")
+    groups = members.select("group", *fields).repartition(*key).sortWithinPartitions(*key, *fields)
     matches = groups.mapInArrow(compare, "ticker string, neighbour string, similarity double")
     return matches.withColumn("is_new", F.lit(1))
 
 
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows in order of ``group``, cut only between groups, each batch with its groups' sizes."""
+    unfinished = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*unfinished, batch])
+        codes = [part.dictionary_encode("encode").indices for part in batch["group"].flatten()]
+        ends = np.flatnonzero(np.diff(codes).any(axis=0)) + 1
+        if len(ends):
+            yield batch[: ends[-1]], np.diff(ends, prepend=0)
+        unfinished = [batch[ends.max(initial=0) :]]
+    for batch in unfinished:
+        yield batch, np.array([len(batch)])
+
+
 def _best_pairs(points: np.ndarray, rows: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
     """For groups given as equally many row numbers: each row, its best matches, and how good."""
     grouped, places = points[rows], np.arange(rows.shape[1])

@@ -88,6 +88,24 @@ def test_ten_times_the_shapes_keep_the_recall_for_under_15_times_the_pairs(spark
     assert pairs[1] < 15 * pairs[0]
 
 
+def test_python_is_handed_a_bounded_number_of_shapes_at_a_time(spark, configure, monkeypatch):
+    bars = prices(**random_walks(120))
+    expected = shapes.similar_price_shapes(bars).toArrow()
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    map_in_arrow = type(bars).mapInArrow
+
+    def bounded(members, compare, schema):
+        def checked(batches):
+            for batch in batches:
+                assert batch.nbytes < 2 * 50 * 63 * 8
+                yield batch
+
+        return map_in_arrow(members, lambda batches: compare(checked(batches)), schema)
+
+    monkeypatch.setattr(type(bars), "mapInArrow", bounded)
+    assert_same_rows(shapes.similar_price_shapes(bars), expected)
+
+
 def test_with_few_shapes_each_gets_all_the_others():
     closes = random_walks(3)
     assert recall(shapes.similar_price_shapes(prices(**closes)), closes) == 1
