@@ -7,7 +7,7 @@ from barwright.defaults import TOLERANCE
 from barwright.functions.numbers import finite, relative_change
 from barwright.operators.bars import newest
 from barwright.operators.indicators import with_bands
-from barwright.operators.windows import all_bars, bars_so_far, following, previous
+from barwright.operators.windows import all_bars, bars_so_far, by_ticker, following, previous
 
 
 def standing_actions(notices: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def with_worth(bars: DataFrame, actions: DataFrame, counted: str = "true") -> Da
     other bars have no worth. The actions are slotted into each history, so there is no range join.
     """
     marked = bars.selectExpr("*", f"coalesce({counted}, false) AS _counted")
-    timeline = marked.unionByName(actions, allowMissingColumns=True)
+    timeline = by_ticker(marked.unionByName(actions, allowMissingColumns=True))
     earlier = "ORDER BY date RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     # The frame holds all rows of the same date, so a split comes before that day's dividend.
     since_bar = Window.partitionBy("ticker", "_bar").orderBy("date")

@@ -19,9 +19,14 @@ RUN_TIME = datetime(2025, 3, 12, 23, tzinfo=UTC)
 AS_OF = RUN_TIME.date()
 
 
+def read_scattered_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored daily prices with repeats resolved, for work that gathers histories itself."""
+    return daily_bars(read_input(spark, data_dir, "prices"))
+
+
 def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily prices with repeats resolved."""
-    return daily_bars(read_input(spark, data_dir, "prices"))
+    return read_scattered_bars(spark, data_dir)
 
 
 def read_returns(spark: SparkSession, data_dir: str) -> DataFrame:

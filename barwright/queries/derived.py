@@ -9,7 +9,14 @@ from barwright.operators import payouts, returns, snapshots
 from barwright.operators.indicators import INDICATOR_COLUMNS, indicator_table, with_indicators
 from barwright.plans import derived, loads, serving
 from barwright.plans.refresh import STEPS, refresh, refresh_report
-from barwright.queries.common import RUN_TIME, new_store, read_actions, read_bars, read_returns
+from barwright.queries.common import (
+    RUN_TIME,
+    new_store,
+    read_actions,
+    read_bars,
+    read_returns,
+    read_scattered_bars,
+)
 from barwright.sources import catalog
 from barwright.sources.inputs import read_input, read_pages
 from barwright.sources.store import Store
@@ -57,7 +64,8 @@ def period_returns_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dividend_adjusted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Period returns with cash dividends reinvested and splits allowed for."""
-    adjusted = payouts.adjusted_returns(read_bars(spark, data_dir), read_actions(spark, data_dir))
+    bars, actions = read_scattered_bars(spark, data_dir), read_actions(spark, data_dir)
+    adjusted = payouts.adjusted_returns(bars, actions)
     return returns.period_returns(adjusted, read_input(spark, data_dir, "tickers"))
 
 

@@ -84,3 +84,10 @@ def test_a_dashboard_is_served_from_tables_that_many_tasks_wrote(spark, market,
     assert_same_rows(result, run_sql(derived_sql.SERVE_DASHBOARD, market))
     (returns,), (levels,) = writes[catalog.DAILY_RETURNS], writes[catalog.INDICATORS]
     assert min(*returns, *levels) > SESSION_WIDTH
+
+
+def test_actions_meet_their_bars_in_small_tasks(spark, market):
+    result = derived.dividend_adjusted_returns(spark, market)
+    histories, repeats, *_ = widths(result)
+    assert min(histories, repeats) > SESSION_WIDTH
+    assert_same_rows(result, run_sql(derived_sql.DIVIDEND_ADJUSTED_RETURNS, market))
