@@ -116,7 +116,7 @@ def calendar_bars(bars: DataFrame, periods: Sequence[str] = ("week", "month")) -
         for period in periods
     ]
     rolled = (
-        bars.repartition("ticker")
+        spread(bars, ["ticker"])
         .select("*", F.inline(F.array(*spans)))
         .groupBy("ticker", "period", "period_start")
         .agg(*ohlcv("date"), F.expr("count(*) AS bar_count"))

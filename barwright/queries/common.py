@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barwright.operators.bars import daily_bars
 from barwright.operators.payouts import standing_actions
 from barwright.operators.returns import daily_returns
+from barwright.operators.windows import by_ticker
 from barwright.session import setting_unless_chosen
 from barwright.sources.catalog import Table
 from barwright.sources.inputs import read_input
@@ -25,8 +26,8 @@ def read_scattered_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily prices with repeats resolved."""
-    return read_scattered_bars(spark, data_dir)
+    """The stored daily prices with repeats resolved and each ticker's history together."""
+    return by_ticker(read_scattered_bars(spark, data_dir))
 
 
 def read_returns(spark: SparkSession, data_dir: str) -> DataFrame:

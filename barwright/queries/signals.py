@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.operators import bars, payouts, recurrences, signals, snapshots
-from barwright.queries.common import read_actions, read_bars, read_returns
+from barwright.queries.common import read_actions, read_bars, read_returns, read_scattered_bars
 
 
 def calendar_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,8 @@ def channel_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades from following channel breakouts, with their returns including dividends."""
-    return payouts.channel_backtest(read_bars(spark, data_dir), read_actions(spark, data_dir))
+    bars, actions = read_scattered_bars(spark, data_dir), read_actions(spark, data_dir)
+    return payouts.channel_backtest(bars, actions)
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from threading import Lock
 
 import pytest
 
-from barwright.queries import derived, derived_sql, streams, streams_sql
+from barwright.queries import common, derived, derived_sql, signals, streams, streams_sql
 from barwright.sources import catalog, sizing
 from barwright.sources.inputs import read_input
 from barwright.sources.store import Store
@@ -91,3 +91,12 @@ def test_actions_meet_their_bars_in_small_tasks(spark, market):
     histories, repeats, *_ = widths(result)
     assert min(histories, repeats) > SESSION_WIDTH
     assert_same_rows(result, run_sql(derived_sql.DIVIDEND_ADJUSTED_RETURNS, market))
+
+
+def test_returns_are_computed_in_small_tasks_whether_stored_or_not(spark, market, writes):
+    stored, direct = derived.daily_returns(spark, market), common.read_returns(spark, market)
+    assert min(*writes[catalog.DAILY_RETURNS][0], *widths(direct)) > SESSION_WIDTH
+    assert min(widths(signals.calendar_bars(spark, market))) > SESSION_WIDTH
+    assert "Aggregate" not in plan_of(direct).rpartition("Exchange")[2]
+    for result in (stored, direct):
+        assert_same_rows(result, run_sql(derived_sql.DAILY_RETURNS, market))
