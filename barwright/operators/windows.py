@@ -66,9 +66,9 @@ def latest_bars(bars: DataFrame, count: int) -> DataFrame:
 def with_lookback(new_bars: DataFrame, stored: DataFrame, count: int) -> DataFrame:
     """New bars, marked ``is_new``, with the ``count`` stored bars before each ticker's first."""
     starts = new_bars.groupBy("ticker").agg(F.expr("min(date) AS first_new"))
-    earlier = stored.join(starts, "ticker").where("date < first_new").select(*new_bars.columns)
-    context = latest_bars(earlier, count).withColumn("is_new", F.lit(False))
-    return context.union(new_bars.withColumn("is_new", F.lit(True)))
+    earlier = by_ticker(stored).join(starts, "ticker").where("date < first_new")
+    context = latest_bars(earlier[new_bars.columns], count).withColumn("is_new", F.lit(False))
+    return by_ticker(context.union(new_bars.withColumn("is_new", F.lit(True))))
 
 
 class Trailing(NamedTuple):

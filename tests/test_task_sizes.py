@@ -100,3 +100,11 @@ def test_returns_are_computed_in_small_tasks_whether_stored_or_not(spark, market
     assert "Aggregate" not in plan_of(direct).rpartition("Exchange")[2]
     for result in (stored, direct):
         assert_same_rows(result, run_sql(derived_sql.DAILY_RETURNS, market))
+
+
+def test_new_bars_look_back_in_small_tasks(spark, market, writes):
+    result = derived.incremental_indicators(spark, market)
+    assert_same_rows(result, run_sql(derived_sql.INCREMENTAL_INDICATORS, market))
+    for table in (catalog.DAILY_RETURNS, catalog.INDICATORS):
+        extended, stored, *_ = writes[table][1]
+        assert min(extended, stored) > SESSION_WIDTH
