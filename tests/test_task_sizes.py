@@ -6,7 +6,15 @@ from threading import Lock
 
 import pytest
 
-from barwright.queries import common, derived, derived_sql, signals, streams, streams_sql
+from barwright.queries import (
+    common,
+    derived,
+    derived_sql,
+    signals,
+    signals_sql,
+    streams,
+    streams_sql,
+)
 from barwright.sources import catalog, sizing
 from barwright.sources.inputs import read_input
 from barwright.sources.store import Store
@@ -108,3 +116,10 @@ def test_new_bars_look_back_in_small_tasks(spark, market, writes):
     for table in (catalog.DAILY_RETURNS, catalog.INDICATORS):
         extended, stored, *_ = writes[table][1]
         assert min(extended, stored) > SESSION_WIDTH
+
+
+def test_a_backtest_runs_in_small_tasks(spark, market):
+    result = signals.channel_backtest(spark, market)
+    histories, repeats = widths(result)
+    assert min(histories, repeats) > SESSION_WIDTH
+    assert_same_rows(result, run_sql(signals_sql.CHANNEL_BACKTEST, market))
