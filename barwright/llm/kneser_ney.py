@@ -35,6 +35,12 @@ _WORD_BITS = (1 << 32) - 1
 # The pairs that end in one word are counted in this many tasks.
 _SALTS = 16
 
+# Counts are shuffled in bundles, and the bundles of each of this many buckets meet in one task.
+_BUCKETS = 1_021
+
+# What a bundle holds for each of its grams, as 32-bit numbers.
+_TALLIES = ("stem", "uses", "texts", "settings")
+
 # The words seen before an expression are remembered as a set of this many bits.
 _SETTING_BITS = 32
 
@@ -70,6 +76,19 @@ def _shifted(ids: np.ndarray, words: Hashes) -> np.ndarray:
     return earlier
 
 
+def _bundles(toxic: bool, grams: np.ndarray, **tallies: np.ndarray) -> pa.RecordBatch:
+    """One row of arrays for each bucket. A row for each gram would be mostly padding."""
+    buckets = (((grams >> 32) * _SALTS + grams % _SALTS) % _BUCKETS).astype(np.int16)
+    order = np.argsort(buckets, kind="stable")
+    used, sizes = np.unique(buckets, return_counts=True)
+    fields = {"gram": grams} | {name: tallies[name].astype(np.int32) for name in _TALLIES}
+    lists = {
+        name: pa.ListArray.from_arrays(bounds_of(sizes), values[order])
+        for name, values in fields.items()
+    }
+    return pa.record_batch({"bucket": used, "toxic": np.full(len(used), toxic), **lists})
+
+
 def _count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, _COUNT_BYTES):
         for toxic in (False, True):
@@ -87,15 +106,13 @@ def _count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 starts = np.flatnonzero(is_new)
                 in_new_text = is_new | run_starts(owners[order])
                 settings = 1 << before[order] % _SETTING_BITS
-                yield pa.record_batch(
-                    {
-                        "gram": grams[order[starts]],
-                        "stem": np.maximum.reduceat(stem[order], starts),
-                        "toxic": np.full(len(starts), toxic),
-                        "uses": np.diff(starts, append=len(order)),
-                        "texts": np.add.reduceat(in_new_text, starts, dtype=np.int64),
-                        "settings": np.bitwise_or.reduceat(settings, starts),
-                    }
+                yield _bundles(
+                    toxic,
+                    grams[order[starts]],
+                    stem=np.maximum.reduceat(stem[order], starts),
+                    uses=np.diff(starts, append=len(order)),
+                    texts=np.add.reduceat(in_new_text, starts, dtype=np.int64),
+                    settings=np.bitwise_or.reduceat(settings, starts),
                 )
 
 
@@ -143,15 +160,18 @@ def count_expressions(
     Copies add no contrast, so a pair is also kept if no ordinary text holds it but ``min_copies``
     toxic ones do, and so many would reach ``min_contrast`` if each were a sighting.
     """
-    partial = examples.select("text", "toxic").mapInArrow(
-        _count_batches, "gram long, stem long, toxic boolean, uses long, texts long, settings long"
+    tallies = ", ".join(f"{name} array<int>" for name in _TALLIES)
+    bundles = examples.select("text", "toxic").mapInArrow(
+        _count_batches, f"bucket short, toxic boolean, gram array<long>, {tallies}"
     )
     word, previous = F.expr("gram >> 32"), F.expr("gram & 2147483647")
-    # The parts of a gram become columns only after the shuffle, which they would swell.
-    spread = partial.where(word != 0).repartition(word, previous % _SALTS)
-    spread = spread.withColumns({"word": word, "previous": previous, "salt": previous % _SALTS})
+    # Grams become rows only after the shuffle, which they would swell.
+    each_gram = F.inline(F.arrays_zip("gram", *_TALLIES))
+    spread = bundles.repartition("bucket").select("bucket", "toxic", each_gram).where(word != 0)
+    unsigned = F.col("settings").bitwiseAND((1 << _SETTING_BITS) - 1)
+    spread = spread.withColumns({"word": word, "previous": previous, "settings": unsigned})
     merges = {"uses": "sum", "texts": "sum", "settings": "bit_or"}
-    grams = spread.groupBy("word", "salt", "previous").agg(
+    grams = spread.groupBy("word", "bucket", "previous").agg(
         F.max("stem").alias("stem"),
         *(
             F.expr(f"{merge}(if(toxic = {name == 'toxic'}, {field}, 0)) AS {name}_{field}")
@@ -174,7 +194,7 @@ def count_expressions(
             for name in CLASSES
         ),
     )
-    ids = F.expr(f"shiftleft(stem, 32) | greatest(word, {ANY_WORD})")
+    ids = F.expr(f"shiftleft(bigint(stem), 32) | greatest(word, {ANY_WORD})")
     return totals.withColumn("word", ids).drop("stem").withColumnRenamed("target", "previous")
 
 

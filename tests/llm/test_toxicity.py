@@ -2,10 +2,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from barwright.llm import queries, toxicity
-from barwright.llm.kneser_ney import ANY_WORD, count_expressions
+from barwright.llm.kneser_ney import ANY_WORD, _count_batches, count_expressions
 from tests.llm.corpora import by_id, documents, plan_of, prose
 
 # Insults that are made up for the test. The two words of the phrase are harmless apart.
@@ -87,6 +88,20 @@ def test_continuations_count_distinct_predecessors_and_copies_add_no_contrast(sp
     ]
 
 
+def test_counts_are_shuffled_in_few_rows_and_none_is_lost(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefgh", k=3)) for _ in range(80_000)]
+    batch = pa.record_batch({"text": [" ".join(words)], "toxic": [False]})
+    pairs = set(zip([None, *words], words))
+    assert sum(map(len, _count_batches([batch]))) < len(pairs) / 20
+
+    examples = spark.createDataFrame(pa.table(batch))
+    counts = count_expressions(examples, [0.1], toxicity.MIN_CONTRAST).collect()
+    uses, continuations = Counter(words), Counter(word for _, word in pairs)
+    found = sorted((row.ordinary_uses, row.ordinary_continuations) for row in counts)
+    assert found == sorted((uses[word], continuations[word]) for word in uses)
+
+
 def test_a_few_insistent_texts_teach_a_word_but_a_single_one_does_not(spark):
     rng = random.Random(6)
 
