@@ -19,6 +19,7 @@ from barwright.schemas import BAR_VALUES, COMPANY_COLUMNS, DAILY_KEY, INTRADAY_K
 from barwright.sources import catalog
 from barwright.sources.catalog import Table
 from barwright.sources.scratch import checkpoint
+from barwright.sources.sizing import estimated_rows, spread
 from barwright.sources.store import Store, Written
 
 # Each fact table's marks and the column that they are taken of.
@@ -97,7 +98,9 @@ def screen_responses(store: Store, responses: DataFrame) -> DataFrame:
 
 def incoming_daily_bars(store: Store, feed: DataFrame) -> DataFrame:
     """The last landed readable row of each ticker and date."""
-    rows = conform.accepted(screen_daily_rows(store, feed))
+    readable = conform.accepted(screen_daily_rows(store, feed))
+    # Screened rows are a checkpoint, so only the feed has files to judge their number by.
+    rows = spread(readable, DAILY_KEY, estimated_rows(feed))
     return newest(rows, DAILY_KEY, "row_id").select(*DAILY_KEY, *BAR_VALUES)
 
 
@@ -122,7 +125,8 @@ def append_daily_bars(
     """The part of :func:`load_daily_prices` that follows :func:`incoming_daily_bars`."""
     as_of = in_utc(run_time).date()
     plan = marks.fetch_plan(tickers, stored_marks(store, catalog.PRICES), as_of, years)
-    bars = marks.planned_daily_bars(incoming, plan)
+    # A broadcast plan leaves the bars in their small tasks, which sort them into years.
+    bars = marks.planned_daily_bars(incoming, broadcast_if_small(plan))
     return store.append(catalog.PRICES, stamp_updated(bars, run_time))
 
 

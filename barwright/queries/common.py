@@ -8,11 +8,10 @@ from barwright.operators.bars import daily_bars
 from barwright.operators.payouts import standing_actions
 from barwright.operators.returns import daily_returns
 from barwright.operators.windows import by_ticker
-from barwright.session import setting_unless_chosen
 from barwright.sources.catalog import Table
 from barwright.sources.inputs import read_input
 from barwright.sources.scratch import new_folder
-from barwright.sources.sizing import task_bytes
+from barwright.sources.sizing import small_splits
 from barwright.sources.store import Store
 
 # A fixed clock keeps results repeatable. Every query that depends on it takes it as an argument.
@@ -44,7 +43,7 @@ def new_store(spark: SparkSession, data_dir: str, *copied: Table) -> Store:
     """A fresh store that starts with a copy of the given input tables."""
     store = Store(spark, new_folder(spark, "store"))
     # A task sorts all that it reads into the table's partitions.
-    with setting_unless_chosen(spark, "spark.sql.files.maxPartitionBytes", str(task_bytes())):
+    with small_splits(spark):
         for table in copied:
             store.replace(table, read_input(spark, data_dir, table.name))
     return store

@@ -6,9 +6,10 @@ Spark can hold gigabytes.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barwright.sources.files import Files
 
@@ -18,12 +19,29 @@ TASK_ROWS = 400_000
 # What a well-compressed bar takes in a file. Wider rows only make for smaller tasks.
 _STORED_ROW_BYTES = 12
 
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+
 
 def task_bytes() -> int:
     """How much of a file holds about ``TASK_ROWS`` bars."""
     return TASK_ROWS * _STORED_ROW_BYTES
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Scan at most :func:`task_bytes` a task for a while, even if the session has chosen more."""
+    chosen = spark.conf.get(_SPLIT_BYTES, None)
+    in_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    spark.conf.set(_SPLIT_BYTES, min(in_bytes(spark.conf.get(_SPLIT_BYTES)), task_bytes()))
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(_SPLIT_BYTES)
+        else:
+            spark.conf.set(_SPLIT_BYTES, chosen)
+
+
 def estimated_rows(rows: DataFrame) -> int:
     """How many bars the files behind these rows can hold, judged by size without starting a job."""
     paths = rows.inputFiles()

@@ -6,6 +6,8 @@ from threading import Lock
 
 import pytest
 
+from barwright import schemas
+from barwright.plans import loads
 from barwright.queries import (
     common,
     derived,
@@ -18,12 +20,14 @@ from barwright.queries import (
 from barwright.sources import catalog, sizing
 from barwright.sources.inputs import read_input
 from barwright.sources.store import Store
-from tests.builders import prices
+from tests.builders import RUN, companies, daily_row, day, frame, prices
 from tests.compare import assert_same_rows, plan_of, run_sql
 
 # The width of the session's own shuffles.
 SESSION_WIDTH = 4
 
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+
 
 @pytest.fixture
 def market(spark, odd_dir, monkeypatch):
@@ -54,6 +58,12 @@ def widths(result) -> list[int]:
     return [int(width) for width in re.findall(shuffle, plan_of(result))]
 
 
+def largest_write(stored) -> int:
+    """The most rows of a stored table that one task wrote, whose number is in its files' names."""
+    tasks = stored.selectExpr("regexp_extract(input_file_name(), 'part-([0-9]+)') AS task")
+    return tasks.groupBy("task").count().selectExpr("max(count)").first()[0]
+
+
 def test_four_times_the_bars_make_no_task_larger(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sizing, "TASK_ROWS", 500)
     for count in (1_500, 6_000):
@@ -87,6 +97,44 @@ def test_a_resumed_refresh_sizes_its_tasks_from_storage_alone(spark, market, wri
     assert min(*returns, *levels) > SESSION_WIDTH
 
 
+@pytest.mark.parametrize(("chosen", "used"), [(None, 6_000), ("1g", 6_000), ("2k", 2_048)])
+def test_splits_are_only_lowered_and_then_restored(spark, monkeypatch, configure, chosen, used):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 500)
+    if chosen:
+        configure(SPLIT_BYTES, chosen)
+    else:
+        spark.conf.unset(SPLIT_BYTES)
+    with pytest.raises(OSError), sizing.small_splits(spark):
+        assert int(spark.conf.get(SPLIT_BYTES)) == used
+        raise OSError
+    assert spark.conf.get(SPLIT_BYTES, None) == chosen
+
+
+def test_a_new_store_is_filled_in_small_tasks_despite_large_splits(
+    spark, tmp_path, monkeypatch, configure
+):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 500)
+    configure(SPLIT_BYTES, "128m")
+    bars = prices(A=[number**0.5 for number in range(4_000)])
+    bars.repartition(16).write.parquet(str(tmp_path / "prices.parquet"))
+    stored = common.new_store(spark, str(tmp_path), catalog.PRICES).read(catalog.PRICES)
+    assert largest_write(stored) <= 500
+    assert_same_rows(stored, bars)
+
+
+def test_a_large_delivery_is_loaded_in_small_tasks(spark, store, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 500)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Every day comes twice, and the later row wins.
+    landed = [daily_row(n, "A", day(-(n % 1_500)), close=str(n**0.5)) for n in range(3_000)]
+    frame(schemas.INPUTS["daily_feed"], landed).write.parquet(str(tmp_path / "daily_feed.parquet"))
+    feed = read_input(spark, str(tmp_path), "daily_feed")
+    loaded = loads.load_daily_prices(store, feed, companies("A"), RUN, years=10).rows
+    assert largest_write(loaded) <= 500
+    closes = sorted(row.close for row in loaded.collect())
+    assert closes == [n**0.5 for n in range(1_500, 3_000)]
+
+
 def test_a_dashboard_is_served_from_tables_that_many_tasks_wrote(spark, market, writes):
     result = derived.serve_dashboard(spark, market)
     assert_same_rows(result, run_sql(derived_sql.SERVE_DASHBOARD, market))
