@@ -9,9 +9,11 @@ from barwright.defaults import CHART_MONTHS
 from barwright.functions.times import months_before
 from barwright.operators import views
 from barwright.operators.skew import join_lookup
+from barwright.operators.windows import by_ticker
 from barwright.schemas import BAR_VALUES, DAILY_KEY
 from barwright.sources import catalog
 from barwright.sources.catalog import Table
+from barwright.sources.sizing import spread
 from barwright.sources.store import Store
 
 _LEVELS = ("atr", "kc_upper", "kc_lower", "high_52w", "low_52w")
@@ -75,7 +77,7 @@ def dashboard(
     bars = _chart_rows(store, catalog.DAILY_RETURNS, as_of, months).select(*DAILY_KEY, *BAR_VALUES)
     levels = _chart_rows(store, catalog.INDICATORS, as_of, months).select(*DAILY_KEY, *_LEVELS)
     if ticker is not None:
-        chosen = views.one_ticker(chosen, ticker)
+        chosen, bars, levels = (views.one_ticker(rows, ticker) for rows in (chosen, bars, levels))
     if sector is not None:
         chosen = chosen.where(F.col("gics_sector") == sector)
 
@@ -87,7 +89,13 @@ def dashboard(
     chosen = join_lookup(chosen, sectors, ["gics_sector"], "left", spread_by="ticker")
     headings = chosen.join(positions("ticker", "ticker"), "ticker")
     headings = headings.select("ticker", "ticker_position", "gics_sector", "sector_position")
-    return headings.join(bars.join(levels, list(DAILY_KEY), "left"), "ticker", "left")
+
+    # The files hold all history, so the bars shown are counted. Both sides of a join get the same
+    # width, or Spark would narrow one to match the other.
+    count = bars.count()
+    bars, levels = (spread(rows, DAILY_KEY, count) for rows in (bars, levels))
+    charted = by_ticker(bars.join(levels, list(DAILY_KEY), "left"), count)
+    return by_ticker(headings, count).join(charted, "ticker", "left")
 
 
 def sector_returns(store: Store) -> DataFrame:

@@ -7,7 +7,8 @@ from threading import Lock
 import pytest
 
 from barwright import schemas
-from barwright.plans import loads
+from barwright.operators.indicators import indicator_table, with_indicators
+from barwright.plans import loads, serving
 from barwright.queries import (
     common,
     derived,
@@ -142,6 +143,27 @@ def test_a_dashboard_is_served_from_tables_that_many_tasks_wrote(spark, market,
     assert min(*returns, *levels) > SESSION_WIDTH
 
 
+def test_a_dashboard_joins_its_bars_in_small_tasks(store, monkeypatch, configure):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 500)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tickers = [f"T{number}" for number in range(600)]
+    bars = prices(**dict.fromkeys(tickers, [float(close) for close in range(1, 11)]))
+    store.replace(catalog.DAILY_RETURNS, bars)
+    store.replace(catalog.INDICATORS, indicator_table(with_indicators(bars), RUN))
+    store.replace(catalog.TODAY_SNAPSHOT, companies(**dict.fromkeys(tickers, "Energy")))
+
+    shown = serving.dashboard(store, day(10))
+    tasks = shown.selectExpr("spark_partition_id() AS task", "high_52w").groupBy("task")
+    sizes = [size for _, size in tasks.agg({"high_52w": "count"}).collect()]
+    assert sum(sizes) == 6_000 and max(sizes) < 2 * 500
+    by_day = re.findall(r"hashpartitioning\(ticker#\d+, date#\d+, (\d+)\)", plan_of(shown))
+    assert by_day == ["12", "12"]
+
+    one = serving.dashboard(store, day(10), ticker="T7")
+    assert max(widths(one)) == SESSION_WIDTH
+    assert_same_rows(one, shown.where("ticker = 'T7'"))
+
+
 def test_actions_meet_their_bars_in_small_tasks(spark, market):
     result = derived.dividend_adjusted_returns(spark, market)
     histories, repeats, *_ = widths(result)
